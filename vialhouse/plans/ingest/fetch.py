@@ -78,7 +78,8 @@ def staged_records(files: DataFrame, outcomes: DataFrame) -> DataFrame:
         .select("file_id", F.concat("dataset", F.lit(".csv")).alias("file_name"))
     )
     parsed = payloads.with_records(payloads.with_text(files.join(last_attempts, "file_id")))
-    header = F.concat_ws(",", F.lit(""), format_record(payloads.header_names()))
+    names = F.when(F.col("n_columns") > 0, format_record(payloads.header_names()))
+    header = F.concat_ws(",", F.lit(""), names)
     rows = payloads.data_rows(parsed.withColumn("header", header), *FILE_KEY, "header", outer=True)
     record = F.concat_ws(",", F.col("row_no") - 1, format_record(F.col("fields")))
     return with_header_records(rows.withColumns({"record_pos": F.col("row_no"), "record": record}))
