@@ -23,10 +23,9 @@ _VALID_UTF_16 = {
 }
 
 # Spark has no Windows-1252 decoder. That charset is Latin-1 except for the bytes 80 to 9F, of
-# which five are unassigned and map to empty text here.
-_WINDOWS_EXTRAS = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
-_ASSIGNED = "".join(byte for byte, character in _WINDOWS_EXTRAS.items() if character)
-_UNASSIGNED = "".join(byte for byte, character in _WINDOWS_EXTRAS.items() if not character)
+# which these are the assigned ones.
+_WINDOWS_EXTRAS = bytes(range(0x80, 0xA0)).decode("cp1252", "ignore")
+_WINDOWS_EXTRAS_AS_LATIN_1 = _WINDOWS_EXTRAS.encode("cp1252").decode("latin-1")
 
 
 def as_latin_1(content: Column) -> Column:
@@ -60,7 +59,8 @@ def decode_text(content: Column) -> Column:
 
 def decode_utf_16(content: Column, charset: str) -> Column:
     """Decode one of the two UTF-16 byte orders; null where Spark's decoder would fail the task."""
-    return F.when(as_latin_1(content).rlike(_VALID_UTF_16[charset]), F.decode(content, charset))
+    no_surrogates = (F.length(content) % 2 == 0) & as_latin_1(content).rlike(r"\A(?>[^\xD8-\xDF]*)\z")
+    return F.when(no_surrogates | as_latin_1(content).rlike(_VALID_UTF_16[charset]), F.decode(content, charset))
 
 
 def text_hash(text: Column) -> Column:
@@ -82,6 +82,10 @@ def _decode_utf_8(content: Column) -> Column:
 
 
 def _decode_windows_1252(content: Column) -> Column:
-    text = as_latin_1(content)
-    translated = F.translate(text, _ASSIGNED, "".join(_WINDOWS_EXTRAS.values()))
-    return F.when(~text.rlike(r"[\x80-\x9F]"), text).when(~text.rlike(f"[{_UNASSIGNED}]"), translated)
+    def mend(text: Column, byte: Column) -> Column:
+        character = F.translate(byte, _WINDOWS_EXTRAS_AS_LATIN_1, _WINDOWS_EXTRAS)
+        return F.when(character != byte, F.replace(text, byte, character))
+
+    # A text has few of these bytes, so replacing each is much cheaper than translating all of it.
+    special = F.array_distinct(F.regexp_extract_all(as_latin_1(content), F.lit(r"[\x80-\x9F]"), 0))
+    return F.aggregate(special, as_latin_1(content), mend)

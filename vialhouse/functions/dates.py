@@ -1,5 +1,6 @@
 """Calendar attributes, period labels and run stamps. None depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,6 +14,19 @@ CALENDAR_END = date(2025, 12, 31)
 LATE_AFTER_DAYS = 14
 
 
+def date_literal(day: date) -> Column:
+    """Unlike ``lit``, this also takes the years before 1000 that a typing error produces."""
+    return F.expr(f"DATE'{day}'")
+
+
+def is_one_of(column: str, days: Iterable[date | None]) -> Column:
+    """Whether a date is listed, with null equal to null. It still prunes partitions and row groups."""
+    days = set(days)
+    literals = ", ".join(f"DATE'{day}'" for day in sorted(days - {None}))
+    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    return listed | F.col(column).isNull() if None in days else listed & F.col(column).isNotNull()
+
+
 def calendar_attributes(day: Column) -> dict[str, Column]:
     """The columns of the calendar dimension.
 

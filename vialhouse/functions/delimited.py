@@ -2,7 +2,7 @@
 
 Spark's CSV reader and ``from_csv`` need one delimiter and one schema for the whole input, and do
 not tell a short record from an over-long one. Here every file may have its own delimiter and
-width. All patterns are possessive, so they run without recursion on texts of any length.
+width. No pattern backtracks into a group, so all run without recursion on texts of any length.
 """
 
 import re
@@ -21,15 +21,15 @@ NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "<NA>")
 # The headers under which an exported row index comes back as a first column.
 INDEX_HEADERS = ("", "Unnamed: 0")
 
+_MISSING_FIELDS = [written for token in ("", *NULL_TOKENS) for written in (token, f'"{token}"')]
 _LINE_END = r"(?>\r\n|\r|\n)"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_STRICT_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+)'
+_QUOTED = r'(?:"(?>[^"]*)")++'
+STRICT_FIELD = rf'(?>[^",\r\n]+|{_QUOTED}|)'
 
 
 def count_lines(text: Column) -> Column:
     """The number of physical lines, empty ones included; a final line end starts none."""
-    unterminated = (text != "") & ~text.endswith("\n") & ~text.endswith("\r")
-    return F.regexp_count(text, F.lit(r"\r\n?|\n")) + unterminated.cast("bigint")
+    return F.regexp_count(text, F.lit(rf"(?!\z)[^\r\n]*{_LINE_END}?")).cast("bigint")
 
 
 def line_delimiter(text: Column, lines: int | None = None) -> Column:
@@ -40,7 +40,7 @@ def line_delimiter(text: Column, lines: int | None = None) -> Column:
     repeat = r"*+\z" if lines is None else f"{{{lines}}}+"
 
     def on_every_line(mark: str) -> Column:
-        return text.rlike(rf"\A(?:[^{mark}\r\n]*+{mark}[^\r\n]*+(?:{_LINE_END}|\z)){repeat}")
+        return text.rlike(rf"\A(?:[^{mark}\r\n]*{mark}[^\r\n]*(?:{_LINE_END}|\z)){repeat}")
 
     return F.coalesce(*(F.when(on_every_line(mark), mark) for mark in LINE_DELIMITERS))
 
@@ -89,7 +89,7 @@ def split_fields(record: Column, delimiter: Column | str = ",") -> Column:
 
 def is_well_formed(record: Column) -> Column:
     """Whether a text is exactly one RFC 4180 comma record."""
-    return record.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+    return record.rlike(rf'\A(?:(?>[^"\r\n]*)|{STRICT_FIELD}(?:,{STRICT_FIELD})*+)\z')
 
 
 def unquote(field: Column) -> Column:
@@ -111,10 +111,8 @@ def strict_values(record: Column) -> Column:
 
 def lenient_values(record: Column, delimiter: Column | str = ",") -> Column:
     """The values of a record, in which empty fields and null tokens, quoted or not, are null."""
-    missing = [written for token in ("", *NULL_TOKENS) for written in (token, f'"{token}"')]
-    return F.transform(
-        split_fields(record, delimiter), lambda field: F.when(~field.isin(missing), unquote(field))
-    )
+    fields = split_fields(record, delimiter)
+    return F.transform(fields, lambda field: F.when(~field.isin(_MISSING_FIELDS), unquote(field)))
 
 
 def pad(values: Column, width: Column) -> Column:
@@ -122,25 +120,44 @@ def pad(values: Column, width: Column) -> Column:
     return F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
 
 
-def without_index(values: Column, header: Column) -> Column:
-    """Drop the first value if the header shows that it is a leftover row index."""
-    first = F.when(F.get(header, 0).isin(*INDEX_HEADERS), 2).otherwise(1)
-    return F.slice(values, first, F.size(header))
+def index_width(names: Column) -> Column:
+    """1 if the first of a header's names shows a leftover row index, else 0."""
+    return F.get(names, 0).isin(*INDEX_HEADERS).cast("int")
+
+
+def without_index(names: Column) -> Column:
+    """A header's names without that of a leftover row index."""
+    return F.slice(names, index_width(names) + 1, F.size(names))
 
 
 def format_record(values: Column) -> Column:
     """Write an array as a comma record, quoting only where needed. Nulls are left empty."""
+    return F.array_join(F.transform(values, _quote), ",", "")
+
+
+def rewrite_fields(fields: Column, width: Column) -> Column:
+    """Turn ``split_fields`` into a minimally quoted comma record of ``width`` fields, emptying null tokens."""
+
+    def rewritten(field: Column) -> Column:
+        return (
+            F.when(field.isin(_MISSING_FIELDS), "")
+            .when(field.contains('"') | field.contains(","), _quote(unquote(field)))
+            .otherwise(field)
+        )
+
+    padding = F.repeat(F.lit(","), width - F.greatest(F.size(fields), F.lit(1)))
+    return F.concat(F.array_join(F.transform(fields, rewritten), ","), padding)
 
-    def quote(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
 
-    return F.array_join(F.transform(values, quote), ",", "")
+def _quote(value: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
 
 
 def _field(mark: str | None) -> str:
     """A quote opens a field only at its start; stray and unclosed quotes are ordinary text."""
-    return rf"(?:{_QUOTED})?+[^{re.escape(mark or '')}\r\n]*+"
+    rest = rf"[^{re.escape(mark or '')}\r\n]*"
+    return f'(?>(?!"){rest}|{_QUOTED}{rest}|{rest})'
 
 
 def _record(mark: str | None, more_fields: str = "*") -> str:
@@ -151,7 +168,8 @@ def _record(mark: str | None, more_fields: str = "*") -> str:
 
 def _per_delimiter(delimiter: Column, build: Callable[[str | None], Column]) -> Column:
     """Branch on the delimiter, so that each branch has constant patterns that compile once."""
-    result = build(None)
-    for mark in reversed(DELIMITERS):
-        result = F.when(delimiter == mark, build(mark)).otherwise(result)
-    return result
+    first, *others = DELIMITERS
+    result = F.when(delimiter == first, build(first))
+    for mark in others:
+        result = result.when(delimiter == mark, build(mark))
+    return result.otherwise(build(None))

@@ -16,6 +16,20 @@ TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+# For each type, a pattern for everyday values that are certain to fit it, with no need for a cast.
+_SAFE_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_SAFE_DATE = rf"[12][0-9]{{3}}-{_SAFE_DAY}"
+_SAFE_NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
+SAFE_PATTERNS = {
+    "int": "-?[0-9]{1,9}",
+    "bigint": "-?[0-9]{1,18}",
+    "double": _SAFE_NUMBER,
+    "decimal(38,18)": _SAFE_NUMBER,
+    "date": rf"{_SAFE_DATE}(?: {TIME})?",
+    "timestamp_ntz": rf"{_SAFE_DATE} {TIME}(?:\.[0-9]{{1,6}})?",
+    "boolean": "(?i:true|false|t|f)",
+}
+
 
 def fits(text: Column, pattern: str) -> Column:
     """Whether the whole text matches ``pattern``, outer spaces aside."""

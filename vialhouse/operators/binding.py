@@ -1,42 +1,74 @@
-"""Binding an array of text fields, by position, to the columns of a dataset."""
+"""Binding the fields of comma records, by position, to the columns of a dataset."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialhouse.functions.values import parse_as
+from vialhouse.functions.delimited import STRICT_FIELD, is_well_formed, strict_values
+from vialhouse.functions.values import SAFE_PATTERNS, parse_as
+from vialhouse.operators.rows import with_costly_column
 from vialhouse.schemas import Dataset
 
 
-def typed_columns(fields: Column, dataset: Dataset) -> list[Column]:
-    """One column per field, under the dataset's names and types. A bad value becomes null."""
-    return [
-        parse_as(F.get(fields, index), data_type).alias(name)
-        for index, (name, data_type) in enumerate(dataset.columns.items())
-    ]
+def records_of(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The records of the files that are named after one of the datasets."""
+    return records.where(F.col("file_name").isin([dataset.file_name for dataset in datasets]))
 
 
-def bad_columns(fields: Column, dataset: Dataset) -> Column:
-    """An array with an entry per checked column: its number, from 1, if its field is bad, else null."""
-    checks = []
-    for index, data_type in enumerate(dataset.columns.values()):
-        if data_type != "string":
-            text = F.get(fields, index)
-            checks.append(F.when(text.isNotNull() & parse_as(text, data_type).isNull(), index + 1))
-        elif dataset.max_text_length is not None:
-            checks.append(F.when(F.length(F.get(fields, index)) > dataset.max_text_length, index + 1))
-    return F.array(*checks)
+def per_dataset(datasets: Sequence[Dataset], build: Callable[[Dataset], Column]) -> Column:
+    """Evaluate, for each row, the expression of the dataset that its ``file_name`` belongs to."""
+    return F.coalesce(*(F.when(F.col("file_name") == dataset.file_name, build(dataset)) for dataset in datasets))
 
 
-def fault_reason(column_no: Column, dataset: Dataset) -> Column:
-    """Why a field of that column is bad: text can only be ``too_long``, all else is a ``bad_value``."""
-    texts = [number for number, kind in enumerate(dataset.columns.values(), 1) if kind == "string"]
-    return F.when(column_no.isin(texts), "too_long").when(column_no.isNotNull(), "bad_value")
+def typed_rows(records: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
+    """A dataset's checked data records as the ``keep`` columns, followed by those of its table."""
+    fields = F.col("fields")
+    columns = (parse_as(fields[index], kind).alias(name) for index, (name, kind) in enumerate(dataset.columns.items()))
+    return records_of(records, [dataset]).withColumn("fields", strict_values(F.col("record"))).select(*keep, *columns)
 
 
-def per_dataset(datasets: Sequence[Dataset], build: Callable[[Dataset], Column]) -> Column:
-    """Evaluate, for each row, the expression of the dataset that its ``file_name`` belongs to."""
-    return F.coalesce(
-        *(F.when(F.col("file_name") == dataset.file_name, build(dataset)) for dataset in datasets)
+def with_faults(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Add each record's ``faults``, an array of ``column_no``, ``reason`` and ``value`` that is empty if it fits.
+
+    A record that is ``malformed`` or has the wrong ``width`` has that one fault, in column 0. In any
+    other, each field may be a ``bad_value`` or text that is ``too_long``. Most records pass on one
+    pattern match, and only the rest are split and cast.
+    """
+    record, fields = F.col("record"), F.col("_fields")
+    kinds = per_dataset(datasets, lambda dataset: F.split(F.lit(" ".join(dataset.columns.values())), " "))
+    max_length = per_dataset(datasets, lambda dataset: F.lit(dataset.max_text_length).cast("int"))
+    no_faults = F.array().cast("array<struct<column_no: int, reason: string, value: string>>")
+
+    def check(value: Column, index: Column) -> Column:
+        kind = kinds[index]
+        reason = F.when(kind == "string", F.when(F.length(value) > max_length, "too_long"))
+        for name in sorted({name for dataset in datasets for name in dataset.columns.values()} - {"string"}):
+            reason = reason.when((kind == name) & value.isNotNull() & parse_as(value, name).isNull(), "bad_value")
+        return _fault(index + 1, reason, value)
+
+    is_safe = per_dataset(datasets, lambda dataset: record.rlike(_safe_record(dataset)))
+    split = records.withColumn("_fields", F.when(~is_safe, strict_values(record)))
+    faults = (
+        F.when(fields.isNull(), no_faults)
+        .when(~is_well_formed(record), whole_record_fault("malformed"))
+        .when(F.size(fields) != F.size(kinds), whole_record_fault("width"))
+        .otherwise(F.filter(F.transform(fields, check), lambda checked: checked["reason"].isNotNull()))
     )
+    return with_costly_column(split, "faults", faults).drop("_fields")
+
+
+def whole_record_fault(reason: str) -> Column:
+    """The ``faults`` of a record that fails as a whole."""
+    return F.array(_fault(F.lit(0), F.lit(reason), F.lit(None).cast("string")))
+
+
+def _fault(column_no: Column, reason: Column, value: Column) -> Column:
+    return F.struct(column_no.alias("column_no"), reason.alias("reason"), value.alias("value"))
+
+
+def _safe_record(dataset: Dataset) -> str:
+    """A pattern for everyday records, all of which are certain to fit the dataset."""
+    limit = dataset.max_text_length
+    patterns = {**SAFE_PATTERNS, "string": STRICT_FIELD if limit is None else rf'[^",\r\n]{{0,{limit}}}+'}
+    return r"\A" + ",".join(f"(?>{patterns.get(kind, '')}|)" for kind in dataset.columns.values()) + r"\z"

@@ -73,6 +73,7 @@ def _means() -> list[Column]:
 def _summarize(points: DataFrame) -> np.ndarray:
     """Mean latitude, mean longitude and count for the cells of the finest grid that has few enough."""
     grids = [F.xxhash64(F.floor(F.col("latitude") / size), F.floor(F.col("longitude") / size)) for size in _GRIDS]
+    grids.append(F.xxhash64("latitude", "longitude"))
     occupied = points.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(cell)) for cell in grids)).first()
     finest = [cell for cell, n_cells in zip(grids, occupied, strict=True) if n_cells <= _MAX_CELLS][-1]
     cells = points.groupBy(finest.alias("cell")).agg(*_means(), F.count("*")).drop("cell")

@@ -4,13 +4,15 @@ A file is one value, so one task decodes it and finds its record boundaries, in
 Its records are then dealt out in blocks, and the costly work on fields runs on many tasks.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialhouse.functions import delimited
 from vialhouse.functions.charsets import decode_text, text_hash
 from vialhouse.operators.ordered import with_previous
-from vialhouse.operators.rows import spread, with_costly_column
+from vialhouse.operators.rows import with_costly_column
 
 # Of two deliveries, the newer one has the later run time or, for a retry, the greater file id.
 DELIVERY_ORDER = ("run_time", "file_id")
@@ -23,7 +25,6 @@ def with_text(files: DataFrame) -> DataFrame:
 
     They are null for a file that is missing or cannot be decoded, and ``error`` then says which.
     """
-    files = files if files.isStreaming else spread(files, "file_id")
     text = F.col("text")
     error = F.when(F.col("content").isNull(), "transport_error").when(text.isNull(), "decode_error")
     return with_costly_column(files, "text", decode_text(F.col("content"))).withColumns(
@@ -40,11 +41,13 @@ def with_records(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``delimiter`` and ``records``, of which the first is the header.
 
     Empty lines and records with more fields than the header are left out. ``n_columns`` counts the
-    header's fields, ``n_rows`` the data records kept and ``n_skipped`` the over-long ones.
+    header's fields, ``n_rows`` the data records kept and ``n_skipped`` the over-long ones. A file that
+    already has a ``delimiter`` keeps it.
     """
     text, delimiter, header = F.col("text"), F.col("delimiter"), F.col("_header")
     width = F.when(header == "", 0).when(header != "", F.size(delimited.split_fields(header, delimiter)))
-    texts = with_costly_column(texts, "delimiter", delimited.detect_delimiter(text))
+    given = [delimiter] if "delimiter" in texts.columns else []
+    texts = with_costly_column(texts, "delimiter", F.coalesce(*given, delimited.detect_delimiter(text)))
     texts = texts.withColumn("_header", delimited.first_record(text, delimiter)).withColumn("n_columns", width)
     texts = with_costly_column(texts, "_all", delimited.split_records(text, delimiter, F.col("n_columns")))
     n_kept = F.array_size("records").cast("bigint")
@@ -56,26 +59,24 @@ def with_records(texts: DataFrame) -> DataFrame:
     )
 
 
-def data_rows(files: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+def field_rows(files: DataFrame, *keep: str) -> DataFrame:
     """Turn the output of ``with_records`` into ``file_id``, ``keep``, ``row_no`` and ``fields``.
 
-    Rows are numbered from 1 and padded to the header's width, and missing values are null. With
-    ``outer``, a file without data rows is represented by one row whose ``row_no`` is null.
+    Rows are numbered from 1 and padded to the header's width, and missing values are null.
     """
-    data = F.slice("records", 2, F.col("n_rows").cast("int"))
-    exploded = (F.posexplode_outer if outer else F.posexplode)(data).alias("_index", "_record")
-    values = delimited.lenient_values(F.col("_record"), F.col("_delimiter"))
-    layout = F.col("delimiter").alias("_delimiter"), F.col("n_columns").alias("_width")
-    return (
-        files.select("file_id", *keep, *layout, exploded)
-        .repartition("file_id", F.shiftright("_index", _BLOCK_BITS))
-        .select(
-            "file_id",
-            *keep,
-            (F.col("_index") + 1).cast("bigint").alias("row_no"),
-            delimited.pad(values, F.col("_width")).alias("fields"),
-        )
-    )
+    values = delimited.pad(delimited.lenient_values(F.col("record"), F.col("delimiter")), F.col("n_columns"))
+    return _deal_out(files, keep, F.posexplode).select("file_id", *keep, "row_no", values.alias("fields"))
+
+
+def comma_rows(files: DataFrame, *keep: str) -> DataFrame:
+    """Like ``field_rows``, but with the fields written as one comma ``record``.
+
+    A file without data rows is represented by one row whose ``row_no`` and ``record`` are null.
+    """
+    fields = delimited.split_fields(F.col("record"), F.col("delimiter"))
+    record = delimited.rewrite_fields(F.col("fields"), F.col("n_columns"))
+    rows = _deal_out(files, keep, F.posexplode_outer).withColumn("fields", fields)
+    return rows.select("file_id", *keep, "row_no", record.alias("record"))
 
 
 def header_names() -> Column:
@@ -99,3 +100,10 @@ def with_unchanged(files: DataFrame, stored_hash: str) -> DataFrame:
     )
     same = F.col("text_md5").eqNullSafe(F.coalesce("_before", stored_hash))
     return files.withColumn("unchanged", sound & same).drop("_sound", "_before")
+
+
+def _deal_out(files: DataFrame, keep: Sequence[str], explode: Callable[[Column], Column]) -> DataFrame:
+    data = explode(F.slice("records", 2, F.col("n_rows").cast("int"))).alias("index", "record")
+    rows = files.select("file_id", *keep, "delimiter", "n_columns", data)
+    numbered = rows.withColumn("row_no", F.col("index").cast("bigint") + 1).drop("index")
+    return numbered.repartition("file_id", F.shiftright("row_no", _BLOCK_BITS))

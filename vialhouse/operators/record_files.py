@@ -27,14 +27,12 @@ def block_of(position: str) -> Column:
     return F.shiftright(position, BLOCK_BITS)
 
 
-def extent(position: str = "record_pos") -> list[Column]:
+def extent() -> list[Column]:
     """The aggregates ``first_pos`` and ``last_pos``, which ``join_files`` needs for each file."""
-    return [F.min(position).alias("first_pos"), F.max(position).alias("last_pos")]
+    return [F.min("record_pos").alias("first_pos"), F.max("record_pos").alias("last_pos")]
 
 
-def join_files(
-    records: DataFrame, files: DataFrame, keys: Sequence[str] = FILE_KEY, position: str = "record_pos"
-) -> DataFrame:
+def join_files(records: DataFrame, files: DataFrame, keys: Sequence[str] = FILE_KEY) -> DataFrame:
     """Inner-join records to facts about their files, which include the file's ``extent``.
 
     The join is salted by block, and a file's facts are repeated only for the blocks that it spans:
@@ -43,7 +41,7 @@ def join_files(
     first = block_of("first_pos")
     blocks = F.sequence(first, F.least(block_of("last_pos"), first + _MAX_SALTS - 1))
     files = files.withColumn("_salt", F.explode(blocks)).withColumn("_salt", F.pmod("_salt", _MAX_SALTS))
-    records = records.withColumn("_salt", F.pmod(block_of(position), _MAX_SALTS))
+    records = records.withColumn("_salt", F.pmod(block_of("record_pos"), _MAX_SALTS))
     return records.join(files, [*keys, "_salt"]).drop("_salt")
 
 
@@ -65,13 +63,8 @@ def with_previous_file(files: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def with_header_records(rows: DataFrame) -> DataFrame:
-    """Put each file's ``header`` at position 0, ahead of data records that are numbered from 1.
-
-    A row without a position stands for a file that has nothing but its header.
-    """
-    position = F.col("record_pos")
-    header = F.struct(F.lit(0).cast("bigint").alias("record_pos"), F.col("header").alias("record"))
-    data = F.struct("record_pos", "record")
-    records = F.when(position > 1, F.array(data)).when(position == 1, F.array(header, data))
-    return rows.select(*FILE_KEY, F.inline(records.otherwise(F.array(header))), "header")
+def under_headers(files: DataFrame, records: DataFrame, *keep: str) -> DataFrame:
+    """Whole files: each one's ``header`` at position 0, together with data records numbered from 1."""
+    position = F.lit(0).cast("bigint").alias("record_pos")
+    headers = files.select(*FILE_KEY, position, F.col("header").alias("record"), *keep)
+    return headers.unionByName(records.select(*headers.columns))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,15 @@ def latest(
     As an aggregate it is reduced before the shuffle, however hot a key is, and it works on streams.
     """
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+    return group_for_sorting(rows, keys).agg(last).select(*keys, "_last.*")
+
+
+def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group ahead of an aggregate over structs or text, for which Spark sorts the rows by their keys.
+
+    A composite key is led by its own hash, so that the sort rarely has to compare more than one number.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys) if len(keys) > 2 else rows.groupBy(*keys)
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,12 +45,6 @@ def distinct_dates(rows: DataFrame, day: Column) -> list[date | None]:
     return [row[0] for row in rows.select(day).distinct().collect()]
 
 
-def is_one_of(day: Column, dates: Sequence[date | None]) -> Column:
-    """Like ``isin``, but null equals null. It still prunes partitions and row groups."""
-    listed = day.isin([value for value in dates if value is not None])
-    return listed | day.isNull() if None in dates else listed
-
-
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores ahead of costly work, if they come from too few files to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

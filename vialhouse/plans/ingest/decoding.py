@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from vialhouse.functions import delimited
 from vialhouse.functions.charsets import detect_charset
-from vialhouse.operators.payloads import data_rows, readable, with_records, with_text
-from vialhouse.sources.inputs import read_table
+from vialhouse.operators.payloads import field_rows, readable, with_records, with_text
+from vialhouse.sources.inputs import read_files
 from vialhouse.sources.tables import Warehouse
 
 # How many lines a quick look at the top of a file takes in.
@@ -16,7 +16,7 @@ HEAD_LINES = 5
 def charset_transcode(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every landed file's text as UTF-8 in ``utf8_files``, and report the undecodable ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.table("utf8_files").replace(transcode(read_table(spark, data_dir, "feed_files")))
+    stored = warehouse.table("utf8_files").replace(transcode(read_files(spark, data_dir)))
     undecodable = stored.where(~F.col("decoded")).select("file_id", "source_id", "run_time", "charset")
     warehouse.report("undecodable_files", undecodable)
     return stored.select("file_id", "charset", "decoded", "n_chars", "text_md5")
@@ -36,7 +36,7 @@ def transcode(files: DataFrame) -> DataFrame:
 
 def delimiter_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable file's delimiter, as seen on all lines, on the first five, and as parsed with."""
-    return detect_delimiters(read_table(spark, data_dir, "feed_files"))
+    return detect_delimiters(read_files(spark, data_dir))
 
 
 def detect_delimiters(files: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def detect_delimiters(files: DataFrame) -> DataFrame:
 
 def csv_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of every readable file, with over-long ones dropped and short ones padded."""
-    return scan_files(read_table(spark, data_dir, "feed_files"))
+    return scan_files(read_files(spark, data_dir))
 
 
 def scan_files(files: DataFrame, *keep: str) -> DataFrame:
     """Parse ``content`` into ``row_no`` and ``fields``, beside ``file_id`` and the ``keep`` columns."""
-    return data_rows(with_records(readable(files)), *keep)
+    return field_rows(with_records(readable(files)), *keep)

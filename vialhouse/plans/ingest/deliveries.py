@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from vialhouse.functions.dates import run_date
 from vialhouse.operators.payloads import DELIVERY_ORDER, readable
 from vialhouse.operators.rows import latest
-from vialhouse.sources.inputs import read_tables
+from vialhouse.schemas import INPUTS
+from vialhouse.sources.inputs import read_files, read_table, read_tables
+from vialhouse.sources.landing import DOWNLOADS, read_downloads
 from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Table, Warehouse
 
@@ -16,6 +18,24 @@ from vialhouse.sources.tables import Table, Warehouse
 GRACE_PERIOD = timedelta(seconds=3600)
 
 
+def import_downloads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring a landing folder into the tables ``feed_sources`` and ``feed_files``, and list the new files.
+
+    The folder holds the registry ``sources.csv``, the log ``downloads.csv`` and the folder ``files``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources, downloads = (
+        spark.read.csv(f"{data_dir}/{name}.csv", schema, header=True, escape='"', mode="FAILFAST")
+        for name, schema in (("sources", INPUTS["feed_sources"]), ("downloads", DOWNLOADS))
+    )
+    warehouse.table("feed_sources").replace(sources)
+    files = warehouse.table("feed_files")
+    if files.exists():
+        downloads = downloads.join(files.read(), "file_id", "left_anti")
+    files.append(read_downloads(downloads, f"{data_dir}/files"))
+    return downloads
+
+
 def manifest_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every registered source a status on every run date, and report those to chase up."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -60,7 +80,7 @@ def check_deliveries(sources: DataFrame, files: DataFrame, grace: timedelta = GR
 
 def changed_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Say whose newest text differs from the hash on record, and remember the new hashes."""
-    sources, files = read_tables(spark, data_dir, "feed_sources", "feed_files")
+    sources, files = read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir)
     registry = Warehouse(spark, warehouse_dir).table("checked_sources")
     if registry.exists():
         sources = with_hashes(sources, registry.read(), "previous_hash")

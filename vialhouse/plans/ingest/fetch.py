@@ -9,13 +9,13 @@ from vialhouse.functions.dates import run_date
 from vialhouse.functions.delimited import format_record
 from vialhouse.operators import payloads
 from vialhouse.operators.payloads import DELIVERY_ORDER
-from vialhouse.operators.record_files import with_header_records
+from vialhouse.operators.record_files import under_headers
 from vialhouse.operators.rows import latest
 from vialhouse.plans.ingest.deliveries import store_hashes, with_hashes
 from vialhouse.schemas import FILE_KEY
 from vialhouse.session import run_together
 from vialhouse.sources.csv_files import export_records
-from vialhouse.sources.inputs import read_tables
+from vialhouse.sources.inputs import read_files, read_table
 from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
@@ -24,7 +24,7 @@ _COUNTS = ("n_columns", "n_rows", "n_skipped")
 
 def fetch_and_stage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the changed files of all registered sources, and say what became of each file."""
-    sources, files = read_tables(spark, data_dir, "feed_sources", "feed_files")
+    sources, files = read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir)
     log = stage_files(sources, files, Warehouse(spark, warehouse_dir))
     return log.select("file_id", "source_id", "dataset", "status", *_COUNTS)
 
@@ -41,48 +41,48 @@ def stage_files(sources: DataFrame, files: DataFrame, warehouse: Warehouse) -> D
         files = files.join(log.read(), "file_id", "left_anti")
         sources = _with_staged_hashes(sources, log.read())
     outcomes = materialize(judge_files(sources, files))
-
-    def stage() -> None:
-        records = staged_records(files, outcomes).withColumn("run_date", run_date())
-        stored = warehouse.table("staged_records", "run_date").upsert(records, FILE_KEY)
-        export_records(stored.where("record_pos > 0"), warehouse.path(f"exports/staged/{uuid4().hex}"))
-
+    staged = outcomes.where(F.col("status") == "staged")
     failed = outcomes.where(F.col("status").endswith("_error")).select("file_id", "source_id", "uri", "status")
-    run_together(warehouse.spark, stage, lambda: warehouse.report("failed_fetches", failed))
-    log.append(outcomes)
+    parsed, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(split_files(files.join(staged.select("file_id"), "file_id"))),
+        lambda: warehouse.report("failed_fetches", failed),
+    )
+
+    records = staged_records(parsed, staged).withColumn("run_date", run_date())
+    stored = warehouse.table("staged_records", "run_date").upsert(records, FILE_KEY)
+    export_records(stored, warehouse.path(f"exports/staged/{uuid4().hex}"))
+    log.append(outcomes.join(parsed.select("file_id", *_COUNTS), "file_id", "left"))
     store_hashes(warehouse.table("staged_sources"), _with_staged_hashes(sources, log.read()))
     return log.read()
 
 
 def judge_files(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per file of a registered source, with its ``status`` and, if staged, its counts."""
-    parsed = payloads.with_records(payloads.with_text(files))
-    facts = parsed.select("file_id", "source_id", "run_time", "text_md5", "error", *_COUNTS)
+    """One row per file of a registered source, with its ``status``. Nothing is parsed for this."""
+    facts = payloads.with_text(files).select("file_id", "source_id", "run_time", "text_md5", "error")
     compared = payloads.with_unchanged(facts.join(sources, "source_id"), "previous_hash")
     status = F.coalesce("error", F.when(F.col("unchanged"), "unchanged"), F.lit("staged"))
-    counts = (F.when(F.col("status") == "staged", F.col(name)).alias(name) for name in _COUNTS)
-    return compared.withColumn("status", status).select(
-        "file_id", "source_id", "dataset", "uri", "run_time", "text_md5", "status", *counts
-    )
+    return compared.select("file_id", "source_id", "dataset", "uri", "run_time", "text_md5", status.alias("status"))
 
 
-def staged_records(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+def split_files(files: DataFrame) -> DataFrame:
+    """Each file's delimiter, kept records and counts, and the ``header`` that it is staged under."""
+    names = F.when(F.col("n_columns") > 0, format_record(payloads.header_names()))
+    header = F.concat_ws(",", F.lit(""), names).alias("header")
+    return payloads.with_records(payloads.with_text(files)).select("file_id", "delimiter", "records", header, *_COUNTS)
+
+
+def staged_records(parsed: DataFrame, staged: DataFrame) -> DataFrame:
     """Rewrite the staged files as comma CSV with a leading unnamed index from 0.
 
     A retry within a run takes the place of the attempt before it, as it would in a folder.
     """
-    last_attempts = (
-        outcomes.where(F.col("status") == "staged")
-        .groupBy("source_id", "dataset", "run_time")
-        .agg(F.max("file_id").alias("file_id"))
-        .select("file_id", F.concat("dataset", F.lit(".csv")).alias("file_name"))
-    )
-    parsed = payloads.with_records(payloads.with_text(files.join(last_attempts, "file_id")))
-    names = F.when(F.col("n_columns") > 0, format_record(payloads.header_names()))
-    header = F.concat_ws(",", F.lit(""), names)
-    rows = payloads.data_rows(parsed.withColumn("header", header), *FILE_KEY, "header", outer=True)
-    record = F.concat_ws(",", F.col("row_no") - 1, format_record(F.col("fields")))
-    return with_header_records(rows.withColumns({"record_pos": F.col("row_no"), "record": record}))
+    named = staged.withColumn("file_name", F.concat("dataset", F.lit(".csv")))
+    last_attempts = named.groupBy(*FILE_KEY).agg(F.max("file_id").alias("file_id"))
+    files = parsed.join(last_attempts, "file_id").withColumn("layout", F.xxhash64("header"))
+    indexed = {"record_pos": F.col("row_no"), "record": F.concat_ws(",", F.col("row_no") - 1, "record")}
+    rows = payloads.comma_rows(files.where("n_rows > 0"), *FILE_KEY, "layout").withColumns(indexed)
+    return under_headers(files, rows, "layout")
 
 
 def _with_staged_hashes(sources: DataFrame, log: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialhouse.functions import charsets
-from vialhouse.operators.rows import spread, with_costly_column
-from vialhouse.sources.inputs import read_table
+from vialhouse.operators.rows import with_costly_column
+from vialhouse.sources.inputs import read_files
 from vialhouse.sources.scratch import materialize
 
 # Python's names for the charsets to try. Among equally good readings, the earlier one wins.
@@ -76,7 +76,7 @@ _WORD = r"(?<![^\x00-\x3F])[\x40-\x7F]*+[^\x00-\x7F][^\x00-\x3F]*+"
 
 def charset_guess_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest charset of each landed file that has no byte-order mark."""
-    return guess_charsets(read_table(spark, data_dir, "feed_files"))
+    return guess_charsets(read_files(spark, data_dir))
 
 
 def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
@@ -86,7 +86,7 @@ def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) ->
     chance that the text comes out right, so charsets that agree on a file do not weaken each other.
     """
     content = F.col("content")
-    files = with_costly_column(spread(files.where(content.isNotNull()), "file_id"), "certain", _certain(content))
+    files = with_costly_column(files.where(content.isNotNull()), "certain", _certain(content))
     marked = charsets.marked_charset(content).isNotNull()
     text = F.when(F.col("certain").isNull(), charsets.as_latin_1(content)).when(
         marked | (F.col("certain") == charsets.UTF_8), charsets.decode_text(content)
@@ -105,6 +105,26 @@ def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) ->
     return guessed.union(evident)
 
 
+def recode(files: DataFrame, known: DataFrame) -> DataFrame:
+    """Rewrite as UTF-8 the files for which ``known`` has a ``charset``, guessed or told by the publisher.
+
+    The result can go to any job that reads landed files. A file that does not decode stays as it is.
+    """
+
+    @F.pandas_udf("binary")
+    def as_utf_8(contents: pd.Series, names: pd.Series) -> pd.Series:
+        def convert(content: bytes | None, charset: str | None) -> bytes | None:
+            try:
+                return content.decode(charset).encode() if content and charset else content
+            except UnicodeDecodeError:
+                return content
+
+        return pd.Series(map(convert, contents, names), dtype=object)
+
+    named = files.join(known.select("file_id", "charset"), "file_id", "left")
+    return named.withColumn("content", as_utf_8("content", "charset")).select(*files.columns)
+
+
 def _certain(content: Column) -> Column:
     """The charset where the bytes leave no doubt, else null."""
     choices = [charsets.marked_charset(content)]
@@ -116,7 +136,7 @@ def _certain(content: Column) -> Column:
 
 
 def _characters(word: str) -> Column:
-    return F.explode(F.regexp_extract_all(word, F.lit("(?s)."), 0)).alias("character")
+    return F.explode_outer(F.regexp_extract_all(word, F.lit("(?s)."), 0)).alias("character")
 
 
 def _character_shares(words: DataFrame) -> DataFrame:

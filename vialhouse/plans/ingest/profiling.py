@@ -55,8 +55,11 @@ def infer_types(records: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def _fitting_types(value: Column) -> Column:
     whole = F.when(parse_integer(value, "bigint").isNotNull(), _TYPE_BITS["bigint"]).otherwise(0)
+    # The first two cases settle most values cheaply, and say nothing that the others would not.
     return (
-        F.when(fits(value, NUMBER), whole + _TYPE_BITS["double"])
+        F.when(~F.lit(" +-.0123456789tTfF").contains(F.left(value, F.lit(1))), 0)
+        .when(value.rlike(r"\A[0-9]{1,18}\z"), _TYPE_BITS["bigint"] + _TYPE_BITS["double"])
+        .when(fits(value, NUMBER), whole + _TYPE_BITS["double"])
         .when(fits(value, "(?i)true|false"), _TYPE_BITS["boolean"])
         .otherwise(0)
     )
@@ -105,7 +108,7 @@ def compare_headers(records: DataFrame) -> DataFrame:
         .groupBy(*FILE_KEY)
         .agg(F.min_by("record", "record_pos").alias("header"))
         .where(delimited.is_well_formed(F.col("header")))
-        .select(*FILE_KEY, delimited.without_index(names, names).alias("columns"))
+        .select(*FILE_KEY, delimited.without_index(names).alias("columns"))
     )
     now, before = F.col("columns"), F.col("previous.columns")
     shifted = F.filter(now, lambda name, index: name != F.get(before, index))

@@ -14,8 +14,8 @@ def inspect_blocks(records: DataFrame) -> DataFrame:
     """Read the staged files once, into one row per block of records, with the facts of its file.
 
     ``n_before`` counts the file's non-empty records ahead of the block. The file's ``header`` is
-    its first non-empty record, at ``header_pos``, with the values ``names``. Its ``fault`` is
-    ``malformed``, ``too_wide`` (a record has more fields than the header), ``no_rows`` or null.
+    its first non-empty record, at ``header_pos``, with the values ``names``; ``n_rows`` follow it.
+    Its ``fault`` is ``malformed``, ``too_wide`` (for the header), ``no_rows`` or null.
     """
     record = F.col("record")
     blocks = (
@@ -47,14 +47,15 @@ def inspect_blocks(records: DataFrame) -> DataFrame:
             }
         )
         .withColumns({"header_pos": F.col("opening.record_pos"), "header": F.col("opening.record")})
-        .withColumn("names", field_values(F.col("header")))
-        .select(*_BLOCK_KEY, "first_block", "n_before", "header_pos", "header", "names", fault.alias("fault"))
+        .withColumns({"names": field_values(F.col("header")), "n_rows": F.greatest(F.col("n_records") - 1, F.lit(0))})
+        .withColumn("fault", fault)
+        .drop("n_records", "opening", "well_formed", "widest")
     )
 
 
 def files_of(blocks: DataFrame) -> DataFrame:
     """One row per file of ``inspect_blocks``."""
-    return blocks.where("first_block").select(*FILE_KEY, "names", "fault")
+    return blocks.where("first_block").select(*FILE_KEY, "names", "n_rows", "fault")
 
 
 def sound_records(records: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.functions.dates import run_date, run_stamp
-from vialhouse.functions.delimited import format_record, lenient_values, pad, without_index
-from vialhouse.operators.record_files import with_header_records
+from vialhouse.functions.delimited import format_record, index_width, rewrite_fields, split_fields, without_index
+from vialhouse.operators.record_files import under_headers
 from vialhouse.plans.ingest import staging
 from vialhouse.schemas import FILE_KEY
 from vialhouse.session import run_together
@@ -23,6 +23,13 @@ def transform_staged_files(spark: SparkSession, data_dir: str, warehouse_dir: st
     return records.where("record_pos > 0").select(*FILE_KEY, F.col("record_pos").alias("id"), "record")
 
 
+def staged_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the transform job: each staged file's size, and ``ok`` or why it would fail."""
+    files = staging.files_of(staging.inspect_blocks(read_table(spark, data_dir, "staged_records")))
+    n_columns = F.coalesce(F.array_size("names"), F.lit(0)).alias("n_columns")
+    return files.select(*FILE_KEY, F.coalesce("fault", F.lit("ok")).alias("status"), n_columns, "n_rows")
+
+
 def consume_staged(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the files not yet consumed to ``transformed_records``, and return that table.
 
@@ -38,7 +45,7 @@ def consume_staged(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def write() -> None:
         stored = output.upsert(transform(records, blocks).withColumn("run_date", run_date()), FILE_KEY)
-        export_records(stored.where("record_pos > 0"), warehouse.path(f"exports/transformed/{uuid4().hex}"))
+        export_records(stored, warehouse.path(f"exports/transformed/{uuid4().hex}"))
         consumed.append(files.where(F.col("fault").isNull()).select(*FILE_KEY))
 
     failed = files.where(F.col("fault").isNotNull()).drop("names")
@@ -52,10 +59,20 @@ def transform(records: DataFrame, blocks: DataFrame) -> DataFrame:
     A leftover index column is dropped, short records are padded and null tokens are emptied.
     Other values stay as written, so that codes keep their leading zeros.
     """
-    names = F.col("names")
-    header = F.concat(F.lit(["id"]), without_index(names, names), F.lit(["execution_date"]))
-    blocks = blocks.withColumns({"header": format_record(header), "stamp": run_stamp()})
-    values = without_index(pad(lenient_values(F.col("record")), F.size(names)), names)
-    record = format_record(F.concat(F.array(F.col("id").cast("string")), values, F.array("stamp")))
-    numbered = staging.with_row_ids(staging.sound_records(records, blocks))
-    return with_header_records(numbered.withColumns({"record_pos": F.col("id"), "record": record}))
+    names, width = F.col("names"), F.col("width")
+    blocks = blocks.where(F.col("fault").isNull()).withColumns(
+        {
+            "header": format_record(F.concat(F.lit(["id"]), without_index(names), F.lit(["execution_date"]))),
+            "first_field": index_width(names) + 1,
+            "width": F.size(names) - index_width(names),
+            "stamp": run_stamp(),
+        }
+    )
+    blocks = blocks.withColumn("layout", F.xxhash64("header"))
+    values = F.when(width > 0, rewrite_fields(F.col("fields"), width))
+    rows = (
+        staging.with_row_ids(staging.sound_records(records, blocks))
+        .withColumn("fields", F.slice(split_fields(F.col("record")), "first_field", "width"))
+        .withColumns({"record_pos": F.col("id"), "record": F.concat_ws(",", "id", values, "stamp")})
+    )
+    return under_headers(blocks.where("first_block"), rows, "layout")

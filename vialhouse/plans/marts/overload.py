@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.dates import period_label
+from vialhouse.functions.dates import date_literal, is_one_of, period_label
 from vialhouse.functions.values import parse_integer
 from vialhouse.operators.ordered import sort_ranked
-from vialhouse.operators.rows import conform, distinct_dates, is_one_of
+from vialhouse.operators.rows import conform, distinct_dates
 from vialhouse.plans.marts.center_weeks import CENTER_WEEK, WEEK, allocation_lots, center_weeks, weekly_demand
 from vialhouse.plans.marts.dimensions import calendar, with_calendar
 from vialhouse.schemas import OVERLOAD_MONITORING
@@ -44,6 +44,18 @@ def overload_by_lot(appointments: DataFrame, allocations: DataFrame, days: DataF
     return conform(_with_periods(weeks.withColumnsRenamed(_MEASURES), days), OVERLOAD_MONITORING)
 
 
+def calendar_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's demand side on its own: appointments per centre-week, with all calendar attributes."""
+    weeks = weekly_demand(read_table(spark, data_dir, "appointments"))
+    return with_calendar(weeks.withColumnsRenamed(_MEASURES), calendar(spark))
+
+
+def calendar_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's supply side on its own, including the lots of weeks in which nobody booked."""
+    lots = allocation_lots(read_table(spark, data_dir, "allocations"))
+    return with_calendar(lots.withColumnsRenamed(_MEASURES), calendar(spark))
+
+
 def overload_monitoring_by_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The overload mart with one row per centre-week; reports the allocations that it cannot read."""
     appointments, allocations = read_tables(spark, data_dir, "appointments", "allocations")
@@ -76,22 +88,24 @@ def overload_incremental_refresh(
     appointments, allocations = read_tables(spark, data_dir, "appointments", "allocations")
     mart = Warehouse(spark, warehouse_dir).table("overload_by_week", WEEK)
     if not mart.exists():
-        earlier = F.col("execution_date") < since
-        mart.replace(overload_by_key(appointments.where(earlier), allocations.where(earlier)).hint("rebalance", WEEK))
+        _store_weeks(mart, appointments, allocations, F.col("execution_date") < date_literal(since))
     weeks = refresh_weeks(mart, appointments, allocations, since)
-    return mart.read().withColumn("rebuilt", is_one_of(F.col(WEEK), weeks).eqNullSafe(True))
+    return mart.read().withColumn("rebuilt", is_one_of(WEEK, weeks))
 
 
 def refresh_weeks(mart: Table, appointments: DataFrame, allocations: DataFrame, since: date) -> list[date | None]:
     """Rebuild the weeks, however old, that rows loaded from ``since`` on belong to, and list them."""
     loads = appointments.select(WEEK, "execution_date").union(allocations.select(WEEK, "execution_date"))
-    weeks = distinct_dates(loads.where(F.col("execution_date") >= since), F.col(WEEK))
-    touched = is_one_of(F.col(WEEK), weeks)
-    rebuilt = overload_by_key(appointments.where(touched), allocations.where(touched))
-    mart.replace_partitions(rebuilt.hint("rebalance", WEEK))
+    weeks = distinct_dates(loads.where(F.col("execution_date") >= date_literal(since)), F.col(WEEK))
+    _store_weeks(mart, appointments, allocations, is_one_of(WEEK, weeks))
     return weeks
 
 
+def _store_weeks(mart: Table, appointments: DataFrame, allocations: DataFrame, which_rows: Column) -> None:
+    weeks = overload_by_key(appointments.where(which_rows), allocations.where(which_rows))
+    mart.replace_partitions(weeks.hint("rebalance", WEEK))
+
+
 def allocations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vials, doses and planned bookings by calendar month and department."""
     return total_allocations(read_table(spark, data_dir, "allocations"), calendar(spark))

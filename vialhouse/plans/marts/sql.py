@@ -69,6 +69,17 @@ SELECT {_PERIODS}, id_centre, departement,
 FROM ({WEEKLY_DEMAND}) LEFT JOIN ({ALLOCATION_LOTS}) USING (id_centre, departement, date_debut_semaine)
 """
 
+CALENDAR_DEMAND = f"""
+SELECT id_centre, departement, date_debut_semaine, demand AS nb_rdv_pris, days.* EXCLUDE (jour)
+FROM ({WEEKLY_DEMAND}) LEFT JOIN ({DIM_DATE}) AS days ON jour = date_debut_semaine
+"""
+
+CALENDAR_SUPPLY = f"""
+SELECT id_centre, departement, date_debut_semaine, doses AS doses_allouees, planned AS rdv_planifies,
+       days.* EXCLUDE (jour)
+FROM ({ALLOCATION_LOTS}) LEFT JOIN ({DIM_DATE}) AS days ON jour = date_debut_semaine
+"""
+
 OVERLOAD_MONITORING_BY_KEY = f"""
 SELECT id_centre, departement, date_debut_semaine, {_PERIODS},
        demand AS nb_rdv_pris, doses AS doses_allouees, planned AS rdv_planifies, {_LABELS}

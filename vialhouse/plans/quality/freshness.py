@@ -30,9 +30,15 @@ def measure_lags(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Describe the runs of tables whose own date is called ``day``.
 
     The median is exact, and is read off each run's count of rows per day rather than from sorted rows.
+    Ids are row numbers and lie close together, so they are shuffled as bits, 64 to a row.
     """
     rows = stack(tables, "execution_date", "id", "day")
-    ids = rows.groupBy(*_RUN).agg(F.count_distinct("id").alias("n_ids"))
+    ids = (
+        rows.groupBy(*_RUN, F.shiftright("id", 6))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("seen"))
+        .groupBy(*_RUN)
+        .agg(F.sum(F.bit_count("seen")).alias("n_ids"))
+    )
     lag = F.col("lag")
     dated = F.sum(F.when(lag.isNotNull(), F.col("count")))
     run = Window.partitionBy(*_RUN)

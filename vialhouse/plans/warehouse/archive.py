@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.dates import run_date
+from vialhouse.functions.dates import is_one_of, run_date
 from vialhouse.operators.record_files import csv_records, data_records, extent, join_files, with_previous_file
-from vialhouse.operators.rows import distinct_dates, is_one_of, latest, newer_than
+from vialhouse.operators.rows import distinct_dates, latest, newer_than
 from vialhouse.schemas import FILE_KEY
 from vialhouse.sources.inputs import read_table
 from vialhouse.sources.tables import Table, Warehouse
 
 # The archive holds one file under each of these keys: the last one of that day.
 SNAPSHOT_KEY = ("source_id", "file_name", "execution_date")
-ARCHIVE_COLUMNS = (*FILE_KEY, "record_pos", "record", "execution_date")
 
 
 def archive_table(warehouse: Warehouse) -> Table:
@@ -37,13 +36,12 @@ def snapshot_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def archive_files(records: DataFrame, archive: Table) -> None:
     """Store each source's last file of each day, unless that run or a later one is already there."""
-    day = F.col("execution_date")
     files = csv_records(records).groupBy(*FILE_KEY).agg(*extent()).withColumn("execution_date", run_date())
     kept = latest(files, SNAPSHOT_KEY, ["run_time", "first_pos", "last_pos"], ["run_time"])
     if archive.exists():
-        same_days = archive.read().where(is_one_of(day, distinct_dates(records, run_date())))
+        same_days = archive.read().where(is_one_of("execution_date", distinct_dates(records, run_date())))
         kept = newer_than(kept, same_days, SNAPSHOT_KEY, ["run_time"])
-    archive.upsert(join_files(records, kept).select(*ARCHIVE_COLUMNS), SNAPSHOT_KEY)
+    archive.upsert(join_files(records, kept).select(*records.columns, "execution_date"), SNAPSHOT_KEY)
 
 
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

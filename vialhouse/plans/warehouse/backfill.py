@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialhouse.functions.dates import run_date
+from vialhouse.operators.binding import typed_rows
 from vialhouse.operators.record_files import data_records
 from vialhouse.operators.rows import distinct_dates, latest
-from vialhouse.plans.warehouse.load import typed_rows
 from vialhouse.plans.warehouse.validation import judge_files
 from vialhouse.schemas import APPOINTMENTS, Dataset
 from vialhouse.sources.inputs import read_table
@@ -52,7 +52,7 @@ def replay_loads(
         ["run_time"],
     ).withColumn("until", F.lead("since").over(Window.partitionBy("source_id").orderBy("since")))
     served = F.filter(
-        F.lit(list(dates)).cast("array<date>"),
+        F.lit([str(day) for day in dates]).cast("array<date>"),
         lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until"))),
     )
     serving = daily.withColumn("run_date", served).where(F.size("run_date") > 0)

@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.functions.dates import run_date, run_stamp
-from vialhouse.functions.delimited import format_record
 from vialhouse.operators import payloads
-from vialhouse.operators.binding import bad_columns, per_dataset, typed_columns
+from vialhouse.operators.binding import per_dataset, records_of, typed_rows, with_faults
 from vialhouse.operators.payloads import DELIVERY_ORDER
-from vialhouse.operators.record_files import extent, join_files, with_header_records
-from vialhouse.operators.rows import latest
+from vialhouse.operators.record_files import extent, join_files, under_headers
+from vialhouse.operators.rows import latest, with_costly_column
 from vialhouse.plans.marts import build
-from vialhouse.plans.warehouse.archive import ARCHIVE_COLUMNS, SNAPSHOT_KEY, archive_table
-from vialhouse.plans.warehouse.validation import records_of
+from vialhouse.plans.warehouse.archive import SNAPSHOT_KEY, archive_table
 from vialhouse.schemas import DATASETS, FILE_KEY, Dataset
 from vialhouse.session import run_together
-from vialhouse.sources.inputs import read_tables
+from vialhouse.sources.inputs import read_files, read_table
+from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,14 +36,14 @@ _CONTROL_TOTALS = {
     "overload_monitoring": "nb_rdv_pris",
     "center_appointments": "nb_of_appointments",
 }
-_FILE_FACTS = (*FILE_KEY, "uri", "text_md5", "published", "error", "n_columns", "n_rows")
+_FILE_FACTS = (*FILE_KEY, "text_md5", "stored_hash", "error")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the whole daily job, and return the row count and control total of its eleven tables."""
-    job = DailyRefresh(Warehouse(spark, warehouse_dir))
-    job.run(*read_tables(spark, data_dir, "feed_sources", "feed_files"))
-    return job.summary()
+    warehouse = Warehouse(spark, warehouse_dir)
+    DailyRefresh(warehouse).run(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
+    return summarize(warehouse)
 
 
 def daily_refresh_restart(
@@ -52,12 +51,30 @@ def daily_refresh_restart(
 ) -> DataFrame:
     """A recovery drill: stop the daily job after one of its tables, start it again, return the overload mart."""
     warehouse = Warehouse(spark, warehouse_dir)
-    sources, files = read_tables(spark, data_dir, "feed_sources", "feed_files")
+    sources, files = read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir)
     DailyRefresh(warehouse).run(sources, files, stop_after)
     DailyRefresh(warehouse).run(sources, files)
     return warehouse.table("overload_monitoring").read()
 
 
+def daily_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily job: whether it would load, skip or reject each file, and at which row."""
+    files = registered_files(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
+    return judge_files(parse_files(files, None)).select("file_id", *FILE_KEY, "status", "bad_row")
+
+
+def summarize(warehouse: Warehouse) -> DataFrame:
+    """One row per base table, dimension and mart, as stored."""
+
+    def describe(name: str) -> DataFrame:
+        total = F.sum(_CONTROL_TOTALS[name]) if name in _CONTROL_TOTALS else F.lit(None).cast("bigint")
+        columns = F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), total.alias("total")
+        return warehouse.table(name).read().agg(*columns)
+
+    names = [*(dataset.table for dataset in DATASETS), build.CALENDAR, *build.DERIVED_TABLES]
+    return reduce(DataFrame.union, map(describe, names))
+
+
 class DailyRefresh:
     """The daily job on one warehouse. All of its state is in the warehouse's tables."""
 
@@ -87,17 +104,6 @@ class DailyRefresh:
         self._files.replace(judge_files(rows), tag=uuid4().hex)
         self._publish(stop_after)
 
-    def summary(self) -> DataFrame:
-        """One row per base table, dimension and mart, as stored."""
-
-        def describe(name: str) -> DataFrame:
-            total = F.sum(_CONTROL_TOTALS[name]) if name in _CONTROL_TOTALS else F.lit(None).cast("bigint")
-            columns = F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), total.alias("total")
-            return self.warehouse.table(name).read().agg(*columns)
-
-        names = [*(dataset.table for dataset in DATASETS), build.CALENDAR, *build.DERIVED_TABLES]
-        return reduce(DataFrame.union, map(describe, names))
-
     def _waves(self) -> list[dict[str, Callable[[str], object]]]:
         """The steps, each under the name of the table that it writes. Those of a wave are independent."""
         warehouse = self.warehouse
@@ -124,28 +130,27 @@ class DailyRefresh:
                 return False
         return True
 
-    def _loaded_rows(self, keys: tuple[str, ...]) -> DataFrame:
-        """The rows of the run's last loaded file under each key."""
+    def _last_loaded(self, *keys: str) -> DataFrame:
+        """The run's last loaded file under each key."""
         loaded = self._files.read().where(F.col("status") == "loaded").withColumn("execution_date", run_date())
-        last = latest(loaded, keys, ["file_id", "first_pos", "last_pos"], DELIVERY_ORDER).drop(*keys)
-        return join_files(self._rows.read(), last, ["file_id"], "row_no")
+        return latest(loaded, keys, [*DELIVERY_ORDER, "first_pos", "last_pos"], DELIVERY_ORDER)
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        return join_files(self._rows.read(), files, ["file_id", *FILE_KEY])
 
     def _load(self, dataset: Dataset, run: str) -> None:
-        rows = records_of(self._loaded_rows(("source_id",)), [dataset])
-        typed = rows.select("source_id", "run_time", *typed_columns(F.col("fields"), dataset))
-        self.warehouse.table(dataset.table).upsert(typed, ["source_id"], run)
+        rows = self._rows_of(self._last_loaded("source_id", "file_name"))
+        self.warehouse.table(dataset.table).upsert(typed_rows(rows, dataset, "source_id", "run_time"), ["source_id"], run)
 
     def _archive(self, run: str) -> None:
         header = per_dataset(DATASETS, lambda dataset: F.lit(",".join(dataset.columns)))
-        rows = self._loaded_rows(SNAPSHOT_KEY).withColumns(
-            {"header": header, "record_pos": F.col("row_no"), "record": format_record(F.col("fields"))}
-        )
-        records = with_header_records(rows).withColumn("execution_date", run_date())
-        archive_table(self.warehouse).upsert(records.select(*ARCHIVE_COLUMNS), SNAPSHOT_KEY, run)
+        files = self._last_loaded(*SNAPSHOT_KEY)
+        records = under_headers(files.withColumn("header", header), self._rows_of(files), "execution_date")
+        archive_table(self.warehouse).upsert(records, SNAPSHOT_KEY, run)
 
     def _report(self, run: str) -> None:
         failed = self._files.read().where(~F.col("status").isin("loaded", "unchanged", "outdated"))
-        self.warehouse.report("failed_files", failed.select("file_id", *FILE_KEY, "uri", "status", "bad_row"))
+        self.warehouse.report("failed_files", failed.select("file_id", *FILE_KEY, "status", "bad_row"))
 
     def _store_hashes(self, run: str) -> None:
         good = self._files.read().where(F.col("status").isin("loaded", "unchanged"))
@@ -155,48 +160,51 @@ class DailyRefresh:
 
 def registered_files(sources: DataFrame, files: DataFrame) -> DataFrame:
     """The files of the sources that are registered under one of the six datasets."""
-    named = sources.select("source_id", "uri", F.concat("dataset", F.lit(".csv")).alias("file_name"))
+    named = sources.select("source_id", F.concat("dataset", F.lit(".csv")).alias("file_name"))
     return files.join(records_of(named, DATASETS), "source_id")
 
 
 def parse_files(files: DataFrame, published: DataFrame | None) -> DataFrame:
-    """One row per data record, numbered, stamped and checked, or a single row for a file without any.
-
-    A source's first new file is not parsed if it repeats the ``published`` text.
-    """
-    if published is None:
-        nothing = F.lit(None).cast("struct<run_time: timestamp_ntz, file_id: bigint, text_md5: string>")
-        texts = payloads.with_text(files).withColumn("published", nothing)
-    else:
-        first = files.groupBy("source_id").agg(F.min_by("file_id", F.struct(*DELIVERY_ORDER)).alias("first_new"))
-        state = published.select("source_id", F.struct(*DELIVERY_ORDER, "text_md5").alias("published"))
-        repeats = (F.col("file_id") == F.col("first_new")) & (F.col("text_md5") == F.col("published.text_md5"))
-        texts = payloads.with_text(files.join(state.join(first, "source_id"), "source_id", "left"))
-        texts = texts.withColumn("text", F.when(repeats, None).otherwise(F.col("text")))
-
-    fields = F.col("fields")
-    stamped = F.concat(F.array(F.col("row_no").cast("string")), fields, F.array(run_stamp()))
-    bad_column = per_dataset(DATASETS, lambda dataset: F.array_min(bad_columns(fields, dataset)))
-    rows = payloads.data_rows(payloads.with_records(texts), *_FILE_FACTS, outer=True)
-    return rows.withColumn("fields", stamped).withColumn("bad_column", bad_column)
+    """One row per data record, numbered, stamped and checked; a file that is not parsed has a single row."""
+    split = payloads.with_records(_texts_to_parse(files, published))
+    expected_width = per_dataset(DATASETS, lambda dataset: F.lit(len(dataset.columns) - 2))
+    misfit = F.when(F.col("n_rows") == 0, "no_rows").when(F.col("n_columns") != expected_width, "width")
+    screened = split.withColumns(
+        {"error": F.coalesce("error", misfit), "records": F.when(misfit.isNull(), F.col("records")), "stamp": run_stamp()}
+    )
+    record = F.concat(F.col("row_no").cast("string"), F.lit(","), "record", F.lit(","), "stamp")
+    rows = with_costly_column(payloads.comma_rows(screened, *_FILE_FACTS, "stamp"), "record", record)
+    position, reason = F.col("row_no").alias("record_pos"), F.get("faults", 0)["reason"].alias("fault")
+    return with_faults(rows, DATASETS).select("file_id", *_FILE_FACTS, position, "record", reason)
 
 
 def judge_files(rows: DataFrame) -> DataFrame:
-    """One row per file of ``parse_files``, whose ``status`` is as if files had come one at a time.
+    """One row per file of ``parse_files``, whose ``status`` is as if the files had come one at a time.
 
     It is ``loaded``, ``unchanged``, ``outdated`` (a newer file is already published) or a failure.
     """
-    first_bad = F.min(F.when(F.col("bad_column").isNotNull(), F.col("row_no"))).alias("bad_row")
-    published_order = F.struct(*(F.col("published")[name].alias(name) for name in DELIVERY_ORDER))
-    error = (
-        F.when(F.col("n_rows") == 0, "no_rows")
-        .when(F.col("n_columns") != per_dataset(DATASETS, lambda dataset: F.lit(len(dataset.columns) - 2)), "width")
-        .when(F.col("bad_row").isNotNull(), "bad_value")
-        .when(F.struct(*DELIVERY_ORDER) < published_order, "outdated")
-    )
-    files = rows.groupBy("file_id", *_FILE_FACTS).agg(*extent("row_no"), first_bad)
-    compared = payloads.with_unchanged(files.withColumn("error", F.coalesce("error", error)), "published.text_md5")
+    first_bad = F.min(F.when(F.col("fault").isNotNull(), F.col("record_pos"))).alias("bad_row")
+    error = F.coalesce("error", F.when(F.col("bad_row").isNotNull(), "bad_value"))
+    files = rows.groupBy("file_id", *_FILE_FACTS).agg(*extent(), first_bad).withColumn("error", error)
     status = F.coalesce("error", F.when(F.col("unchanged"), "unchanged"), F.lit("loaded"))
-    return compared.select(
-        "file_id", *FILE_KEY, "uri", "text_md5", status.alias("status"), "bad_row", "first_pos", "last_pos"
+    return payloads.with_unchanged(files, "stored_hash").select(
+        "file_id", *FILE_KEY, "text_md5", status.alias("status"), "bad_row", "first_pos", "last_pos"
+    )
+
+
+def _texts_to_parse(files: DataFrame, published: DataFrame | None) -> DataFrame:
+    """Decode the files, but withhold a text that is older than the published one or directly repeats it."""
+    if published is None:
+        return payloads.with_text(files).withColumn("stored_hash", F.lit(None).cast("string"))
+    order = F.struct(*DELIVERY_ORDER)
+    first_new = files.groupBy("source_id").agg(F.min(order).alias("first_new"))
+    state = published.select("source_id", order.alias("published"), F.col("text_md5").alias("stored_hash"))
+    texts = payloads.with_text(files.join(materialize(state.join(first_new, "source_id")), "source_id", "left"))
+    outdated = order < F.col("published")
+    repeats = (order == F.col("first_new")) & (F.col("text_md5") == F.col("stored_hash"))
+    return texts.withColumns(
+        {
+            "text": F.when(outdated | repeats, None).otherwise(F.col("text")),
+            "error": F.coalesce("error", F.when(outdated, "outdated")),
+        }
     )

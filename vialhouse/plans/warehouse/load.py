@@ -10,11 +10,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.delimited import strict_values
-from vialhouse.operators.binding import typed_columns
+from vialhouse.operators.binding import typed_rows
 from vialhouse.operators.record_files import data_records
 from vialhouse.operators.rows import latest, newer_than
-from vialhouse.plans.warehouse.validation import judge_files, records_of
+from vialhouse.plans.warehouse.validation import judge_files
 from vialhouse.schemas import (
     ALLOCATIONS,
     APPOINTMENTS,
@@ -129,12 +128,6 @@ def newest_accepted(files: DataFrame) -> DataFrame:
     return latest(accepted, _FEED_KEY, ["run_time", "first_pos", "last_pos"], ["run_time"])
 
 
-def typed_rows(records: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
-    """A dataset's checked data records as the ``keep`` columns, followed by those of its table."""
-    split = records_of(records, [dataset]).withColumn("fields", strict_values(F.col("record")))
-    return split.select(*keep, *typed_columns(F.col("fields"), dataset))
-
-
 def report_rejected(warehouse: Warehouse, files: DataFrame) -> None:
     """Name the rejected files, each with the kind of its fault."""
     warehouse.report("rejected_files", files.where(F.col("fault").isNotNull()).select(*FILE_KEY, "fault"))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.operators.rows import LOAD_ORDER, distinct_dates, fingerprint, is_one_of
+from vialhouse.functions.dates import date_literal, is_one_of
+from vialhouse.operators.rows import LOAD_ORDER, distinct_dates, fingerprint, group_for_sorting
 from vialhouse.plans.marts.dimensions import TRACKED_DETAILS, current_centers
 from vialhouse.sources.inputs import read_table, read_tables
 from vialhouse.sources.tables import Table, Warehouse
@@ -23,11 +24,11 @@ def appointments_upsert(
     """
     appointments = read_table(spark, data_dir, "appointments")
     table = Warehouse(spark, warehouse_dir).table("current_appointments", "quarter")
-    is_recent = F.col("execution_date") >= since
+    is_recent = F.col("execution_date") >= date_literal(since)
     if not table.exists():
         merge_appointments(appointments.where(~is_recent), table)
     merge_appointments(appointments.where(is_recent), table)
-    action = F.when(~is_recent, "kept").when(F.col("first_loaded") >= since, "inserted").otherwise("updated")
+    action = F.when(~is_recent, "kept").when(F.col("first_loaded") >= date_literal(since), "inserted").otherwise("updated")
     return table.read().select(*APPOINTMENT_KEY, *_COUNTS, "execution_date", action.alias("action"))
 
 
@@ -41,9 +42,9 @@ def merge_appointments(appointments: DataFrame, table: Table) -> None:
         *APPOINTMENT_KEY, *_COUNTS, *LOAD_ORDER, quarter.alias("quarter"), F.col("execution_date").alias("first_loaded")
     )
     if table.exists():
-        touched = is_one_of(F.col("quarter"), distinct_dates(appointments, quarter))
+        touched = is_one_of("quarter", distinct_dates(appointments, quarter))
         rows = rows.unionByName(table.read().where(touched))
-    merged = rows.groupBy(*APPOINTMENT_KEY, "quarter").agg(
+    merged = group_for_sorting(rows, [*APPOINTMENT_KEY, "quarter"]).agg(
         F.max(F.struct(*LOAD_ORDER, *_COUNTS)).alias("newest"), F.min("first_loaded").alias("first_loaded")
     )
     current = merged.select(*APPOINTMENT_KEY, "newest.*", "first_loaded", "quarter")

@@ -2,54 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.delimited import is_well_formed, strict_values
-from vialhouse.operators.binding import bad_columns, fault_reason, per_dataset
+from vialhouse.operators.binding import records_of, whole_record_fault, with_faults
 from vialhouse.operators.record_files import data_records, extent
-from vialhouse.operators.rows import with_costly_column
 from vialhouse.schemas import DATASETS, FILE_KEY, Dataset
 from vialhouse.sources.inputs import read_table
 from vialhouse.sources.tables import Warehouse
 
-
-def records_of(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """The records of the files that are named after one of the datasets."""
-    return records.where(F.col("file_name").isin([dataset.file_name for dataset in datasets]))
-
-
-def check_records(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Add each record's ``fields`` and its ``fault``: ``malformed``, ``width``, ``value`` or null.
-
-    Headers are checked like any record, since which record comes first is not known yet.
-    """
-    record, fields = F.col("record"), F.col("fields")
-
-    def misfit(dataset: Dataset) -> Column:
-        has_bad_value = F.array_min(bad_columns(fields, dataset)).isNotNull()
-        return F.when(F.size(fields) != len(dataset.columns), "width").when(has_bad_value, "value")
-
-    split = with_costly_column(records_of(records, datasets), "fields", strict_values(record))
-    fault = F.when(is_well_formed(record), per_dataset(datasets, misfit)).otherwise("malformed")
-    return with_costly_column(split, "fault", fault)
+# The reasons why a record does not fit, gravest first.
+_REASONS = ("malformed", "width", "bad_value", "too_long")
 
 
 def judge_files(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """One row per file: its extent, ``n_records`` after the header, and its ``fault`` or null.
+    """One row per file of the datasets: its extent, ``n_records`` after the header, and its ``fault`` or null.
 
-    A file is at fault if its last faulty record lies after its first record, the header. That
-    takes one aggregation, and no join to find the header first.
+    The header is checked like any record, and a file is at fault if its last faulty record lies
+    after its first record. That takes one aggregation, and no join to find the header first.
     """
-    faults = ("malformed", "width", "value")
-    last_faulty = (F.max(F.when(F.col("fault") == fault, F.col("record_pos"))).alias(fault) for fault in faults)
+    reason = F.get("faults", 0)["reason"]
+    last_faulty = (F.max(F.when(reason == name, F.col("record_pos"))).alias(name) for name in _REASONS)
     verdict = F.coalesce(
         F.when(F.col("n_records") == 0, "no_rows"),
-        *(F.when(F.col(fault) > F.col("first_pos"), fault) for fault in faults),
+        *(F.when(F.col(name) > F.col("first_pos"), name) for name in _REASONS),
     )
-    files = check_records(records, datasets).groupBy(*FILE_KEY)
+    files = with_faults(records_of(records, datasets), datasets).groupBy(*FILE_KEY)
     counted = files.agg(*extent(), (F.count("*") - 1).alias("n_records"), *last_faulty)
-    return counted.withColumn("fault", verdict).drop(*faults)
+    return counted.withColumn("fault", verdict).drop(*_REASONS)
 
 
 def load_reject_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,31 +40,11 @@ def load_reject_report(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def faulty_records(records: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """The faulty data records, unchanged, each with its ``faults``: column number, reason and value.
-
-    Column 0 stands for the record as a whole. A file without data has an entry without a record.
-    """
-    fields = F.col("fields")
-
-    def bad_values(dataset: Dataset) -> Column:
-        return F.transform(
-            F.array_compact(bad_columns(fields, dataset)),
-            lambda number: _fault(fault_reason(number, dataset), number, F.get(fields, number - 1)),
-        )
-
-    def whole_record(reason: Column) -> Column:
-        return F.array(_fault(reason, F.lit(0), F.lit(None).cast("string")))
-
-    files = records_of(records, datasets).groupBy(*FILE_KEY).agg(*extent())
-    faults = F.when(F.col("fault") == "value", per_dataset(datasets, bad_values))
-    faulty = data_records(check_records(records, datasets).where(F.col("fault").isNotNull()), files).select(
-        *FILE_KEY, "record_pos", "record", faults.otherwise(whole_record(F.col("fault"))).alias("faults")
-    )
+    """The faulty data records, unchanged, with their ``faults``. A file without data has an entry without a record."""
+    records = records_of(records, datasets)
+    files = records.groupBy(*FILE_KEY).agg(*extent())
+    faulty = data_records(with_faults(records, datasets).where(F.size("faults") > 0), files)
     empty = files.where(F.col("first_pos") == F.col("last_pos")).select(
-        *FILE_KEY, F.col("first_pos").alias("record_pos"), whole_record(F.lit("no_rows")).alias("faults")
+        *FILE_KEY, F.col("first_pos").alias("record_pos"), whole_record_fault("no_rows").alias("faults")
     )
-    return faulty.unionByName(empty, allowMissingColumns=True)
-
-
-def _fault(reason: Column, column_no: Column, value: Column) -> Column:
-    return F.struct(column_no.alias("column_no"), reason.alias("reason"), value.alias("value"))
+    return faulty.select(*FILE_KEY, "record_pos", "record", "faults").unionByName(empty, allowMissingColumns=True)

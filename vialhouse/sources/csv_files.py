@@ -2,10 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vialhouse.sources.scratch import materialize
+
 # RFC 4180 quoting. Spark's defaults escape with a backslash, trim spaces and rewrite line ends.
 _DIALECT = {
     "header": True,
@@ -16,6 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_RECORDS_PER_PART = 500_000
+_UNBROKEN_BITS = 16
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of minimally quoted files, each with a header.
@@ -33,21 +38,32 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 
 def export_records(records: DataFrame, folder: str, per_source: bool = False) -> None:
-    """Write stored data records, each with its file's ``header`` beside it, as CSV text.
+    """Write stored files as CSV text. Each has its header at position 0, and a hash of it as ``layout``.
 
     Sources that share a file name, run and header are written one after the other into the same
     part files, each of which starts with that header. ``per_source`` gives every source its own
     folder instead, which suits a few publishers but not millions.
     """
-    folders = ["file_name", "run", *(["source_id"] if per_source else []), "part"]
-    layout = F.md5("header")
-    parts = records.withColumns(
-        {
-            "run": F.translate(F.col("run_time").cast("string"), " :", "T"),
-            "part": F.concat_ws("-", layout, F.spark_partition_id()),
-        }
+    folders = ["file_name", "run_time", *(["source_id"] if per_source else [])]
+    sizes = materialize(records.groupBy(*folders, "layout").count())
+    n_records = sizes.agg(F.sum("count")).first()[0] or 0
+    n_tasks = max(records.sparkSession.sparkContext.defaultParallelism, n_records // _RECORDS_PER_PART)
+    sized = records.join(sizes, [*folders, "layout"]).withColumn("n_parts", F.ceil(F.col("count") / _RECORDS_PER_PART))
+
+    stretch = F.xxhash64("source_id", F.shiftright("record_pos", _UNBROKEN_BITS))
+    lines = sized.where("record_pos > 0").withColumns(
+        {"part": F.pmod(stretch, "n_parts"), "place": F.struct("source_id", "record_pos")}
+    )
+    headers = (
+        sized.where("record_pos = 0")
+        .select(*folders, "layout", "n_parts", "record")
+        .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+    ordered = (
+        lines.unionByName(headers, allowMissingColumns=True)
+        .select(*folders, F.shiftrightunsigned(F.xxhash64("layout", "part"), 1).alias("part"), "place", "record")
+        .repartition(n_tasks, *folders, "part")
+        .sortWithinPartitions(*folders, "part", F.asc_nulls_first("place"))
     )
-    line_no = F.row_number().over(Window.partitionBy(*folders).orderBy("source_id", "record_pos"))
-    line = F.when(F.col("line_no") == 1, F.concat_ws("\n", "header", "record")).otherwise(F.col("record"))
-    lines = parts.withColumn("line_no", line_no).sortWithinPartitions(*folders, "line_no")
-    lines.select(*folders, line.alias("line")).write.partitionBy(*folders).text(folder)
+    ordered.drop("place").write.partitionBy(*folders, "part").text(folder)

@@ -13,6 +13,11 @@ class Folder:
         self._root = self._path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full name, as it begins the paths that Spark reports."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 
@@ -39,4 +44,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path(self._root, name)):
-            raise FileExistsError(f"{self._root.toString()}/{name}")
+            raise FileExistsError(f"{self.uri}/{name}")

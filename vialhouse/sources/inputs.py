@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vialhouse.operators.rows import spread
 from vialhouse.schemas import INPUTS, columns_of
 from vialhouse.sources.folders import Folder
 from vialhouse.sources.tables import Warehouse
@@ -22,6 +23,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files, spread over all cores for decoding and parsing."""
+    return spread(read_table(spark, data_dir, "feed_files"), "file_id")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read ``<name>.parquet`` as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -38,8 +38,7 @@ class _Version:
 class Table:
     """A stored table, optionally split into folders by one column.
 
-    The writing methods return the rows that they were given, as read back from storage. Their
-    ``tag`` is saved together with the rows, so a restarted job can tell which writes it finished.
+    A write's ``tag`` is saved together with its rows, so a restarted job can tell which writes it finished.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -62,43 +61,46 @@ class Table:
         return self._read(version.folders, StructType.fromJson(version.schema))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        version = self._current()
-        return self._publish(version, rows.schema, self._write(rows), [], tag)
+        """Make ``rows`` the whole table, and return it."""
+        self._publish(self._current(), rows.schema, self._write(rows), tag)
+        return self.read()
 
     def create_if_absent(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the table exists, and return the table either way."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows without rewriting or comparing with the stored ones."""
         version = self._current_for(rows)
-        return self._publish(version, rows.schema, self._write(rows), version.folders, tag)
+        self._publish(version, rows.schema, version.folders + self._write(rows), tag)
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and those of the dates or numbers in ``also``."""
         version = self._current_for(rows)
         written = self._write(rows)
         touched = {*map(_partition, written), *(f"{self.partition_by}={value}" for value in also)}
         kept = [folder for folder in version.folders if _partition(folder) not in touched]
-        return self._publish(version, rows.schema, written, kept, None)
+        self._publish(version, rows.schema, kept + written, None)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> DataFrame:
         """Replace all stored rows whose key occurs in ``rows``, and add the rest; nulls are equal.
 
         Only the partitions that ``rows`` fall in are rewritten, so a key must not move between them.
+        Returns ``rows`` as stored.
         """
         version = self._current_for(rows)
         written = self._write(rows)
+        added = self._read(written, rows.schema)
         touched = set(map(_partition, written))
         kept = [folder for folder in version.folders if _partition(folder) not in touched]
         stale = [folder for folder in version.folders if _partition(folder) in touched]
         if stale:
             old = self._read(stale, rows.schema)
-            new = materialize(self._read(written, rows.schema).select(*keys).distinct())
+            new = materialize(added.select(*keys).distinct())
             same_key = [old[key].eqNullSafe(new[key]) for key in keys]
             kept += stale if new.isEmpty() else self._write(old.join(new, same_key, "left_anti"))
-        return self._publish(version, rows.schema, written, kept, tag)
+        self._publish(version, rows.schema, kept + written, tag)
+        return added
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which a retention job may remove."""
@@ -132,12 +134,9 @@ class Table:
         stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _publish(
-        self, base: _Version, schema: StructType, written: list[str], kept: list[str], tag: str | None
-    ) -> DataFrame:
-        version = _Version(base.number + 1, schema.jsonValue(), kept + written, tag)
+    def _publish(self, base: _Version, schema: StructType, folders: list[str], tag: str | None) -> None:
+        version = _Version(base.number + 1, schema.jsonValue(), folders, tag)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        return self._read(written, schema)
 
 
 def _partition(folder: str) -> str:

@@ -8,7 +8,7 @@ from vialhouse.functions.dates import run_date
 from vialhouse.operators import payloads
 from vialhouse.operators.payloads import DELIVERY_ORDER
 from vialhouse.operators.record_files import csv_records
-from vialhouse.operators.rows import latest, newer_than, no_rows
+from vialhouse.operators.rows import latest, newer_than, no_rows, spread
 from vialhouse.schemas import FILE_KEY
 from vialhouse.sources.inputs import read_table, stream_table
 from vialhouse.sources.scratch import materialize
@@ -42,12 +42,12 @@ def publish_arrivals(files: DataFrame, sources: DataFrame, warehouse: Warehouse,
 
 def publish_batch(files: DataFrame, table: Table, buckets: int) -> None:
     """Replace the rows of each source for which the batch has a usable file newer than the published one."""
-    split = payloads.with_records(payloads.readable(files)).where(F.col("n_rows") > 0)
+    split = payloads.with_records(payloads.readable(spread(files, "file_id"))).where(F.col("n_rows") > 0)
     usable = materialize(split.select("source_id", *DELIVERY_ORDER, "delimiter", "n_columns", "n_rows", "records"))
     newest = latest(usable, ["source_id"], DELIVERY_ORDER, DELIVERY_ORDER)
     if table.exists():
         newest = newer_than(newest, table.read().where(F.col("row_no") == 1), ["source_id"], DELIVERY_ORDER)
-    rows = payloads.data_rows(usable.join(newest.select("file_id"), "file_id"), "source_id", "run_time")
+    rows = payloads.field_rows(usable.join(newest.select("file_id"), "file_id"), "source_id", "run_time")
     table.upsert(rows.withColumn("bucket", F.pmod(F.hash("source_id"), buckets)), ["source_id"])
 
 
