@@ -16,6 +16,7 @@ WEEKS = MONDAYS * 4 + [
     None,
     date(2022, 3, 9),
     date(2022, 3, 16),
+    date(21, 3, 1),
     date(2017, 12, 31),
     date(2018, 12, 31),
     date(2021, 1, 3),

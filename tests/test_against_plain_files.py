@@ -125,6 +125,18 @@ def test_transform_staged_files(spark, data_dir):
     assert_rows(transform.transform_staged_files(spark, data_dir), expected)
 
 
+def test_staged_file_status(spark, data_dir):
+    expected = []
+    for key, records in plain.record_files(data_dir, "staged_records").items():
+        header, *rows = [plain.parse_record(record) for _, record in records if record] or [[]]
+        if header is None or None in rows:
+            status = "malformed"
+        else:
+            status = "no_rows" if not rows else "too_wide" if max(map(len, rows)) > len(header) else "ok"
+        expected.append((*key, status, len(rows)))
+    assert_rows(transform.staged_file_status(spark, data_dir).drop("n_columns"), expected)
+
+
 def test_csv_scan_inferred(spark, data_dir):
     expected = []
     for key, header, rows in plain.sound_staged_files(data_dir):
@@ -213,6 +225,27 @@ def test_backfill_daily_loads(spark, data_dir):
     assert_rows(backfill.backfill_daily_loads(spark, data_dir), expected)
 
 
+def test_daily_file_verdicts(spark, data_dir):
+    registry, published, expected = plain.sources(data_dir), {}, []
+    for file in plain.landed(data_dir):
+        source, text, bad_row = file["source_id"], file["text"], None
+        if not (dataset := plain.BY_FILE_NAME.get(registry.get(source, {}).get("dataset", "") + ".csv")):
+            continue
+        if text is None:
+            status = "transport_error" if file["content"] is None else "decode_error"
+        elif not (rows := plain.scan(text)[1]):
+            status = "no_rows"
+        elif len(rows[0]) + 2 != len(dataset.columns):
+            status = "width"
+        elif bad_row := next((n for n, row in enumerate(rows, 1) if plain.bind([None, *row, None], dataset)[1]), None):
+            status = "bad_value"
+        else:
+            status = "unchanged" if published.get(source) == text else "loaded"
+            published[source] = text
+        expected.append((file["file_id"], source, dataset.file_name, file["run_time"], status, bad_row))
+    assert_rows(daily.daily_file_verdicts(spark, data_dir), expected)
+
+
 def test_daily_refresh(spark, data_dir):
     database = refreshed_database(data_dir)
     derived = database.execute(marts_sql.DATAMART_SUMMARY).fetchall()

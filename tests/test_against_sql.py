@@ -30,6 +30,8 @@ STATED_IN_SQL = {
     overload.overload_monitoring: marts_sql.OVERLOAD_MONITORING,
     overload.overload_monitoring_by_key: marts_sql.OVERLOAD_MONITORING_BY_KEY,
     overload.overload_incremental_refresh: marts_sql.OVERLOAD_INCREMENTAL_REFRESH,
+    overload.calendar_demand: marts_sql.CALENDAR_DEMAND,
+    overload.calendar_supply: marts_sql.CALENDAR_SUPPLY,
     overload.sort_planned_desc: marts_sql.SORT_PLANNED_DESC,
     overload.allocations_by_month: marts_sql.ALLOCATIONS_BY_MONTH,
     centers.center_appointments: marts_sql.CENTER_APPOINTMENTS,
