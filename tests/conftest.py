@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import write_odd_tables
-from tests.support import write_table
+from tests.support import assert_scales, physical_plan, write_table
 from vialhouse.schemas import INPUTS
 from vialhouse.session import build_session
 from vialhouse.sources.tables import Warehouse
@@ -60,12 +61,29 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+@pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
-    """Each set of input tables in turn."""
+    """Each set of input tables in turn. The odd ones are planned as if they were large."""
+    if request.param == "odd":
+        request.getfixturevalue("large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def large(spark, configure, monkeypatch):
+    """Treat nothing as small enough to broadcast, and check the plan of all that is written or collected."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame_class = type(spark.range(0))
+    start_writing, collect = DataFrameWriter.__init__, frame_class.collect
+
+    def checked(rows):
+        assert_scales(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: start_writing(writer, checked(rows)))
+    monkeypatch.setattr(frame_class, "collect", lambda rows: collect(checked(rows)))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

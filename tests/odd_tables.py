@@ -26,7 +26,8 @@ RUN_DATES = [date(2021, 12, 31), date(2022, 1, 1), date(2022, 3, 21), date(2022,
 CENTER_IDS = ["1"] * 12 + ["2", "3", "7", "10"] * 4
 CENTER_IDS += [None, "", "007", "7.0", " 7", "7.0.0", "00", "-4", "C7", "40", "040.0", "é", "😀", "\uffff"]
 DEPARTMENTS = ["75"] * 6 + ["01"] * 3 + ["1", "2A", "", None]
-NAMES = ["Gymnase Nord", "GYMNASE NORD ", "Gymnase Sud", "Gymnse Nrd", "Hôpital", "Ho\u0302pital", "HÔPITAL", "Ab", "", None]
+NAMES = ["Gymnase Nord", "GYMNASE NORD ", "Gymnase Sud", "Gymnse Nrd"]
+NAMES += ["Hôpital", "Ho\u0302pital", "HÔPITAL", "Ab", "", None]
 COMMUNES = ["75001", "75001", "97401", "97", "2A004", "1", "", None]
 POSTCODES = ["75020", "75020.0", "1020", "01020", "1020.0", "75 020 CEDEX 2", "99999", "9", "123456", "", ".", None]
 COUNTS = [10, 10, 5, 0, 1, 40, 120, -30, None]
@@ -86,6 +87,23 @@ RUN_TIMES = [
     datetime(2022, 3, 27, 2, 30, 20),
     datetime(2022, 3, 29),
 ]
+JUNK_FILES = [
+    None,
+    b"",
+    b"\xef\xbb\xbf",
+    b"\n\r\n",
+    b"a,b\n\x81",
+    b"\xef\xbb\xbfa,\xe9",
+    b"\xff\xfea\x00b",
+    b"\xfe\xff\xd8\x00\x00a",
+    b"<html>\n<p>Sorry, come back later</p>\n \n",
+    b"\xef\xbb\xbf" * 2 + b"a\nNA\n",
+    "\ufeffa;b\n😀;\ufeff".encode("utf-16-be"),
+]
+ENCODINGS = [("", "utf-8"), ("\ufeff", "utf-8"), ("\ufeff", "utf-16-le"), ("\ufeff", "utf-16-be"), ("", "cp1252")]
+HEADERS = [["a", "b", "c"]] * 5 + [["b", "a", "c"], ["a", "a", None], ["É", "z,", "😀", "\uffff"], []]
+STRAY_RECORDS = [[]] * 8 + [["", ""]] * 4 + [['a"b'], ['"a"b'], ['"open'], ["bare\nbreak"], [",,,,,,"]]
+OPENINGS = [date(2017, 5, 1), date(2021, 7, 1), date(2021, 7, 2), date(2025, 12, 30), date(2026, 2, 1), None]
 
 
 def write_odd_tables(folder, seed=0):
@@ -99,7 +117,8 @@ def write_odd_tables(folder, seed=0):
 
 def _loaded(dice, n_rows, choices, run_dates=RUN_DATES):
     return [
-        {"id": number, "execution_date": dice.choice(run_dates), **{key: dice.choice(of) for key, of in choices.items()}}
+        {"id": number, "execution_date": dice.choice(run_dates)}
+        | {column: dice.choice(values) for column, values in choices.items()}
         for number in range(n_rows)
     ]
 
@@ -119,7 +138,7 @@ def _base_tables(dice):
         "rdv_tel2": PHONES,
         "rdv_modalites": FREE_TEXT,
         "_edit_datemaj": [*RUN_TIMES, None],
-        "date_ouverture": [date(2017, 5, 1), date(2021, 7, 1), date(2021, 7, 2), date(2025, 12, 30), date(2026, 2, 1), None],
+        "date_ouverture": OPENINGS,
         "date_fermeture": [date(2017, 6, 1), date(2021, 6, 30), date(2021, 7, 1), date(9999, 12, 31), None, None],
         "reserve_professionels_sante": [True, False, None],
         **{f"rdv_{day}": HOURS for day in "lundi mardi mercredi jeudi vendredi samedi dimanche".split()},
@@ -129,7 +148,8 @@ def _base_tables(dice):
             dice,
             900,
             common
-            | {"departement": DEPARTMENTS, "code_region": ["11", "11", "84", None], "rang_vaccinal": [1, 2, 3, 4, 0, None]}
+            | {"departement": DEPARTMENTS, "code_region": ["11", "11", "84", None]}
+            | {"rang_vaccinal": [1, 2, 3, 4, 0, None]}
             | {"nb": COUNTS * 9 + [2**31 - 1], "nb_rdv_cnam": COUNTS, "nb_rdv_rappel": COUNTS},
             run_dates,
         ),
@@ -152,7 +172,8 @@ def _base_tables(dice):
         "gazetteer": _loaded(
             dice,
             80,
-            {"code_commune_insee": [*map(str, range(40)), None], "code_postal": POSTCODES, "code_departement": DEPARTMENTS}
+            {"code_commune_insee": [*map(str, range(40)), None]}
+            | {"code_postal": POSTCODES, "code_departement": DEPARTMENTS}
             | {"nom_departement": ["Nord", "Sud", None], "nom_region": ["Est", None]},
         ),
         "stock_levels": _loaded(
@@ -165,9 +186,11 @@ def _base_tables(dice):
         "coverage": _loaded(
             dice,
             700,
-            {"departement_residence": ["75-1", "75-2-b", "01", "-3", None], "region_residence": ["11", None], "date": WEEKS}
+            {"departement_residence": ["75-1", "75-2-b", "01", "-3", None]}
+            | {"region_residence": ["11", None], "date": WEEKS}
             | {"classe_age": ["TOUT_AGE", "18-24", None], "type_vaccin": ["Tout vaccin", "Tout vaccin", "Alpha", None]}
-            | {f"effectif_{kind}{dose}": HEAD_COUNTS for kind in ("", "cumu_") for dose in ("1_inj", "termine", "rappel")}
+            | {f"effectif_{dose}": HEAD_COUNTS for dose in ("1_inj", "termine", "rappel")}
+            | {f"effectif_cumu_{dose}": HEAD_COUNTS for dose in ("1_inj", "termine", "rappel")}
             | {"population_insee": HEAD_COUNTS},
         ),
     }
@@ -198,7 +221,8 @@ def _rows(dice, kinds, spoil):
 
 def _feed_text(dice, dataset):
     names, kinds = (list(part)[1:-1] for part in (dataset.columns, dataset.columns.values()))
-    rows = [row[: dice.choice([99, 99, 99, 3])] + dice.choice([[]] * 6 + [[None]]) for row in _rows(dice, kinds, dice.random() < 0.2)]
+    rows = _rows(dice, kinds, spoil=dice.random() < 0.2)
+    rows = [row[: dice.choice([99, 99, 99, 3])] + dice.choice([[]] * 6 + [[None]]) for row in rows]
     delimiter, line_end = dice.choice(",,;;\t|"), dice.choice(["\n", "\r\n", "\r"])
     lines = [_line(dice, row, delimiter) for row in [names + dice.choice([[]] * 9 + [["extra"]]), *rows]]
     if dice.random() < 0.3:
@@ -207,9 +231,6 @@ def _feed_text(dice, dataset):
 
 
 def _feeds(dice):
-    junk = [None, b"", b"\xef\xbb\xbf", b"\n\r\n", b"a,b\n\x81", b"\xef\xbb\xbfa,\xe9", b"\xff\xfea\x00b", b"\xfe\xff\xd8\x00\x00a"]
-    junk += [b"<html>\n<p>Sorry, come back later</p>\n \n", b"\xef\xbb\xbf" * 2 + b"a\nNA\n", "\ufeffa;b\n😀;\ufeff".encode("utf-16-be")]
-    encodings = [("", "utf-8"), ("\ufeff", "utf-8"), ("\ufeff", "utf-16-le"), ("\ufeff", "utf-16-be"), ("", "cp1252")]
     sources, files = [], []
     for source_id in range(32):
         dataset = DATASETS[source_id % len(DATASETS)]
@@ -217,14 +238,17 @@ def _feeds(dice):
         if source_id != 30:
             name = "unknown_ds" if source_id == 31 else dataset.name
             previous = dice.choice([None, "True", md5(texts[0]), md5(texts[1]), md5(texts[2]).upper()])
-            sources.append({"source_id": source_id, "dataset": name, "uri": f"feed:{source_id}", "previous_hash": previous})
+            source = {"source_id": source_id, "dataset": name, "uri": f"feed:{source_id}"}
+            sources.append(source | {"previous_hash": previous})
         for _ in range({0: 40, 29: 0}.get(source_id, 6)):
-            (mark, charset), run_time = dice.choice(encodings), dice.choice(RUN_TIMES)
-            content = dice.choice(junk) if dice.random() < 0.25 else (mark + dice.choice(texts)).encode(charset)
+            (mark, charset), run_time = dice.choice(ENCODINGS), dice.choice(RUN_TIMES)
+            content = dice.choice(JUNK_FILES) if dice.random() < 0.25 else (mark + dice.choice(texts)).encode(charset)
             delay = timedelta(seconds=dice.choice([-5, 3600, 3600.000001, 90000]))
-            files.append({"source_id": source_id, "run_time": run_time, "received_at": run_time + delay, "content": content})
+            times = {"run_time": run_time, "received_at": run_time + delay}
+            files.append({"source_id": source_id, "content": content} | times)
     file_ids = dice.sample(range(-100_000, 200_000), len(files))
-    return {"feed_sources": sources, "feed_files": [file | {"file_id": n} for n, file in zip(file_ids, files, strict=True)]}
+    numbered = [file | {"file_id": n} for n, file in zip(file_ids, files, strict=True)]
+    return {"feed_sources": sources, "feed_files": numbered}
 
 
 def _records(dice, source_id, file_name, run_time, lines):
@@ -241,11 +265,12 @@ def _staged(dice):
     for source_id in range(25):
         for run_time in dice.sample(RUN_TIMES, 4):
             header = dice.choice([[], [None], [None], [""], ["Unnamed: 0"]])
-            header += dice.choice([["a", "b", "c"]] * 5 + [["b", "a", "c"], ["a", "a", None], ["É", "z,", "😀", "\uffff"], []])
+            header += dice.choice(HEADERS)
             columns = [dice.choice(pools) + [None] for _ in header]
-            rows = [[dice.choice(pool) for pool in columns][: dice.choice([9, 9, 1])] for _ in range(dice.choice([0, 2, 12]))]
+            n_rows = dice.choice([0, 2, 12])
+            rows = [[dice.choice(pool) for pool in columns][: dice.choice([9, 9, 1])] for _ in range(n_rows)]
             lines = [_line(dice, row) for row in [header, *rows]]
-            for extra in dice.choice([[]] * 8 + [["", ""]] * 4 + [['a"b'], ['"a"b'], ['"open'], ["bare\nbreak"], [",,,,,,"]]):
+            for extra in dice.choice(STRAY_RECORDS):
                 lines.insert(dice.randrange(len(lines) + 1), extra)
             name = dice.choice(["one.csv"] * 8 + ["two.csv", "one.csv.tmp", "one.CSV"])
             records += _records(dice, source_id, name, run_time, lines)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -22,6 +23,9 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"integer": "int", "timestamp": "timestamp_ntz", "varchar": "string"}
 
+# The only sides that are always broadcast have one row per calendar day, postcode or Unicode character.
+BOUNDED_KEYS = {"jour", "execution_date", "postcode", "character"}
+
 
 def arrow_table(name, rows):
     """Rows of an input table, given as dicts; the columns left out are null."""
@@ -78,3 +82,9 @@ def assert_matches_sql(actual, sql, data_dir):
 def physical_plan(rows):
     """The plan as text: the final one if the DataFrame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scales(plan):
+    """No pairing of all rows, no sort in a single task, no row-wise Python and no unbounded broadcast."""
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*SinglePartition", plan), plan
+    assert set(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)", plan)) <= BOUNDED_KEYS, plan

@@ -35,10 +35,11 @@ def test_center_networks(spark, data_dir):
 def test_orphan_center_matching(spark, data_dir):
     centers = [row for row in table(data_dir, "centers") if row["gid"] is not None]
     listed = {str(row["gid"]) for row in centers}
-    candidates = [(row["com_insee"], row["nom"].strip(" ").lower(), row["gid"]) for row in centers if row["nom"] is not None]
+    named = [row for row in centers if row["nom"] is not None]
+    candidates = [(row["com_insee"], row["nom"].strip(" ").lower(), row["gid"]) for row in named]
     identities = ((row["id_centre"], row["nom_centre"], row["commune_insee"]) for row in table(data_dir, "allocations"))
     expected = []
-    for (key, name, commune), n_rows in Counter(identity for identity in identities if identity[0] not in listed).items():
+    for (key, name, commune), n_rows in Counter(row for row in identities if row[0] not in listed).items():
         searchable = name is not None and commune is not None
         match = brute_force.closest(commune, name.strip(" ").lower(), candidates, 3) if searchable else (None, None)
         expected.append((key, name, commune, n_rows, *match))

@@ -10,7 +10,7 @@ from tests.support import arrow_table, assert_rows
 from vialhouse import schemas
 from vialhouse.plans.ingest import decoding, deliveries, fetch, profiling, transform
 from vialhouse.plans.marts import sql as marts_sql
-from vialhouse.plans.warehouse import backfill, daily, load, validation
+from vialhouse.plans.warehouse import backfill, daily, intake, load, validation
 from vialhouse.streaming import files as streams
 
 LOADS = {
@@ -156,7 +156,8 @@ def test_staged_column_profile(spark, data_dir):
     for key, fields in columns.items():
         values = set(fields) - plain.NULL_TOKENS - {""}
         n_tokens = sum(field in plain.NULL_TOKENS for field in fields)
-        expected.append((*key, len(fields), fields.count(""), n_tokens, len(values), max(map(len, values), default=None)))
+        longest = max(map(len, values), default=None)
+        expected.append((*key, len(fields), fields.count(""), n_tokens, len(values), longest))
     assert_rows(profiling.staged_column_profile(spark, data_dir), expected)
 
 
@@ -243,7 +244,7 @@ def test_daily_file_verdicts(spark, data_dir):
             status = "unchanged" if published.get(source) == text else "loaded"
             published[source] = text
         expected.append((file["file_id"], source, dataset.file_name, file["run_time"], status, bad_row))
-    assert_rows(daily.daily_file_verdicts(spark, data_dir), expected)
+    assert_rows(intake.daily_file_verdicts(spark, data_dir), expected)
 
 
 def test_daily_refresh(spark, data_dir):

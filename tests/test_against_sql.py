@@ -3,7 +3,17 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from vialhouse.plans.analytics import coverage, demand, directory, estimates, history, providers, scorecard, stock, supply
+from vialhouse.plans.analytics import (
+    coverage,
+    demand,
+    directory,
+    estimates,
+    history,
+    providers,
+    scorecard,
+    stock,
+    supply,
+)
 from vialhouse.plans.analytics import sql as analytics_sql
 from vialhouse.plans.ingest import deliveries
 from vialhouse.plans.ingest import sql as ingest_sql

@@ -19,7 +19,8 @@ SOURCES = [
 
 def booking(file_id, source_id, day, nb, charset="utf-8"):
     text = f"a;b;c;d;e;f;g;h;i;j\n11;IDF;75;{source_id};Hôpital, Nord;1;2022-01-03;{nb};NA\n"
-    return {"file_id": file_id, "source_id": source_id, "run_time": datetime(2022, 1, day), "content": text.encode(charset)}
+    run_time = datetime(2022, 1, day)
+    return {"file_id": file_id, "source_id": source_id, "run_time": run_time, "content": text.encode(charset)}
 
 
 DAY_ONE = [
@@ -32,7 +33,8 @@ DAY_ONE = [
 @pytest.fixture
 def run(spark, warehouse):
     def refresh(files, stop_after=None):
-        DailyRefresh(warehouse).run(frame(spark, "feed_sources", SOURCES), frame(spark, "feed_files", files), stop_after)
+        sources = frame(spark, "feed_sources", SOURCES)
+        DailyRefresh(warehouse).run(sources, frame(spark, "feed_files", files), stop_after)
 
     return refresh
 
@@ -54,7 +56,8 @@ def test_a_week_in_the_life_of_three_sources(run, warehouse):
 
     run([booking(4, 1, 3, 10, "utf-16"), booking(5, 2, 3, "12.0")])
     assert_rows(mart(warehouse), [("1", 10, 6), ("2", 20, None)])
-    assert_rows(warehouse.table("reports/failed_files").read().select("file_id", "status", "bad_row"), [(5, "bad_value", 1)])
+    failed = warehouse.table("reports/failed_files").read()
+    assert_rows(failed.select("file_id", "status", "bad_row"), [(5, "bad_value", 1)])
 
     run([booking(6, 1, 2, 99), booking(7, 2, 4, 21), booking(8, 2, 5, 20)])
     assert_rows(mart(warehouse), [("1", 10, 6), ("2", 20, None)])

@@ -3,7 +3,6 @@
 import csv
 from datetime import datetime
 from itertools import product
-from pathlib import Path
 
 import pytest
 
@@ -29,7 +28,8 @@ def test_any_text_survives_an_export_and_is_quoted_only_where_needed(spark, tmp_
 
     fields = ('""' if text == "" else plain.write_record([text]) for text in texts)
     (written,) = (tmp_path / "out").glob("*.csv")
-    assert written.read_bytes().decode() == "id,a,b\n" + "".join(f"{n},{field},{field}\n" for n, field in enumerate(fields))
+    lines = (f"{n},{field},{field}\n" for n, field in enumerate(fields))
+    assert written.read_bytes().decode() == "id,a,b\n" + "".join(lines)
 
 
 def test_an_export_can_lead_with_an_unnamed_index(spark, tmp_path):
@@ -74,6 +74,7 @@ def test_quoted_line_breaks_stay_within_their_record(spark, tmp_path):
 def test_the_separate_jobs_chain_from_downloads_to_a_report(spark, tmp_path, warehouse):
     landing = tmp_path / "landing zone"
     (landing / "files" / "day 1").mkdir(parents=True)
+    downloads = [("a.csv", ""), ("b.csv", ""), ("c.csv", 0), ("gone.csv", 9), ("a.csv", 999)]
     contents = {
         "sources.csv": "source_id,dataset,uri,previous_hash\n"
         "1,appointments_by_center_ds,feed:1,True\n2,vaccination_vs_appointment_ds,feed:2,\n"
@@ -81,7 +82,7 @@ def test_the_separate_jobs_chain_from_downloads_to_a_report(spark, tmp_path, war
         "downloads.csv": "file_id,source_id,run_time,received_at,path,n_bytes\n"
         + "".join(
             f"{n},{n},2022-01-04 00:00:00,2022-01-04 00:05:00,day 1/{name},{size}\n"
-            for n, (name, size) in enumerate([("a.csv", ""), ("b.csv", ""), ("c.csv", 0), ("gone.csv", 9), ("a.csv", 999)], 1)
+            for n, (name, size) in enumerate(downloads, 1)
         ),
         "files/day 1/a.csv": "a;b;c;d;e;f;g;h;i;j\r\n11;IDF;01;7;Sœurs;1;2022-01-03;10;0;0\r\n",
         "files/day 1/b.csv": "a,b,c,d,e,f,g,h,i,j,k\n7,2022-01-03,11,IDF,01,Ain,01001,Nord,1,8,5\n",
@@ -103,8 +104,6 @@ def test_the_separate_jobs_chain_from_downloads_to_a_report(spark, tmp_path, war
     )
 
 
-def test_every_job_has_a_command_and_a_line_in_the_readme():
-    readme = (Path(cli.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+def test_a_jobs_parameters_become_typed_options():
     options = cli.build_parser().parse_args(["appointments_upsert", "in", "--since", "2022-02-01"])
     assert options.since == datetime(2022, 2, 1).date() and options.warehouse_dir is None

@@ -41,8 +41,9 @@ def test_a_load_replaces_only_the_sources_with_a_newer_good_file(spark, warehous
     stored = load_and_read(news)
     assert_rows(stored, [(1, 11), (2, 10), (3, 10), (4, 10), (5, 15)])
     assert_rows(warehouse.table("reports/rejected_files").read().select("source_id", "fault"), [(2, "bad_value")])
-    assert set(load_and_read(news).where("source_id > 0").inputFiles()) >= set(stored.inputFiles())
-    assert_rows(warehouse.table(STOCK.table).read().select("source_id", "nb_doses"), stored.collect())
+    again = load_and_read(news)
+    assert set(again.inputFiles()) >= set(stored.inputFiles())
+    assert_rows(again, stored.collect())
 
 
 def test_a_same_day_rerun_replaces_only_that_sources_snapshot(spark, warehouse):
@@ -75,7 +76,8 @@ def test_stored_hashes_make_a_second_check_find_nothing_changed(spark, odd_dir,
 
 
 def test_a_later_fetch_continues_from_the_hashes_that_it_staged(spark, warehouse):
-    sources = frame(spark, "feed_sources", [{"source_id": 1, "dataset": "one", "uri": "feed:1", "previous_hash": "True"}])
+    source = {"source_id": 1, "dataset": "one", "uri": "feed:1", "previous_hash": "True"}
+    sources = frame(spark, "feed_sources", [source])
     files = [
         {"file_id": n, "source_id": 1, "run_time": datetime(2022, 1, n), "content": content}
         for n, content in enumerate([b"a;b\n1;2\n", None, b"a;b\n1;2\n", b"a;b\n3,5;NA\n"], 1)
@@ -144,8 +146,9 @@ def test_a_deleted_centre_keeps_its_details_and_can_return(spark, tmp_path, ware
 def test_a_refresh_rewrites_only_the_weeks_of_late_rows(spark, warehouse):
     old, quiet, today = date(21, 3, 1), date(2021, 3, 8), date(2022, 7, 1)
     center = {"id_centre": "1", "execution_date": quiet}
-    booked = frame(spark, "appointments", [center | {"departement": "75", "date_debut_semaine": week, "nb": 5} for week in (old, quiet)])
-    late = center | {"code_departement": "75", "date_debut_semaine": old, "doses_allouees": "9", "execution_date": today}
+    bookings = [center | {"departement": "75", "date_debut_semaine": week, "nb": 5} for week in (old, quiet)]
+    booked = frame(spark, "appointments", bookings)
+    late = bookings[0] | {"code_departement": "75", "doses_allouees": "9", "execution_date": today}
     mart = warehouse.table("mart", "date_debut_semaine")
     overload.refresh_weeks(mart, booked, frame(spark, "allocations", []), date.min)
     before = files_of(mart.read(), quiet)

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from vialhouse.session import run_together
-from vialhouse.sources.clustered import write_clustered
+from vialhouse.sources.clustered import open_clustered, write_clustered
 from vialhouse.sources.folders import Folder
-from vialhouse.sources.inputs import read_table
+from vialhouse.sources.inputs import read_table, stream_table
 from vialhouse.sources.scratch import materialize, shared_folder
 from vialhouse.sources.tables import MissingTableError
 
@@ -36,9 +36,10 @@ def files_of(table, day):
     return {name for name in table.read().inputFiles() if f"day={day}" in name}
 
 
-def test_a_missing_table_is_an_error(spark, warehouse):
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_missing_table_is_an_error(spark, warehouse, read):
     with pytest.raises(MissingTableError):
-        read_table(spark, warehouse.location, "centers")
+        read(spark, warehouse.location, "centers")
 
 
 @pytest.mark.parametrize("change", ["replace", "append", "replace_partitions", "upsert"])
@@ -54,7 +55,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, rows):
     before = table.read()
     assert_rows(table.replace(rows([])), [])
     assert_rows(before, START)
-    assert {str(Path(name.removeprefix("file://")).parents[1]) for name in before.inputFiles()} <= {*table.unused_folders()}
+    old_folders = {str(Path(name.removeprefix("file://")).parents[1]) for name in before.inputFiles()}
+    assert old_folders <= set(table.unused_folders())
 
 
 def test_create_if_absent_leaves_a_table_alone(table, rows):
@@ -82,7 +84,9 @@ def test_replace_partitions_handles_the_null_one_and_can_empty_one(table, rows):
     assert_rows(table.read(), [*START[:3], ("z", None, 9)])
 
 
-def test_rows_of_another_shape_are_refused(table, rows):
+def test_rows_of_another_shape_or_layout_are_refused(warehouse, table, rows):
+    with pytest.raises(ValueError, match="split by day"):
+        warehouse.table("numbers").upsert(rows(START), ["key"])
     with pytest.raises(ValueError, match="has columns"):
         table.append(rows(START).withColumn("n", F.lit("text")))
 
@@ -102,9 +106,12 @@ def test_a_report_warns_only_about_findings(warehouse, rows, caplog):
     assert "5 odd numbers" in caplog.text
 
 
-def test_a_lookup_reads_one_bucket(warehouse, rows):
+def test_a_lookup_reads_one_bucket_even_after_the_catalog_has_lost_the_table(spark, warehouse, rows):
     many = rows([(f"key {n}", MONDAY, n) for n in range(200)] + START)
-    clustered = write_clustered(many, warehouse.path("clustered"), ["key", "day"], buckets=8)
+    written = write_clustered(many, warehouse.path("clustered"), ["key", "day"], buckets=8)
+    spark.sql(f"DROP TABLE {written.name}")
+    clustered = open_clustered(spark, warehouse.path("clustered"))
+    assert "Exchange" not in physical_plan(clustered.read().groupBy("key", "day").count())
     assert_rows(clustered.lookup("a", MONDAY), START[:2])
     assert_rows(clustered.lookup("c", None), START[4:])
     scan = clustered.lookup("a", MONDAY)._jdf.queryExecution().executedPlan().collectLeaves().head()

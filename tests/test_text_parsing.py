@@ -72,7 +72,8 @@ def test_a_given_delimiter_overrides_the_detected_one(spark):
 
 def test_long_files_and_long_fields_are_read_whole(spark):
     essay = 'é"\n😀' * 200_000
-    text = "﻿n,text\n" + "".join(f"{n},x\n{n},too,long\n" for n in range(1, 50_000)) + plain.write_record(["50000", essay])
+    lines = "".join(f"{n},x\n{n},too,long\n" for n in range(1, 50_000))
+    text = "\ufeffn,text\n" + lines + plain.write_record(["50000", essay])
     rows = scan_files(spark.createDataFrame([(0, text.encode("utf-16-le"))], "file_id bigint, content binary"))
     assert_rows(rows.drop("file_id"), [(n, [str(n), "x" if n < 50_000 else essay]) for n in range(1, 50_001)])
 
@@ -91,7 +92,7 @@ def test_values_are_read_strictly_and_safe_patterns_pass_no_bad_one(spark, confi
         except ValueError:
             return None
 
-    read = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("value", parse_as(F.col("text"), kind))
+    read = spark.createDataFrame(zip(texts), "text string").withColumn("value", parse_as(F.col("text"), kind))
     assert_rows(read, [(text, expected(text)) for text in texts])
     safe = read.where(F.col("text").rlike(rf"\A(?:{SAFE_PATTERNS[kind]})\z")).collect()
     assert safe and all(row.value is not None for row in safe)

@@ -54,7 +54,8 @@ def test_differing_allocations_repeat_a_weeks_appointments(spark, appointments,
         ("03", "2021", "9", None, "75", 4, None, None, "03 2021", "9 2021"),
     ]
     assert_rows(overload_by_lot(appointments, allocations, calendar(spark)), expected)
-    assert_rows(overload_by_key(appointments, allocations).where("nb_rdv_pris = 20"), [("1", "75", MARCH_1, 20, 250, 45)])
+    by_key = overload_by_key(appointments, allocations)
+    assert_rows(by_key.where("nb_rdv_pris = 20"), [("1", "75", MARCH_1, 20, 250, 45)])
 
 
 def test_the_centre_mart_has_a_row_per_weekly_count(centers, appointments):
@@ -73,11 +74,12 @@ def test_postcodes_match_as_written_or_up_to_their_dot(spark, centers):
     assert_rows(center_places(centers, gazetteer, "normalized"), [("75001.0", "75", "Paris", *areas[0][1:]), bourg])
 
 
-def test_the_largest_surplus_serves_the_largest_shortfall_first(spark):
+@pytest.mark.parametrize("unit", [1, 2**19, 1_000_003])
+def test_the_largest_surplus_serves_the_largest_shortfall_first(spark, unit):
     balances = {"a": 30, "b": 30, "c": 5, "x": -40, "y": -20, "z": -1, "even": 0}
-    weeks = spark.createDataFrame([(key, "75", MARCH_1, 100, 100 + n) for key, n in balances.items()], WEEKS)
-    transfers = plan_transfers(weeks).select("from_centre", "to_centre", "doses")
-    assert_rows(transfers, [("a", "x", 30), ("b", "x", 10), ("b", "y", 20), ("c", "z", 1)])
+    rows = [(key, "75", MARCH_1, 100 * unit, (100 + n) * unit) for key, n in balances.items()]
+    transfers = plan_transfers(spark.createDataFrame(rows, WEEKS)).select("from_centre", "to_centre", "doses")
+    assert_rows(transfers, [("a", "x", 30 * unit), ("b", "x", 10 * unit), ("b", "y", 20 * unit), ("c", "z", unit)])
 
 
 def test_doses_keep_for_exactly_one_week(spark):

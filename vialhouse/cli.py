@@ -7,12 +7,21 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from vialhouse import plans, streaming
 from vialhouse.session import build_session
 
+# How a parameter of each type is given on the command line.
+_OPTIONS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: %(default)s"},
+    int: {"type": int, "help": "default: %(default)s"},
+    str: {"help": "default: %(default)s"},
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of ``(spark, data_dir, ...)`` that do more than read."""
@@ -37,12 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of input tables, or a warehouse")
         command.add_argument("--output", help="new folder for the result as Parquet; otherwise it is previewed")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if isinstance(default, bool):
-                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-            else:
-                kind = date.fromisoformat if isinstance(default, date) else str
-                command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **_OPTIONS[kind])
     return parser
 
 

@@ -1 +1 @@
-"""DataFrame operators that know nothing about vaccination."""
+"""DataFrame operators that the jobs share."""

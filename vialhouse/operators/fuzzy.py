@@ -10,9 +10,14 @@ signature scheme", 2011).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vialhouse.operators.rows import spread
 from vialhouse.sources.scratch import materialize
 
 _CHUNK = 3
+
+# A gram that no more candidates than this share is not worth keeping a count of.
+_RARE = 2
+
 _NAME_KEY = ["group", "name"]
 _GRAM_KEY = ["group", "gram", "at"]
 
@@ -29,10 +34,12 @@ def closest_names(wanted: DataFrame, candidates: DataFrame, max_distance: int) -
     pending = looked_up.where(F.col("id").isNull()).drop("id")
 
     index = _grams(candidates.join(pending.select("group").distinct(), "group", "left_semi"), max_distance)
-    probes = _rarest_chunks(pending, index.groupBy(*_GRAM_KEY).count(), max_distance)
+    common = materialize(index.groupBy(*_GRAM_KEY).count().where(F.col("count") > _RARE))
+    probes = _rarest_chunks(spread(pending, *_NAME_KEY), common, max_distance)
     similar_length = F.abs(F.length("name") - F.length("other")) <= max_distance
+    # Spark does not see that the index is many times its input, and would broadcast it.
     close = (
-        probes.join(index, _GRAM_KEY)
+        probes.join(index.hint("merge"), _GRAM_KEY)
         .where(similar_length)
         .select(*_NAME_KEY, "id", F.levenshtein("name", "other", max_distance).alias("distance"))
         .where(F.col("distance") >= 0)
@@ -68,6 +75,6 @@ def _rarest_chunks(names: DataFrame, frequencies: DataFrame, max_distance: int)
     return (
         shifted.withColumn("cost", F.sum("count").over(name.orderBy("start").rangeBetween(0, 0)))
         .withColumn("rarity", F.dense_rank().over(name.orderBy(F.asc_nulls_first("cost"), "start")))
-        .where((F.col("rarity") <= max_distance + 1) & F.col("count").isNotNull())
+        .where(F.col("rarity") <= max_distance + 1)
         .select("name", *_GRAM_KEY)
     )

@@ -6,11 +6,16 @@ counted unopened, and one is opened only if it straddles the radius or may hold
 So neither a crowded city nor an island far from any site makes the work explode.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialhouse.functions.aggregates import total
 from vialhouse.functions.geo import cartesian_km, chord_km, great_circle_km
+from vialhouse.operators.rows import spread
+from vialhouse.session import run_together
 from vialhouse.sources.scratch import materialize
 
 # Level 0 is one cell of 512 degrees, each level cuts a cell into 8 by 8, and the last is about 5 cm.
@@ -31,22 +36,12 @@ def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> Data
     two are null.
     """
     points = sites.groupBy("lat", "lon").agg(F.min("site").alias("site"), F.count("*").alias("n_sites"))
-    cells = materialize(_summarize(points))
+    writes = (partial(materialize, rows) for rows in (places, _summarize(points)))
+    places, cells = run_together(places.sparkSession, *writes)
     crowded = cells.where(F.col("n_points") > _POINTS_PER_LEAF).agg(F.max("level")).first()[0] or 0
     depth = min(crowded + 1, _LEVELS)
 
-    # The places are few beside the rows that they fan out to, so the partition count is set outright.
-    search = places.repartition(places.sparkSession.sparkContext.defaultParallelism, "place").withColumns(
-        {
-            **cartesian_km(F.col("lat"), F.col("lon")),
-            "parent": _cell(F.lit(0)),
-            "counting": F.lit(True),
-            "counted": F.lit(0),
-        }
-    )
-    for level in range(1, depth + 1):
-        search = _descend(search, cells.where(F.col("level") == level), chord_km(radius_km))
-
+    search = _descend(spread(places, "place"), cells, depth, chord_km(radius_km))
     leaves = points.select(
         _cell(F.lit(depth)).alias("parent"), F.struct("lat", "lon").alias("point"), "site", "n_sites"
     )
@@ -88,31 +83,35 @@ def _summarize(points: DataFrame) -> DataFrame:
     )
 
 
-def _descend(search: DataFrame, cells: DataFrame, radius: float) -> DataFrame:
-    """Open each place's cells, count the children within the radius, and keep those still in question."""
+def _descend(places: DataFrame, cells: DataFrame, depth: int, radius: float) -> DataFrame:
+    """Each place beside the cells at ``depth`` that are still in question for it, as ``parent``.
 
-    def length(along: list[Column]) -> Column:
-        return F.sqrt(sum(side * side for side in along))
+    ``counted`` is the number of sites in cells found wholly within the radius on the way down, and
+    ``counting`` says whether a cell's own sites have yet to be counted.
+    """
 
-    below = [F.col(f"min_{axis}") - F.col(axis) for axis in _AXES]
-    above = [F.col(axis) - F.col(f"max_{axis}") for axis in _AXES]
-    near = length([F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above, strict=True)])
-    far = length([F.least(low, high) for low, high in zip(below, above, strict=True)])
-    to_sample = length([F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES])
+    def length(sides: Iterable[Column]) -> Column:
+        return F.sqrt(sum(side * side for side in sides))
 
-    children = search.join(cells, "parent").withColumns(
-        {"near": near - _SLACK_KM, "inside": F.col("counting") & (far + _SLACK_KM < radius), "to_sample": to_sample}
-    )
+    overhangs = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
+    counting, inside, near = F.col("counting"), F.col("inside"), F.col("near")
     place = Window.partitionBy("place")
-    return (
-        children.withColumns(
-            {
-                "parent": F.col("cell"),
-                "best": F.min("to_sample").over(place),
-                "counted": F.col("counted") + F.sum(F.col("inside").cast("int") * F.col("n_sites")).over(place),
-                "counting": F.col("counting") & ~F.col("inside") & (F.col("near") <= radius),
-            }
-        )
-        .where(F.col("counting") | (F.col("near") <= F.col("best")))
-        .select(*search.columns)
-    )
+    measures = {
+        "near": length(F.greatest(*overhang, F.lit(0.0)) for overhang in overhangs) - _SLACK_KM,
+        "inside": counting & (length(F.least(*overhang) for overhang in overhangs) + _SLACK_KM < radius),
+        "to_sample": length(F.col(f"sample_{axis}") - F.col(axis) for axis in _AXES),
+    }
+    verdicts = {
+        "parent": F.col("cell"),
+        "best": F.min("to_sample").over(place),
+        "counted": F.col("counted") + F.sum(inside.cast("int") * F.col("n_sites")).over(place),
+        "counting": counting & ~inside & (near <= radius),
+    }
+    in_question = counting | (near <= F.col("best"))
+
+    start = {"parent": _cell(F.lit(0)), "counting": F.lit(True), "counted": F.lit(0)}
+    search = places.withColumns({**cartesian_km(F.col("lat"), F.col("lon")), **start})
+    for level in range(1, depth + 1):
+        children = search.join(cells.where(F.col("level") == level), "parent")
+        search = children.withColumns(measures).withColumns(verdicts).where(in_question).select(*search.columns)
+    return search

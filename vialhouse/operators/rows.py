@@ -46,9 +46,8 @@ def distinct_dates(rows: DataFrame, day: Column) -> list[date | None]:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work, if they come from too few files to fill them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    """Deal rows out to all cores. Spark sizes tasks by bytes, which misjudges rows that are costly or fan out."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:

@@ -25,7 +25,11 @@ def coverage_by_region_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_coverage(coverage: DataFrame) -> DataFrame:
     """Rates are ratios of sums, so zones weigh by population. A zone with a masked count is left out whole."""
-    counts = {"population": "population_insee", "first_dose": "effectif_cumu_1_inj", "completed": "effectif_cumu_termine"}
+    counts = {
+        "population": "population_insee",
+        "first_dose": "effectif_cumu_1_inj",
+        "completed": "effectif_cumu_termine",
+    }
     zones = _last_published(coverage.where(F.col("type_vaccin") == ALL_VACCINES), "region_residence", *counts.values())
     readable = F.least(*(F.col(name).isNotNull() for name in counts))
     return (

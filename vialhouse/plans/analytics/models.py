@@ -94,7 +94,9 @@ def overload_risk(weeks: DataFrame, since: date) -> DataFrame:
     return scored.select(*CENTER_WEEK, "doses", "overloaded", F.col("prediction").alias("risk"))
 
 
-def _train_and_score(rows: DataFrame, features: list[str], model: Estimator, since: date, untrained: Column) -> DataFrame:
+def _train_and_score(
+    rows: DataFrame, features: list[str], model: Estimator, since: date, untrained: Column
+) -> DataFrame:
     """Add a ``prediction`` of ``label`` to the later rows; ``untrained`` where the earlier ones teach nothing."""
     rows = VectorAssembler(inputCols=features, outputCol="features").transform(materialize(rows))
     earlier, later = rows.where(F.col(WEEK) < since), rows.where(F.col(WEEK) >= since)

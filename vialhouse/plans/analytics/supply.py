@@ -3,7 +3,10 @@
 A centre-week whose demand or doses are unknown is not overloaded, and neither gives nor takes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialhouse.functions.aggregates import ratio
@@ -35,8 +38,12 @@ def overload_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_streaks(weeks: DataFrame) -> DataFrame:
     """Each streak with its span, its total shortfall and its worst week, the earliest on a tie."""
+    # Along weeks that follow each other by seven days, the date less seven times the position stays the same.
+    position = F.row_number().over(Window.partitionBy(*CENTER, "weekday").orderBy(WEEK))
     return (
-        _with_chains(overloads(weeks))
+        overloads(weeks)
+        .withColumn("weekday", F.weekday(WEEK))
+        .withColumn("chain", F.unix_date(WEEK) - 7 * position)
         .groupBy(*CENTER, "weekday", "chain")
         .agg(
             F.min(WEEK).alias("first_week"),
@@ -116,11 +123,10 @@ def plan_transfers(weeks: DataFrame) -> DataFrame:
         }
     )
     start = F.col("start")
-    return facing.where((F.col("giver.end") > start) & (F.col("taker.end") > start)).select(
-        *area,
-        F.col("giver.id_centre").alias("from_centre"),
-        F.col("taker.id_centre").alias("to_centre"),
-        (F.least("giver.end", "taker.end") - start).alias("doses"),
+    return (
+        facing.where((F.col("giver.end") > start) & (F.col("taker.end") > start))
+        .groupBy(*area, F.col("giver.id_centre").alias("from_centre"), F.col("taker.id_centre").alias("to_centre"))
+        .agg(F.sum(F.least("giver.end", "taker.end") - start).alias("doses"))
     )
 
 
@@ -132,40 +138,36 @@ def dose_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_doses(weeks: DataFrame) -> DataFrame:
     """Carried doses are used first and then expire; unknown and negative sums count as 0.
 
-    A week depends on the one before, so each chain of consecutive weeks is folded in order. A
-    chain has one entry per calendar week, however many rows its centre has.
+    Each week depends on the one before through a clamp, which no window function can express. So
+    Spark sorts the weeks, and one pass over each partition carries a single number along.
     """
 
-    def carry_on(carried: Column, week: Column) -> Column:
-        left = F.element_at(carried, -1) + week["doses"] - week["demand"]
-        return F.concat(carried, F.array(F.least(F.greatest(left, F.lit(0)), week["doses"])))
-
-    counted = weeks.withColumns({name: F.greatest(name, F.lit(0)) for name in ("demand", "doses")})
-    chains = (
-        _with_chains(counted)
-        .groupBy(*CENTER, "weekday", "chain")
-        .agg(F.sort_array(F.collect_list(F.struct(WEEK, "demand", "doses"))).alias("week"))
-        .withColumn("carried_in", F.aggregate("week", F.array(F.lit(0).cast("bigint")), carry_on))
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = 0
+        for batch in batches:
+            carried = []
+            for follows, wanted, given in zip(*batch.select(["follows", "demand", "doses"]).to_pydict().values()):
+                carried.append(left if follows else 0)
+                left = min(max(carried[-1] + given - wanted, 0), given)
+            yield batch.append_column("carried_in", pa.array(carried, pa.int64()))
+
+    series = [*CENTER, "weekday"]
+    in_order = (
+        weeks.withColumns({name: F.greatest(name, F.lit(0)) for name in ("demand", "doses")})
+        .withColumn("weekday", F.weekday(WEEK))
+        .withColumn("follows", F.datediff(WEEK, F.lag(WEEK).over(Window.partitionBy(*series).orderBy(WEEK))) == 7)
+        .sortWithinPartitions(*series, WEEK)
     )
     demand, doses, carried_in = F.col("demand"), F.col("doses"), F.col("carried_in")
     served = F.least(demand, carried_in + doses)
     expired = F.greatest(carried_in - demand, F.lit(0))
-    return (
-        chains.select(*CENTER, F.inline(F.arrays_zip("week", "carried_in")))
-        .where(F.col("week").isNotNull())
-        .select(*CENTER, "week.*", "carried_in")
-        .withColumns(
-            {
-                "served": served,
-                "unmet": demand - served,
-                "expired": expired,
-                "carried_out": carried_in + doses - served - expired,
-            }
-        )
+    return in_order.mapInArrow(carry, in_order.withColumn("carried_in", F.lit(0).cast("bigint")).schema).select(
+        *CENTER_WEEK,
+        demand,
+        doses,
+        carried_in,
+        served.alias("served"),
+        (demand - served).alias("unmet"),
+        expired.alias("expired"),
+        (carried_in + doses - served - expired).alias("carried_out"),
     )
-
-
-def _with_chains(weeks: DataFrame) -> DataFrame:
-    """Give the same ``weekday`` and ``chain`` to a centre's weeks that follow each other by seven days."""
-    position = F.row_number().over(Window.partitionBy(*CENTER, "weekday").orderBy(WEEK))
-    return weeks.withColumn("weekday", F.weekday(WEEK)).withColumn("chain", F.unix_date(WEEK) - 7 * position)

@@ -16,7 +16,7 @@ from vialhouse.schemas import FILE_KEY
 from vialhouse.session import run_together
 from vialhouse.sources.csv_files import export_records
 from vialhouse.sources.inputs import read_files, read_table
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import materialize, temporary
 from vialhouse.sources.tables import Warehouse
 
 _COUNTS = ("n_columns", "n_rows", "n_skipped")
@@ -39,20 +39,19 @@ def stage_files(sources: DataFrame, files: DataFrame, warehouse: Warehouse) -> D
     log = warehouse.table("fetch_log")
     if log.exists():
         files = files.join(log.read(), "file_id", "left_anti")
-        sources = _with_staged_hashes(sources, log.read())
+        sources = materialize(_with_staged_hashes(sources, log.read()))
     outcomes = materialize(judge_files(sources, files))
     staged = outcomes.where(F.col("status") == "staged")
     failed = outcomes.where(F.col("status").endswith("_error")).select("file_id", "source_id", "uri", "status")
-    parsed, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(split_files(files.join(staged.select("file_id"), "file_id"))),
-        lambda: warehouse.report("failed_fetches", failed),
-    )
-
-    records = staged_records(parsed, staged).withColumn("run_date", run_date())
-    stored = warehouse.table("staged_records", "run_date").upsert(records, FILE_KEY)
-    export_records(stored, warehouse.path(f"exports/staged/{uuid4().hex}"))
-    log.append(outcomes.join(parsed.select("file_id", *_COUNTS), "file_id", "left"))
+
+    def stage(parsed: DataFrame) -> None:
+        records = staged_records(parsed, staged).withColumn("run_date", run_date())
+        stored = warehouse.table("staged_records", "run_date").upsert(records, FILE_KEY)
+        export_records(stored, warehouse.path(f"exports/staged/{uuid4().hex}"))
+
+    with temporary(split_files(files.join(staged, "file_id", "left_semi"))) as parsed:
+        run_together(warehouse.spark, lambda: stage(parsed), lambda: warehouse.report("failed_fetches", failed))
+        log.append(outcomes.join(parsed.select("file_id", *_COUNTS), "file_id", "left"))
     store_hashes(warehouse.table("staged_sources"), _with_staged_hashes(sources, log.read()))
     return log.read()
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialhouse.functions import charsets
-from vialhouse.operators.rows import with_costly_column
+from vialhouse.operators.rows import spread, with_costly_column
 from vialhouse.sources.inputs import read_files
 from vialhouse.sources.scratch import materialize
 
@@ -97,8 +97,9 @@ def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) ->
     occurrences = files.select("file_id", "certain", F.explode("words").alias("word"))
     unknown = occurrences.where(F.col("certain").isNull())
     shares = _character_shares(occurrences.where(F.col("certain").isNotNull()).select("word").distinct())
-    scores = materialize(_score_words(unknown.select("word").distinct(), shares, candidates))
-    guessed = _choose(unknown.join(scores, "word"), candidates)
+    vocabulary = spread(unknown.select("word").distinct(), F.xxhash64("word"))
+    scores = materialize(_score_words(vocabulary, shares, candidates))
+    guessed = _choose(unknown.join(scores, "word", "left"), candidates)
     evident = files.where(F.col("certain").isNotNull() & ~F.col("marked")).select(
         "file_id", "certain", F.lit(1.0), F.coalesce(F.array_size("words"), F.lit(0))
     )
@@ -184,9 +185,10 @@ def _choose(scored_words: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """Add up each file's words. A file that no candidate can decode gets no charset."""
     scores, best = F.col("scores"), F.col("best")
     head_start = F.lit([math.log(_FIRST_CANDIDATE_ODDS)] + [0.0] * (len(candidates) - 1))
+    totals = F.array(*(F.sum(scores[index]) for index in range(len(candidates))))
     files = (
         scored_words.groupBy("file_id")
-        .agg(F.array(*(F.sum(scores[i]) for i in range(len(candidates)))).alias("scores"), F.count("*").alias("n_words"))
+        .agg(totals.alias("scores"), F.count("*").alias("n_words"))
         .withColumn("odds", F.zip_with(scores, head_start, lambda score, start: score + start))
         .withColumn("best", F.array_position("odds", F.array_max("odds")).cast("int") - 1)
     )

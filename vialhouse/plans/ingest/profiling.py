@@ -10,7 +10,7 @@ from vialhouse.functions.values import NUMBER, fits, parse_integer
 from vialhouse.operators.record_files import csv_records, with_previous_file
 from vialhouse.plans.ingest import staging
 from vialhouse.schemas import FILE_KEY
-from vialhouse.sources.inputs import read_table
+from vialhouse.sources.inputs import read_records, read_table
 from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
@@ -20,7 +20,7 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Infer the column types of every staged file, and report the files that do not parse."""
-    records = read_table(spark, data_dir, "staged_records")
+    records = read_records(spark, data_dir, "staged_records")
     blocks = materialize(staging.inspect_blocks(records))
     unparsable = staging.files_of(blocks).where(F.col("fault") != "no_rows").drop("names")
     Warehouse(spark, warehouse_dir).report("unparsable_files", unparsable)
@@ -67,7 +67,7 @@ def _fitting_types(value: Column) -> Column:
 
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, run date and column name: empty fields, null tokens, distinct values and length."""
-    return profile_columns(read_table(spark, data_dir, "staged_records"))
+    return profile_columns(read_records(spark, data_dir, "staged_records"))
 
 
 def profile_columns(records: DataFrame) -> DataFrame:

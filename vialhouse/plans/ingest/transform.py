@@ -12,20 +12,20 @@ from vialhouse.plans.ingest import staging
 from vialhouse.schemas import FILE_KEY
 from vialhouse.session import run_together
 from vialhouse.sources.csv_files import export_records
-from vialhouse.sources.inputs import read_table
+from vialhouse.sources.inputs import read_records
 from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
 
 def transform_staged_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Transform every sound staged file, and return the data records as stored."""
-    records = consume_staged(read_table(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir))
+    records = consume_staged(read_records(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir))
     return records.where("record_pos > 0").select(*FILE_KEY, F.col("record_pos").alias("id"), "record")
 
 
 def staged_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the transform job: each staged file's size, and ``ok`` or why it would fail."""
-    files = staging.files_of(staging.inspect_blocks(read_table(spark, data_dir, "staged_records")))
+    files = staging.files_of(staging.inspect_blocks(read_records(spark, data_dir, "staged_records")))
     n_columns = F.coalesce(F.array_size("names"), F.lit(0)).alias("n_columns")
     return files.select(*FILE_KEY, F.coalesce("fault", F.lit("ok")).alias("status"), n_columns, "n_rows")
 

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialhouse.functions.directory import DEFAULT_PROVIDER
 from vialhouse.plans.marts.centers import appointments_by_count
 from vialhouse.plans.marts.dimensions import calendar, center_names, center_places
 from vialhouse.plans.marts.overload import overload_by_lot
@@ -14,13 +15,8 @@ from vialhouse.sources.tables import Warehouse
 
 CALENDAR = "dim_date"
 
-# The tables that every run replaces, each with the function that computes it and that function's inputs.
-DERIVED_TABLES = {
-    "dim_center": (center_names, ("centers",)),
-    "dim_geo": (center_places, ("centers", "gazetteer")),
-    "overload_monitoring": (overload_by_lot, ("appointments", "allocations", CALENDAR)),
-    "center_appointments": (appointments_by_count, ("centers", "appointments")),
-}
+# The tables that every run replaces.
+DERIVED_TABLES = ("dim_center", "dim_geo", "overload_monitoring", "center_appointments")
 
 # For each table, the column whose distinct values are counted and the one that is summed.
 _CONTROLS = {
@@ -32,7 +28,9 @@ _CONTROLS = {
 }
 
 
-def build_datamart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_datamart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, provider: str = DEFAULT_PROVIDER
+) -> DataFrame:
     """Publish the five tables, and return their row counts, key counts and control totals.
 
     A missing base table stops the job before anything is written.
@@ -40,7 +38,7 @@ def build_datamart(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     read_tables(spark, data_dir, "appointments", "allocations", "centers", "gazetteer")
     warehouse = Warehouse(spark, warehouse_dir)
     ensure_calendar(warehouse)
-    run_together(spark, *(partial(rebuild, warehouse, data_dir, name) for name in DERIVED_TABLES))
+    run_together(spark, *(partial(rebuild, warehouse, data_dir, provider, name) for name in DERIVED_TABLES))
     return reduce(DataFrame.union, (_describe(warehouse, name) for name in _CONTROLS))
 
 
@@ -49,14 +47,21 @@ def ensure_calendar(warehouse: Warehouse) -> None:
     warehouse.table(CALENDAR).create_if_absent(calendar(warehouse.spark))
 
 
-def rebuild(warehouse: Warehouse, data_dir: str, name: str, tag: str | None = None) -> None:
+def rebuild(warehouse: Warehouse, data_dir: str, provider: str, name: str, tag: str | None = None) -> None:
     """Replace one of ``DERIVED_TABLES``, from the base tables in ``data_dir`` and the stored calendar."""
-    compute, inputs = DERIVED_TABLES[name]
-    tables = (
-        warehouse.table(CALENDAR).read() if table == CALENDAR else read_table(warehouse.spark, data_dir, table)
-        for table in inputs
-    )
-    warehouse.table(name).replace(compute(*tables), tag)
+    base = partial(read_table, warehouse.spark, data_dir)
+    match name:
+        case "dim_center":
+            rows = center_names(base("centers"))
+        case "dim_geo":
+            rows = center_places(base("centers"), base("gazetteer"))
+        case "overload_monitoring":
+            rows = overload_by_lot(base("appointments"), base("allocations"), warehouse.table(CALENDAR).read())
+        case "center_appointments":
+            rows = appointments_by_count(base("centers"), base("appointments"), provider)
+        case _:
+            raise ValueError(f"{name} is not a derived table")
+    warehouse.table(name).replace(rows, tag)
 
 
 def _describe(warehouse: Warehouse, name: str) -> DataFrame:

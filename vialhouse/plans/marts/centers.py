@@ -8,6 +8,7 @@ from vialhouse.operators.ordered import sort_ranked
 from vialhouse.operators.rows import conform
 from vialhouse.schemas import CENTER_APPOINTMENTS, columns_of
 from vialhouse.sources.inputs import read_tables
+from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
 
@@ -42,7 +43,7 @@ def center_appointments_by_key(spark: SparkSession, data_dir: str, provider: str
 def appointments_by_key(centers: DataFrame, appointments: DataFrame, provider: str = DEFAULT_PROVIDER) -> DataFrame:
     """Each distinct entry with all appointments of its id; null if it has none."""
     totals = appointments.groupBy(F.col("id_centre").alias("gid")).agg(F.sum("nb").alias("nb_of_appointments"))
-    return conform(_entries(centers, provider).join(totals, "gid", "left"), CENTER_APPOINTMENTS)
+    return conform(_entries(centers, provider).join(materialize(totals), "gid", "left"), CENTER_APPOINTMENTS)
 
 
 def _entries(centers: DataFrame, provider: str) -> DataFrame:

@@ -40,7 +40,8 @@ def overload_by_lot(appointments: DataFrame, allocations: DataFrame, days: DataF
     A week with two different allocations shows its appointments twice, so ``nb_rdv_pris`` must
     not be summed at this grain. ``overload_by_key`` is the form whose totals add up.
     """
-    weeks = weekly_demand(appointments).join(allocation_lots(allocations), list(CENTER_WEEK), "left")
+    # Both sides grow with the data, and compress so well that their file sizes invite a broadcast.
+    weeks = weekly_demand(appointments).join(allocation_lots(allocations).hint("merge"), list(CENTER_WEEK), "left")
     return conform(_with_periods(weeks.withColumnsRenamed(_MEASURES), days), OVERLOAD_MONITORING)
 
 

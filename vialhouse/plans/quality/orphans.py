@@ -54,12 +54,8 @@ def orphan_center_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_orphans(allocations: DataFrame, centers: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
     """Give each distinct orphan the ``gid`` with the closest name in its commune, ignoring case."""
     identity = ["id_centre", "nom_centre", "commune_insee"]
-    orphans = materialize(
-        _unlisted(allocations, centers)
-        .groupBy(*identity)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumns({"group": F.col("commune_insee"), "name": _comparable("nom_centre")})
-    )
+    orphans = _unlisted(allocations.groupBy(*identity).agg(F.count("*").alias("n_rows")), centers)
+    orphans = materialize(orphans.withColumns({"group": F.col("commune_insee"), "name": _comparable("nom_centre")}))
     candidates = without_nulls(centers, "gid", "nom", "com_insee").select(
         F.col("com_insee").alias("group"), _comparable("nom").alias("name"), F.col("gid").alias("id")
     )

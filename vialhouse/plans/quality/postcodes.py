@@ -26,5 +26,6 @@ def place_centers(centers: DataFrame, gazetteer: DataFrame) -> DataFrame:
         )
     )
     repaired = centers.select("gid", "com_cp").distinct().withColumn("postcode", repair_postcode(F.col("com_cp")))
-    placed = repaired.join(departments, "postcode", "left").fillna({"n_departments": 0})
+    # There are at most 100,000 five-digit postcodes.
+    placed = repaired.join(F.broadcast(departments), "postcode", "left").fillna({"n_departments": 0})
     return placed.select("gid", "com_cp", "postcode", "code_departement", "n_departments")

@@ -7,7 +7,8 @@ from vialhouse.functions.dates import is_one_of, run_date
 from vialhouse.operators.record_files import csv_records, data_records, extent, join_files, with_previous_file
 from vialhouse.operators.rows import distinct_dates, latest, newer_than
 from vialhouse.schemas import FILE_KEY
-from vialhouse.sources.inputs import read_table
+from vialhouse.sources.inputs import read_records, read_table
+from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Table, Warehouse
 
 # The archive holds one file under each of these keys: the last one of that day.
@@ -46,7 +47,7 @@ def archive_files(records: DataFrame, archive: Table) -> None:
 
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn full daily copies into changes: the records that each file gained or lost."""
-    return diff_files(read_table(spark, data_dir, "transformed_records"))
+    return diff_files(read_records(spark, data_dir, "transformed_records"))
 
 
 def diff_files(records: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def diff_files(records: DataFrame) -> DataFrame:
     inner = F.regexp_extract("record", r"(?s)\A[^,]*+,(.*),", 1)
     body = F.when(F.col("record").rlike(r"\A[^,]*+,[^,]*+,"), inner).otherwise(F.col("record"))
     return (
-        data_records(records, compared.select("source_id", "file_name", "later_run", "side", "file.*"))
+        data_records(records, materialize(compared.select("*", "file.*").drop("file")))
         .groupBy("source_id", "file_name", F.col("later_run").alias("run_time"), body.alias("body"))
         .agg(F.count_if(F.col("side") == 0).alias("n_before"), F.count_if(F.col("side") == 1).alias("n_after"))
         .where(F.col("n_before") != F.col("n_after"))

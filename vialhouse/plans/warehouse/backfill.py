@@ -12,15 +12,17 @@ from vialhouse.operators.record_files import data_records
 from vialhouse.operators.rows import distinct_dates, latest
 from vialhouse.plans.warehouse.validation import judge_files
 from vialhouse.schemas import APPOINTMENTS, Dataset
-from vialhouse.sources.inputs import read_table
+from vialhouse.sources.inputs import read_records
 from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
 
-def backfill_daily_loads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a snapshot of the appointments for every run date, and total each snapshot by week."""
-    records = read_table(spark, data_dir, "transformed_records")
-    snapshots = replay_loads(records, APPOINTMENTS, Warehouse(spark, warehouse_dir))
+def backfill_daily_loads(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, only: date | None = None
+) -> DataFrame:
+    """Store a snapshot of the appointments for every run date, or ``only`` one, and total each by week."""
+    records = read_records(spark, data_dir, "transformed_records")
+    snapshots = replay_loads(records, APPOINTMENTS, Warehouse(spark, warehouse_dir), [only] if only else None)
     stale = (run_date() < F.col("run_date")).alias("stale")
     return (
         snapshots.groupBy("run_date", "date_debut_semaine", "source_id", stale)

@@ -13,18 +13,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.dates import run_date, run_stamp
-from vialhouse.operators import payloads
-from vialhouse.operators.binding import per_dataset, records_of, typed_rows, with_faults
+from vialhouse.functions.dates import run_date
+from vialhouse.functions.directory import DEFAULT_PROVIDER
+from vialhouse.operators.binding import per_dataset, typed_rows
 from vialhouse.operators.payloads import DELIVERY_ORDER
-from vialhouse.operators.record_files import extent, join_files, under_headers
-from vialhouse.operators.rows import latest, with_costly_column
+from vialhouse.operators.record_files import join_files, under_headers
+from vialhouse.operators.rows import latest
 from vialhouse.plans.marts import build
 from vialhouse.plans.warehouse.archive import SNAPSHOT_KEY, archive_table
+from vialhouse.plans.warehouse.intake import judge_files, parse_files, registered_files
 from vialhouse.schemas import DATASETS, FILE_KEY, Dataset
 from vialhouse.session import run_together
 from vialhouse.sources.inputs import read_files, read_table
-from vialhouse.sources.scratch import materialize
 from vialhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,13 +36,14 @@ _CONTROL_TOTALS = {
     "overload_monitoring": "nb_rdv_pris",
     "center_appointments": "nb_of_appointments",
 }
-_FILE_FACTS = (*FILE_KEY, "text_md5", "stored_hash", "error")
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, provider: str = DEFAULT_PROVIDER
+) -> DataFrame:
     """Run the whole daily job, and return the row count and control total of its eleven tables."""
     warehouse = Warehouse(spark, warehouse_dir)
-    DailyRefresh(warehouse).run(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
+    DailyRefresh(warehouse, provider).run(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
     return summarize(warehouse)
 
 
@@ -57,12 +58,6 @@ def daily_refresh_restart(
     return warehouse.table("overload_monitoring").read()
 
 
-def daily_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the daily job: whether it would load, skip or reject each file, and at which row."""
-    files = registered_files(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
-    return judge_files(parse_files(files, None)).select("file_id", *FILE_KEY, "status", "bad_row")
-
-
 def summarize(warehouse: Warehouse) -> DataFrame:
     """One row per base table, dimension and mart, as stored."""
 
@@ -78,8 +73,9 @@ def summarize(warehouse: Warehouse) -> DataFrame:
 class DailyRefresh:
     """The daily job on one warehouse. All of its state is in the warehouse's tables."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, provider: str = DEFAULT_PROVIDER):
         self.warehouse = warehouse
+        self.provider = provider
         self._rows = warehouse.table("last_run/rows", "file_name")
         self._files = warehouse.table("last_run/files")
         self._hashes = warehouse.table("published_sources")
@@ -107,7 +103,7 @@ class DailyRefresh:
     def _waves(self) -> list[dict[str, Callable[[str], object]]]:
         """The steps, each under the name of the table that it writes. Those of a wave are independent."""
         warehouse = self.warehouse
-        rebuild = partial(build.rebuild, warehouse, warehouse.location)
+        rebuild = partial(build.rebuild, warehouse, warehouse.location, self.provider)
         return [
             {dataset.table: partial(self._load, dataset) for dataset in DATASETS},
             {build.CALENDAR: lambda run: build.ensure_calendar(warehouse), "reports/failed_files": self._report},
@@ -139,8 +135,9 @@ class DailyRefresh:
         return join_files(self._rows.read(), files, ["file_id", *FILE_KEY])
 
     def _load(self, dataset: Dataset, run: str) -> None:
-        rows = self._rows_of(self._last_loaded("source_id", "file_name"))
-        self.warehouse.table(dataset.table).upsert(typed_rows(rows, dataset, "source_id", "run_time"), ["source_id"], run)
+        current = self._last_loaded("source_id", "file_name")
+        rows = typed_rows(self._rows_of(current), dataset, "source_id", "run_time")
+        self.warehouse.table(dataset.table).upsert(rows, ["source_id"], run)
 
     def _archive(self, run: str) -> None:
         header = per_dataset(DATASETS, lambda dataset: F.lit(",".join(dataset.columns)))
@@ -156,55 +153,3 @@ class DailyRefresh:
         good = self._files.read().where(F.col("status").isin("loaded", "unchanged"))
         newest = latest(good, ["source_id"], [*DELIVERY_ORDER, "text_md5"], DELIVERY_ORDER)
         self._hashes.upsert(newest, ["source_id"], run)
-
-
-def registered_files(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """The files of the sources that are registered under one of the six datasets."""
-    named = sources.select("source_id", F.concat("dataset", F.lit(".csv")).alias("file_name"))
-    return files.join(records_of(named, DATASETS), "source_id")
-
-
-def parse_files(files: DataFrame, published: DataFrame | None) -> DataFrame:
-    """One row per data record, numbered, stamped and checked; a file that is not parsed has a single row."""
-    split = payloads.with_records(_texts_to_parse(files, published))
-    expected_width = per_dataset(DATASETS, lambda dataset: F.lit(len(dataset.columns) - 2))
-    misfit = F.when(F.col("n_rows") == 0, "no_rows").when(F.col("n_columns") != expected_width, "width")
-    screened = split.withColumns(
-        {"error": F.coalesce("error", misfit), "records": F.when(misfit.isNull(), F.col("records")), "stamp": run_stamp()}
-    )
-    record = F.concat(F.col("row_no").cast("string"), F.lit(","), "record", F.lit(","), "stamp")
-    rows = with_costly_column(payloads.comma_rows(screened, *_FILE_FACTS, "stamp"), "record", record)
-    position, reason = F.col("row_no").alias("record_pos"), F.get("faults", 0)["reason"].alias("fault")
-    return with_faults(rows, DATASETS).select("file_id", *_FILE_FACTS, position, "record", reason)
-
-
-def judge_files(rows: DataFrame) -> DataFrame:
-    """One row per file of ``parse_files``, whose ``status`` is as if the files had come one at a time.
-
-    It is ``loaded``, ``unchanged``, ``outdated`` (a newer file is already published) or a failure.
-    """
-    first_bad = F.min(F.when(F.col("fault").isNotNull(), F.col("record_pos"))).alias("bad_row")
-    error = F.coalesce("error", F.when(F.col("bad_row").isNotNull(), "bad_value"))
-    files = rows.groupBy("file_id", *_FILE_FACTS).agg(*extent(), first_bad).withColumn("error", error)
-    status = F.coalesce("error", F.when(F.col("unchanged"), "unchanged"), F.lit("loaded"))
-    return payloads.with_unchanged(files, "stored_hash").select(
-        "file_id", *FILE_KEY, "text_md5", status.alias("status"), "bad_row", "first_pos", "last_pos"
-    )
-
-
-def _texts_to_parse(files: DataFrame, published: DataFrame | None) -> DataFrame:
-    """Decode the files, but withhold a text that is older than the published one or directly repeats it."""
-    if published is None:
-        return payloads.with_text(files).withColumn("stored_hash", F.lit(None).cast("string"))
-    order = F.struct(*DELIVERY_ORDER)
-    first_new = files.groupBy("source_id").agg(F.min(order).alias("first_new"))
-    state = published.select("source_id", order.alias("published"), F.col("text_md5").alias("stored_hash"))
-    texts = payloads.with_text(files.join(materialize(state.join(first_new, "source_id")), "source_id", "left"))
-    outdated = order < F.col("published")
-    repeats = (order == F.col("first_new")) & (F.col("text_md5") == F.col("stored_hash"))
-    return texts.withColumns(
-        {
-            "text": F.when(outdated | repeats, None).otherwise(F.col("text")),
-            "error": F.coalesce("error", F.when(outdated, "outdated")),
-        }
-    )

@@ -5,6 +5,7 @@ accepted file, so a source that sends a bad file, or none, keeps what it had.
 """
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,8 @@ from vialhouse.schemas import (
     Dataset,
 )
 from vialhouse.session import run_together
-from vialhouse.sources.inputs import read_table, read_tables
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.inputs import read_records, read_table
+from vialhouse.sources.scratch import materialize, temporary
 from vialhouse.sources.tables import Warehouse
 
 _FEED_KEY = ("source_id", "file_name")
@@ -36,7 +37,7 @@ _FEED_KEY = ("source_id", "file_name")
 def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all six base tables, and account for every file against the rows now stored."""
     warehouse = Warehouse(spark, warehouse_dir)
-    files = load_files(read_table(spark, data_dir, "transformed_records"), DATASETS, warehouse)
+    files = load_files(read_records(spark, data_dir, "transformed_records"), DATASETS, warehouse)
     stored = _stored_rows(warehouse, DATASETS).groupBy(*FILE_KEY).count()
     status = (
         F.when(F.col("fault").isNotNull(), "rejected").when(F.col("count") > 0, "current").otherwise("superseded")
@@ -85,7 +86,8 @@ def table_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
     Returns the rows per postcode before and after, and the communes that it now has.
     """
-    gazetteer, records = read_tables(spark, data_dir, "gazetteer", "transformed_records")
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    records = read_records(spark, data_dir, "transformed_records")
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("gazetteer_extended")
     before, files = run_together(
@@ -109,16 +111,15 @@ def load_files(records: DataFrame, datasets: Sequence[Dataset], warehouse: Wareh
     loaded_before = [dataset for dataset in datasets if warehouse.table(dataset.table).exists()]
     if loaded_before:
         fresh = newer_than(fresh, _stored_rows(warehouse, loaded_before), _FEED_KEY, ["run_time"])
-    routed = data_records(records, fresh).select(*FILE_KEY, "record")
-    if len(datasets) > 1:
-        # One pass sorts the records into a folder per table, so that no load reads the others' data.
-        routed = materialize(routed, "file_name")
+    current = data_records(records, fresh).select(*FILE_KEY, "record")
 
-    def load(dataset: Dataset) -> None:
+    def load(routed: DataFrame, dataset: Dataset) -> None:
         warehouse.table(dataset.table).upsert(typed_rows(routed, dataset, "source_id", "run_time"), ["source_id"])
 
-    loads = (partial(load, dataset) for dataset in datasets)
-    run_together(warehouse.spark, *loads, partial(report_rejected, warehouse, files))
+    # For several tables, one pass sorts the records into a folder each, so that no load reads the others' data.
+    with temporary(current, "file_name") if len(datasets) > 1 else nullcontext(current) as routed:
+        loads = (partial(load, routed, dataset) for dataset in datasets)
+        run_together(warehouse.spark, *loads, partial(report_rejected, warehouse, files))
     return files
 
 
@@ -135,7 +136,7 @@ def report_rejected(warehouse: Warehouse, files: DataFrame) -> None:
 
 def _load_one(spark: SparkSession, data_dir: str, warehouse_dir: str | None, dataset: Dataset) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
-    load_files(read_table(spark, data_dir, "transformed_records"), [dataset], warehouse)
+    load_files(read_records(spark, data_dir, "transformed_records"), [dataset], warehouse)
     return warehouse.table(dataset.table).read().drop("run_time")
 
 

@@ -28,7 +28,8 @@ def appointments_upsert(
     if not table.exists():
         merge_appointments(appointments.where(~is_recent), table)
     merge_appointments(appointments.where(is_recent), table)
-    action = F.when(~is_recent, "kept").when(F.col("first_loaded") >= date_literal(since), "inserted").otherwise("updated")
+    is_new = F.col("first_loaded") >= date_literal(since)
+    action = F.when(~is_recent, "kept").when(is_new, "inserted").otherwise("updated")
     return table.read().select(*APPOINTMENT_KEY, *_COUNTS, "execution_date", action.alias("action"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vialhouse.operators.binding import records_of, whole_record_fault, with_faults
 from vialhouse.operators.record_files import data_records, extent
 from vialhouse.schemas import DATASETS, FILE_KEY, Dataset
-from vialhouse.sources.inputs import read_table
+from vialhouse.sources.inputs import read_records
 from vialhouse.sources.tables import Warehouse
 
 # The reasons why a record does not fit, gravest first.
@@ -34,7 +34,7 @@ def judge_files(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
 def load_reject_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every record that makes a load fail, and list the faults for the publishers to mend."""
-    faulty = faulty_records(read_table(spark, data_dir, "transformed_records"))
+    faulty = faulty_records(read_records(spark, data_dir, "transformed_records"))
     quarantine = Warehouse(spark, warehouse_dir).table("quarantine").replace(faulty)
     return quarantine.select(*FILE_KEY, "record_pos", F.inline("faults"))
 

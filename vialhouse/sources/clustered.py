@@ -1,5 +1,6 @@
 """Tables that are bucketed and sorted on their keys, for lookups and for joins without a shuffle."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -7,12 +8,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialhouse.sources.folders import Folder
+
 _BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class ClusteredTable:
-    """A catalog table written by ``write_clustered``."""
+    """A bucketed table in the session's catalog."""
 
     spark: SparkSession
     name: str
@@ -24,25 +27,41 @@ class ClusteredTable:
 
     def lookup(self, *values: object) -> DataFrame:
         """The rows with these key values, read from the one bucket that can hold them."""
-        rows = self.spark.table(self.name)
-        wanted = {key: F.lit(value).cast(rows.schema[key].dataType) for key, value in zip(self.keys, values, strict=True)}
-        rows = rows.where(F.col(_BUCKET) == _bucket_of(list(wanted.values()), self.buckets))
-        for key, value in wanted.items():
-            rows = rows.where(F.col(key).eqNullSafe(value))
-        return rows.drop(_BUCKET)
+        rows, wanted = self.spark.table(self.name), []
+        for key, value in zip(self.keys, values, strict=True):
+            wanted.append(F.lit(value).cast(rows.schema[key].dataType))
+            rows = rows.where(F.col(key).eqNullSafe(wanted[-1]))
+        return rows.where(F.col(_BUCKET) == _bucket_of(wanted, self.buckets)).drop(_BUCKET)
 
 
 def write_clustered(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> ClusteredTable:
-    """Write rows as a new table under ``folder``, with one sorted subfolder per bucket of keys.
+    """Write rows as the newest table under ``folder``, with one sorted subfolder per bucket of keys.
 
     Tables with the same number of buckets, and keys of the same types in the same order, join on
     those keys without a shuffle. A hot bucket is written by several tasks, into several files.
     """
-    name = f"clustered_{uuid4().hex}"
+    spark, name = rows.sparkSession, f"clustered_{uuid4().hex}"
     balanced = rows.withColumn(_BUCKET, _bucket_of(keys, buckets)).hint("rebalance", _BUCKET)
     writer = balanced.write.partitionBy(_BUCKET).bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, format="parquet", path=f"{folder}/{name}")
-    return ClusteredTable(rows.sparkSession, name, tuple(keys), buckets)
+    writer.saveAsTable(name, format="parquet", path=f"{Folder(spark, folder).uri}/{name}")
+
+    # Spark keeps the bucketing in the catalog alone, and that may end with the session.
+    definition = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    version = {"name": name, "keys": list(keys), "buckets": buckets, "definition": definition}
+    versions = Folder(spark, f"{folder}/_versions")
+    versions.create_text(f"{len(versions.names()) + 1:010d}.json", json.dumps(version))
+    return open_clustered(spark, folder)
+
+
+def open_clustered(spark: SparkSession, folder: str) -> ClusteredTable:
+    """The table last written under ``folder``, which is entered in the catalog if it is not there."""
+    versions = Folder(spark, f"{folder}/_versions")
+    version = json.loads(versions.read_text(versions.names()[-1]))
+    definition = version.pop("definition")
+    if not spark.catalog.tableExists(version["name"]):
+        spark.sql(definition)
+        spark.catalog.recoverPartitions(version["name"])
+    return ClusteredTable(spark, **version)
 
 
 def _bucket_of(keys: Sequence[Column | str], buckets: int) -> Column:

@@ -19,6 +19,8 @@ _DIALECT = {
 }
 
 _RECORDS_PER_PART = 500_000
+
+# A file is cut between parts only at multiples of 2**16 records, so most files stay in one piece.
 _UNBROKEN_BITS = 16
 
 

@@ -45,3 +45,6 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path(self._root, name)):
             raise FileExistsError(f"{self.uri}/{name}")
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)

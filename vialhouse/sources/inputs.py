@@ -1,11 +1,12 @@
 """Reading the jobs' input tables under their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from vialhouse.operators.record_files import block_of
 from vialhouse.operators.rows import spread
-from vialhouse.schemas import INPUTS, columns_of
+from vialhouse.schemas import FILE_KEY, INPUTS, columns_of
 from vialhouse.sources.folders import Folder
-from vialhouse.sources.tables import Warehouse
+from vialhouse.sources.tables import MissingTableError, Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,12 +25,26 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files, spread over all cores for decoding and parsing."""
-    return spread(read_table(spark, data_dir, "feed_files"), "file_id")
+    """The landed files for decoding and parsing, spread out if they are packed into fewer files than cores."""
+    files = read_table(spark, data_dir, "feed_files")
+    return spread(files, "file_id") if len(files.inputFiles()) < spark.sparkContext.defaultParallelism else files
+
+
+def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Staged or transformed records for parsing."""
+    return fill_cores(read_table(spark, data_dir, name), *FILE_KEY, block_of("record_pos"))
+
+
+def fill_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread a scan out if it has fewer splits than there are cores; a large one is not shuffled."""
+    idle_cores = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if idle_cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read ``<name>.parquet`` as a stream of the files that arrive in it."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise MissingTableError(f"There is no {name}.parquet in {data_dir}")
     reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only when its path is written as a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,10 +1,14 @@
 """Intermediate results on storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vialhouse.sources.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -26,14 +30,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/vialhouse-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into Parquet in the shared folder, and read them back.
 
     Besides cutting lineage, this prepares the smaller side of a join. Spark now knows its real
     size and broadcasts it only below the threshold. Above it, both sides are plain shuffles,
     which is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, for bulky rows: the folder made for them is removed at the end of the block."""
+    folder = new_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, folder, partition_by)
+    finally:
+        Folder(rows.sparkSession, folder).remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,8 +1,8 @@
 """Parquet tables that readers see either before or after a change, never in between.
 
 Overwriting Parquet in place destroys the old rows when the write fails. So every write goes to a
-new folder, and a small version file then names the folders that make up the table. Nothing is
-deleted: readers of an earlier version are undisturbed, and retention is left to the operator.
+new folder, and a small version file then names the folders that make up the table. Old folders
+stay: readers of an earlier version are undisturbed, and retention is left to the operator.
 A table expects one writer at a time.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from vialhouse.operators.rows import no_rows
 from vialhouse.sources.folders import Folder
-from vialhouse.sources.scratch import materialize, new_folder
+from vialhouse.sources.scratch import new_folder, temporary
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ class MissingTableError(LookupError):
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     tag: str | None = None
 
@@ -96,9 +97,9 @@ class Table:
         stale = [folder for folder in version.folders if _partition(folder) in touched]
         if stale:
             old = self._read(stale, rows.schema)
-            new = materialize(added.select(*keys).distinct())
-            same_key = [old[key].eqNullSafe(new[key]) for key in keys]
-            kept += stale if new.isEmpty() else self._write(old.join(new, same_key, "left_anti"))
+            with temporary(added.select(*keys).distinct()) as new:
+                same_key = [old[key].eqNullSafe(new[key]) for key in keys]
+                kept += stale if new.isEmpty() else self._write(old.join(new, same_key, "left_anti"))
         self._publish(version, rows.schema, kept + written, tag)
         return added
 
@@ -118,6 +119,8 @@ class Table:
             stored = {c.name: c.dataType.simpleString() for c in StructType.fromJson(version.schema)}
             if stored != dict(rows.dtypes):
                 raise ValueError(f"{self.path} has columns {stored}, not {dict(rows.dtypes)}")
+            if version.partition_by != self.partition_by:
+                raise ValueError(f"{self.path} is split by {version.partition_by}, not {self.partition_by}")
         return version
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -135,7 +138,7 @@ class Table:
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _publish(self, base: _Version, schema: StructType, folders: list[str], tag: str | None) -> None:
-        version = _Version(base.number + 1, schema.jsonValue(), folders, tag)
+        version = _Version(base.number + 1, schema.jsonValue(), self.partition_by, folders, tag)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
 

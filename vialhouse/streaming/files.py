@@ -8,25 +8,27 @@ from vialhouse.functions.dates import run_date
 from vialhouse.operators import payloads
 from vialhouse.operators.payloads import DELIVERY_ORDER
 from vialhouse.operators.record_files import csv_records
-from vialhouse.operators.rows import latest, newer_than, no_rows, spread
+from vialhouse.operators.rows import latest, newer_than, no_rows
 from vialhouse.schemas import FILE_KEY
-from vialhouse.sources.inputs import read_table, stream_table
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.inputs import fill_cores, read_table, stream_table
+from vialhouse.sources.scratch import temporary
 from vialhouse.sources.tables import Table, Warehouse
 from vialhouse.streaming.sinks import append_once, for_each_batch
 
 
-def stream_file_arrival(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_file_arrival(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, buckets: int = 8
+) -> DataFrame:
     """Publish each source's newest usable file as files arrive, and say what each source now has."""
-    sources = read_table(spark, data_dir, "feed_sources")
-    rows = publish_arrivals(stream_table(spark, data_dir, "feed_files"), sources, Warehouse(spark, warehouse_dir))
+    sources, files = read_table(spark, data_dir, "feed_sources"), stream_table(spark, data_dir, "feed_files")
+    rows = publish_arrivals(files, sources, Warehouse(spark, warehouse_dir), buckets)
     published = rows.groupBy("source_id", "file_id", "run_time").agg(
         F.count("*").alias("n_rows"), total(F.size(F.array_compact("fields"))).alias("n_values")
     )
     return sources.select("source_id", "dataset").join(published, "source_id", "left").fillna(0, ["n_rows", "n_values"])
 
 
-def publish_arrivals(files: DataFrame, sources: DataFrame, warehouse: Warehouse, buckets: int = 8) -> DataFrame:
+def publish_arrivals(files: DataFrame, sources: DataFrame, warehouse: Warehouse, buckets: int) -> DataFrame:
     """Keep ``published_rows`` current from a stream of files, and return it.
 
     Sources are hashed into ``buckets`` folders, and a batch rewrites only those that it has news for.
@@ -42,13 +44,13 @@ def publish_arrivals(files: DataFrame, sources: DataFrame, warehouse: Warehouse,
 
 def publish_batch(files: DataFrame, table: Table, buckets: int) -> None:
     """Replace the rows of each source for which the batch has a usable file newer than the published one."""
-    split = payloads.with_records(payloads.readable(spread(files, "file_id"))).where(F.col("n_rows") > 0)
-    usable = materialize(split.select("source_id", *DELIVERY_ORDER, "delimiter", "n_columns", "n_rows", "records"))
-    newest = latest(usable, ["source_id"], DELIVERY_ORDER, DELIVERY_ORDER)
-    if table.exists():
-        newest = newer_than(newest, table.read().where(F.col("row_no") == 1), ["source_id"], DELIVERY_ORDER)
-    rows = payloads.field_rows(usable.join(newest.select("file_id"), "file_id"), "source_id", "run_time")
-    table.upsert(rows.withColumn("bucket", F.pmod(F.hash("source_id"), buckets)), ["source_id"])
+    split = payloads.with_records(payloads.readable(fill_cores(files, "file_id"))).where(F.col("n_rows") > 0)
+    with temporary(split.select("source_id", *DELIVERY_ORDER, "delimiter", "n_columns", "n_rows", "records")) as usable:
+        newest = latest(usable, ["source_id"], DELIVERY_ORDER, DELIVERY_ORDER)
+        if table.exists():
+            newest = newer_than(newest, table.read().where(F.col("row_no") == 1), ["source_id"], DELIVERY_ORDER)
+        rows = payloads.field_rows(usable.join(newest, "file_id", "left_semi"), "source_id", "run_time")
+        table.upsert(rows.withColumn("bucket", F.pmod(F.hash("source_id"), buckets)), ["source_id"])
 
 
 def stream_consume_once(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from vialhouse.operators.rows import no_rows
 from vialhouse.sources.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state only grows. It belongs on disk, and is saved as changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def append_once(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -40,15 +46,16 @@ def for_each_batch(rows: DataFrame, table: Table, apply: Callable[[DataFrame], o
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """No row is ever too late here, so state only grows: it goes to disk unless the session says otherwise."""
-    choose_store = spark.conf.get(_STATE_STORE, None) is None
-    if choose_store:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Run the stream with one state partition per core, and ``_STATE_SETTINGS``, where the session sets none."""
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         query = writer.option("checkpointLocation", f"{folder}/_progress").trigger(availableNow=True).start()
     finally:
-        if choose_store:
-            spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
