@@ -2,9 +2,11 @@
 
 Cut a name into chunks. Within ``k`` edits, any ``k + 1`` of them include one that the other name
 has intact, at most ``k`` places away. So only the candidates that share one of the ``k + 1``
-rarest chunks need their distance computed, and a stock phrase that all names begin with selects
-nobody (Qin et al., "Efficient exact edit similarity query processing with the asymmetric
-signature scheme", 2011).
+rarest chunks need their distance computed (Qin et al., "Efficient exact edit similarity query
+processing with the asymmetric signature scheme", 2011).
+
+A name that has too few rare chunks, because it is mostly a stock phrase, is searched one edit
+further in each pass, and stops at its first match before it has to use the common ones.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +17,8 @@ from vialhouse.sources.scratch import materialize
 
 _CHUNK = 3
 
-# A gram that no more candidates than this share is not worth keeping a count of.
-_RARE = 2
+# A gram that more candidates than this share is common, and they are salted into lots of this size.
+_LOT = 64
 
 _NAME_KEY = ["group", "name"]
 _GRAM_KEY = ["group", "gram", "at"]
@@ -29,24 +31,23 @@ def closest_names(wanted: DataFrame, candidates: DataFrame, max_distance: int) -
     a candidate within ``max_distance`` in their group give no row. No input may be null.
     """
     candidates = candidates.groupBy(*_NAME_KEY).agg(F.min("id").alias("id"))
-    looked_up = materialize(wanted.select(*_NAME_KEY).distinct().join(candidates, _NAME_KEY, "left"))
-    equal = looked_up.where(F.col("id").isNotNull()).withColumn("distance", F.lit(0))
-    pending = looked_up.where(F.col("id").isNull()).drop("id")
-
-    index = _grams(candidates.join(pending.select("group").distinct(), "group", "left_semi"), max_distance)
-    common = materialize(index.groupBy(*_GRAM_KEY).count().where(F.col("count") > _RARE))
-    probes = _rarest_chunks(spread(pending, *_NAME_KEY), common, max_distance)
-    similar_length = F.abs(F.length("name") - F.length("other")) <= max_distance
-    # Spark does not see that the index is many times its input, and would broadcast it.
-    close = (
-        probes.join(index.hint("merge"), _GRAM_KEY)
-        .where(similar_length)
-        .select(*_NAME_KEY, "id", F.levenshtein("name", "other", max_distance).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .groupBy(*_NAME_KEY)
-        .agg(F.min(F.struct("distance", "id")).alias("best"))
-    )
-    return equal.unionByName(close.select(*_NAME_KEY, "best.*"))
+    equal = materialize(wanted.select(*_NAME_KEY).distinct().join(candidates, _NAME_KEY, "left"))
+    is_matched = F.col("id").isNotNull()
+    matches, pending = equal.where(is_matched).withColumn("distance", F.lit(0)), equal.where(~is_matched)
+
+    relevant = candidates.join(materialize(pending.select("group").distinct()), "group", "left_semi")
+    grams = _grams(spread(relevant, F.xxhash64(*_NAME_KEY)), max_distance)
+    common = materialize(grams.groupBy(*_GRAM_KEY).count().where(F.col("count") > _LOT))
+    index = grams.join(common, _GRAM_KEY, "left").withColumn("lot", F.pmod(F.xxhash64("other"), _n_lots()))
+
+    for at_least in range(1, max_distance + 1):
+        if pending.isEmpty():
+            break
+        probes = _rarest_chunks(spread(pending.select(*_NAME_KEY), *_NAME_KEY), common, at_least, max_distance)
+        searched = materialize(_search(probes, index, max_distance))
+        matches = matches.unionByName(searched.where(is_matched).drop("reach"))
+        pending = searched.where(~is_matched & (F.col("reach") < max_distance))
+    return matches
 
 
 def _padded(max_distance: int) -> Column:
@@ -54,27 +55,62 @@ def _padded(max_distance: int) -> Column:
     return F.concat("name", F.lit(" " * _CHUNK * (max_distance + 1)))
 
 
+def _sketch() -> Column:
+    """Each pair of neighbouring characters flips one of 64 bits, so an edit changes four bits at most."""
+    flip = "bits ^ shiftleft(1L, hash(substring(name, at, 2)))"
+    return F.expr(f"aggregate(sequence(1, length(name) + 1), 0L, (bits, at) -> {flip})")
+
+
+def _n_lots() -> Column:
+    return F.coalesce(F.ceil(F.col("count") / _LOT), F.lit(1))
+
+
 def _grams(candidates: DataFrame, max_distance: int) -> DataFrame:
     """Every stretch of chunk length in every candidate, with its position ``at``."""
     padded = _padded(max_distance)
-    positions = candidates.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1)))
-    gram = F.substring(padded, F.col("at"), _CHUNK).alias("gram")
-    return positions.select("group", gram, "at", F.col("name").alias("other"), "id")
+    return (
+        candidates.withColumn("other_sketch", _sketch())
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1)))
+        .withColumn("gram", F.substring(padded, F.col("at"), _CHUNK))
+        .withColumnRenamed("name", "other")
+    )
+
 
+def _rarest_chunks(names: DataFrame, common: DataFrame, at_least: int, max_distance: int) -> DataFrame:
+    """What to look up for each name, to find every candidate within its ``reach`` in edits.
 
-def _rarest_chunks(names: DataFrame, frequencies: DataFrame, max_distance: int) -> DataFrame:
-    """The grams and positions to look up for each name: those of its chunks that select the fewest."""
-    padded, start = _padded(max_distance), F.col("start")
-    shifted = (
-        names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1, F.lit(_CHUNK))))
+    The reach is ``at_least``, or more where that takes no common chunk.
+    """
+    padded, start, rank = _padded(max_distance), F.col("start"), F.col("rank")
+    starts = F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1, F.lit(_CHUNK))
+    name = Window.partitionBy(*_NAME_KEY)
+    return (
+        names.withColumn("sketch", _sketch())
+        .withColumn("start", F.explode(starts))
         .withColumn("gram", F.substring(padded, start, _CHUNK))
         .withColumn("at", F.explode(F.sequence(start - max_distance, start + max_distance)))
-        .join(frequencies, _GRAM_KEY, "left")
+        .join(common, _GRAM_KEY, "left")
+        .withColumn("cost", F.sum("count").over(name.orderBy("start").rangeBetween(0, 0)))
+        .withColumn("rank", F.dense_rank().over(name.orderBy(F.asc_nulls_first("cost"), "start")) - 1)
+        .where((rank <= at_least) | ((rank <= max_distance) & F.col("cost").isNull()))
+        .withColumn("reach", F.max(rank).over(name))
+        .where(F.abs(F.col("at") - start) <= F.col("reach"))
+        .select("name", "sketch", "reach", *_GRAM_KEY, F.explode(F.sequence(F.lit(0), _n_lots() - 1)).alias("lot"))
     )
-    name = Window.partitionBy(*_NAME_KEY)
+
+
+def _search(probes: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
+    """Each name with the ``id`` and ``distance`` of the best candidate within its reach, or nulls."""
+    distance = F.col("distance")
+    plausible = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 4 * F.col("reach")
+    measured = F.when(plausible, F.levenshtein("name", "other", max_distance))
+    best = F.min(F.when(distance.between(0, F.col("reach")), F.struct(distance, "id")))
+    # Spark does not see that the index is many times the size of its input, and would broadcast it.
     return (
-        shifted.withColumn("cost", F.sum("count").over(name.orderBy("start").rangeBetween(0, 0)))
-        .withColumn("rarity", F.dense_rank().over(name.orderBy(F.asc_nulls_first("cost"), "start")))
-        .where(F.col("rarity") <= max_distance + 1)
-        .select("name", *_GRAM_KEY)
+        probes.join(index.hint("merge"), [*_GRAM_KEY, "lot"], "left")
+        .groupBy(*_NAME_KEY, "reach", measured.alias("distance"))
+        .agg(F.min("id").alias("id"))
+        .groupBy(*_NAME_KEY, "reach")
+        .agg(best.alias("best"))
+        .select(*_NAME_KEY, "reach", "best.*")
     )

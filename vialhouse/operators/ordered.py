@@ -22,7 +22,7 @@ def with_previous(
 ) -> DataFrame:
     """Add the ``value`` of the group's previous row, as ``lag`` would. The order must have no ties."""
     inside = _within_block(group).orderBy(*order)
-    rows = rows.withColumn("_block", F.struct(block)).withColumns(
+    rows = _in_blocks(rows, group, block).withColumns(
         {
             name: F.lag(value).over(inside),
             "_first": F.lag("_block").over(inside).isNull(),
@@ -45,7 +45,7 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of a non-null ``value`` up to and including each row. The order must have no ties."""
     inside = _within_block(group).orderBy(*order)
-    rows = rows.withColumn("_block", F.struct(block)).withColumns(
+    rows = _in_blocks(rows, group, block).withColumns(
         {
             name: F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "_last": F.lead("_block").over(inside).isNull(),
@@ -89,6 +89,11 @@ def sort_ranked(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, group: Sequence[str], block: Column) -> DataFrame:
+    """Shuffled outright: a window would settle for an earlier partitioning by the group alone."""
+    return rows.withColumn("_block", F.struct(block)).repartition(*group, "_block")
+
+
 def _within_block(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group, "_block")
 

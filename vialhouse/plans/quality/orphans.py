@@ -60,7 +60,7 @@ def match_orphans(allocations: DataFrame, centers: DataFrame, max_edits: int = M
         F.col("com_insee").alias("group"), _comparable("nom").alias("name"), F.col("gid").alias("id")
     )
     matches = closest_names(without_nulls(orphans, "group", "name"), candidates, max_edits)
-    matched = orphans.join(matches, ["group", "name"], "left")
+    matched = orphans.join(materialize(matches), ["group", "name"], "left")
     return matched.select(*identity, "n_rows", F.col("id").alias("gid"), "distance")
 
 

@@ -1,5 +1,7 @@
 """Streams of landed and staged files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +37,18 @@ def publish_arrivals(files: DataFrame, sources: DataFrame, warehouse: Warehouse,
     That number must stay the same for the life of the table.
     """
     table = warehouse.table("published_rows", "bucket")
-    registered = files.join(sources.select("source_id"), "source_id", "left_semi")
-    for_each_batch(registered, table, lambda batch: publish_batch(batch, table, buckets))
+    publish = partial(publish_batch, sources=sources, table=table, buckets=buckets)
+    for_each_batch(files, table, publish)
     if not table.exists():
-        publish_batch(no_rows(warehouse.spark, files.schema), table, buckets)
+        publish(no_rows(warehouse.spark, files.schema))
     return table.read()
 
 
-def publish_batch(files: DataFrame, table: Table, buckets: int) -> None:
-    """Replace the rows of each source for which the batch has a usable file newer than the published one."""
+def publish_batch(files: DataFrame, sources: DataFrame, table: Table, buckets: int) -> None:
+    """Replace the rows of each registered source for which the batch has a newer usable file."""
     split = payloads.with_records(payloads.readable(fill_cores(files, "file_id"))).where(F.col("n_rows") > 0)
     with temporary(split.select("source_id", *DELIVERY_ORDER, "delimiter", "n_columns", "n_rows", "records")) as usable:
-        newest = latest(usable, ["source_id"], DELIVERY_ORDER, DELIVERY_ORDER)
+        newest = latest(usable, ["source_id"], DELIVERY_ORDER, DELIVERY_ORDER).join(sources, "source_id", "left_semi")
         if table.exists():
             newest = newer_than(newest, table.read().where(F.col("row_no") == 1), ["source_id"], DELIVERY_ORDER)
         rows = payloads.field_rows(usable.join(newest, "file_id", "left_semi"), "source_id", "run_time")
