@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.functions.dates import date_literal, is_one_of
-from vialhouse.operators.rows import LOAD_ORDER, distinct_dates, fingerprint, group_for_sorting
+from vialhouse.operators.rows import LOAD_ORDER, distinct_dates, fingerprint
 from vialhouse.plans.marts.dimensions import TRACKED_DETAILS, current_centers
 from vialhouse.sources.inputs import read_table, read_tables
 from vialhouse.sources.tables import Table, Warehouse
@@ -45,7 +45,7 @@ def merge_appointments(appointments: DataFrame, table: Table) -> None:
     if table.exists():
         touched = is_one_of("quarter", distinct_dates(appointments, quarter))
         rows = rows.unionByName(table.read().where(touched))
-    merged = group_for_sorting(rows, [*APPOINTMENT_KEY, "quarter"]).agg(
+    merged = rows.groupBy(*APPOINTMENT_KEY, "quarter").agg(
         F.max(F.struct(*LOAD_ORDER, *_COUNTS)).alias("newest"), F.min("first_loaded").alias("first_loaded")
     )
     current = merged.select(*APPOINTMENT_KEY, "newest.*", "first_loaded", "quarter")

@@ -12,8 +12,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vialhouse.operators.rows import no_rows
@@ -162,9 +161,8 @@ class Warehouse:
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store a run's findings as the table ``reports/<name>``, and warn if there are any."""
-        seen = Observation()
         table = self.table(f"reports/{name}")
-        stored = table.replace(findings.observe(seen, F.count("*").alias("n")))
-        if seen.get["n"]:
-            log.warning("%d %s, listed in %s", seen.get["n"], name.replace("_", " "), table.path)
+        stored = table.replace(findings)
+        if n_findings := stored.count():
+            log.warning("%d %s, listed in %s", n_findings, name.replace("_", " "), table.path)
         return stored
