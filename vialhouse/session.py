@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,5 +32,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step runs to its end. The results come back in order, or the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,14 +1,19 @@
 """Intermediate results on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vialhouse.sources.folders import Folder
 
+# The folders that ``materialize`` has made for the innermost running ``frees_scratch`` function, by name.
+_made: ContextVar[dict[str, Folder]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -37,7 +42,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     size and broadcasts it only below the threshold. Above it, both sides are plain shuffles,
     which is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+    folder = new_folder(rows.sparkSession, "rows")
+    _made.get({})[folder.rpartition("/")[2]] = Folder(rows.sparkSession, folder)
+    return _write_and_read(rows, folder)
+
+
+def frees_scratch(job: Callable) -> Callable:
+    """When ``job`` ends, remove what it materialized, except what the DataFrame that it returns still reads.
+
+    Those folders pass to the calling job, if there is one, which frees them in its turn.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs):
+        made, result = {}, None
+        outer = _made.set(made)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _made.reset(outer)
+            files = result.inputFiles() if made and isinstance(result, DataFrame) else []
+            in_use = {file.split("/")[-2] for file in files}
+            for name, folder in made.items():
+                if name in in_use:
+                    _made.get({})[name] = folder
+                else:
+                    folder.remove()
+
+    return run
 
 
 @contextmanager
