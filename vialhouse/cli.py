@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from vialhouse import plans, streaming
 from vialhouse.session import build_session
 
+_PACKAGES = (plans, streaming)
+
 # How a parameter of each type is given on the command line.
 _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -23,10 +26,10 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(packages: Sequence[ModuleType] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of ``(spark, data_dir, ...)`` that do more than read."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 takes_a_location = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -35,11 +38,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = _PACKAGES) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="vialhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -51,9 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = _PACKAGES) -> None:
     """Run the job that the arguments name, and store or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vialhouse").setLevel(logging.INFO)
