@@ -24,7 +24,11 @@ from vialhouse.sources.scratch import frees_scratch, materialize
 PASS_SCORE = 0.7
 
 _CHARACTER_KINDS = ("letter", "upper", "digit", "space", "newline", "stop", "exclamation", "symbol")
-FEATURES = (*_CHARACTER_KINDS, "stutters", "repeated_words", "repeated_triples", "repeated_lines", "words", "word_length")
+FEATURES = (
+    *_CHARACTER_KINDS, "stutters", "repeated_words", "repeated_triples", "repeated_lines", "brevity", "word_length"
+)
+# Repeated words are counted within stretches of this many, because any long text repeats most of its words.
+_STRETCH_WORDS = 100
 
 # Strengths are counted in bins of this many to the unit, within these limits: 32,769 bins at most.
 _BINS_PER_UNIT = 256
@@ -106,7 +110,9 @@ def preferences_from_labels(labels: DataFrame, draws: int = 8) -> DataFrame:
     return pairs.select("winner", "loser").dropna()
 
 
-def fit_ranker(features: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, ridge: float = 1e-3) -> QualityModel:
+def fit_ranker(
+    features: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, ridge: float = 1e-3
+) -> QualityModel:
     """Fit the weights by Newton's method, on a hash-chosen sample of at most ``max_pairs`` preferences.
 
     ``preferences`` has the ids ``winner`` and ``loser``. Pairs that name an unknown id are ignored.
@@ -170,13 +176,18 @@ def _features_of(text: str, kinds: np.ndarray) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     characters = np.bincount(kinds.take(codes, mode="clip"), minlength=len(_CHARACTER_KINDS)) / max(len(text), 1)
     words = text.split()
-    units = (words, list(zip(words, words[1:], words[2:])), [line for line in text.split("\n") if line])
-    repeats = [1 - len(set(unit)) / len(unit) if unit else 0 for unit in units]
+    stretches = [words[at : at + _STRETCH_WORDS] for at in range(0, len(words), _STRETCH_WORDS)]
+    triples, lines = list(zip(words, words[1:], words[2:])), [line for line in text.split("\n") if line]
+    repeats = map(_repeated_share, (stretches, [triples], [lines]))
     stutters = sum(map(eq, words, words[1:])) / max(len(words), 1)
-    sizes = np.log1p([len(words), len(text) / max(len(words), 1)])
+    sizes = [(1 + len(words)) ** -0.5, math.log1p(len(text) / max(len(words), 1))]
     return np.concatenate([np.sqrt([*characters, stutters, *repeats]), sizes], dtype=np.float32)
 
 
+def _repeated_share(groups: Sequence[Sequence]) -> float:
+    return sum(len(group) - len(set(group)) for group in groups) / max(sum(map(len, groups)), 1)
+
+
 def _kind_of(character: str) -> str:
     if character.isspace():
         return "newline" if character == "\n" else "space"
