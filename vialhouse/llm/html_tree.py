@@ -118,7 +118,9 @@ def _parse(markup: str) -> tuple[list[Element], list[_Run]]:
         while open_by_tag[stack.pop().tag].pop() is not element:
             pass
 
-    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", markup.removeprefix("﻿"))) + [None] * 4
+    markup = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", markup.removeprefix("\N{BYTE ORDER MARK}"))
+    # Each stretch of text is followed by the four groups of the markup after it.
+    parts = _MARKUP.split(markup) + [None] * 4
     for text, _, slash, tag, attributes in zip(*[iter(parts)] * 5):
         if text:
             runs[-1].append((stack[-1], unescape(text)))

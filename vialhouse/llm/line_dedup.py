@@ -44,7 +44,8 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_li
     runs = materialize(runs.groupBy(*SEQUENCE).agg(F.sort_array(F.collect_list(run)).alias("runs")))
 
     edited = bind(F.split(text, "\n"), lambda lines: _without_runs(lines, F.col("runs"), min_chars))
-    rows = with_costly_column(rows.join(runs, list(SEQUENCE), "left"), "edit", F.when(F.col("runs").isNotNull(), edited))
+    rows = rows.join(runs, list(SEQUENCE), "left")
+    rows = with_costly_column(rows, "edit", F.when(F.col("runs").isNotNull(), edited))
     rows = rows.withColumn("text", F.coalesce("edit.text", text))
     return disclose(
         rows,
@@ -58,7 +59,8 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_li
 def _line_ids(texts: DataFrame) -> DataFrame:
     """The place and ``symbol`` of each line that occurs more than once. Lines are told apart by 128 bits of hash."""
     lines = texts.select(*SEQUENCE, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = materialize(lines.select(*PLACE, F.xxhash64("line").alias("low"), F.xxhash64(F.lit(1), "line").alias("high")))
+    low, high = F.xxhash64("line"), F.xxhash64(F.lit(1), "line")
+    lines = materialize(lines.select(*PLACE, low.alias("low"), high.alias("high")))
     repeated = lines.groupBy("low", "high").count().where(F.col("count") > 1)
     symbols = materialize(repeated.select("low", "high", F.monotonically_increasing_id().alias("symbol")))
     return lines.join(symbols, ["low", "high"]).select(*PLACE, "symbol").distinct()

@@ -77,7 +77,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard mix of the corpus: one row for each time that a document is drawn."""
     docs = fill_cores(read_corpus(spark, data_dir), "doc_id")
     tokens = token_count(text_of(), document_encoder(spark))
-    counted = materialize(docs.select("doc_id", domain_of("source").alias("domain"), "lang", "source", tokens.alias("n_tokens")))
+    tree = (domain_of("source").alias("domain"), "lang", "source")
+    counted = materialize(docs.select("doc_id", *tree, tokens.alias("n_tokens")))
     return mix_documents(counted, F.col("n_tokens"))
 
 

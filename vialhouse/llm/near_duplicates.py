@@ -178,7 +178,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     @F.arrow_udf("boolean")
     def align(left: pa.Array, right: pa.Array) -> pa.Array:
         shingled = lru_cache(4)(lambda text: shingle_sequence(text, likeness.shingle_words))
-        verdicts = (are_similar(shingled(a.as_py()), shingled(b.as_py()), likeness.threshold) for a, b in zip(left, right))
+        sequences = ((shingled(a.as_py()), shingled(b.as_py())) for a, b in zip(left, right))
+        verdicts = (are_similar(a, b, likeness.threshold) for a, b in sequences)
         return pa.array(verdicts, pa.bool_())
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -191,7 +192,8 @@ def _keys(text: Column, likeness: Likeness) -> Column:
     @F.arrow_udf("array<bigint>")
     def sketches(texts: pa.Array) -> pa.Array:
         sequences = (shingle_sequence(text.as_py(), likeness.shingle_words) for text in texts)
-        return pa.array([sketch(shingles, multipliers, likeness.minima) for shingles in sequences], pa.list_(pa.int64()))
+        keys = [sketch(shingles, multipliers, likeness.minima) for shingles in sequences]
+        return pa.array(keys, pa.list_(pa.int64()))
 
     return sketches(text)
 

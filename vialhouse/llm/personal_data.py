@@ -170,7 +170,8 @@ def pattern_spans(text: str) -> list[Span]:
 def _all_spans(text: str, tagged: Sequence[Span]) -> list[tuple[str, int, int, bool]]:
     matched = pattern_spans(text)
     starts, reached = [span.start for span in matched], [0, *accumulate((span.end for span in matched), max)]
-    added = [span for span in tagged if reached[bisect_left(starts, span.end)] <= span.start and _is_plausible(text, span)]
+    apart = (span for span in tagged if reached[bisect_left(starts, span.end)] <= span.start)
+    added = [span for span in apart if _is_plausible(text, span)]
     marked = [(span, True) for span in matched] + [(span, False) for span in added]
     marked.sort(key=lambda pair: (pair[0].start, pair[0].tag))
     return [(KINDS[tag], start, end, by_rule) for (start, end, tag), by_rule in marked]
@@ -195,14 +196,15 @@ def _excerpts_of(text: str) -> Iterator[tuple[str, str, list]]:
         left = max(start - chance.randint(0, max(_EXCERPT_CHARS - (end - start), 0)), 0)
         right = left + _EXCERPT_CHARS
         inside = (span for span in labelled if span.start < right and span.end > left)
-        return sort, whole[left:right], [(KINDS[t], max(a, left) - left, min(b, right) - left, True) for a, b, t in inside]
+        clipped = [(KINDS[s.tag], max(s.start, left) - left, min(s.end, right) - left, True) for s in inside]
+        return sort, whole[left:right], clipped
 
     if spans:
         start, end, tag = chosen = chance.choice(spans)
         yield around("matched", text, spans, start, end)
         spelled = chance.choice(_spellings(KINDS[tag], text[start:end]))
         shift = len(spelled) - (end - start)
-        others = [Span(a + shift, b + shift, t) if a >= end else Span(a, b, t) for a, b, t in spans if (a, b, t) != chosen]
+        others = [Span(s.start + shift, s.end + shift, s.tag) if s.start >= end else s for s in spans if s != chosen]
         labelled = [Span(start, end + shift, tag), *others]
         yield around("respelled", text[:start] + spelled + text[end:], labelled, start, end + shift)
     elif any(digit in text for digit in _DIGITS):

@@ -34,17 +34,20 @@ _LEAST_DEVIATION = 0.01
 BASE_COUNTS_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM texts
 ), windows AS (
-    SELECT doc_id, place, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS words
+    SELECT doc_id, place, string_agg(word, ' ')
+           OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS words
     FROM places QUALIFY place + 7 <= n
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT inside) AS n FROM (SELECT doc_id, unnest(range(place, place + 8)) AS inside FROM repeated) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT inside) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS inside FROM repeated) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -84,7 +87,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     contradictory labels do not count. Other columns are ignored, and an empty table gives no rows.
     """
     measured = materialize(measure_texts(docs, stratum))
-    cutoffs = materialize(certify_cutoffs(measured, labels, risk).select(F.col("stratum").alias("certified"), "cutoffs"))
+    certified = certify_cutoffs(measured, labels, risk)
+    cutoffs = materialize(certified.select(F.col("stratum").alias("certified"), "cutoffs"))
     rows = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("certified")), "left")
     broken = (F.when(value > F.col("cutoffs")[rule], rule) for rule, value in _measures().items())
     rows = rows.withColumn("failed_rules", F.array_compact(F.array(*broken)))
@@ -106,7 +110,8 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         )
 
     def line_counts(lines: Column) -> Column:
-        return F.struct(F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
+        repeats = F.size(lines) - F.size(F.array_distinct(lines))
+        return F.struct(F.size(lines).alias("n_lines"), repeats.alias("n_dup_lines"))
 
     counted = docs.select(
         "doc_id",
@@ -159,11 +164,14 @@ def certify_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk())
         )
     )
     rejected, trials = F.col("n_good_rejected"), F.col("n_good")
-    log_p_value = F.when(rejected < risk.false_rejection * trials, log_binomial_cdf(rejected, trials, F.lit(risk.false_rejection)))
+    tolerated = F.lit(risk.false_rejection)
+    log_p_value = F.when(rejected < tolerated * trials, log_binomial_cdf(rejected, trials, tolerated))
     evidence = F.struct((rejected + F.col("n_bad_kept")).alias("n_misjudged"), *tests.columns[1:])
-    certified = tests.where(log_p_value <= log_chance).groupBy("stratum").agg(F.sort_array(F.collect_list(evidence)).alias("all"))
+    passed = tests.where(log_p_value <= log_chance)
+    certified = passed.groupBy("stratum").agg(F.sort_array(F.collect_list(evidence)).alias("all"))
     best = F.filter("all", lambda test: test["n_misjudged"] == F.col("all")[0]["n_misjudged"])
-    chosen = certified.select("stratum", F.get(best, F.shiftright(F.size(best), 1)).alias("chosen")).select("stratum", "chosen.*")
+    middle = F.get(best, F.shiftright(F.size(best), 1))
+    chosen = certified.select("stratum", middle.alias("chosen")).select("stratum", "chosen.*")
     return chosen.withColumn("risk_bound", binomial_upper_bound(rejected, trials, log_chance))
 
 
@@ -215,7 +223,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (window["hash"] == F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -44,11 +44,13 @@ _HARMLESS_WORDS = r"sha\d*|md5|hash|checksum|digest|commit|revision|etag|u?uid|i
 _SECRET_PATHS = r"env|config|conf|settings|credentials|secrets?|prod|production|deploy|pem"
 _HARMLESS_PATHS = r"tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock|vendor"
 
+_KNOWN = f"(?:{'|'.join(KNOWN_FORMATS.values())})"
+_INITIALS = re.escape("".join(pattern[0] for pattern in KNOWN_FORMATS.values()))
 _ASSIGNMENT = r"""[=:](?!//)[ \t]{0,8}["']?"""
 _TOKEN = "[0-9A-Za-z_+/-]"
 _CANDIDATE = (
     rf"""{_ASSIGNMENT}(?!-----)[^\s"',;]{{8,}}+"""
-    rf"|(?<!{_TOKEN})(?:(?=[-Aegrsx])(?:{'|'.join(KNOWN_FORMATS.values())})|(?=[A-Za-z_+/-]*+[0-9]){_TOKEN}{{16,}}+=?=?)"
+    rf"|(?<!{_TOKEN})(?:(?=[{_INITIALS}]){_KNOWN}|(?=[A-Za-z_+/-]*+[0-9]){_TOKEN}{{16,}}+=?=?)"
 )
 _CONTEXT_CHARS = 48
 
@@ -92,7 +94,7 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "path", thre
 
 
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
-    """Findings to score or label: ``doc_id``, ``path``, ``start``, ``candidate``, and the text ``before`` and ``after``.
+    """Findings to score or label: ``doc_id``, ``path``, ``start``, ``candidate``, and text ``before`` and ``after``.
 
     A candidate has a known format, follows ``=`` or ``:``, or is a long token with a digit. Only the
     findings are shuffled, to add up their offsets.
@@ -131,7 +133,8 @@ def fit_forest(
     Findings with a null label are ignored. Without both true and false ones, every candidate stays a secret.
     """
     features = _features(dictionary)
-    usable = labelled.select("candidate", "before", "after", "path", "is_secret").dropna(subset=["candidate", "is_secret"])
+    usable = labelled.dropna(subset=["candidate", "is_secret"])
+    usable = usable.select("candidate", "before", "after", "path", "is_secret")
     sample = usable.orderBy(F.xxhash64(*usable.columns, F.lit(seed))).limit(max_findings)
     label = F.col("is_secret").cast("double").alias("label")
     with temporary(sample.select(label, *(value.alias(name) for name, value in features.items()))) as rows:
@@ -174,7 +177,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "hexadecimal": share(count_matches(candidate, "[0-9A-Fa-f]"), length),
         "punctuation": share(count_matches(candidate, r"\p{Punct}"), length),
         "dictionary_coverage": 1 - share(F.length(F.regexp_replace(F.lower(candidate), words, "")), length),
-        "known_format": candidate.rlike(f"^(?:{'|'.join(KNOWN_FORMATS.values())})"),
+        "known_format": candidate.rlike(f"^{_KNOWN}"),
         "assigned": before.rlike(f"{_ASSIGNMENT}$"),
         "secret_name": mentions(nearest, _SECRET_WORDS),
         "harmless_name": mentions(nearest, _HARMLESS_WORDS),

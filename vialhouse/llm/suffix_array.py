@@ -57,7 +57,8 @@ def build_suffix_array(symbols: DataFrame, doublings_per_pass: int = 2) -> Suffi
         )
         keyed = materialize(suffixes.select(*PLACE, "length", *parts))
         # Ids rise along a sorted table, which is all that a rank has to do. Stored, they outlive any retry.
-        ranks = materialize(keyed.select(names).distinct().orderBy(names).withColumn("rank", F.monotonically_increasing_id()))
+        ordered = keyed.select(names).distinct().orderBy(names)
+        ranks = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
         suffixes = keyed.join(ranks, names).drop(*names)
         levels[span] = ranks.select("rank", F.array(*names).alias("parts"))
         distinct, unfinished = ranks.agg(F.count("*"), F.count_if(F.col(names[-1]) != _END)).first()
