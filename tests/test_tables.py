@@ -13,7 +13,7 @@ from vialhouse.session import run_together
 from vialhouse.sources.clustered import open_clustered, write_clustered
 from vialhouse.sources.folders import Folder
 from vialhouse.sources.inputs import read_table, stream_table
-from vialhouse.sources.scratch import materialize, shared_folder
+from vialhouse.sources.scratch import frees_scratch, materialize, shared_folder
 from vialhouse.sources.tables import MissingTableError
 
 MONDAY, TUESDAY = date(2022, 1, 3), date(2022, 1, 4)
@@ -122,6 +122,30 @@ def test_intermediate_rows_go_to_the_shared_folder(spark, rows):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in materialize(rows(START)).inputFiles())
 
 
+def test_a_job_frees_the_intermediate_rows_that_its_result_does_not_read(spark, rows):
+    files = []
+
+    def stored(values):
+        result = materialize(values)
+        files.append(Path(result.inputFiles()[0].removeprefix("file://")))
+        return result
+
+    inner = frees_scratch(lambda: stored(*run_together(spark, lambda: stored(rows(START)))))
+    assert_rows(frees_scratch(lambda: stored(inner()))(), START)
+    assert [file.exists() for file in files] == [False, False, True]
+
+
+def test_a_table_frees_only_the_superseded_folders_that_it_wrote_itself(warehouse, table, rows):
+    later_run = warehouse.table("numbers", "day")
+    for n in (6, 7):
+        later_run.replace_partitions(rows([("a", MONDAY, n)]))
+    assert len(table.unused_folders()) == 2
+    later_run.free_superseded()
+    (left,) = [folder for folder in table.unused_folders() if any(Path(folder).rglob("*.parquet"))]
+    assert left.endswith(f"day={MONDAY}")
+    assert_rows(table.read(), [("a", MONDAY, 7), *START[3:]])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"

@@ -2,17 +2,18 @@
 
 Overwriting Parquet in place destroys the old rows when the write fails. So every write goes to a
 new folder, and a small version file then names the folders that make up the table. Old folders
-stay: readers of an earlier version are undisturbed, and retention is left to the operator.
-A table expects one writer at a time.
+stay, so that readers of an earlier version are undisturbed. A job may ask to free those that it wrote
+itself; all others are only listed, for the operator's retention. A table expects one writer at a time.
 """
 
 import json
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vialhouse.operators.rows import no_rows
@@ -21,6 +22,10 @@ from vialhouse.sources.scratch import new_folder, temporary
 
 log = logging.getLogger(__name__)
 
+# The session setting that says how many buckets a new bucketed table gets, and its default.
+BUCKETS_SETTING = "spark.vialhouse.buckets"
+_DEFAULT_BUCKETS = 16
+
 
 class MissingTableError(LookupError):
     """A table was read before anything was published to it."""
@@ -33,18 +38,32 @@ class _Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     tag: str | None = None
+    bucket_by: str | None = None
+    buckets: int | None = None
 
 
 class Table:
-    """A stored table, optionally split into folders by one column.
+    """A stored table, optionally split into folders by one column, or into ``buckets`` by the hash of one.
 
+    The buckets are settled by the first write and stored with the table.
     A write's ``tag`` is saved together with its rows, so a restarted job can tell which writes it finished.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        if bucket_by and not buckets:
+            buckets = int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        self._unwritten = _Version(bucket_by=bucket_by, buckets=buckets)
+        self._own_folders: set[str] = set()
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -62,7 +81,8 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
-        self._publish(self._current(), rows.schema, self._write(rows), tag)
+        version = self._current()
+        self._publish(version, rows.schema, self._write(rows, version), tag)
         return self.read()
 
     def create_if_absent(self, rows: DataFrame) -> DataFrame:
@@ -72,12 +92,12 @@ class Table:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows without rewriting or comparing with the stored ones."""
         version = self._current_for(rows)
-        self._publish(version, rows.schema, version.folders + self._write(rows), tag)
+        self._publish(version, rows.schema, version.folders + self._write(rows, version), tag)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and those of the dates or numbers in ``also``."""
         version = self._current_for(rows)
-        written = self._write(rows)
+        written = self._write(rows, version)
         touched = {*map(_partition, written), *(f"{self.partition_by}={value}" for value in also)}
         kept = [folder for folder in version.folders if _partition(folder) not in touched]
         self._publish(version, rows.schema, kept + written, None)
@@ -89,7 +109,7 @@ class Table:
         Returns ``rows`` as stored.
         """
         version = self._current_for(rows)
-        written = self._write(rows)
+        written = self._write(rows, version)
         added = self._read(written, rows.schema)
         touched = set(map(_partition, written))
         kept = [folder for folder in version.folders if _partition(folder) not in touched]
@@ -98,18 +118,31 @@ class Table:
             old = self._read(stale, rows.schema)
             with temporary(added.select(*keys).distinct()) as new:
                 same_key = [old[key].eqNullSafe(new[key]) for key in keys]
-                kept += stale if new.isEmpty() else self._write(old.join(new, same_key, "left_anti"))
+                kept += stale if new.isEmpty() else self._write(old.join(new, same_key, "left_anti"), version)
         self._publish(version, rows.schema, kept + written, tag)
         return added
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which a retention job may remove."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
+        used, unused = set(self._current().folders), []
+        partly_used = {folder.partition("/")[0] for folder in used}
+        for write in Folder(self.spark, self.path).names():
+            if write not in partly_used:
+                unused.append(write)
+            elif write not in used:
+                unused += (folder for folder in self._partitions_of(write) if folder not in used)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def free_superseded(self) -> None:
+        """Remove the folders that this very object wrote and the table no longer uses. Their readers will fail."""
+        superseded = self._own_folders.difference(self._current().folders)
+        for folder in superseded:
+            Folder(self.spark, f"{self.path}/{folder}").remove()
+        self._own_folders -= superseded
 
     def _current(self) -> _Version:
         names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else self._unwritten
 
     def _current_for(self, rows: DataFrame) -> _Version:
         """The current version, provided that ``rows`` can stand beside its rows."""
@@ -122,12 +155,19 @@ class Table:
                 raise ValueError(f"{self.path} is split by {version.partition_by}, not {self.partition_by}")
         return version
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        if self.partition_by is None:
-            return [name]
-        return [f"{name}/{partition}" for partition in Folder(self.spark, f"{self.path}/{name}").names()]
+    def _write(self, rows: DataFrame, version: _Version) -> list[str]:
+        name, split_by = f"write=w{uuid4().hex}", self.partition_by
+        if version.bucket_by:
+            split_by = "hash_bucket"
+            bucket = F.pmod(F.xxhash64(version.bucket_by), F.lit(version.buckets))
+            rows = rows.withColumn(split_by, bucket).hint("rebalance", split_by)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=split_by)
+        folders = [name] if split_by is None else self._partitions_of(name)
+        self._own_folders.update(folders)
+        return folders
+
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in Folder(self.spark, f"{self.path}/{write}").names()]
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -137,7 +177,8 @@ class Table:
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _publish(self, base: _Version, schema: StructType, folders: list[str], tag: str | None) -> None:
-        version = _Version(base.number + 1, schema.jsonValue(), self.partition_by, folders, tag)
+        layout = {"schema": schema.jsonValue(), "partition_by": self.partition_by}
+        version = replace(base, number=base.number + 1, folders=folders, tag=tag, **layout)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
 
@@ -159,6 +200,10 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
+    def bucketed_table(self, name: str, key: str, buckets: int | None = None) -> Table:
+        """A table in which an upsert rewrites only the buckets of its keys."""
+        return Table(self.spark, self.path(name), bucket_by=key, buckets=buckets)
+
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store a run's findings as the table ``reports/<name>``, and warn if there are any."""
         table = self.table(f"reports/{name}")
