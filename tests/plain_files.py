@@ -9,6 +9,8 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 
@@ -23,6 +25,21 @@ def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def exported(folder):
+    """The text of each file in a job's export folder, by source, name, run time and attempt, from the paths alone."""
+    texts = {}
+    for path in sorted(Path(folder).rglob("part-*")):
+        name, run, part = (unquote(step.partition("=")[2]) for step in path.parts[-4:-1])
+        source, attempt = re.fullmatch(r"source_(-?\d+)(?:\.file_(-?\d+))?\.\d+", part).groups()
+        key = (int(source), name, datetime.fromisoformat(run), attempt and int(attempt))
+        texts[key] = texts.get(key, "") + path.read_bytes().decode()
+    return texts
+
+
+def write_file(rows):
+    return "".join(write_record(row) + "\n" for row in rows)
+
+
 def md5(text):
     return hashlib.md5(text.encode()).hexdigest()
 

@@ -1,6 +1,8 @@
 """The file jobs return what a plain reading of each file, one at a time, gives."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from unittest.mock import ANY
 
 import duckdb
 import pytest
@@ -10,7 +12,8 @@ from tests.support import arrow_table, assert_rows
 from vialhouse import schemas
 from vialhouse.plans.ingest import decoding, deliveries, fetch, profiling, transform
 from vialhouse.plans.marts import sql as marts_sql
-from vialhouse.plans.warehouse import backfill, daily, intake, load, validation
+from vialhouse.plans.warehouse import backfill, daily, handover, intake, load, retention, validation
+from vialhouse.sources import csv_files
 from vialhouse.streaming import files as streams
 
 LOADS = {
@@ -35,7 +38,47 @@ def refreshed_database(data_dir):
     return database
 
 
-def test_charset_transcode(spark, data_dir):
+def stored(warehouse, table, *columns):
+    return warehouse.table(table).read().select(*columns)
+
+
+def fetched(data_dir):
+    """Each registered file with its source, its status and, if it is staged, its header, rows and skipped count."""
+    sources = plain.sources(data_dir)
+    for file in plain.landed(data_dir):
+        if source := sources.get(file["source_id"]):
+            if file["text"] is None:
+                yield file, source, "transport_error" if file["content"] is None else "decode_error", None
+            elif plain.md5(file["text"]) == source["previous_hash"]:
+                yield file, source, "unchanged", None
+            else:
+                source["previous_hash"] = plain.md5(file["text"])
+                yield file, source, "staged", plain.scan(file["text"])
+
+
+def checked(data_dir):
+    """Each file of the six datasets with that dataset, and the failure and first bad row that it may have."""
+    registry = plain.sources(data_dir)
+    for file in plain.landed(data_dir):
+        if not (dataset := plain.BY_FILE_NAME.get(registry.get(file["source_id"], {}).get("dataset", "") + ".csv")):
+            continue
+        if file["text"] is None:
+            yield file, dataset, "transport_error" if file["content"] is None else "decode_error", None
+        elif not (rows := plain.scan(file["text"])[1]):
+            yield file, dataset, "no_rows", None
+        elif len(rows[0]) + 2 != len(dataset.columns):
+            yield file, dataset, "width", None
+        else:
+            bad_row = next((n for n, row in enumerate(rows, 1) if plain.bind([None, *row, None], dataset)[1]), None)
+            yield file, dataset, bad_row and "bad_value", bad_row
+
+
+@pytest.fixture
+def small_parts(monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PART", 30)
+
+
+def test_charset_transcode(spark, data_dir, warehouse):
     expected = [
         (file["file_id"], file["charset"], False, None, None)
         if file["text"] is None
@@ -43,7 +86,11 @@ def test_charset_transcode(spark, data_dir):
         for file in plain.landed(data_dir)
         if file["content"] is not None
     ]
-    assert_rows(decoding.charset_transcode(spark, data_dir), expected)
+    assert_rows(decoding.charset_transcode(spark, data_dir, warehouse.location), expected)
+    rewritten = stored(warehouse, "utf8_files", "file_id", "content").dropna()
+    assert_rows(rewritten, [(file["file_id"], file["text"].encode()) for file in readable(data_dir)])
+    reported = stored(warehouse, "reports/undecodable_files", "file_id", "charset")
+    assert_rows(reported, [row[:2] for row in expected if not row[2]])
 
 
 def test_delimiter_detect(spark, data_dir):
@@ -73,29 +120,44 @@ def test_changed_sources(spark, data_dir):
     assert_rows(deliveries.changed_sources(spark, data_dir), expected)
 
 
-def test_fetch_and_stage(spark, data_dir, warehouse):
-    sources, outcomes, staged = plain.sources(data_dir), [], {}
-    for file in plain.landed(data_dir):
-        if source := sources.get(file["source_id"]):
-            if file["text"] is None:
-                outcome = ("transport_error" if file["content"] is None else "decode_error", None, None, None)
-            elif plain.md5(file["text"]) == source["previous_hash"]:
-                outcome = ("unchanged", None, None, None)
-            else:
-                header, rows, n_skipped = plain.scan(file["text"])
-                outcome = ("staged", len(header), len(rows), n_skipped)
-                source["previous_hash"] = plain.md5(file["text"])
-                records = [[None, *header], *([str(index), *row] for index, row in enumerate(rows))]
-                staged[file["source_id"], source["dataset"] + ".csv", file["run_time"]] = records
-            outcomes.append((file["file_id"], file["source_id"], source["dataset"], *outcome))
+def test_fetch_and_stage(spark, data_dir, warehouse, small_parts):
+    outcomes, files, handed_on = [], {}, {}
+    for file, source, status, scanned in fetched(data_dir):
+        counts = (None, None, None)
+        if scanned:
+            header, rows, n_skipped = scanned
+            counts = (len(header), len(rows), n_skipped)
+            key = (file["source_id"], source["dataset"] + ".csv", file["run_time"])
+            records = [[None, *header], *([str(index), *row] for index, row in enumerate(rows))]
+            files[(*key, file["file_id"])] = plain.write_file(records)
+            handed_on |= {key: records} if rows else {}
+        outcomes.append((file["file_id"], file["source_id"], source["dataset"], status, *counts))
 
     assert_rows(fetch.fetch_and_stage(spark, data_dir, warehouse.location), outcomes)
+    assert plain.exported(warehouse.path("exports/staged")) == files
     assert_rows(
-        warehouse.table("staged_records").read().select(*schemas.FILE_KEY, "record_pos", "record"),
-        [(*key, n, plain.write_record(row)) for key, records in staged.items() for n, row in enumerate(records)],
+        stored(warehouse, "staged_records", *schemas.FILE_KEY, "record_pos", "record"),
+        [(*key, n, plain.write_record(row)) for key, records in handed_on.items() for n, row in enumerate(records)],
     )
 
 
+def test_csv_handover(spark, data_dir, small_parts):
+    files, expected = {}, []
+    failures = {file["file_id"]: failure for file, _, failure, _ in checked(data_dir)}
+    for file, source, _, scanned in fetched(data_dir):
+        if scanned and scanned[1] and file["file_id"] in failures:
+            key = (file["source_id"], source["dataset"] + ".csv", file["run_time"])
+            files[key] = scanned[1], failures[file["file_id"]]
+    newest_good = {key[0]: key for key, (_, failure) in files.items() if not failure}
+    for key, (rows, failure) in files.items():
+        status = "rejected" if failure else "current" if newest_good[key[0]] == key else "superseded"
+        for number, row in enumerate(rows, 1):
+            expected.append(
+                (*key, number, plain.write_record([str(number), *row, f"{key[2]:%Y-%m-%d %H:%M:%S}"]), status)
+            )
+    assert_rows(handover.csv_handover(spark, data_dir), expected)
+
+
 def test_stream_file_arrival(spark, data_dir):
     published = defaultdict(lambda: (None, None, 0, 0))
     for file in readable(data_dir):
@@ -115,35 +177,41 @@ def test_stream_new_payloads(spark, data_dir):
     assert all(texts[row.file_id] == row[:3] for row in emitted.collect())
 
 
-def test_transform_staged_files(spark, data_dir):
-    expected = []
+def test_transform_staged_files(spark, data_dir, warehouse, small_parts):
+    expected, files = [], {}
     for key, header, rows in plain.sound_staged_files(data_dir):
         first = 1 if header[0] in ("", "Unnamed: 0") else 0
+        records = [["id", *header[first:], "execution_date"]]
         for number, row in enumerate(rows, 1):
-            values = [str(number), *plain.cleaned(row, len(header))[first:], f"{key[2]:%Y-%m-%d %H:%M:%S}"]
-            expected.append((*key, number, plain.write_record(values)))
-    assert_rows(transform.transform_staged_files(spark, data_dir), expected)
+            records.append([str(number), *plain.cleaned(row, len(header))[first:], f"{key[2]:%Y-%m-%d %H:%M:%S}"])
+            expected.append((*key, number, plain.write_record(records[-1])))
+        files |= {(*key, None): plain.write_file(records)} if rows else {}
+    assert_rows(transform.transform_staged_files(spark, data_dir, warehouse.location), expected)
+    assert plain.exported(warehouse.path("exports/transformed")) == files
 
 
 def test_staged_file_status(spark, data_dir):
-    expected = []
+    expected = {}
     for key, records in plain.record_files(data_dir, "staged_records").items():
         header, *rows = [plain.parse_record(record) for _, record in records if record] or [[]]
         if header is None or None in rows:
             status = "malformed"
         else:
             status = "no_rows" if not rows else "too_wide" if max(map(len, rows)) > len(header) else "ok"
-        expected.append((*key, status, len(rows)))
-    assert_rows(transform.staged_file_status(spark, data_dir).drop("n_columns"), expected)
+        expected[key] = (status, ANY if header is None else len(header), len(rows))
+    assert {row[:3]: row[3:] for row in transform.staged_file_status(spark, data_dir).collect()} == expected
 
 
-def test_csv_scan_inferred(spark, data_dir):
+def test_csv_scan_inferred(spark, data_dir, warehouse):
     expected = []
     for key, header, rows in plain.sound_staged_files(data_dir):
         for index, name in enumerate(header):
             values = [row[index] for row in rows if row[index] and row[index] not in plain.NULL_TOKENS]
             expected.append((*key, index + 1, name, plain.infer_type(values), len(values)))
-    assert_rows(profiling.csv_scan_inferred(spark, data_dir), expected)
+    assert_rows(profiling.csv_scan_inferred(spark, data_dir, warehouse.location), expected)
+    files = plain.record_files(data_dir, "staged_records")
+    unparsable = {key for key in files if any(record for _, record in files[key])} - {row[:3] for row in expected}
+    assert_rows(stored(warehouse, "reports/unparsable_files", *schemas.FILE_KEY), unparsable)
 
 
 def test_staged_column_profile(spark, data_dir):
@@ -195,9 +263,30 @@ def test_load_warehouse(spark, data_dir):
     assert_rows(load.load_warehouse(spark, data_dir), expected)
 
 
-def test_load_reject_report(spark, data_dir):
+def test_load_reject_report(spark, data_dir, warehouse):
     expected = [(*key, *fault) for key, (_, faults) in plain.checked_loads(data_dir).items() for fault in faults]
-    assert_rows(validation.load_reject_report(spark, data_dir), expected)
+    assert_rows(validation.load_reject_report(spark, data_dir, warehouse.location), expected)
+    data = {key: dict(records[1:]) for key, records in plain.record_files(data_dir, "transformed_records").items()}
+    quarantined = {(*fault[:4], data[fault[:3]].get(fault[3])) for fault in expected}
+    assert_rows(stored(warehouse, "quarantine", *schemas.FILE_KEY, "record_pos", "record"), quarantined)
+
+
+def test_archive_retention(spark, data_dir, warehouse):
+    files, loads = plain.record_files(data_dir, "transformed_records"), plain.checked_loads(data_dir)
+    archived = {(*key[:2], key[2].date()): key for key in sorted(files)}
+    needed = {key[:2]: key for key in archived.values() if key in loads and not loads[key][1]}
+    expected, kept = [], []
+    for (source, name, day), key in archived.items():
+        is_recent = day + timedelta(days=1) >= max(snapshot[2] for snapshot in archived)
+        action = "recent" if is_recent else "needed" if needed.get(key[:2]) == key else "expired"
+        records = [] if action == "expired" else [(*key, *record) for record in files[key]]
+        expected.append((source, f"{name[:-4]}_{day}.csv", day, action, len(files[key]), len(records)))
+        kept += records
+    assert_rows(retention.archive_retention(spark, data_dir, warehouse.location), expected)
+    on_disk = spark.read.schema(schemas.RECORDS).parquet(warehouse.path("archive"), recursiveFileLookup=True)
+    assert_rows(on_disk, kept)
+    again = retention.expire_snapshots(retention.archive_table(warehouse), keep_days=2)
+    assert_rows(again, [row for row in expected if row[3] != "expired"])
 
 
 def test_table_append(spark, data_dir):
@@ -227,24 +316,42 @@ def test_backfill_daily_loads(spark, data_dir):
 
 
 def test_daily_file_verdicts(spark, data_dir):
-    registry, published, expected = plain.sources(data_dir), {}, []
-    for file in plain.landed(data_dir):
-        source, text, bad_row = file["source_id"], file["text"], None
-        if not (dataset := plain.BY_FILE_NAME.get(registry.get(source, {}).get("dataset", "") + ".csv")):
-            continue
-        if text is None:
-            status = "transport_error" if file["content"] is None else "decode_error"
-        elif not (rows := plain.scan(text)[1]):
-            status = "no_rows"
-        elif len(rows[0]) + 2 != len(dataset.columns):
-            status = "width"
-        elif bad_row := next((n for n, row in enumerate(rows, 1) if plain.bind([None, *row, None], dataset)[1]), None):
-            status = "bad_value"
-        else:
-            status = "unchanged" if published.get(source) == text else "loaded"
-            published[source] = text
-        expected.append((file["file_id"], source, dataset.file_name, file["run_time"], status, bad_row))
-    assert_rows(intake.daily_file_verdicts(spark, data_dir), expected)
+    published, last_of_day, verdicts = {}, {}, []
+    for file, dataset, failure, bad_row in checked(data_dir):
+        source = file["source_id"]
+        status = failure or ("unchanged" if published.get(source) == file["text"] else "superseded")
+        verdicts.append([file["file_id"], source, dataset.file_name, file["run_time"], status, bad_row])
+        if status == "superseded":
+            published[source], last_of_day[source, file["run_time"].date()] = file["text"], verdicts[-1]
+    for verdict in last_of_day.values():
+        verdict[4] = "loaded"
+    assert_rows(intake.daily_file_verdicts(spark, data_dir), verdicts)
+
+
+def test_daily_refresh_next_day(spark, sample_dir):
+    def run_of(file):
+        return sum(file["received_at"] >= datetime(2022, 1, day) for day in (1, 4))
+
+    good = [(file, dataset) for file, dataset, failure, _ in checked(sample_dir) if not failure]
+    newest, published, counts = {}, {}, defaultdict(Counter)
+    for file, dataset in sorted(good, key=lambda pair: run_of(pair[0])):
+        source, order = file["source_id"], (file["run_time"], file["file_id"])
+        newest[source] = max(order, newest.get(source, order))
+        is_repeat = source in published and published[source][0]["text"] == file["text"]
+        fate = "late" if order < newest[source] else "skipped" if is_repeat else "published"
+        counts[source][fate] += 1
+        published |= {source: (file, dataset)} if fate == "published" else {}
+
+    built = refreshed_database(sample_dir).execute(marts_sql.DATAMART_SUMMARY).fetchall()
+    expected = [(name, None, n, None if name == "dim_date" else total, *[None] * 5) for name, n, _, total in built]
+    for source, (file, dataset) in published.items():
+        rows = [dict(zip(dataset.columns, [None, *row])) for row in plain.scan(file["text"])[1]]
+        numbers = [int(row[name]) for row in rows for name in ("nb", "nb_doses") if row.get(name)]
+        facts = (len(rows), sum(numbers) if numbers else None, file["run_time"].date(), plain.md5(file["text"]))
+        expected.append(
+            (dataset.table, source, *facts, *(counts[source][fate] for fate in ("published", "skipped", "late")))
+        )
+    assert_rows(daily.daily_refresh_next_day(spark, sample_dir), expected)
 
 
 def test_daily_refresh(spark, data_dir):

@@ -17,7 +17,7 @@ from vialhouse.plans.analytics import (
 from vialhouse.plans.analytics import sql as analytics_sql
 from vialhouse.plans.ingest import deliveries
 from vialhouse.plans.ingest import sql as ingest_sql
-from vialhouse.plans.marts import build, centers, dimensions, overload
+from vialhouse.plans.marts import build, centers, dimensions, measures, overload
 from vialhouse.plans.marts import sql as marts_sql
 from vialhouse.plans.quality import freshness, orphans, postcodes, reconciliation
 from vialhouse.plans.quality import sql as quality_sql
@@ -47,6 +47,7 @@ STATED_IN_SQL = {
     centers.center_appointments: marts_sql.CENTER_APPOINTMENTS,
     centers.center_appointments_by_key: marts_sql.CENTER_APPOINTMENTS_BY_KEY,
     centers.sort_hidden_key: marts_sql.SORT_HIDDEN_KEY,
+    measures.mart_measure_report: marts_sql.UNREADABLE_MEASURES,
     reconciliation.mart_reconciliation: quality_sql.MART_RECONCILIATION,
     orphans.orphan_center_ids: quality_sql.ORPHAN_CENTER_IDS,
     postcodes.postcode_repair: quality_sql.POSTCODE_REPAIR,

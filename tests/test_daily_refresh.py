@@ -1,12 +1,15 @@
 """The daily job over several days, and across stops and failures."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_rows, frame
-from vialhouse.plans.warehouse.daily import DailyRefresh
+from tests.support import assert_rows, frame, physical_plan, write_table
+from vialhouse.plans.ingest.fetch import fetch_and_stage
+from vialhouse.plans.warehouse.daily import DailyRefresh, daily_refresh
 from vialhouse.schemas import ALLOCATIONS, APPOINTMENTS
 from vialhouse.sources.tables import Table
 
@@ -63,7 +66,7 @@ def test_a_week_in_the_life_of_three_sources(run, warehouse):
     assert_rows(mart(warehouse), [("1", 10, 6), ("2", 20, None)])
     assert_rows(
         warehouse.table("file_log").read().select("file_id", "status"),
-        enumerate(["loaded"] * 3 + ["unchanged", "bad_value", "outdated", "loaded", "loaded"], 1),
+        enumerate(["loaded"] * 3 + ["unchanged", "bad_value", "late", "loaded", "loaded"], 1),
     )
     archived = warehouse.table("archive").read().where("source_id = 2 AND record_pos > 0")
     assert_rows(
@@ -75,6 +78,50 @@ def test_a_week_in_the_life_of_three_sources(run, warehouse):
     )
 
 
+def test_the_archive_has_each_days_last_good_file_however_late_it_came(run, warehouse):
+    unreadable = DAY_ONE[2] | {"content": DAY_ONE[2]["content"].replace(b",6,", b",NC,")}
+    run([booking(10, 1, 2, 10), booking(20, 1, 2, 20), booking(30, 1, 4, 30), unreadable])
+    run([booking(15, 1, 2, 15), booking(40, 1, 3, 30), booking(50, 1, 1, "bad")])
+    assert_rows(
+        warehouse.table("file_log").read().where("source_id = 1").select("file_id", "status"),
+        [(10, "superseded"), (20, "loaded"), (30, "loaded"), (15, "late"), (40, "late"), (50, "bad_value")],
+    )
+    archived = warehouse.table("archive").read().where("source_id = 1 AND record_pos = 1")
+    assert_rows(archived.selectExpr("day(execution_date)", "split(record, ',')[9]"), [(2, "20"), (3, "30"), (4, "30")])
+    assert_rows(warehouse.table("reports/late_files").read().select("file_id"), [(15,), (40,)])
+    assert_rows(warehouse.table("reports/unreadable_allocations").read().select("source_id", "value"), [(3, "NC")])
+    assert_rows(mart(warehouse), [("1", 30, None)])
+
+
+@pytest.mark.parametrize("job", [daily_refresh, fetch_and_stage])
+def test_a_second_day_scans_only_new_content_and_never_moves_it_by_source(
+    spark, tmp_path, warehouse, configure, monkeypatch, job
+):
+    write_table(tmp_path, "feed_sources", SOURCES)
+    write_table(tmp_path, "feed_files", DAY_ONE)
+    job(spark, str(tmp_path), warehouse.location)
+    write_table(tmp_path, "feed_files", [booking(4, 1, 2, 11)])
+
+    settings = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "maxMetadataStringLength": "999",
+    }
+    configure({f"spark.sql.{name}": value for name, value in settings.items()})
+    plans, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "__init__",
+        lambda writer, rows: plans.append(physical_plan(rows)) or start_writing(writer, rows),
+    )
+    job(spark, str(tmp_path), warehouse.location)
+
+    (plan,) = [plan for plan in plans if "content:binary" in plan]
+    (scan,) = re.findall(".*content:binary.*", plan)
+    assert "GreaterThanOrEqual(file_id,4)" in scan and "2022-01-02" in scan
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"file_id"}
+
+
 def test_a_run_can_stop_after_every_wave_and_never_repeats_a_step(run, warehouse):
     run(DAY_ONE, stop_after="appointments")
     first_load = stored_files(warehouse, "appointments")

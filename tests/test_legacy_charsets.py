@@ -1,9 +1,10 @@
 """Unmarked files are read in a charset that gives their text back."""
 
-import pytest
+from datetime import datetime
 
 from tests import plain_files as plain
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
+from vialhouse.plans.ingest.fetch import stage_files
 from vialhouse.plans.ingest.legacy_charsets import charset_guess_legacy, guess_charsets, recode
 
 # Sentences made up for the test: one that the job sees as UTF-8, and another in legacy charsets.
@@ -73,9 +74,27 @@ def test_every_unmarked_file_gets_one_guess(spark, data_dir):
     for row in guesses:
         file = unmarked[row.file_id]
         assert 0 < row.confidence <= 1
-        assert file["text"] in (None, file["content"].decode(row.charset))
+        text = file["content"].decode(row.charset, "replace")
+        assert text == file["content"].decode(file["charset"], "replace")
+        assert row.n_invalid == (0 if file["text"] is not None else text.count("\N{REPLACEMENT CHARACTER}"))
 
 
-def test_a_file_that_no_candidate_decodes_gets_no_charset(spark):
-    guesses = guess_charsets(files(spark, [b"caf\xe9", b"caf\x81"]), ["windows-1252"]).orderBy("file_id").collect()
-    assert [row[1:] for row in guesses] == [("windows-1252", pytest.approx(1), 1), (None, None, 1)]
+def test_a_stray_byte_is_counted_and_does_not_rule_out_the_likely_charset(spark):
+    french = "Hôpital général;fermé à midi\n".encode("cp1252")
+    damaged = [french + b"\x81", french.replace(b"mid", b"mi\x81d") * 3, b"plain;\x81"]
+    guesses = guess_charsets(files(spark, [french, *damaged])).select("file_id", "charset", "n_invalid")
+    assert_rows(guesses, [(n, "windows-1252", n_invalid) for n, n_invalid in enumerate([0, 1, 3, 1])])
+
+
+def test_the_fetch_job_can_decode_by_the_guess_and_stays_strict(spark, warehouse):
+    text = "nom\nCentre médical de la Légion étrangère\n"
+    contents = [text.encode("cp850"), text.encode("mac_roman"), text.encode(), text.encode("cp1252") + b"\x81"]
+    sources = frame(spark, "feed_sources", [{"source_id": n, "dataset": "one"} for n in range(4)])
+    landed = [
+        {"file_id": n, "source_id": n, "run_time": datetime(2022, 1, 1), "content": c} for n, c in enumerate(contents)
+    ]
+    log = stage_files(sources, frame(spark, "feed_files", landed), warehouse, guess_charsets=True)
+
+    assert_rows(log.select("status", "text_md5"), [*[("staged", plain.md5(text))] * 3, ("decode_error", None)])
+    guesses = warehouse.table("reports/charset_guesses").read().select("file_id", "charset", "n_invalid")
+    assert_rows(guesses, [(0, "IBM850", 0), (1, "macintosh", 0), (3, "windows-1252", 1)])

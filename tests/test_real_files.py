@@ -4,13 +4,11 @@ import csv
 from datetime import datetime
 from itertools import product
 
-import pytest
-
 from tests import plain_files as plain
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from vialhouse import cli
-from vialhouse.plans.ingest import transform
 from vialhouse.plans.warehouse.exports import export_csv
+from vialhouse.schemas import RECORDS, columns_of
 from vialhouse.sources import csv_files
 from vialhouse.sources.landing import read_record_folder
 
@@ -39,20 +37,17 @@ def test_an_export_can_lead_with_an_unnamed_index(spark, tmp_path):
     assert sorted(int(row[0]) for part in parts for row in part[1:]) == list(range(50))
 
 
-@pytest.mark.parametrize("per_source", [False, True])
-def test_every_exported_part_has_its_own_header_once(spark, odd_dir, warehouse, tmp_path, monkeypatch, per_source):
-    transform.transform_staged_files(spark, odd_dir, warehouse.location)
-    stored = warehouse.table("transformed_records").read()
-    monkeypatch.setattr(csv_files, "_RECORDS_PER_PART", 20)
-    csv_files.export_records(stored, str(tmp_path / "out"), per_source)
+def test_a_file_in_many_parts_is_read_back_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PART", 7)
+    key = (-3, "odd name: 100%/é.csv", datetime(2022, 3, 27, 2, 30, 0, 5))
+    lines = ["id,note", *(f'{n}," two\r\nlines, ""quoted"" "' for n in range(1, 100))]
+    rows = [dict(zip(columns_of(RECORDS), (*key, n, line), strict=True)) for n, line in enumerate(lines)]
+    csv_files.export_records(frame(spark, "staged_records", rows[::-1]), str(tmp_path / "out"))
 
-    records = [(row[:3], row.record_pos, next(csv.reader([row.record]))) for row in stored.collect()]
-    headers = {key: fields for key, position, fields in records if position == 0}
-    parts = [parse(path) for path in (tmp_path / "out").rglob("part-*")]
-    assert sorted((part[0], row) for part in parts for row in part[1:]) == sorted(
-        (headers[key], fields) for key, position, fields in records if position > 0
-    )
-    assert all(header[0] == "id" and header[-1] == "execution_date" for header in headers.values())
+    assert len(list((tmp_path / "out").rglob("part-*"))) == 15
+    assert plain.exported(tmp_path / "out") == {(*key, None): "".join(line + "\n" for line in lines)}
+    read_back = csv_files.read_exported(spark, str(tmp_path / "out")).orderBy("record_pos").collect()
+    assert [(row[:3], row.record) for row in read_back] == [(key, line) for line in lines]
 
 
 def test_a_large_file_keeps_its_order_over_many_splits(spark, tmp_path, configure):

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tests.plain_files import md5
 from tests.support import assert_matches_sql, assert_rows, frame, write_table
 from vialhouse.plans.ingest import deliveries, fetch, transform
-from vialhouse.plans.marts import build, overload
+from vialhouse.plans.marts import build, measures, overload
 from vialhouse.plans.marts import sql as marts_sql
 from vialhouse.plans.marts.dimensions import calendar
 from vialhouse.plans.warehouse import archive, backfill, load, merges
 from vialhouse.plans.warehouse import sql as warehouse_sql
 from vialhouse.schemas import STOCK
 from vialhouse.sources.inputs import read_table
-from vialhouse.sources.tables import MissingTableError
+from vialhouse.sources.tables import BUCKETS_SETTING, MissingTableError
 
 
 def file_of(source_id, run_time, *records):
@@ -46,6 +46,18 @@ def test_a_load_replaces_only_the_sources_with_a_newer_good_file(spark, warehous
     assert_rows(again, stored.collect())
 
 
+def test_a_one_source_update_leaves_the_other_buckets_untouched(spark, warehouse, configure):
+    def load_and_list(records):
+        load.load_files(frame(spark, "transformed_records", records), [STOCK], warehouse)
+        return set(warehouse.table(STOCK.table).read().inputFiles())
+
+    before = load_and_list([row for source in range(100) for row in stock_file(source, 1, 10)])
+    configure({BUCKETS_SETTING: "3"})
+    after = load_and_list(stock_file(7, 2, 11))
+    assert len(before) == 16 and len(before - after) == 1
+    assert_rows(warehouse.table(STOCK.table).read().groupBy("nb_doses").count(), [(10, 99), (11, 1)])
+
+
 def test_a_same_day_rerun_replaces_only_that_sources_snapshot(spark, warehouse):
     table = archive.archive_table(warehouse)
     first = stock_file(1, 1, 10) + stock_file(1, 2, 11) + stock_file(2, 2, 20)
@@ -90,6 +102,15 @@ def test_a_later_fetch_continues_from_the_hashes_that_it_staged(spark, warehouse
     assert_rows(warehouse.table("staged_sources").read(), [(1, "one", "feed:1", md5("a;b\n3,5;NA\n"))])
 
 
+def test_an_empty_retry_erases_no_staged_file(spark, warehouse):
+    sources = frame(spark, "feed_sources", [{"source_id": 1, "dataset": "one"}])
+    attempts = enumerate([b"a\nold\n", b"a\ngood\n", b"", b"a\n"])
+    files = [{"file_id": n, "source_id": 1, "run_time": datetime(2022, 1, 1), "content": text} for n, text in attempts]
+    for landed in (files[:3], files):
+        fetch.stage_files(sources, frame(spark, "feed_files", landed), warehouse)
+        assert_rows(warehouse.table("staged_records").read().select("record"), [(",a",), ("0,good",)])
+
+
 def test_a_staged_file_is_consumed_only_once_its_output_is_written(spark, warehouse, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")
@@ -163,6 +184,14 @@ def test_the_marts_use_a_calendar_that_is_already_there(spark, odd_dir, warehous
     assert_rows(warehouse.table("overload_monitoring").read().select("mois_anee").distinct(), [("01 2026",), (" ",)])
 
 
+def test_a_strict_mart_job_reports_unreadable_measures_and_keeps_the_old_marts(spark, odd_dir, warehouse):
+    old = warehouse.table("overload_monitoring").replace(spark.range(3)).collect()
+    with pytest.raises(measures.UnreadableMeasureError):
+        build.build_datamart(spark, odd_dir, warehouse.location, strict=True)
+    assert_rows(warehouse.table("overload_monitoring").read(), old)
+    assert_matches_sql(warehouse.table("reports/unreadable_allocations").read(), marts_sql.UNREADABLE_MEASURES, odd_dir)
+
+
 def test_the_mart_job_writes_nothing_without_all_base_tables(spark, tmp_path, warehouse):
     write_table(tmp_path, "centers", [])
     with pytest.raises(MissingTableError):

@@ -74,6 +74,11 @@ def split_records(text: Column, delimiter: Column, max_fields: Column) -> Column
     return F.regexp_extract_all(text, _per_delimiter(delimiter, pattern), 1)
 
 
+def all_records(text: Column) -> Column:
+    """The non-empty records of a comma text in order, whatever their widths."""
+    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){_record(',')}"), 0)
+
+
 def split_fields(record: Column, delimiter: Column | str = ",") -> Column:
     """The fields of a record as written, quotes included. A null delimiter gives one field."""
 

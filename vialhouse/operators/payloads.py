@@ -13,6 +13,7 @@ from vialhouse.functions import delimited
 from vialhouse.functions.charsets import decode_text, text_hash
 from vialhouse.operators.ordered import with_previous
 from vialhouse.operators.rows import with_costly_column
+from vialhouse.sources.scratch import materialize
 
 # Of two deliveries, the newer one has the later run time or, for a retry, the greater file id.
 DELIVERY_ORDER = ("run_time", "file_id")
@@ -20,6 +21,31 @@ DELIVERY_ORDER = ("run_time", "file_id")
 _BLOCK_BITS = 10
 
 
+def pending_files(files: DataFrame, sources: DataFrame, done: DataFrame | None) -> DataFrame:
+    """The files of ``sources`` that ``done`` does not list, with their source's columns and ``is_first``.
+
+    That flag marks each source's earliest such file. The choice is made on the narrow columns alone.
+    The ``content`` is then scanned only within the chosen ids and run times, and is joined once, by
+    the unique ``file_id``, so neither the history nor a hot source weighs on the decoding.
+    """
+    listed = files.select("source_id", *DELIVERY_ORDER)
+    if done is not None:
+        listed = materialize(listed.join(done, "file_id", "left_anti").join(sources, "source_id", "left_semi"))
+        limits = listed.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in DELIVERY_ORDER))
+        for name, ends in zip(DELIVERY_ORDER, limits.first(), strict=True):
+            files = files.where(F.col(name).between(*(F.lit(end).cast(files.schema[name].dataType) for end in ends)))
+    firsts = listed.groupBy("source_id").agg(F.min(F.struct(*DELIVERY_ORDER))["file_id"].alias("_first"))
+    facts = listed.join(sources.join(firsts, "source_id"), "source_id")
+    facts = facts.withColumn("is_first", F.col("file_id") == F.col("_first")).drop("_first")
+    return files.drop("source_id", "run_time").join(materialize(facts), "file_id")
+
+
+def with_new_text(pending: DataFrame, stored_hash: str) -> DataFrame:
+    """``with_text`` on ``pending_files``, but a first file that repeats the stored hash has no text to parse."""
+    repeats = F.col("is_first") & (F.col("text_md5") == F.col(stored_hash))
+    return with_text(pending).withColumn("text", F.when(repeats, None).otherwise(F.col("text")))
+
+
 def with_text(files: DataFrame) -> DataFrame:
     """Add the decoded ``content`` as ``text``, with ``text_md5`` and ``n_chars``.
 
@@ -68,15 +94,16 @@ def field_rows(files: DataFrame, *keep: str) -> DataFrame:
     return _deal_out(files, keep, F.posexplode).select("file_id", *keep, "row_no", values.alias("fields"))
 
 
-def comma_rows(files: DataFrame, *keep: str) -> DataFrame:
+def comma_rows(files: DataFrame, *keep: str, once: Sequence[str] = ()) -> DataFrame:
     """Like ``field_rows``, but with the fields written as one comma ``record``.
 
     A file without data rows is represented by one row whose ``row_no`` and ``record`` are null.
+    The columns in ``once`` are kept on each file's first row only.
     """
     fields = delimited.split_fields(F.col("record"), F.col("delimiter"))
     record = delimited.rewrite_fields(F.col("fields"), F.col("n_columns"))
-    rows = _deal_out(files, keep, F.posexplode_outer).withColumn("fields", fields)
-    return rows.select("file_id", *keep, "row_no", record.alias("record"))
+    rows = _deal_out(files, keep, F.posexplode_outer, once).withColumn("fields", fields)
+    return rows.select("file_id", *keep, *once, "row_no", record.alias("record"))
 
 
 def header_names() -> Column:
@@ -102,8 +129,11 @@ def with_unchanged(files: DataFrame, stored_hash: str) -> DataFrame:
     return files.withColumn("unchanged", sound & same).drop("_sound", "_before")
 
 
-def _deal_out(files: DataFrame, keep: Sequence[str], explode: Callable[[Column], Column]) -> DataFrame:
+def _deal_out(
+    files: DataFrame, keep: Sequence[str], explode: Callable[[Column], Column], once: Sequence[str] = ()
+) -> DataFrame:
     data = explode(F.slice("records", 2, F.col("n_rows").cast("int"))).alias("index", "record")
-    rows = files.select("file_id", *keep, "delimiter", "n_columns", data)
+    rows = files.select("file_id", *keep, *once, "delimiter", "n_columns", data)
+    rows = rows.withColumns({name: F.when(F.col("index") > 0, None).otherwise(F.col(name)) for name in once})
     numbered = rows.withColumn("row_no", F.col("index").cast("bigint") + 1).drop("index")
     return numbered.repartition("file_id", F.shiftright("row_no", _BLOCK_BITS))

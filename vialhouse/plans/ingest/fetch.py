@@ -9,79 +9,113 @@ from vialhouse.functions.dates import run_date
 from vialhouse.functions.delimited import format_record
 from vialhouse.operators import payloads
 from vialhouse.operators.payloads import DELIVERY_ORDER
-from vialhouse.operators.record_files import under_headers
+from vialhouse.operators.record_files import extent, join_files
 from vialhouse.operators.rows import latest
+from vialhouse.plans.ingest import legacy_charsets
 from vialhouse.plans.ingest.deliveries import store_hashes, with_hashes
 from vialhouse.schemas import FILE_KEY
 from vialhouse.session import run_together
 from vialhouse.sources.csv_files import export_records
 from vialhouse.sources.inputs import read_files, read_table
-from vialhouse.sources.scratch import materialize, temporary
+from vialhouse.sources.scratch import frees_scratch, materialize
 from vialhouse.sources.tables import Warehouse
 
 _COUNTS = ("n_columns", "n_rows", "n_skipped")
+_FILE_FACTS = ("dataset", "uri", "previous_hash", "text_md5", "error", *_COUNTS)
 
 
-def fetch_and_stage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the changed files of all registered sources, and say what became of each file."""
+def fetch_and_stage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, guess_charsets: bool = False
+) -> DataFrame:
+    """Stage the changed files of all registered sources, and say what became of each file.
+
+    An unmarked file that is not UTF-8 is read as Windows-1252 or, with ``guess_charsets``, in the
+    charset that its bytes suggest. The guesses are then listed in ``reports/charset_guesses``.
+    """
     sources, files = read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir)
-    log = stage_files(sources, files, Warehouse(spark, warehouse_dir))
+    log = stage_files(sources, files, Warehouse(spark, warehouse_dir), guess_charsets=guess_charsets)
     return log.select("file_id", "source_id", "dataset", "status", *_COUNTS)
 
 
-def stage_files(sources: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+@frees_scratch
+def stage_files(
+    sources: DataFrame, files: DataFrame, warehouse: Warehouse, csv_dir: str | None = None, guess_charsets: bool = False
+) -> DataFrame:
     """Handle the files that ``fetch_log`` does not list yet, and return that log.
 
-    The records go to ``staged_records``, which the transform job reads, and as CSV files to a new
-    folder under ``exports/staged``. The log and the hashes are written last, so a run that stops
-    early is simply done again.
+    Every staged file is written as CSV to ``csv_dir``, by default a new folder under ``exports/staged``.
+    Each run's last attempt that has rows also goes to ``staged_records``, which the transform job
+    reads. The log and the hashes are written last, so a run that stops early is simply done again.
     """
     log = warehouse.table("fetch_log")
-    if log.exists():
-        files = files.join(log.read(), "file_id", "left_anti")
-        sources = materialize(_with_staged_hashes(sources, log.read()))
-    outcomes = materialize(judge_files(sources, files))
-    staged = outcomes.where(F.col("status") == "staged")
+    done = log.read() if log.exists() else None
+    if done is not None:
+        sources = materialize(_with_staged_hashes(sources, done))
+    pending = payloads.pending_files(files, sources, done)
+    if guess_charsets:
+        guesses = warehouse.report("charset_guesses", legacy_charsets.guess_charsets(pending).where("guessed"))
+        pending = legacy_charsets.recode(pending, guesses)
+
+    parsed = materialize(parse_files(pending))
+    outcomes = materialize(judge_files(parsed))
+    staged = outcomes.where(F.col("status") == "staged").select(
+        "file_id", *FILE_KEY, F.lit(0).alias("first_pos"), F.col("n_rows").alias("last_pos")
+    )
     failed = outcomes.where(F.col("status").endswith("_error")).select("file_id", "source_id", "uri", "status")
-
-    def stage(parsed: DataFrame) -> None:
-        records = staged_records(parsed, staged).withColumn("run_date", run_date())
-        stored = warehouse.table("staged_records", "run_date").upsert(records, FILE_KEY)
-        export_records(stored, warehouse.path(f"exports/staged/{uuid4().hex}"))
-
-    with temporary(split_files(files.join(staged, "file_id", "left_semi"))) as parsed:
-        run_together(warehouse.spark, lambda: stage(parsed), lambda: warehouse.report("failed_fetches", failed))
-        log.append(outcomes.join(parsed.select("file_id", *_COUNTS), "file_id", "left"))
-    store_hashes(warehouse.table("staged_sources"), _with_staged_hashes(sources, log.read()))
+    handed_on = _records_of(parsed, _last_with_rows(staged)).drop("file_id").withColumn("run_date", run_date())
+    run_together(
+        warehouse.spark,
+        lambda: export_records(_records_of(parsed, staged), csv_dir or warehouse.path(f"exports/staged/{uuid4().hex}")),
+        lambda: warehouse.table("staged_records", "run_date").upsert(handed_on, FILE_KEY),
+        lambda: warehouse.report("failed_fetches", failed),
+    )
+    log.append(outcomes.drop("file_name"))
+    store_hashes(warehouse.table("staged_sources"), _with_staged_hashes(sources, outcomes))
     return log.read()
 
 
-def judge_files(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per file of a registered source, with its ``status``. Nothing is parsed for this."""
-    facts = payloads.with_text(files).select("file_id", "source_id", "run_time", "text_md5", "error")
-    compared = payloads.with_unchanged(facts.join(sources, "source_id"), "previous_hash")
+def parse_files(pending: DataFrame) -> DataFrame:
+    """Decode and split each file once, into comma records with a leading unnamed index from 0.
+
+    Every file, even a failed one, has a row at position 0, with its header and its facts as ``file``.
+    """
+    names = F.when(F.col("n_columns") > 0, format_record(payloads.header_names()))
+    split = payloads.with_records(payloads.with_new_text(pending, "previous_hash")).withColumns(
+        {
+            "file_name": F.concat("dataset", F.lit(".csv")),
+            "file": F.struct(*_FILE_FACTS, F.concat_ws(",", F.lit(""), names).alias("header")),
+        }
+    )
+    row_no, is_header = F.col("row_no"), F.col("record_pos") == 0
+    positions = F.array_compact(F.array(F.when(F.col("file").isNotNull(), 0), row_no))
+    record = F.when(is_header, F.col("file.header")).otherwise(F.concat_ws(",", row_no - 1, "record"))
+    rows = payloads.comma_rows(split, *FILE_KEY, once=["file"]).withColumn("record_pos", F.explode(positions))
+    facts = F.when(is_header, F.col("file")).alias("file")
+    return rows.select("file_id", *FILE_KEY, "record_pos", record.alias("record"), facts)
+
+
+def judge_files(parsed: DataFrame) -> DataFrame:
+    """One row per file of ``parse_files``, with its ``status`` and, if it is staged, its counts."""
+    files = parsed.where("record_pos = 0").select("file_id", *FILE_KEY, "file.*").drop("header")
+    files = payloads.with_unchanged(files, "previous_hash")
     status = F.coalesce("error", F.when(F.col("unchanged"), "unchanged"), F.lit("staged"))
-    return compared.select("file_id", "source_id", "dataset", "uri", "run_time", "text_md5", status.alias("status"))
+    counts = (F.when(status == "staged", F.col(name)).alias(name) for name in _COUNTS)
+    return files.select("file_id", *FILE_KEY, "dataset", "uri", "text_md5", status.alias("status"), *counts)
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Each file's delimiter, kept records and counts, and the ``header`` that it is staged under."""
-    names = F.when(F.col("n_columns") > 0, format_record(payloads.header_names()))
-    header = F.concat_ws(",", F.lit(""), names).alias("header")
-    return payloads.with_records(payloads.with_text(files)).select("file_id", "delimiter", "records", header, *_COUNTS)
+def last_attempts(records: DataFrame) -> DataFrame:
+    """Of staged records with a ``file_id``, those of each source's last attempt in a run that has rows."""
+    files = records.groupBy("file_id", *FILE_KEY).agg(*extent())
+    return _records_of(records, materialize(_last_with_rows(files))).drop("file_id")
 
 
-def staged_records(parsed: DataFrame, staged: DataFrame) -> DataFrame:
-    """Rewrite the staged files as comma CSV with a leading unnamed index from 0.
+def _last_with_rows(files: DataFrame) -> DataFrame:
+    with_rows = files.where(F.col("last_pos") > F.col("first_pos"))
+    return latest(with_rows, FILE_KEY, ["file_id", "first_pos", "last_pos"], ["file_id"])
 
-    A retry within a run takes the place of the attempt before it, as it would in a folder.
-    """
-    named = staged.withColumn("file_name", F.concat("dataset", F.lit(".csv")))
-    last_attempts = named.groupBy(*FILE_KEY).agg(F.max("file_id").alias("file_id"))
-    files = parsed.join(last_attempts, "file_id").withColumn("layout", F.xxhash64("header"))
-    indexed = {"record_pos": F.col("row_no"), "record": F.concat_ws(",", F.col("row_no") - 1, "record")}
-    rows = payloads.comma_rows(files.where("n_rows > 0"), *FILE_KEY, "layout").withColumns(indexed)
-    return under_headers(files, rows, "layout")
+
+def _records_of(records: DataFrame, files: DataFrame) -> DataFrame:
+    return join_files(records, files, ["file_id", *FILE_KEY]).select("file_id", *FILE_KEY, "record_pos", "record")
 
 
 def _with_staged_hashes(sources: DataFrame, log: DataFrame) -> DataFrame:

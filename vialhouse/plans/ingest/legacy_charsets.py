@@ -3,9 +3,11 @@
 Each distinct word with a non-ASCII byte is decoded once under every candidate charset. A reading
 scores well if its characters are common and stand together as they do in writing. What is common
 is learnt from the files whose charset is certain, so the guess fits the publishers' own languages.
-A file gets the charset under which its words, taken together, are most likely.
+A file gets the charset under which its words, taken together, are most likely. A byte that is invalid
+in a charset counts against it but does not rule it out, so a damaged file is seen as damaged.
 """
 
+import codecs
 import math
 from collections.abc import Sequence
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from vialhouse.functions import charsets
 from vialhouse.operators.rows import spread, with_costly_column
 from vialhouse.sources.inputs import read_files
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 
 # Python's names for the charsets to try. Among equally good readings, the earlier one wins.
 CANDIDATES = (
@@ -46,9 +48,13 @@ CANDIDATES = (
 # How much likelier the first candidate is than any other, before a file is looked at.
 _FIRST_CANDIDATE_ODDS = 20
 
+# What an invalid byte is read as.
+_INVALID = "\N{REPLACEMENT CHARACTER}"
+
 # The chance of a character that the certain files say nothing about; the first match applies.
 _PRIOR_CHANCES = (
     (r"\p{ASCII}", 0.03),
+    (_INVALID, 0.002),
     (r"[\p{IsHan}\p{IsHangul}]", 0.0002),
     (r"[\p{Ll}\p{IsHiragana}\p{InKatakana}]", 0.01),
     (r"[\p{L}\p{M}]", 0.003),
@@ -79,11 +85,13 @@ def charset_guess_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return guess_charsets(read_files(spark, data_dir))
 
 
+@frees_scratch
 def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """One row per unmarked file: ``charset``, its ``confidence`` and the ``n_words`` that speak for it.
 
-    Valid UTF-8, and UTF-16 that its zero bytes give away, need no guess. The confidence is the
-    chance that the text comes out right, so charsets that agree on a file do not weaken each other.
+    Any file but a valid UTF-8 one counts as ``guessed``; UTF-16 is given away by its zero bytes. The
+    confidence is the chance that the text comes out right, so charsets that agree on a file do not
+    weaken each other. ``n_invalid`` counts the bytes that are invalid in the chosen charset.
     """
     content = F.col("content")
     files = with_costly_column(files.where(content.isNotNull()), "certain", _certain(content))
@@ -91,25 +99,28 @@ def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) ->
     text = F.when(F.col("certain").isNull(), charsets.as_latin_1(content)).when(
         marked | (F.col("certain") == charsets.UTF_8), charsets.decode_text(content)
     )
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)).alias("words")
-    files = materialize(files.select("file_id", marked.alias("marked"), "certain", words))
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words")
+    is_guessed = (~F.is_valid_utf8(content.cast("string"))).alias("guessed")
+    facts = ["file_id", "marked", "guessed", "certain"]
+    found = files.select("file_id", marked.alias("marked"), is_guessed, "certain", words)
+    found = materialize(found.select(*facts, F.explode_outer("words").alias("word")).groupBy(*facts, "word").count())
 
-    occurrences = files.select("file_id", "certain", F.explode("words").alias("word"))
+    occurrences = found.where(F.col("word").isNotNull())
     unknown = occurrences.where(F.col("certain").isNull())
     shares = _character_shares(occurrences.where(F.col("certain").isNotNull()).select("word").distinct())
     vocabulary = spread(unknown.select("word").distinct(), F.xxhash64("word"))
     scores = materialize(_score_words(vocabulary, shares, candidates))
     guessed = _choose(unknown.join(scores, "word", "left"), candidates)
-    evident = files.where(F.col("certain").isNotNull() & ~F.col("marked")).select(
-        "file_id", "certain", F.lit(1.0), F.coalesce(F.array_size("words"), F.lit(0))
-    )
-    return guessed.union(evident)
+    evident = found.where(F.col("certain").isNotNull() & ~F.col("marked"))
+    evident = evident.groupBy(facts).agg(F.count("word").alias("n"))
+    return guessed.union(evident.select("file_id", "certain", F.lit(1.0), "n", F.lit(0), "guessed"))
 
 
 def recode(files: DataFrame, known: DataFrame) -> DataFrame:
     """Rewrite as UTF-8 the files for which ``known`` has a ``charset``, guessed or told by the publisher.
 
-    The result can go to any job that reads landed files. A file that does not decode stays as it is.
+    The result can go to any job that reads landed files. A file that does not decode keeps its bytes
+    behind a UTF-8 mark, so that those jobs fail it and do not fall back on another charset.
     """
 
     @F.pandas_udf("binary")
@@ -118,7 +129,7 @@ def recode(files: DataFrame, known: DataFrame) -> DataFrame:
             try:
                 return content.decode(charset).encode() if content and charset else content
             except UnicodeDecodeError:
-                return content
+                return codecs.BOM_UTF8 + content
 
         return pd.Series(map(convert, contents, names), dtype=object)
 
@@ -144,31 +155,25 @@ def _character_shares(words: DataFrame) -> DataFrame:
     """Each non-ASCII character's share of its script, so that a rare language is learnt as well as the main one."""
     character = F.col("character")
     script = F.coalesce(*(F.when(character.rlike(rf"\p{{Is{name}}}"), name) for name in _SCRIPTS), F.lit("Latin"))
-    counts = words.select(_characters("word")).where(character.rlike(r"\P{ASCII}")).groupBy("character").count()
+    is_telling = character.rlike(r"\P{ASCII}") & (character != _INVALID)
+    counts = words.select(_characters("word")).where(is_telling).groupBy("character").count()
     smoothed_total = F.sum("count").over(Window.partitionBy(script)) + 20
     return counts.select("character", (F.col("count") / smoothed_total).alias("share"))
 
 
 def _score_words(words: DataFrame, shares: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """Each word's ``scores``: the log chance of its reading under each candidate, in their order."""
+    """Each word's log chances as ``scores``, and its counts of ``invalid`` bytes, in the order of the candidates."""
 
     @F.pandas_udf("array<string>")
     def readings(batch: pd.Series) -> pd.Series:
-        def read(raw: bytes, charset: str) -> str | None:
-            try:
-                return raw.decode(charset)
-            except UnicodeDecodeError:
-                return None
+        return batch.map(lambda word: [word.encode("latin-1").decode(charset, "replace") for charset in candidates])
 
-        return batch.map(lambda word: [read(word.encode("latin-1"), charset) for charset in candidates])
+    def by_candidate(value: Column) -> Column:
+        return F.array(*(F.sum(F.when(F.col("candidate") == index, value)) for index in range(len(candidates))))
 
     oddities = F.regexp_count("reading", F.lit(rf"(?=.?\P{{ASCII}})(?={'|'.join(_ODDITIES)})"))
     prior = F.coalesce(*(F.when(F.col("character").rlike(kind), chance) for kind, chance in _PRIOR_CHANCES))
     chance = (F.coalesce("share", F.lit(0.0)) + prior) / 2
-    by_candidate = (
-        F.coalesce(F.sum(F.when(F.col("candidate") == index, F.col("score"))), F.lit(-math.inf))
-        for index in range(len(candidates))
-    )
     return (
         words.select("word", F.posexplode(readings("word")).alias("candidate", "reading"))
         .withColumn("penalty", oddities * math.log(_ODDITY_CHANCE) / F.length("reading"))
@@ -176,19 +181,21 @@ def _score_words(words: DataFrame, shares: DataFrame, candidates: Sequence[str])
         # There is at most one share per Unicode character.
         .join(F.broadcast(shares), "character", "left")
         .withColumn("score", F.log(chance) + F.col("penalty"))
+        .withColumn("invalid", (F.col("character") == _INVALID).cast("int"))
         .groupBy("word")
-        .agg(F.array(*by_candidate).alias("scores"))
+        .agg(by_candidate(F.col("score")).alias("scores"), by_candidate(F.col("invalid")).alias("invalid"))
     )
 
 
 def _choose(scored_words: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """Add up each file's words. A file that no candidate can decode gets no charset."""
+    """Add up the scores of each file's distinct words, and the invalid bytes of all their occurrences."""
     scores, best = F.col("scores"), F.col("best")
     head_start = F.lit([math.log(_FIRST_CANDIDATE_ODDS)] + [0.0] * (len(candidates) - 1))
     totals = F.array(*(F.sum(scores[index]) for index in range(len(candidates))))
+    invalid = F.array(*(F.sum(F.col("invalid")[index] * F.col("count")) for index in range(len(candidates))))
     files = (
         scored_words.groupBy("file_id")
-        .agg(totals.alias("scores"), F.count("*").alias("n_words"))
+        .agg(totals.alias("scores"), invalid.alias("invalid"), F.count("*").alias("n_words"))
         .withColumn("odds", F.zip_with(scores, head_start, lambda score, start: score + start))
         .withColumn("best", F.array_position("odds", F.array_max("odds")).cast("int") - 1)
     )
@@ -197,10 +204,11 @@ def _choose(scored_words: DataFrame, candidates: Sequence[str]) -> DataFrame:
         return F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + F.exp(value - F.get("odds", best)))
 
     agreeing = F.filter("odds", lambda _, index: F.abs(F.get(scores, index) - F.get(scores, best)) < 1e-6)
-    decodable = F.array_max(scores) > -math.inf
     return files.select(
         "file_id",
-        F.when(decodable, F.get(F.lit(list(candidates)), best)).alias("charset"),
-        F.when(decodable, mass(agreeing) / mass(F.col("odds"))).alias("confidence"),
+        F.get(F.lit(list(candidates)), best).alias("charset"),
+        (mass(agreeing) / mass(F.col("odds"))).alias("confidence"),
         "n_words",
+        F.get("invalid", best).alias("n_invalid"),
+        F.lit(True).alias("guessed"),
     )

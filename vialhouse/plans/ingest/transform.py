@@ -13,7 +13,7 @@ from vialhouse.schemas import FILE_KEY
 from vialhouse.session import run_together
 from vialhouse.sources.csv_files import export_records
 from vialhouse.sources.inputs import read_records
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 from vialhouse.sources.tables import Warehouse
 
 
@@ -30,11 +30,12 @@ def staged_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(*FILE_KEY, F.coalesce("fault", F.lit("ok")).alias("status"), n_columns, "n_rows")
 
 
-def consume_staged(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+@frees_scratch
+def consume_staged(records: DataFrame, warehouse: Warehouse, csv_dir: str | None = None) -> DataFrame:
     """Add the files not yet consumed to ``transformed_records``, and return that table.
 
-    They are also written as CSV files to a new folder under ``exports/transformed``. A file is
-    listed in ``consumed_files`` only after both, and a failed one is reported on every run.
+    They are also written as CSV to ``csv_dir``, by default a new folder under ``exports/transformed``.
+    A file is listed in ``consumed_files`` only after both, and a failed one is reported on every run.
     """
     output = warehouse.table("transformed_records", "run_date")
     consumed = warehouse.table("consumed_files")
@@ -45,7 +46,7 @@ def consume_staged(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def write() -> None:
         stored = output.upsert(transform(records, blocks).withColumn("run_date", run_date()), FILE_KEY)
-        export_records(stored, warehouse.path(f"exports/transformed/{uuid4().hex}"))
+        export_records(stored, csv_dir or warehouse.path(f"exports/transformed/{uuid4().hex}"))
         consumed.append(files.where(F.col("fault").isNull()).select(*FILE_KEY))
 
     failed = files.where(F.col("fault").isNotNull()).drop("names")
@@ -68,11 +69,10 @@ def transform(records: DataFrame, blocks: DataFrame) -> DataFrame:
             "stamp": run_stamp(),
         }
     )
-    blocks = blocks.withColumn("layout", F.xxhash64("header"))
     values = F.when(width > 0, rewrite_fields(F.col("fields"), width))
     rows = (
         staging.with_row_ids(staging.sound_records(records, blocks))
         .withColumn("fields", F.slice(split_fields(F.col("record")), "first_field", "width"))
         .withColumns({"record_pos": F.col("id"), "record": F.concat_ws(",", "id", values, "stamp")})
     )
-    return under_headers(blocks.where("first_block"), rows, "layout")
+    return under_headers(blocks.where("first_block"), rows)

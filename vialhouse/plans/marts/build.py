@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from vialhouse.functions.directory import DEFAULT_PROVIDER
 from vialhouse.plans.marts.centers import appointments_by_count
 from vialhouse.plans.marts.dimensions import calendar, center_names, center_places
+from vialhouse.plans.marts.measures import UnreadableMeasureError, report_unreadable
 from vialhouse.plans.marts.overload import overload_by_lot
 from vialhouse.session import run_together
 from vialhouse.sources.inputs import read_table, read_tables
+from vialhouse.sources.scratch import frees_scratch
 from vialhouse.sources.tables import Warehouse
 
 CALENDAR = "dim_date"
@@ -29,15 +31,24 @@ _CONTROLS = {
 
 
 def build_datamart(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, provider: str = DEFAULT_PROVIDER
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    provider: str = DEFAULT_PROVIDER,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the five tables, and return their row counts, key counts and control totals.
 
-    A missing base table stops the job before anything is written.
+    A missing base table stops the job before anything is written. Measures that are no integers are
+    reported and count as null; with ``strict``, they stop the job and the old tables stay.
     """
-    read_tables(spark, data_dir, "appointments", "allocations", "centers", "gazetteer")
+    allocations, *_ = read_tables(spark, data_dir, "allocations", "appointments", "centers", "gazetteer")
     warehouse = Warehouse(spark, warehouse_dir)
-    ensure_calendar(warehouse)
+    unreadable, _ = run_together(
+        spark, lambda: report_unreadable(warehouse, allocations), lambda: ensure_calendar(warehouse)
+    )
+    if strict and not unreadable.isEmpty():
+        raise UnreadableMeasureError(f"See {warehouse.path('reports/unreadable_allocations')}")
     run_together(spark, *(partial(rebuild, warehouse, data_dir, provider, name) for name in DERIVED_TABLES))
     return reduce(DataFrame.union, (_describe(warehouse, name) for name in _CONTROLS))
 
@@ -47,6 +58,7 @@ def ensure_calendar(warehouse: Warehouse) -> None:
     warehouse.table(CALENDAR).create_if_absent(calendar(warehouse.spark))
 
 
+@frees_scratch
 def rebuild(warehouse: Warehouse, data_dir: str, provider: str, name: str, tag: str | None = None) -> None:
     """Replace one of ``DERIVED_TABLES``, from the base tables in ``data_dir`` and the stored calendar."""
     base = partial(read_table, warehouse.spark, data_dir)

@@ -7,11 +7,13 @@ from vialhouse.functions.directory import DEFAULT_PROVIDER, provider_flag
 from vialhouse.operators.ordered import sort_ranked
 from vialhouse.operators.rows import conform
 from vialhouse.schemas import CENTER_APPOINTMENTS, columns_of
+from vialhouse.session import run_together
 from vialhouse.sources.inputs import read_tables
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 from vialhouse.sources.tables import Warehouse
 
 
+@frees_scratch
 def center_appointments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, provider: str = DEFAULT_PROVIDER
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def appointments_by_count(centers: DataFrame, appointments: DataFrame, provider:
     return conform(_count_groups(centers, appointments, provider), CENTER_APPOINTMENTS)
 
 
+@frees_scratch
 def sort_hidden_key(spark: SparkSession, data_dir: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
     """The centre mart, ranked and sorted by the weekly count that it groups on but does not show."""
     groups = _count_groups(*read_tables(spark, data_dir, "centers", "appointments"), provider)
@@ -62,9 +65,11 @@ def _count_groups(centers: DataFrame, appointments: DataFrame, provider: str) ->
     The outer join is written as an inner and an anti join: the hot id is on the appointments' side,
     and Spark cannot split a hot key on the optional side of an outer join.
     """
-    entries = _entries(centers, provider)
     bookings = appointments.select(F.col("id_centre").alias("gid"), F.col("nom_centre").alias("booked_as"), "nb")
-    groups = bookings.groupBy("gid", "booked_as", "nb").agg(F.sum("nb").alias("total")).drop("booked_as")
-    idle = entries.join(bookings.select("gid").distinct(), "gid", "left_anti")
+    totals = bookings.groupBy("gid", "booked_as", "nb").agg(F.sum("nb").alias("total")).drop("booked_as")
+    entries, groups = run_together(
+        centers.sparkSession, lambda: materialize(_entries(centers, provider)), lambda: materialize(totals)
+    )
+    idle = entries.join(groups.select("gid").distinct(), "gid", "left_anti")
     rows = entries.join(groups, "gid").unionByName(idle, allowMissingColumns=True)
     return rows.withColumn("nb_of_appointments", F.col("total") * F.col("listings"))

@@ -12,6 +12,7 @@ from vialhouse.operators.ordered import sort_ranked
 from vialhouse.operators.rows import conform, distinct_dates
 from vialhouse.plans.marts.center_weeks import CENTER_WEEK, WEEK, allocation_lots, center_weeks, weekly_demand
 from vialhouse.plans.marts.dimensions import calendar, with_calendar
+from vialhouse.plans.marts.measures import is_unreadable, report_unreadable
 from vialhouse.schemas import OVERLOAD_MONITORING
 from vialhouse.session import run_together
 from vialhouse.sources.inputs import read_table, read_tables
@@ -127,16 +128,8 @@ def total_allocations(allocations: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def report_unreadable(warehouse: Warehouse, allocations: DataFrame) -> DataFrame:
-    """Report the allocations with a measure such as ``12.0`` or ``NC``, which the mart counts as null."""
-    measures = ["doses_allouees", "rdv_pris"]
-    unreadable = allocations.where(_any_unreadable(measures))
-    columns = ["execution_date", "id", "id_centre", "code_departement", WEEK, *measures]
-    return warehouse.report("unreadable_allocations", unreadable.select(*columns))
-
-
 def _any_unreadable(measures: Sequence[str]) -> Column:
-    return F.greatest(*(F.col(name).isNotNull() & parse_integer(F.col(name)).isNull() for name in measures))
+    return F.greatest(*(is_unreadable(F.col(name)) for name in measures))
 
 
 def _with_periods(weeks: DataFrame, days: DataFrame) -> DataFrame:

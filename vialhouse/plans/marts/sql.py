@@ -146,3 +146,12 @@ FROM ({OVERLOAD_MONITORING})
 UNION ALL SELECT 'center_appointments', count(*), count(DISTINCT gid), sum(nb_of_appointments)::BIGINT
 FROM ({CENTER_APPOINTMENTS})
 """
+
+UNREADABLE_MEASURES = """
+WITH measures AS (
+    SELECT *, regexp_full_match(value, ' *[+-]?[0-9]+ *') AS is_whole
+    FROM allocations UNPIVOT (value FOR column_name IN (doses_allouees, rdv_pris))
+)
+SELECT execution_date, id, column_name, value, CASE WHEN is_whole THEN 'out_of_range' ELSE 'not_integer' END AS reason,
+       id_centre, code_departement, date_debut_semaine, count(*) AS n_copies
+FROM measures WHERE NOT is_whole OR try_cast(value AS INTEGER) IS NULL GROUP BY ALL"""

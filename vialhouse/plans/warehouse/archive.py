@@ -1,6 +1,6 @@
 """Keeping every run's files, and working out what changed from one to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.functions.dates import is_one_of, run_date
@@ -20,17 +20,21 @@ def archive_table(warehouse: Warehouse) -> Table:
     return warehouse.table("archive", "execution_date")
 
 
+def archive_name() -> Column:
+    """A snapshot's file name, with its date before the suffix."""
+    stem = F.regexp_replace("file_name", r"\.csv\z", "")
+    return F.concat(stem, F.lit("_"), F.col("execution_date").cast("string"), F.lit(".csv"))
+
+
 def snapshot_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archive the transformed files under their run dates, and describe the archive as read back."""
     archive = archive_table(Warehouse(spark, warehouse_dir))
     archive_files(read_table(spark, data_dir, "transformed_records"), archive)
-    stem = F.regexp_replace("file_name", r"\.csv\z", "")
-    dated_name = F.concat(stem, F.lit("_"), F.col("execution_date").cast("string"), F.lit(".csv"))
     return (
         archive.read()
         .groupBy(*SNAPSHOT_KEY, "run_time")
         .agg(F.count("*").alias("n_records"), F.sum(F.length("record")).alias("n_chars"))
-        .withColumn("archive_name", dated_name)
+        .withColumn("archive_name", archive_name())
         .select("source_id", "archive_name", "execution_date", "run_time", "n_records", "n_chars")
     )
 

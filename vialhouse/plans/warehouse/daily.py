@@ -6,29 +6,36 @@ restart therefore knows which steps are done, and finishes that run before it lo
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.dates import run_date
+from vialhouse.functions.dates import date_literal, run_date
 from vialhouse.functions.directory import DEFAULT_PROVIDER
 from vialhouse.operators.binding import per_dataset, typed_rows
 from vialhouse.operators.payloads import DELIVERY_ORDER
 from vialhouse.operators.record_files import join_files, under_headers
-from vialhouse.operators.rows import latest
+from vialhouse.operators.rows import latest, newer_than
 from vialhouse.plans.marts import build
+from vialhouse.plans.marts.measures import report_unreadable
 from vialhouse.plans.warehouse.archive import SNAPSHOT_KEY, archive_table
-from vialhouse.plans.warehouse.intake import judge_files, parse_files, registered_files
+from vialhouse.plans.warehouse.intake import PUBLISHED, judge_files, new_files, parse_files
+from vialhouse.plans.warehouse.load import base_table
 from vialhouse.schemas import DATASETS, FILE_KEY, Dataset
 from vialhouse.session import run_together
 from vialhouse.sources.inputs import read_files, read_table
+from vialhouse.sources.scratch import frees_scratch, materialize
 from vialhouse.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+_BASE_TABLES = tuple(dataset.table for dataset in DATASETS)
+_BUILT_TABLES = (build.CALENDAR, *build.DERIVED_TABLES)
+
 # The column whose sum is the control total of a table.
 _CONTROL_TOTALS = {
     "appointments": "nb",
@@ -58,16 +65,50 @@ def daily_refresh_restart(
     return warehouse.table("overload_monitoring").read()
 
 
-def summarize(warehouse: Warehouse) -> DataFrame:
+def daily_refresh_next_day(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    second_run: date = date(2022, 1, 1),
+    third_run: date = date(2022, 1, 4),
+) -> DataFrame:
+    """Replay the deliveries as three runs of the daily job on one warehouse, and describe it source by source.
+
+    The second and third run take the files that were received from the given days on.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources, files = read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir)
+    received = F.col("received_at").cast("date")
+    run_of_file = 1 + sum((received >= date_literal(day)).cast("int") for day in (second_run, third_run))
+    for run in (1, 2, 3):
+        DailyRefresh(warehouse).run(sources, files.where(run_of_file == run))
+    return summarize_sources(warehouse).unionByName(summarize(warehouse, _BUILT_TABLES), allowMissingColumns=True)
+
+
+def summarize(warehouse: Warehouse, names: Sequence[str] = (*_BASE_TABLES, *_BUILT_TABLES)) -> DataFrame:
     """One row per base table, dimension and mart, as stored."""
+    tables = (warehouse.table(name).read().agg(*_controls(name)) for name in names)
+    return reduce(DataFrame.union, tables)
+
+
+def summarize_sources(warehouse: Warehouse) -> DataFrame:
+    """One row per source with stored rows: their controls, date and hash, and what became of its good files."""
+    day, status = F.max("execution_date").alias("execution_date"), F.col("status")
+    tables = (warehouse.table(name).read().groupBy("source_id").agg(*_controls(name), day) for name in _BASE_TABLES)
+    stored = reduce(DataFrame.union, tables)
+    hashes = warehouse.table("published_sources").read().select("source_id", F.col("text_md5").alias("stored_hash"))
+    files = warehouse.table("file_log").read().groupBy("source_id").agg(
+        F.count_if(status.isin(*PUBLISHED)).alias("n_published"),
+        F.count_if(status == "unchanged").alias("n_skipped"),
+        F.count_if(status == "late").alias("n_late"),
+    )
+    described = stored.join(hashes, "source_id").join(files, "source_id")
+    return described.select("table_name", *described.drop("table_name").columns)
 
-    def describe(name: str) -> DataFrame:
-        total = F.sum(_CONTROL_TOTALS[name]) if name in _CONTROL_TOTALS else F.lit(None).cast("bigint")
-        columns = F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), total.alias("total")
-        return warehouse.table(name).read().agg(*columns)
 
-    names = [*(dataset.table for dataset in DATASETS), build.CALENDAR, *build.DERIVED_TABLES]
-    return reduce(DataFrame.union, map(describe, names))
+def _controls(name: str) -> list[Column]:
+    total = F.sum(_CONTROL_TOTALS[name]) if name in _CONTROL_TOTALS else F.lit(None).cast("bigint")
+    return [F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), total.alias("total")]
 
 
 class DailyRefresh:
@@ -81,6 +122,7 @@ class DailyRefresh:
         self._hashes = warehouse.table("published_sources")
         self._log = warehouse.table("file_log")
 
+    @frees_scratch
     def run(self, sources: DataFrame, files: DataFrame, stop_after: str | None = None) -> None:
         """Finish any stopped run, then handle the files that ``file_log`` does not list yet.
 
@@ -90,23 +132,29 @@ class DailyRefresh:
             raise ValueError(f"The daily job publishes no table named {stop_after}")
         if self._files.tag() != self._log.tag() and not self._publish(stop_after):
             return
-        files = registered_files(sources, files)
-        if self._log.exists():
-            files = files.join(self._log.read(), "file_id", "left_anti")
-            if files.isEmpty():
-                return
-        published = self._hashes.read() if self._hashes.exists() else None
-        rows = self._rows.replace(parse_files(files, published))
+        has_run = self._log.exists()
+        files = new_files(sources, files, *((self._log.read(), self._hashes.read()) if has_run else ()))
+        if has_run and files.isEmpty():
+            return
+        rows = self._rows.replace(parse_files(files))
         self._files.replace(judge_files(rows), tag=uuid4().hex)
         self._publish(stop_after)
 
-    def _waves(self) -> list[dict[str, Callable[[str], object]]]:
-        """The steps, each under the name of the table that it writes. Those of a wave are independent."""
+    def _waves(self, current: DataFrame | None = None) -> list[dict[str, Callable[[str], object]]]:
+        """The steps, each under the name of the table that it writes. Those of a wave are independent.
+
+        ``current`` holds the rows to load.
+        """
         warehouse = self.warehouse
         rebuild = partial(build.rebuild, warehouse, warehouse.location, self.provider)
         return [
-            {dataset.table: partial(self._load, dataset) for dataset in DATASETS},
-            {build.CALENDAR: lambda run: build.ensure_calendar(warehouse), "reports/failed_files": self._report},
+            {dataset.table: partial(self._load, current, dataset) for dataset in DATASETS},
+            {
+                build.CALENDAR: lambda run: build.ensure_calendar(warehouse),
+                "reports/failed_files": self._report_failed,
+                "reports/late_files": self._report_late,
+                "reports/unreadable_allocations": self._report_unreadable,
+            },
             {**{name: partial(rebuild, name) for name in build.DERIVED_TABLES}, "archive": self._archive},
             {"published_sources": self._store_hashes},
             {"file_log": lambda run: self._log.append(self._files.read(), run)},
@@ -115,7 +163,8 @@ class DailyRefresh:
     def _publish(self, stop_after: str | None) -> bool:
         """Take the steps that the last run has not finished; false if told to stop on the way."""
         run = self._files.tag()
-        for wave in self._waves():
+        current = self._rows_of(materialize(self._last_files(["source_id", "file_name"], "loaded")))
+        for wave in self._waves(current):
             names = list(wave)
             if stop_after in wave:
                 names = names[: names.index(stop_after) + 1]
@@ -126,30 +175,41 @@ class DailyRefresh:
                 return False
         return True
 
-    def _last_loaded(self, *keys: str) -> DataFrame:
-        """The run's last loaded file under each key."""
-        loaded = self._files.read().where(F.col("status") == "loaded").withColumn("execution_date", run_date())
-        return latest(loaded, keys, [*DELIVERY_ORDER, "first_pos", "last_pos"], DELIVERY_ORDER)
+    def _last_files(self, keys: Sequence[str], *statuses: str) -> DataFrame:
+        """Under each key, the run's last file that has one of the statuses."""
+        files = _with_status(self._files.read(), *statuses)
+        return latest(files, keys, [*DELIVERY_ORDER, "text_md5", "first_pos", "last_pos"], DELIVERY_ORDER)
 
     def _rows_of(self, files: DataFrame) -> DataFrame:
-        return join_files(self._rows.read(), files, ["file_id", *FILE_KEY])
+        return join_files(self._rows.read(), files.drop("text_md5"), ["file_id", *FILE_KEY])
 
-    def _load(self, dataset: Dataset, run: str) -> None:
-        current = self._last_loaded("source_id", "file_name")
-        rows = typed_rows(self._rows_of(current), dataset, "source_id", "run_time")
-        self.warehouse.table(dataset.table).upsert(rows, ["source_id"], run)
+    def _load(self, current: DataFrame, dataset: Dataset, run: str) -> None:
+        rows = typed_rows(current, dataset, "source_id", "run_time")
+        base_table(self.warehouse, dataset).upsert(rows, ["source_id"], run)
 
     def _archive(self, run: str) -> None:
+        """A late file is archived too, unless a later one of its day already is."""
         header = per_dataset(DATASETS, lambda dataset: F.lit(",".join(dataset.columns)))
-        files = self._last_loaded(*SNAPSHOT_KEY)
+        files = self._last_files(SNAPSHOT_KEY, "loaded", "late")
+        if self._log.exists():
+            files = newer_than(files, _with_status(self._log.read(), "loaded", "late"), SNAPSHOT_KEY, DELIVERY_ORDER)
         records = under_headers(files.withColumn("header", header), self._rows_of(files), "execution_date")
         archive_table(self.warehouse).upsert(records, SNAPSHOT_KEY, run)
 
-    def _report(self, run: str) -> None:
-        failed = self._files.read().where(~F.col("status").isin("loaded", "unchanged", "outdated"))
+    def _report_failed(self, run: str) -> None:
+        failed = self._files.read().where(~F.col("status").isin(*PUBLISHED, "unchanged", "late"))
         self.warehouse.report("failed_files", failed.select("file_id", *FILE_KEY, "status", "bad_row"))
 
+    def _report_late(self, run: str) -> None:
+        self.warehouse.report("late_files", _with_status(self._files.read(), "late").select("file_id", *FILE_KEY))
+
+    def _report_unreadable(self, run: str) -> None:
+        report_unreadable(self.warehouse, self.warehouse.table("allocations").read(), "source_id")
+
     def _store_hashes(self, run: str) -> None:
-        good = self._files.read().where(F.col("status").isin("loaded", "unchanged"))
-        newest = latest(good, ["source_id"], [*DELIVERY_ORDER, "text_md5"], DELIVERY_ORDER)
+        newest = self._last_files(["source_id"], "loaded", "unchanged").drop("first_pos", "last_pos")
         self._hashes.upsert(newest, ["source_id"], run)
+
+
+def _with_status(files: DataFrame, *statuses: str) -> DataFrame:
+    return files.where(F.col("status").isin(*statuses)).withColumn("execution_date", run_date())

@@ -3,34 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialhouse.functions.dates import run_stamp
+from vialhouse.functions.dates import run_date, run_stamp
 from vialhouse.operators import payloads
 from vialhouse.operators.binding import per_dataset, records_of, with_faults
 from vialhouse.operators.payloads import DELIVERY_ORDER
 from vialhouse.operators.record_files import extent
-from vialhouse.operators.rows import with_costly_column
+from vialhouse.operators.rows import latest, with_costly_column
+from vialhouse.plans.warehouse.archive import SNAPSHOT_KEY
 from vialhouse.schemas import DATASETS, FILE_KEY
 from vialhouse.sources.inputs import read_files, read_table
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 
-_FILE_FACTS = (*FILE_KEY, "text_md5", "stored_hash", "error")
+_FILE_FACTS = (*FILE_KEY, "text_md5", "stored_hash", "is_late", "error")
 
+# The statuses of the files that took their source's place, if only until a later one of that day did.
+PUBLISHED = ("loaded", "superseded")
 
+
+@frees_scratch
 def daily_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run on an empty warehouse: whether the daily job would load, skip or reject each file."""
-    files = registered_files(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
-    return judge_files(parse_files(files, None)).select("file_id", *FILE_KEY, "status", "bad_row")
+    files = new_files(read_table(spark, data_dir, "feed_sources"), read_files(spark, data_dir))
+    return judge_files(parse_files(files)).select("file_id", *FILE_KEY, "status", "bad_row")
+
 
+def new_files(
+    sources: DataFrame, files: DataFrame, log: DataFrame | None = None, published: DataFrame | None = None
+) -> DataFrame:
+    """The files that ``log`` does not list, of the sources that are registered under one of the six datasets.
 
-def registered_files(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """The files of the sources that are registered under one of the six datasets."""
-    named = sources.select("source_id", F.concat("dataset", F.lit(".csv")).alias("file_name"))
-    return files.join(records_of(named, DATASETS), "source_id")
+    ``published`` has each source's newest good file. Its hash becomes ``stored_hash``, and a file
+    that sorts before it ``is_late``.
+    """
+    named = records_of(sources.select("source_id", F.concat("dataset", F.lit(".csv")).alias("file_name")), DATASETS)
+    if published is None:
+        blank = {"stored_hash": F.lit(None).cast("string"), "is_late": F.lit(False)}
+        return payloads.pending_files(files, named, log).withColumns(blank)
+    order = F.struct(*DELIVERY_ORDER)
+    state = published.select("source_id", order.alias("published"), F.col("text_md5").alias("stored_hash"))
+    is_late = F.coalesce(order < F.col("published"), F.lit(False))
+    pending = payloads.pending_files(files, named.join(state, "source_id", "left"), log)
+    return pending.withColumns({"is_late": is_late, "is_first": F.col("is_first") & ~is_late})
 
 
-def parse_files(files: DataFrame, published: DataFrame | None) -> DataFrame:
-    """One row per data record, numbered, stamped and checked; a file that is not parsed has a single row."""
-    split = payloads.with_records(_texts_to_parse(files, published))
+def parse_files(files: DataFrame) -> DataFrame:
+    """One row per data record of ``new_files``, numbered, stamped and checked; an unparsed file has a single row."""
+    split = payloads.with_records(payloads.with_new_text(files, "stored_hash"))
     expected_width = per_dataset(DATASETS, lambda dataset: F.lit(len(dataset.columns) - 2))
     misfit = F.when(F.col("n_rows") == 0, "no_rows").when(F.col("n_columns") != expected_width, "width")
     screened = split.withColumns(
@@ -49,30 +67,18 @@ def parse_files(files: DataFrame, published: DataFrame | None) -> DataFrame:
 def judge_files(rows: DataFrame) -> DataFrame:
     """One row per file of ``parse_files``, whose ``status`` is as if the files had come one at a time.
 
-    It is ``loaded``, ``unchanged``, ``outdated`` (a newer file is already published) or a failure.
+    It is ``loaded``, ``superseded`` (by a file that is loaded later on the same day), ``unchanged``,
+    ``late`` (an earlier run had a newer good file) or a failure.
     """
     first_bad = F.min(F.when(F.col("fault").isNotNull(), F.col("record_pos"))).alias("bad_row")
-    error = F.coalesce("error", F.when(F.col("bad_row").isNotNull(), "bad_value"))
+    error = F.coalesce("error", F.when(F.col("bad_row").isNotNull(), "bad_value").when(F.col("is_late"), "late"))
     files = rows.groupBy("file_id", *_FILE_FACTS).agg(*extent(), first_bad).withColumn("error", error)
-    status = F.coalesce("error", F.when(F.col("unchanged"), "unchanged"), F.lit("loaded"))
-    return payloads.with_unchanged(files, "stored_hash").select(
-        "file_id", *FILE_KEY, "text_md5", status.alias("status"), "bad_row", "first_pos", "last_pos"
-    )
+    passed_over = F.coalesce("error", F.when(F.col("unchanged"), "unchanged"))
+    files = materialize(payloads.with_unchanged(files, "stored_hash").withColumn("status", passed_over))
 
-
-def _texts_to_parse(files: DataFrame, published: DataFrame | None) -> DataFrame:
-    """Decode the files, but withhold a text that is older than the published one or directly repeats it."""
-    if published is None:
-        return payloads.with_text(files).withColumn("stored_hash", F.lit(None).cast("string"))
-    order = F.struct(*DELIVERY_ORDER)
-    first_new = files.groupBy("source_id").agg(F.min(order).alias("first_new"))
-    state = published.select("source_id", order.alias("published"), F.col("text_md5").alias("stored_hash"))
-    texts = payloads.with_text(files.join(materialize(state.join(first_new, "source_id")), "source_id", "left"))
-    outdated = order < F.col("published")
-    repeats = (order == F.col("first_new")) & (F.col("text_md5") == F.col("stored_hash"))
-    return texts.withColumns(
-        {
-            "text": F.when(outdated | repeats, None).otherwise(F.col("text")),
-            "error": F.coalesce("error", F.when(outdated, "outdated")),
-        }
+    published = files.where(F.col("status").isNull()).withColumn("execution_date", run_date())
+    lasts = latest(published, SNAPSHOT_KEY, ["file_id"], DELIVERY_ORDER).selectExpr("file_id", "'loaded' AS last")
+    status = F.coalesce("status", "last", F.lit("superseded"))
+    return files.join(lasts, "file_id", "left").select(
+        "file_id", *FILE_KEY, "text_md5", status.alias("status"), "bad_row", "first_pos", "last_pos"
     )

@@ -28,16 +28,20 @@ from vialhouse.schemas import (
 )
 from vialhouse.session import run_together
 from vialhouse.sources.inputs import read_records, read_table
-from vialhouse.sources.scratch import materialize, temporary
-from vialhouse.sources.tables import Warehouse
+from vialhouse.sources.scratch import frees_scratch, materialize, temporary
+from vialhouse.sources.tables import Table, Warehouse
 
 _FEED_KEY = ("source_id", "file_name")
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all six base tables, and account for every file against the rows now stored."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    files = load_files(read_records(spark, data_dir, "transformed_records"), DATASETS, warehouse)
+    return load_all(read_records(spark, data_dir, "transformed_records"), Warehouse(spark, warehouse_dir))
+
+
+def load_all(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the six base tables. Each file is then ``current``, ``superseded`` or ``rejected``."""
+    files = load_files(records, DATASETS, warehouse)
     stored = _stored_rows(warehouse, DATASETS).groupBy(*FILE_KEY).count()
     status = (
         F.when(F.col("fault").isNotNull(), "rejected").when(F.col("count") > 0, "current").otherwise("superseded")
@@ -81,6 +85,7 @@ def load_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return _load_one(spark, data_dir, warehouse_dir, COVERAGE)
 
 
+@frees_scratch
 def table_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the current gazetteer files to a table that starts as the gazetteer, keeping repeats.
 
@@ -104,6 +109,11 @@ def table_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     )
 
 
+def base_table(warehouse: Warehouse, dataset: Dataset) -> Table:
+    """A base table, in buckets by source, so that a load rewrites only those of the sources that delivered."""
+    return warehouse.bucketed_table(dataset.table, "source_id")
+
+
 def load_files(records: DataFrame, datasets: Sequence[Dataset], warehouse: Warehouse) -> DataFrame:
     """Bring the datasets' base tables up to date, and return the verdict on each file."""
     files = materialize(judge_files(records, datasets))
@@ -114,7 +124,7 @@ def load_files(records: DataFrame, datasets: Sequence[Dataset], warehouse: Wareh
     current = data_records(records, fresh).select(*FILE_KEY, "record")
 
     def load(routed: DataFrame, dataset: Dataset) -> None:
-        warehouse.table(dataset.table).upsert(typed_rows(routed, dataset, "source_id", "run_time"), ["source_id"])
+        base_table(warehouse, dataset).upsert(typed_rows(routed, dataset, "source_id", "run_time"), ["source_id"])
 
     # For several tables, one pass sorts the records into a folder each, so that no load reads the others' data.
     with temporary(current, "file_name") if len(datasets) > 1 else nullcontext(current) as routed:
@@ -134,6 +144,7 @@ def report_rejected(warehouse: Warehouse, files: DataFrame) -> None:
     warehouse.report("rejected_files", files.where(F.col("fault").isNotNull()).select(*FILE_KEY, "fault"))
 
 
+@frees_scratch
 def _load_one(spark: SparkSession, data_dir: str, warehouse_dir: str | None, dataset: Dataset) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     load_files(read_records(spark, data_dir, "transformed_records"), [dataset], warehouse)

@@ -2,11 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vialhouse.sources.scratch import materialize
+from vialhouse.functions.delimited import all_records
+from vialhouse.schemas import FILE_KEY
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash, trim spaces and rewrite line ends.
 _DIALECT = {
@@ -18,10 +19,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_RECORDS_PER_PART = 500_000
-
-# A file is cut between parts only at multiples of 2**16 records, so most files stay in one piece.
-_UNBROKEN_BITS = 16
+RECORDS_PER_PART = 250_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -39,33 +37,38 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)
 
 
-def export_records(records: DataFrame, folder: str, per_source: bool = False) -> None:
-    """Write stored files as CSV text. Each has its header at position 0, and a hash of it as ``layout``.
+def export_records(records: DataFrame, folder: str) -> None:
+    """Write every stored file, whose header is at position 0, as CSV text of its own.
 
-    Sources that share a file name, run and header are written one after the other into the same
-    part files, each of which starts with that header. ``per_source`` gives every source its own
-    folder instead, which suits a few publishers but not millions.
+    A file becomes ``file_name=<name>/run_time=<run>/part=source_<id>.<number>/``, with ``.file_<id>``
+    before the number if the records have a ``file_id``. Each part holds the next ``RECORDS_PER_PART``
+    positions, so the parts in the order of their names are the file, and many tasks write a huge one.
     """
-    folders = ["file_name", "run_time", *(["source_id"] if per_source else [])]
-    sizes = materialize(records.groupBy(*folders, "layout").count())
-    n_records = sizes.agg(F.sum("count")).first()[0] or 0
-    n_tasks = max(records.sparkSession.sparkContext.defaultParallelism, n_records // _RECORDS_PER_PART)
-    sized = records.join(sizes, [*folders, "layout"]).withColumn("n_parts", F.ceil(F.col("count") / _RECORDS_PER_PART))
-
-    stretch = F.xxhash64("source_id", F.shiftright("record_pos", _UNBROKEN_BITS))
-    lines = sized.where("record_pos > 0").withColumns(
-        {"part": F.pmod(stretch, "n_parts"), "place": F.struct("source_id", "record_pos")}
-    )
-    headers = (
-        sized.where("record_pos = 0")
-        .select(*folders, "layout", "n_parts", "record")
-        .distinct()
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    )
-    ordered = (
-        lines.unionByName(headers, allowMissingColumns=True)
-        .select(*folders, F.shiftrightunsigned(F.xxhash64("layout", "part"), 1).alias("part"), "place", "record")
-        .repartition(n_tasks, *folders, "part")
-        .sortWithinPartitions(*folders, "part", F.asc_nulls_first("place"))
+    attempt = [F.format_string("file_%d", "file_id")] if "file_id" in records.columns else []
+    number = F.format_string("%08d", F.floor(F.col("record_pos") / RECORDS_PER_PART))
+    part = F.concat_ws(".", F.format_string("source_%d", "source_id"), *attempt, number)
+    folders = ["file_name", "run_time", "part"]
+    # The cost lies in the number of files, so tasks are not merged just because they hold few bytes.
+    n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = records.withColumn("part", part).repartition(n_tasks, *folders)
+    ordered = parts.sortWithinPartitions(*folders, "record_pos")
+    ordered.select(*folders, "record").write.partitionBy(*folders).text(folder)
+
+
+def read_exported(spark: SparkSession, folder: str) -> DataFrame:
+    """The records in a folder of ``export_records``, with their ``file_id`` or null. Positions may have gaps."""
+    schema = "value string, file_name string, run_time timestamp_ntz, part string"
+
+    def number_in(pattern: str) -> Column:
+        return F.regexp_extract("part", pattern, 1).try_cast("bigint")
+
+    records = spark.read.schema(schema).text(folder, wholetext=True).withColumns(
+        {
+            "source_id": number_in(r"source_(-?\d+)"),
+            "file_id": number_in(r"file_(-?\d+)"),
+            "first_pos": F.shiftleft(number_in(r"(\d+)$"), 32),
+        }
     )
-    ordered.drop("place").write.partitionBy(*folders, "part").text(folder)
+    records = records.select(*FILE_KEY, "file_id", "first_pos", F.posexplode(all_records(F.col("value"))))
+    position = (F.col("first_pos") + F.col("pos")).alias("record_pos")
+    return records.select(*FILE_KEY, position, F.col("col").alias("record"), "file_id")

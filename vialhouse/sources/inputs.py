@@ -25,9 +25,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files for decoding and parsing, spread out if they are packed into fewer files than cores."""
-    files = read_table(spark, data_dir, "feed_files")
-    return spread(files, "file_id") if len(files.inputFiles()) < spark.sparkContext.defaultParallelism else files
+    """The landed files for decoding and parsing."""
+    return fill_cores(read_table(spark, data_dir, "feed_files"), "file_id")
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

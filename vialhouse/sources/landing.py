@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vialhouse.functions.delimited import split_records
+from vialhouse.functions.delimited import all_records
 from vialhouse.operators.rows import conform
 from vialhouse.schemas import INPUTS, RECORDS
 from vialhouse.sources.folders import Folder
@@ -14,8 +14,6 @@ from vialhouse.sources.folders import Folder
 DOWNLOADS = """file_id bigint, source_id bigint, run_time timestamp_ntz, received_at timestamp_ntz,
     path string, n_bytes bigint"""
 
-_ANY_WIDTH = 1 << 30
-
 
 def read_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     """Give each logged download its bytes, in the shape of ``feed_files``.
@@ -43,8 +41,7 @@ def read_record_folder(
         "value", "_metadata.file_name", F.col("_metadata.file_block_start").alias("split")
     )
     if multi_line:
-        found = split_records(F.col("value"), F.lit(","), F.lit(_ANY_WIDTH))
-        records = text.select("file_name", F.posexplode(found).alias("record_pos", "record"))
+        records = text.select("file_name", F.posexplode(all_records(F.col("value"))).alias("record_pos", "record"))
     else:
         # A split has at most one line more than it has bytes, so these positions follow file order.
         line = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("read_order"))
