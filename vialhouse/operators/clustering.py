@@ -1,105 +1,101 @@
 """K-means on coordinates, with a good start and no empty cluster.
 
-A single k-means run can end far from the best grouping, and each further run on the cluster costs
-dozens of passes. So Spark first reduces the points to a few thousand weighted grid cells, many
-starts are tried on that summary, and only the best one is refined on all points.
+A single k-means run can end far from the best grouping, and each further run would cost dozens of
+passes. So several k-means++ starts advance side by side, all in one aggregation over all points per
+step, and the best one is then refined alone. Nothing but hubs is ever collected.
 """
 
-import numpy as np
+import json
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialhouse.sources.scratch import temporary
+
 Point = tuple[float, float]
 
-# Cell sizes in degrees, down to a few millimetres. The coarsest covers the globe in 1,100 cells.
-_GRIDS = [8 / 4**level for level in range(15)]
-_MAX_CELLS = 4096
-_STARTS = 16
+_AXES = ("latitude", "longitude")
+_STARTS = 12
+_SHARED_STEPS = 4
 _MAX_STEPS = 300
 
 
+class _Step(NamedTuple):
+    """The sum of squares before a step, the hubs after it, and how far they moved at most."""
+
+    cost: float
+    hubs: list[Point]
+    shift: float
+
+
 def find_hubs(points: DataFrame, k: int, tolerance: float = 0.01, seed: int = 0) -> list[Point]:
     """The hubs of ``k`` clusters of ``latitude`` and ``longitude``, or one per distinct point if fewer.
 
     Each hub is the nearest one of some points, and lies within ``tolerance`` degrees of their mean.
     """
-    cells = _summarize(points)
-    if not len(cells):
-        return []
-    random = np.random.default_rng(seed)
-    _, hubs = min(_weighted_k_means(cells[:, :2], cells[:, 2], k, random) for _ in range(_STARTS))
-    for _ in range(_MAX_STEPS):
-        farthest = F.max(F.struct("_distance", "latitude", "longitude")).alias("farthest")
-        areas = _assign(points, hubs).groupBy("area").agg(*_means(), farthest).collect()
-        areas.sort(key=lambda row: row.area)
-        moved = [(row.latitude, row.longitude) for row in areas]
-        outliers = sorted((tuple(row.farthest) for row in areas if row.farthest[0] > 0), reverse=True)
-        moved += [outlier[1:] for outlier in outliers[: k - len(areas)]]
-        if len(areas) == len(hubs) == len(moved) and np.hypot(*np.subtract(moved, hubs).T).max() <= tolerance:
-            return hubs
-        hubs = moved
+    with temporary(points.groupBy(*_AXES).agg(F.count("*").alias("weight"))) as weighted:
+        starts = _seed(weighted, k, seed)
+        if not starts[0]:
+            return []
+        for number in range(_MAX_STEPS):
+            steps = _advance(weighted, starts)
+            if len(starts) == 1 and steps[0].shift <= tolerance:
+                return starts[0]
+            starts = [step.hubs for step in (steps if number < _SHARED_STEPS else [min(steps)])]
     raise RuntimeError(f"The hubs did not settle in {_MAX_STEPS} steps")
 
 
 def with_nearest_hub(points: DataFrame, hubs: list[Point]) -> DataFrame:
     """Add ``area``, the index of each point's nearest hub, and that hub's coordinates."""
-    hub = F.get(_as_array(hubs), "area")
-    return _assign(points, hubs).withColumns({"hub_latitude": hub[0], "hub_longitude": hub[1]}).drop("_distance")
-
-
-def _as_array(hubs: list[Point]) -> Column:
-    return F.lit([list(hub) for hub in hubs]).cast("array<array<double>>")
+    hub = F.get("_hubs", "area")
+    assigned = _assign(points, [hubs]).withColumns({"hub_latitude": hub[0], "hub_longitude": hub[1]})
+    return assigned.drop("_start", "_hubs", "_distance")
+
+
+def _seed(points: DataFrame, k: int, seed: int) -> list[list[Point]]:
+    """Each pass draws a hub for every start by weight times squared distance, as the first of exponential clocks."""
+    starts = [[] for _ in range(_STARTS)]
+    for number in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*_AXES, "_start", F.lit(number), F.lit(seed)), 12) + 0.5) / 2**52
+        clock = F.try_divide(-F.log(uniform), F.col("weight") * F.coalesce("_distance", F.lit(1.0)))
+        for start, drawn in _assign(points, starts).groupBy("_start").agg(F.min_by(F.struct(*_AXES), clock)).collect():
+            starts[start] += [tuple(drawn)] if drawn else []
+    return starts
+
+
+def _advance(points: DataFrame, starts: Sequence[list[Point]]) -> list[_Step]:
+    """Move every start's hubs to the means of their points. A hub without any moves to a far-off point."""
+    cost = F.sum(F.col("weight") * F.col("_distance")).alias("cost")
+    farthest = F.max(F.struct("_distance", *_AXES)).alias("farthest")
+    rows = _assign(points, starts).groupBy("_start", "area").agg(*map(_mean, _AXES), cost, farthest).collect()
+    steps = []
+    for start, hubs in enumerate(starts):
+        areas = sorted(row for row in rows if row["_start"] == start)
+        outliers = sorted((tuple(row.farthest) for row in areas if row.farthest[0] > 0), reverse=True)
+        moved = [(row.latitude, row.longitude) for row in areas]
+        moved += [outlier[1:] for outlier in outliers[: len(hubs) - len(areas)]]
+        shift = max(map(math.dist, hubs, moved)) if len(areas) == len(hubs) else math.inf
+        steps.append(_Step(sum(row.cost for row in areas), moved, shift))
+    return steps
 
 
-def _assign(points: DataFrame, hubs: list[Point]) -> DataFrame:
-    squared = F.transform(
-        _as_array(hubs), lambda hub: (F.col("latitude") - hub[0]) ** 2 + (F.col("longitude") - hub[1]) ** 2
-    )
+def _assign(points: DataFrame, starts: Sequence[list[Point]]) -> DataFrame:
+    """Each point once per ``_start``, with the ``area`` of its nearest hub and the squared ``_distance`` to it."""
+    all_hubs = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    squared = F.expr("transform(_hubs, hub -> pow(latitude - hub[0], 2) + pow(longitude - hub[1], 2))")
     return (
-        points.withColumn("_squared", squared)
+        points.select("*", F.posexplode(all_hubs).alias("_start", "_hubs"))
+        .withColumn("_squared", squared)
         .withColumn("_distance", F.array_min("_squared"))
         .withColumn("area", (F.array_position("_squared", F.col("_distance")) - 1).cast("int"))
         .drop("_squared")
     )
 
 
-def _means() -> list[Column]:
-    """Clamped, so that rounding cannot move the mean of equal points off them."""
-    return [
-        F.greatest(F.least(F.avg(axis), F.max(axis)), F.min(axis)).alias(axis) for axis in ("latitude", "longitude")
-    ]
-
-
-def _summarize(points: DataFrame) -> np.ndarray:
-    """Mean latitude, mean longitude and count for the cells of the finest grid that has few enough."""
-    grids = [F.xxhash64(F.floor(F.col("latitude") / size), F.floor(F.col("longitude") / size)) for size in _GRIDS]
-    grids.append(F.xxhash64("latitude", "longitude"))
-    occupied = points.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(cell)) for cell in grids)).first()
-    finest = [cell for cell, n_cells in zip(grids, occupied, strict=True) if n_cells <= _MAX_CELLS][-1]
-    cells = points.groupBy(finest.alias("cell")).agg(*_means(), F.count("*")).drop("cell")
-    return np.array(sorted(cells.collect()), dtype=float)
-
-
-def _weighted_k_means(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[Point]]:
-    """One converged k-means++ run on the summary: its sum of squares and its hubs."""
-
-    def squared_to(hubs: np.ndarray) -> np.ndarray:
-        return (cells[:, :1] - hubs[:, 0]) ** 2 + (cells[:, 1:] - hubs[:, 1]) ** 2
-
-    hubs, pull = np.empty((0, 2)), weights
-    while len(hubs) < k and pull.any():
-        hubs = np.vstack([hubs, random.choice(cells, p=pull / pull.sum())])
-        pull = weights * squared_to(hubs).min(axis=1)
-
-    owner = None
-    for _ in range(_MAX_STEPS):
-        before, owner = owner, squared_to(hubs).argmin(axis=1)
-        if np.array_equal(before, owner):
-            break
-        mass = np.bincount(owner, weights, len(hubs))
-        for axis in (0, 1):
-            moment = np.bincount(owner, weights * cells[:, axis], len(hubs))
-            np.divide(moment, mass, out=hubs[:, axis], where=mass > 0)
-    return float(weights @ squared_to(hubs).min(axis=1)), sorted(map(tuple, hubs.tolist()))
+def _mean(axis: str) -> Column:
+    """Clamped, so that rounding cannot move the mean of a single point off it."""
+    mean = F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")
+    return F.greatest(F.least(mean, F.max(axis)), F.min(axis)).alias(axis)

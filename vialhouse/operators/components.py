@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 
 # How many Arrow batches of edges a task holds at a time.
 _BATCHES_IN_MEMORY = 100
 
 
+@frees_scratch
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each distinct ``node`` its ``component``, named by its least node, and that component's ``size``.
 

@@ -5,25 +5,32 @@ has intact, at most ``k`` places away. So only the candidates that share one of
 rarest chunks need their distance computed (Qin et al., "Efficient exact edit similarity query
 processing with the asymmetric signature scheme", 2011).
 
-A name that has too few rare chunks, because it is mostly a stock phrase, is searched one edit
-further in each pass, and stops at its first match before it has to use the common ones.
+A name that is mostly a stock phrase has too few rare chunks, and a common one would pair it with
+its whole group. It is looked up by its most telling stretch instead: with ``k`` characters deleted,
+that equals a nearby stretch of the other name with ``k`` deleted, and the two lengths differ by
+``k`` at most. Such names are searched one edit further in each pass, and stop at their first match.
 """
 
+import json
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialhouse.operators.rows import spread
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 
 _CHUNK = 3
 
-# A gram that more candidates than this share is common, and they are salted into lots of this size.
-_LOT = 64
+# A gram is common if more candidates than this share it.
+_COMMON_ABOVE = 64
 
 _NAME_KEY = ["group", "name"]
 _GRAM_KEY = ["group", "gram", "at"]
+_PAIR = [*_NAME_KEY, "sketch", "reach", "id", "other", "other_sketch"]
 
 
+@frees_scratch
 def closest_names(wanted: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
     """For each wanted ``group`` and ``name``, the closest candidate's ``id`` and its ``distance``.
 
@@ -33,26 +40,43 @@ def closest_names(wanted: DataFrame, candidates: DataFrame, max_distance: int) -
     candidates = candidates.groupBy(*_NAME_KEY).agg(F.min("id").alias("id"))
     equal = materialize(wanted.select(*_NAME_KEY).distinct().join(candidates, _NAME_KEY, "left"))
     is_matched = F.col("id").isNotNull()
-    matches, pending = equal.where(is_matched).withColumn("distance", F.lit(0)), equal.where(~is_matched)
+    matches = equal.where(is_matched).withColumn("distance", F.lit(0))
+    pending = equal.where(~is_matched).select(*_NAME_KEY, F.lit(0).alias("reach"))
 
     relevant = candidates.join(materialize(pending.select("group").distinct()), "group", "left_semi")
-    grams = _grams(spread(relevant, F.xxhash64(*_NAME_KEY)), max_distance)
-    common = materialize(grams.groupBy(*_GRAM_KEY).count().where(F.col("count") > _LOT))
-    index = grams.join(common, _GRAM_KEY, "left").withColumn("lot", F.pmod(F.xxhash64("other"), _n_lots()))
-
-    for at_least in range(1, max_distance + 1):
-        if pending.isEmpty():
-            break
-        probes = _rarest_chunks(spread(pending.select(*_NAME_KEY), *_NAME_KEY), common, at_least, max_distance)
-        searched = materialize(_search(probes, index, max_distance))
+    others = spread(relevant, F.xxhash64(*_NAME_KEY)).select(
+        "group",
+        "id",
+        F.col("name").alias("other"),
+        _sketch().alias("other_sketch"),
+        _padded(max_distance).alias("padded"),
+    )
+    grams = others.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("padded") - _CHUNK + 1)))
+    grams = grams.withColumn("gram", F.substring("padded", F.col("at"), _CHUNK))
+    common = materialize(grams.groupBy(*_GRAM_KEY).count().where(F.col("count") > _COMMON_ABOVE))
+
+    for edits in range(1, max_distance + 1):
+        due = pending.where(F.col("reach") < edits).drop("reach")
+        if due.isEmpty():
+            continue
+        names = materialize(_describe(spread(due, *_NAME_KEY), common, edits, max_distance))
+        has_rare_chunks = F.size("rare") > edits
+        pairs = _by_rare_chunks(names.where(has_rare_chunks), grams, max_distance).unionByName(
+            _by_stretch(names.where(~has_rare_chunks), others, edits, max_distance)
+        )
+        searched = materialize(names.select(*_NAME_KEY, "reach").join(_best(pairs, max_distance), _NAME_KEY, "left"))
         matches = matches.unionByName(searched.where(is_matched).drop("reach"))
-        pending = searched.where(~is_matched & (F.col("reach") < max_distance))
+        pending = pending.where(F.col("reach") >= edits).union(searched.where(~is_matched).select(*pending.columns))
     return matches
 
 
+def _stretch_chunks(max_distance: int) -> int:
+    return max(max_distance, 3)
+
+
 def _padded(max_distance: int) -> Column:
     """The same suffix on both names leaves their distance as it is, and gives short names enough chunks."""
-    return F.concat("name", F.lit(" " * _CHUNK * (max_distance + 1)))
+    return F.concat("name", F.lit(" " * _CHUNK * (_stretch_chunks(max_distance) + 1)))
 
 
 def _sketch() -> Column:
@@ -61,56 +85,70 @@ def _sketch() -> Column:
     return F.expr(f"aggregate(sequence(1, length(name) + 1), 0L, (bits, at) -> {flip})")
 
 
-def _n_lots() -> Column:
-    return F.coalesce(F.ceil(F.col("count") / _LOT), F.lit(1))
-
+def _describe(names: DataFrame, common: DataFrame, edits: int, max_distance: int) -> DataFrame:
+    """Each name with the starts of its ``rare`` chunks and of its most telling ``stretch``.
 
-def _grams(candidates: DataFrame, max_distance: int) -> DataFrame:
-    """Every stretch of chunk length in every candidate, with its position ``at``."""
-    padded = _padded(max_distance)
-    return (
-        candidates.withColumn("other_sketch", _sketch())
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1)))
-        .withColumn("gram", F.substring(padded, F.col("at"), _CHUNK))
-        .withColumnRenamed("name", "other")
-    )
-
-
-def _rarest_chunks(names: DataFrame, common: DataFrame, at_least: int, max_distance: int) -> DataFrame:
-    """What to look up for each name, to find every candidate within its ``reach`` in edits.
-
-    The reach is ``at_least``, or more where that takes no common chunk.
+    It is searched up to its ``reach``: ``edits``, or more if it has enough rare chunks for that.
     """
-    padded, start, rank = _padded(max_distance), F.col("start"), F.col("rank")
-    starts = F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1, F.lit(_CHUNK))
-    name = Window.partitionBy(*_NAME_KEY)
+    padded, start = _padded(max_distance), F.col("start")
+    stretch = Window.partitionBy(*_NAME_KEY).orderBy("start").rowsBetween(0, _stretch_chunks(max_distance) - 1)
+    rare = F.sort_array(F.collect_list(F.when(F.col("cost").isNull(), start)))
+    telling = F.min(F.when(start <= F.length("name") + 1, F.struct("stretch_cost", start)))["start"]
     return (
-        names.withColumn("sketch", _sketch())
-        .withColumn("start", F.explode(starts))
+        names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(padded) - _CHUNK + 1, F.lit(_CHUNK))))
         .withColumn("gram", F.substring(padded, start, _CHUNK))
         .withColumn("at", F.explode(F.sequence(start - max_distance, start + max_distance)))
         .join(common, _GRAM_KEY, "left")
-        .withColumn("cost", F.sum("count").over(name.orderBy("start").rangeBetween(0, 0)))
-        .withColumn("rank", F.dense_rank().over(name.orderBy(F.asc_nulls_first("cost"), "start")) - 1)
-        .where((rank <= at_least) | ((rank <= max_distance) & F.col("cost").isNull()))
-        .withColumn("reach", F.max(rank).over(name))
-        .where(F.abs(F.col("at") - start) <= F.col("reach"))
-        .select("name", "sketch", "reach", *_GRAM_KEY, F.explode(F.sequence(F.lit(0), _n_lots() - 1)).alias("lot"))
+        .groupBy(*_NAME_KEY, "start")
+        .agg(F.log(F.sum("count")).alias("cost"))
+        .withColumn("stretch_cost", F.sum("cost").over(stretch))
+        .groupBy(*_NAME_KEY)
+        .agg(F.slice(rare, 1, max_distance + 1).alias("rare"), telling.alias("stretch"))
+        .withColumns({"reach": F.greatest(F.size("rare") - 1, F.lit(edits)), "sketch": _sketch()})
     )
 
 
-def _search(probes: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
-    """Each name with the ``id`` and ``distance`` of the best candidate within its reach, or nulls."""
-    distance = F.col("distance")
-    plausible = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 4 * F.col("reach")
-    measured = F.when(plausible, F.levenshtein("name", "other", max_distance))
-    best = F.min(F.when(distance.between(0, F.col("reach")), F.struct(distance, "id")))
-    # Spark does not see that the index is many times the size of its input, and would broadcast it.
-    return (
-        probes.join(index.hint("merge"), [*_GRAM_KEY, "lot"], "left")
-        .groupBy(*_NAME_KEY, "reach", measured.alias("distance"))
-        .agg(F.min("id").alias("id"))
-        .groupBy(*_NAME_KEY, "reach")
-        .agg(best.alias("best"))
-        .select(*_NAME_KEY, "reach", "best.*")
+def _by_rare_chunks(names: DataFrame, grams: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs in which the candidate has one of the name's rare chunks within reach."""
+    start, reach = F.col("start"), F.col("reach")
+    probes = (
+        names.withColumn("start", F.explode("rare"))
+        .withColumn("gram", F.substring(_padded(max_distance), start, _CHUNK))
+        .withColumn("at", F.explode(F.sequence(start - reach, start + reach)))
+    )
+    # Spark does not see that the grams are many times the size of their input, and would broadcast them.
+    return probes.join(grams.hint("merge"), _GRAM_KEY).select(_PAIR)
+
+
+def _by_stretch(names: DataFrame, others: DataFrame, edits: int, max_distance: int) -> DataFrame:
+    """Pairs of close lengths that share a remnant of the name's stretch. Only the places asked for are indexed."""
+    width, stretch, length = _CHUNK * _stretch_chunks(max_distance), F.col("stretch"), F.length("name")
+    choices = list(combinations(range(1, width + 1), width - edits))
+
+    def remnants(kept: list[tuple[int, ...]]) -> Column:
+        def remnant(places: Column) -> Column:
+            return F.concat(*(F.substring("text", places[at], 1) for at in range(width - edits)))
+
+        listed = F.from_json(F.lit(json.dumps(kept)), "array<array<int>>")
+        return F.explode(F.array_distinct(F.transform(listed, remnant)))
+
+    names = names.withColumn("length", F.explode(F.sequence(length - edits, length + edits)))
+    asked = names.select("group", "length", F.explode(F.sequence(stretch - edits, stretch + edits)).alias("at"))
+    probes = names.withColumn("text", F.substring(_padded(max_distance), stretch, width))
+    index = (
+        others.withColumn("length", F.length("other"))
+        .join(asked.where(F.col("at") > 0).distinct(), ["group", "length"])
+        .withColumn("text", F.rpad(F.substring("padded", F.col("at"), width), width, " "))
     )
+    probes = spread(probes, *_NAME_KEY).withColumn("remnant", remnants(choices))
+    index = spread(index, "group", "other").withColumn("remnant", remnants([kept for kept in choices if kept[0] == 1]))
+    return probes.join(index.hint("merge"), ["group", "length", "remnant"]).select(_PAIR)
+
+
+def _best(pairs: DataFrame, max_distance: int) -> DataFrame:
+    """The ``id`` and ``distance`` of each name's best candidate within its reach."""
+    plausible = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 4 * F.col("reach")
+    measured = pairs.withColumn("distance", F.when(plausible, F.levenshtein("name", "other", max_distance)))
+    within_reach = measured.where(F.col("distance").between(0, F.col("reach")))
+    best = within_reach.groupBy(*_NAME_KEY).agg(F.min(F.struct("distance", "id")).alias("best"))
+    return best.select(*_NAME_KEY, "best.*")

@@ -16,7 +16,7 @@ from vialhouse.functions.aggregates import total
 from vialhouse.functions.geo import cartesian_km, chord_km, great_circle_km
 from vialhouse.operators.rows import spread
 from vialhouse.session import run_together
-from vialhouse.sources.scratch import materialize
+from vialhouse.sources.scratch import frees_scratch, materialize
 
 # Level 0 is one cell of 512 degrees, each level cuts a cell into 8 by 8, and the last is about 5 cm.
 _ROOT_DEGREES = 512
@@ -29,6 +29,7 @@ _SLACK_KM = 1e-6
 _AXES = ("x", "y", "z")
 
 
+@frees_scratch
 def nearest_sites(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """For each ``place``: the nearest ``site`` (ties to the least), its ``distance_km`` and ``n_within``.
 

@@ -38,8 +38,13 @@ def distinct_dates(rows: DataFrame, day: Column) -> list[date | None]:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all cores. Spark sizes tasks by bytes, which misjudges rows that are costly or fan out."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Deal rows out to all cores, or to as many shuffle partitions as the session sets if those are more.
+
+    Spark sizes tasks by bytes, which misjudges rows that are costly or fan out.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:

@@ -3,10 +3,7 @@
 A centre-week whose demand or doses are unknown is not overloaded, and neither gives nor takes.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialhouse.functions.aggregates import ratio
@@ -139,29 +136,27 @@ def carry_doses(weeks: DataFrame) -> DataFrame:
     """Carried doses are used first and then expire; unknown and negative sums count as 0.
 
     Each week depends on the one before through a clamp, which no window function can express. So
-    Spark sorts the weeks, and one pass over each partition carries a single number along.
+    a centre's weeks, which the calendar bounds, are gathered into an array and folded in order.
     """
+    series = F.col("series")
 
-    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = 0
-        for batch in batches:
-            carried = []
-            for follows, wanted, given in zip(*batch.select(["follows", "demand", "doses"]).to_pydict().values()):
-                carried.append(left if follows else 0)
-                left = min(max(carried[-1] + given - wanted, 0), given)
-            yield batch.append_column("carried_in", pa.array(carried, pa.int64()))
+    def carry_on(carried: Column, week: Column) -> Column:
+        before = F.get(series, F.size(carried) - 1)
+        spare = F.try_element_at(carried, F.lit(-1)) + before["doses"] - before["demand"]
+        left = F.least(F.greatest(spare, F.lit(0)), before["doses"])
+        return F.concat(carried, F.array(F.when(F.datediff(week[WEEK], before[WEEK]) == 7, left).otherwise(0)))
 
-    series = [*CENTER, "weekday"]
+    week = F.struct(WEEK, *(F.greatest(name, F.lit(0)).alias(name) for name in ("demand", "doses")))
+    carried = F.aggregate(series, F.array().cast("array<bigint>"), carry_on)
     in_order = (
-        weeks.withColumns({name: F.greatest(name, F.lit(0)) for name in ("demand", "doses")})
-        .withColumn("weekday", F.weekday(WEEK))
-        .withColumn("follows", F.datediff(WEEK, F.lag(WEEK).over(Window.partitionBy(*series).orderBy(WEEK))) == 7)
-        .sortWithinPartitions(*series, WEEK)
+        weeks.groupBy(*CENTER, F.weekday(WEEK))
+        .agg(F.sort_array(F.collect_list(week)).alias("series"))
+        .select(*CENTER, F.inline(F.zip_with(series, carried, lambda week, doses: week.withField("carried_in", doses))))
     )
     demand, doses, carried_in = F.col("demand"), F.col("doses"), F.col("carried_in")
     served = F.least(demand, carried_in + doses)
     expired = F.greatest(carried_in - demand, F.lit(0))
-    return in_order.mapInArrow(carry, in_order.withColumn("carried_in", F.lit(0).cast("bigint")).schema).select(
+    return in_order.select(
         *CENTER_WEEK,
         demand,
         doses,
