@@ -13,13 +13,13 @@ from vialhouse.operators.record_files import csv_records
 from vialhouse.operators.rows import latest, newer_than, no_rows
 from vialhouse.schemas import FILE_KEY
 from vialhouse.sources.inputs import fill_cores, read_table, stream_table
-from vialhouse.sources.scratch import temporary
+from vialhouse.sources.scratch import frees_scratch, materialize
 from vialhouse.sources.tables import Table, Warehouse
-from vialhouse.streaming.sinks import append_once, for_each_batch
+from vialhouse.streaming.sinks import append_once, for_each_batch, stateful_session
 
 
 def stream_file_arrival(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, buckets: int = 8
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, buckets: int = 128
 ) -> DataFrame:
     """Publish each source's newest usable file as files arrive, and say what each source now has."""
     sources, files = read_table(spark, data_dir, "feed_sources"), stream_table(spark, data_dir, "feed_files")
@@ -34,25 +34,32 @@ def publish_arrivals(files: DataFrame, sources: DataFrame, warehouse: Warehouse,
     """Keep ``published_rows`` current from a stream of files, and return it.
 
     Sources are hashed into ``buckets`` folders, and a batch rewrites only those that it has news for.
-    That number must stay the same for the life of the table.
+    That number is stored with the table when it is first written.
     """
-    table = warehouse.table("published_rows", "bucket")
-    publish = partial(publish_batch, sources=sources, table=table, buckets=buckets)
+    table = warehouse.bucketed_table("published_rows", "source_id", buckets)
+    publish = partial(publish_batch, sources=sources, table=table)
     for_each_batch(files, table, publish)
     if not table.exists():
         publish(no_rows(warehouse.spark, files.schema))
     return table.read()
 
 
-def publish_batch(files: DataFrame, sources: DataFrame, table: Table, buckets: int) -> None:
-    """Replace the rows of each registered source for which the batch has a newer usable file."""
-    split = payloads.with_records(payloads.readable(fill_cores(files, "file_id"))).where(F.col("n_rows") > 0)
-    with temporary(split.select("source_id", *DELIVERY_ORDER, "delimiter", "n_columns", "n_rows", "records")) as usable:
-        newest = latest(usable, ["source_id"], DELIVERY_ORDER, DELIVERY_ORDER).join(sources, "source_id", "left_semi")
-        if table.exists():
-            newest = newer_than(newest, table.read().where(F.col("row_no") == 1), ["source_id"], DELIVERY_ORDER)
-        rows = payloads.field_rows(usable.join(newest, "file_id", "left_semi"), "source_id", "run_time")
-        table.upsert(rows.withColumn("bucket", F.pmod(F.hash("source_id"), buckets)), ["source_id"])
+@frees_scratch
+def publish_batch(files: DataFrame, sources: DataFrame, table: Table) -> None:
+    """Replace the rows of each registered source for which the batch has a newer usable file.
+
+    Unregistered and outdated files are ruled out by their ids, and only the winners' rows are stored.
+    """
+
+    def split(chosen: DataFrame) -> DataFrame:
+        landed = fill_cores(files, "file_id").join(materialize(chosen.select("file_id")), "file_id")
+        return payloads.with_records(payloads.readable(landed))
+
+    fresh = files.select("source_id", *DELIVERY_ORDER).join(sources, "source_id", "left_semi")
+    if table.exists():
+        fresh = newer_than(fresh, table.read().where(F.col("row_no") == 1), ["source_id"], DELIVERY_ORDER)
+    newest = latest(split(fresh).where(F.col("n_rows") > 0), ["source_id"], ["file_id"], DELIVERY_ORDER)
+    table.upsert(payloads.field_rows(split(newest), "source_id", "run_time"), ["source_id"])
 
 
 def stream_consume_once(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -66,7 +73,7 @@ def consume_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     A file's records may come in several deliveries. Returns one row per file in that table.
     """
     kept = csv_records(records).where(F.col("record") != "").withColumn("execution_date", run_date())
-    stored = append_once(kept, warehouse.path("consumed_records"), "execution_date")
+    stored = append_once(kept, warehouse, "consumed_records", "execution_date")
     return stored.groupBy(*FILE_KEY, "execution_date").agg(
         F.count("*").alias("n_records"),
         F.sum(F.length("record")).alias("n_chars"),
@@ -74,13 +81,15 @@ def consume_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def stream_new_payloads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_new_payloads(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Let through only the texts that their source has never sent before, and list all so far."""
-    texts = keep_new_texts(stream_table(spark, data_dir, "feed_files"), Warehouse(spark, warehouse_dir))
-    return texts.drop("text")
+    files = stream_table(stateful_session(spark, state_partitions), data_dir, "feed_files")
+    return keep_new_texts(files, Warehouse(spark, warehouse_dir)).drop("text")
 
 
 def keep_new_texts(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each new text, in whatever charset it came, to ``new_payloads``. Only hashes are kept as state."""
     texts = payloads.readable(files).select("source_id", "text_md5", "n_chars", "file_id", "text")
-    return append_once(texts.dropDuplicates(["source_id", "text_md5"]), warehouse.path("new_payloads"))
+    return append_once(texts.dropDuplicates(["source_id", "text_md5"]), warehouse, "new_payloads")

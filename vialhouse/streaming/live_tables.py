@@ -13,12 +13,14 @@ from vialhouse.plans.analytics.stock import SERIES, usable_readings
 from vialhouse.plans.marts.center_weeks import CENTER_WEEK, WEEK, center_weeks
 from vialhouse.sources.inputs import stream_table
 from vialhouse.sources.tables import Warehouse
-from vialhouse.streaming.sinks import upsert_changes
+from vialhouse.streaming.sinks import stateful_session, upsert_changes
 
 
-def stream_weekly_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_weekly_demand(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Bring the weekly appointment totals per department up to date, and return them."""
-    totals = department_totals(stream_table(spark, data_dir, "appointments"))
+    totals = department_totals(stream_table(stateful_session(spark, state_partitions), data_dir, "appointments"))
     table = Warehouse(spark, warehouse_dir).table("live_weekly_demand")
     return upsert_changes(totals, table, ["departement", "week"])
 
@@ -33,9 +35,12 @@ def department_totals(appointments: DataFrame) -> DataFrame:
     )
 
 
-def stream_overload_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_overload_status(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Bring the status of every centre-week up to date from both feeds, and return it."""
-    statuses = overload_status(*(stream_table(spark, data_dir, name) for name in ("appointments", "allocations")))
+    session = stateful_session(spark, state_partitions)
+    statuses = overload_status(*(stream_table(session, data_dir, name) for name in ("appointments", "allocations")))
     table = Warehouse(spark, warehouse_dir).table("live_overload_status", "quarter")
     return upsert_changes(statuses.withColumn("quarter", F.trunc(WEEK, "quarter")), table, CENTER_WEEK).drop("quarter")
 
@@ -53,10 +58,12 @@ def overload_status(appointments: DataFrame, allocations: DataFrame) -> DataFram
     return weeks.select(*CENTER_WEEK, demand, doses, status.alias("status"))
 
 
-def stream_latest_stock(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_latest_stock(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Bring each site's current stock per vaccine up to date, and return it."""
-    stock = current_stock(stream_table(spark, data_dir, "stock_levels"))
-    return upsert_changes(stock, Warehouse(spark, warehouse_dir).table("live_stock"), SERIES)
+    stock = current_stock(stream_table(stateful_session(spark, state_partitions), data_dir, "stock_levels"))
+    return upsert_changes(stock, Warehouse(spark, warehouse_dir).bucketed_table("live_stock", "finess"), SERIES)
 
 
 def current_stock(stock: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from vialhouse.operators.rows import no_rows
-from vialhouse.sources.tables import Table
+from vialhouse.sources.tables import Table, Warehouse
 
 # No row is ever too late here, so state only grows. It belongs on disk, and is saved as changes.
 _STATE_SETTINGS = {
@@ -19,15 +19,28 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.shuffle.partitions": "32",
 }
 
 
-def append_once(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Append a stream to a Parquet folder exactly once, and return all that the folder holds."""
-    spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/data").partitionBy(*partition_by)
-    _catch_up(spark, writer, folder)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/data").select(*rows.columns)
+def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of the session in which to read a stream that keeps state, so that the caller's stays as it is.
+
+    ``_STATE_SETTINGS`` apply where the session sets nothing else. A stream's first start fixes its
+    ``state_partitions`` for good; they default to the session's shuffle partitions.
+    """
+    copy = spark.newSession()
+    chosen = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    for key, value in (_STATE_SETTINGS | spark.conf.getAll | chosen).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def append_once(rows: DataFrame, warehouse: Warehouse, name: str, *partition_by: str) -> DataFrame:
+    """Append a stream to a Parquet folder of the warehouse exactly once, and return all that it holds."""
+    folder = warehouse.path(name)
+    _catch_up(rows.writeStream.format("parquet").option("path", f"{folder}/data").partitionBy(*partition_by), folder)
+    return warehouse.spark.read.schema(rows.schema).parquet(f"{folder}/data").select(*rows.columns)
 
 
 def upsert_changes(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
@@ -42,20 +55,11 @@ def upsert_changes(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
 def for_each_batch(rows: DataFrame, table: Table, apply: Callable[[DataFrame], object]) -> None:
     """Hand each batch of new or changed rows to ``apply``, which must bear being given one twice."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    _catch_up(rows.sparkSession, writer, table.path)
+    _catch_up(writer, table.path)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run the stream with one state partition per core, and ``_STATE_SETTINGS``, where the session sets none."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        query = writer.option("checkpointLocation", f"{folder}/_progress").trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _catch_up(writer: DataStreamWriter, folder: str) -> None:
+    query = writer.option("checkpointLocation", f"{folder}/_progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
