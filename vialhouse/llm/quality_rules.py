@@ -63,7 +63,7 @@ class Risk:
     This counts the documents that pass the base rules, and takes the labelled ones for a random sample of them.
     """
 
-    false_rejection: float = 0.02
+    false_rejection: float = 0.05
     confidence: float = 0.95
 
     def __post_init__(self):
