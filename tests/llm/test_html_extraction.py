@@ -69,6 +69,15 @@ def test_blocks_and_broken_markup(markup, blocks):
     assert main_text(markup) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "thread",
+    [f"<h3>9 comments</h3>{f'<p>{NOISE}</p>' * 9}", f"<div class=k><b>ann</b> 3 May<p>{NOISE}</p></div>" * 9],
+    ids=["titled", "bylines"],
+)
+def test_comments_that_no_name_gives_away_go_even_if_they_outweigh_the_article(thread):
+    assert main_text(f"<div><h1>T</h1><div><p>{A}</p><p>{B}</p></div><div>{thread}</div></div>") == f"T\n{A}\n{B}"
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<a href='", "<!--", "</b></p>", "<p><b>y", "<script ", "<", "&#9"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()

@@ -59,7 +59,7 @@ def main_text(markup: str) -> str:
 def _score(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element, float]:
     """The score of every container that holds text."""
     points = {element: 0.0 for element in elements if element.chars and element.tag in CONTAINERS}
-    for owner, text in blocks:
+    for _, owner, text, _ in blocks:
         earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",，、،"))
         container = owner.container
         for part in _ANCESTOR_SHARES:
@@ -88,7 +88,7 @@ def _with_siblings(best: Element, peaks: dict[Element, float]) -> list[Element]:
     least = _SIBLING_SHARE * peaks[best]
     best = best.article or best
     while best.parent is not None:
-        siblings = [child for child in best.parent.children if child.chars]
+        siblings = [child for child in best.parent.children if child.chars and not child.is_furniture]
         belongs = [child is best or _continues(child, best, peaks[child], least) for child in siblings]
         last = max(place for place, flag in enumerate(belongs) if flag)
         kept = [

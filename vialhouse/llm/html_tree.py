@@ -1,7 +1,7 @@
 """A forgiving reader that turns a page into elements and text blocks, leaving out its furniture."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -48,6 +48,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that describe a state or a topic, such as "has-sidebar", and say nothing of the element's part.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# The titles of comment sections, and the length under which a block may be a comment's author and date.
+_COMMENTS_TITLE = re.compile(r"[\d\W]*((readers?'? )?comments?|commentaires?|comentarios?|kommentare?)[\d\W]*", re.I)
+_BYLINE_CHARS = 60
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -61,8 +64,8 @@ class Element:
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in CONTAINERS else parent.container
         self.article = self if tag == "article" else parent and parent.article
-        self.links = int(tag == "a" and "href" in named)
-        self.in_link = bool(self.links or parent and parent.in_link)
+        self.is_link = tag == "a" and "href" in named
+        self.in_link = bool(self.is_link or parent and parent.in_link)
         self.in_code = tag in ("code", "pre") or bool(parent and parent.in_code)
 
         words = set() if self.in_code else _name_words(tag, named)
@@ -71,8 +74,8 @@ class Element:
         is_page_header = not self.in_article and (tag == "header" or not words.isdisjoint(_HEADER_WORDS))
         self.is_suspect = tag == "form" or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
         self.is_furniture = tag in _FURNITURE_TAGS or bool(named) and _is_hidden(named)
-        self.has_headline = False
-        self.chars = self.link_chars = 0
+        self.has_headline, self.opening = False, None
+        self.chars = self.link_chars = self.links = self.blocks = 0
 
     @property
     def link_density(self) -> float:
@@ -80,8 +83,10 @@ class Element:
 
 
 class Block(NamedTuple):
+    place: int
     owner: Element
     text: str
+    link_chars: int
 
 
 # The pieces of text between two block boundaries, each with its innermost element.
@@ -92,24 +97,68 @@ def read_page(markup: str) -> tuple[list[Element], list[Block]]:
     """The elements and text blocks of a page that are not furniture, both in page order."""
     elements, runs = _parse(markup)
     _mark_furniture(elements, runs)
-    elements = [element for element in elements if not element.is_furniture]
     blocks = []
     for run in runs:
         pieces = [(element, text) for element, text in run if not element.is_furniture]
         if joined := " ".join("".join(text for _, text in pieces).split()):
-            owner = pieces[0][0].block
-            owner.chars += len(joined)
-            owner.link_chars += sum(len(" ".join(text.split())) for element, text in pieces if element.in_link)
-            owner.has_headline = owner.tag == "h1"
-            blocks.append(Block(owner, joined))
+            link_chars = sum(len(" ".join(text.split())) for element, text in pieces if element.in_link)
+            blocks.append(Block(len(blocks), pieces[0][0].block, joined, link_chars))
+    elements, blocks = _counted(elements, blocks)
+    for element in elements[1:]:
+        element.is_furniture = element.parent.is_furniture or _is_comment_thread(element)
+    return _counted(elements, blocks)
+
+
+def _counted(elements: list[Element], blocks: list[Block]) -> tuple[list[Element], list[Block]]:
+    """What is not furniture, with each element's counts and ``opening`` block taken from that."""
+    elements = [element for element in elements if not element.is_furniture]
+    blocks = [block for block in blocks if not block.owner.is_furniture]
+    for element in elements:
+        element.chars = element.link_chars = element.blocks = 0
+        element.links, element.opening, element.has_headline = int(element.is_link), None, False
+    for block in reversed(blocks):
+        owner = block.owner
+        owner.chars += len(block.text)
+        owner.link_chars += block.link_chars
+        owner.blocks += 1
+        owner.opening, owner.has_headline = block, owner.tag == "h1"
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.links += element.links
-        element.parent.has_headline |= element.has_headline
+        parent = element.parent
+        parent.links += element.links
+        if element.blocks:
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.blocks += element.blocks
+            parent.opening = min(parent.opening or element.opening, element.opening)
+            parent.has_headline |= element.has_headline
     return elements, blocks
 
 
+def _is_comment_thread(element: Element) -> bool:
+    """Reader comments that no name gives away: titled as such, or a row of like entries that open with a byline."""
+    if element.blocks < 2 or element.has_headline or element.is_content or element.opening.place == 0:
+        return False
+    if len(element.opening.text) < _BYLINE_CHARS and _COMMENTS_TITLE.fullmatch(element.opening.text):
+        return True
+    entries = [
+        child
+        for child in element.children
+        if child.tag in ("article", "div", "li")
+        and 2 <= child.blocks <= 6
+        and child.opening.owner.tag not in HEADINGS
+        and len(child.opening.text) < _BYLINE_CHARS
+    ]
+    alike = Counter((entry.tag, entry.classes, entry.opening.owner.classes) for entry in entries)
+    is_row = len(entries) >= 2 and len(alike) == 1 and sum(entry.blocks for entry in entries) >= element.blocks - 1
+    return is_row and element.article is None and all(map(_has_byline, entries))
+
+
+def _has_byline(entry: Element) -> bool:
+    """An opening block that is set apart from the prose: by a link, a class or an element of its own."""
+    byline = entry.opening
+    return bool(byline.link_chars or byline.owner.classes or byline.owner.children or byline.owner.tag != "p")
+
+
 def _parse(markup: str) -> tuple[list[Element], list[_Run]]:
     elements, runs = [Element("html")], [[]]
     stack, open_by_tag = elements[:], defaultdict(list)
