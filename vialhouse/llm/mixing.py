@@ -116,15 +116,18 @@ def plan_mixture(docs: DataFrame, tokens: Column, recipe: Recipe = Recipe()) ->
     counted = materialize(docs.select(recipe.path().alias("path"), doc_order().alias("doc"), size.alias("size")))
     leaves = materialize(counted.groupBy("path").agg(F.sum("size").alias("tokens")).where(F.col("tokens") > 0))
     quotas = leaves.join(_budgets(leaves, recipe), "path").withColumn("quota", F.round("budget").cast("bigint"))
-    quotas = materialize(quotas.selectExpr("path", "tokens", "quota", "quota DIV tokens AS whole_epochs"))
+    quotas = quotas.selectExpr("path", "tokens", "quota", "quota DIV tokens AS whole_epochs")
+    # Grouping by ``path`` would reuse the partitioning of the join on it, and keep a hot leaf in one task.
+    quotas = materialize(quotas.withColumn("leaf", F.monotonically_increasing_id()))
 
-    unfinished = quotas.selectExpr("path", "whole_epochs", "quota % tokens AS rest").where(F.col("rest") > 0)
+    unfinished = quotas.selectExpr("path", "leaf", "whole_epochs", "quota % tokens AS rest").where(F.col("rest") > 0)
     shuffled = counted.join(unfinished, "path").withColumn("order", recipe.order(F.col("whole_epochs")))
-    shuffled = shuffled.groupBy("path", "rest", "order").agg(F.sum("size").alias("size"))
+    shuffled = shuffled.groupBy("leaf", "rest", "order").agg(F.sum("size").alias("size"))
     block = F.shiftright("order", 64 - _BLOCK_BITS)
-    running = with_running_total(shuffled, "through", F.col("size"), group=["path"], order=["order"], block=block)
+    running = with_running_total(shuffled, "through", F.col("size"), group=["leaf"], order=["order"], block=block)
     prefixes = running.where(F.col("through") - F.col("size") < F.col("rest"))
-    return materialize(quotas.join(prefixes.groupBy("path").agg(F.max("order").alias("last_order")), "path", "left"))
+    ends = prefixes.groupBy("leaf").agg(F.max("order").alias("last_order"))
+    return materialize(quotas.join(ends, "leaf", "left").drop("leaf"))
 
 
 def _budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
