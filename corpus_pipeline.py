@@ -33,6 +33,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``n_chars`` is brought up to date. A null text becomes empty and stays. Repeated rows are edited alike.
     """
     rows = enclose(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The enclosed copy of the text is blanked, so that the text is not shuffled twice.
     cleaned = delete_repeated_runs(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     is_emptied = (F.col("n_deleted_lines") > 0) & ~F.col("text").rlike(r"\S")
     return disclose(cleaned.where(~is_emptied), text=F.col("text"), n_chars=F.col("n_chars"))
