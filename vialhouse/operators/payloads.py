@@ -34,9 +34,9 @@ def pending_files(files: DataFrame, sources: DataFrame, done: DataFrame | None)
         limits = listed.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in DELIVERY_ORDER))
         for name, ends in zip(DELIVERY_ORDER, limits.first(), strict=True):
             files = files.where(F.col(name).between(*(F.lit(end).cast(files.schema[name].dataType) for end in ends)))
-    firsts = listed.groupBy("source_id").agg(F.min(F.struct(*DELIVERY_ORDER))["file_id"].alias("_first"))
-    facts = listed.join(sources.join(firsts, "source_id"), "source_id")
-    facts = facts.withColumn("is_first", F.col("file_id") == F.col("_first")).drop("_first")
+    firsts = listed.groupBy("source_id").agg(F.min(F.struct(*DELIVERY_ORDER))["file_id"].alias("file_id"))
+    facts = listed.join(sources, "source_id").join(firsts.selectExpr("file_id", "true AS is_first"), "file_id", "left")
+    facts = facts.fillna(False, "is_first")
     return files.drop("source_id", "run_time").join(materialize(facts), "file_id")
 
 

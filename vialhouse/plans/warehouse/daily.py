@@ -148,14 +148,17 @@ class DailyRefresh:
         warehouse = self.warehouse
         rebuild = partial(build.rebuild, warehouse, warehouse.location, self.provider)
         return [
-            {dataset.table: partial(self._load, current, dataset) for dataset in DATASETS},
             {
+                **{dataset.table: partial(self._load, current, dataset) for dataset in DATASETS},
                 build.CALENDAR: lambda run: build.ensure_calendar(warehouse),
                 "reports/failed_files": self._report_failed,
                 "reports/late_files": self._report_late,
+            },
+            {
+                **{name: partial(rebuild, name) for name in build.DERIVED_TABLES},
                 "reports/unreadable_allocations": self._report_unreadable,
+                "archive": self._archive,
             },
-            {**{name: partial(rebuild, name) for name in build.DERIVED_TABLES}, "archive": self._archive},
             {"published_sources": self._store_hashes},
             {"file_log": lambda run: self._log.append(self._files.read(), run)},
         ]

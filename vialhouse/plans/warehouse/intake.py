@@ -42,7 +42,7 @@ def new_files(
     order = F.struct(*DELIVERY_ORDER)
     state = published.select("source_id", order.alias("published"), F.col("text_md5").alias("stored_hash"))
     is_late = F.coalesce(order < F.col("published"), F.lit(False))
-    pending = payloads.pending_files(files, named.join(state, "source_id", "left"), log)
+    pending = payloads.pending_files(files, materialize(named.join(state, "source_id", "left")), log)
     return pending.withColumns({"is_late": is_late, "is_first": F.col("is_first") & ~is_late})
 
 

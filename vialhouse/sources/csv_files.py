@@ -21,6 +21,9 @@ _DIALECT = {
 
 RECORDS_PER_PART = 250_000
 
+# In a local folder, Hadoop would put a checksum file beside each part, which other tools only trip over.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of minimally quoted files, each with a header.
@@ -52,18 +55,19 @@ def export_records(records: DataFrame, folder: str) -> None:
     n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = records.withColumn("part", part).repartition(n_tasks, *folders)
     ordered = parts.sortWithinPartitions(*folders, "record_pos")
-    ordered.select(*folders, "record").write.partitionBy(*folders).text(folder)
+    ordered.select(*folders, "record").write.options(**_NO_LOCAL_CHECKSUMS).partitionBy(*folders).text(folder)
 
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
     """The records in a folder of ``export_records``, with their ``file_id`` or null. Positions may have gaps."""
-    schema = "value string, file_name string, run_time timestamp_ntz, part string"
+    schema = "value string, file_name string, run_time string, part string"
 
     def number_in(pattern: str) -> Column:
         return F.regexp_extract("part", pattern, 1).try_cast("bigint")
 
     records = spark.read.schema(schema).text(folder, wholetext=True).withColumns(
         {
+            "run_time": F.col("run_time").cast("timestamp_ntz"),
             "source_id": number_in(r"source_(-?\d+)"),
             "file_id": number_in(r"file_(-?\d+)"),
             "first_pos": F.shiftleft(number_in(r"(\d+)$"), 32),
