@@ -80,6 +80,7 @@ def test_every_unmarked_file_gets_one_guess(spark, data_dir):
 
 
 def test_a_stray_byte_is_counted_and_does_not_rule_out_the_likely_charset(spark):
+    # The text and its damage are made up for the test.
     french = "Hôpital général;fermé à midi\n".encode("cp1252")
     damaged = [french + b"\x81", french.replace(b"mid", b"mi\x81d") * 3, b"plain;\x81"]
     guesses = guess_charsets(files(spark, [french, *damaged])).select("file_id", "charset", "n_invalid")
@@ -87,6 +88,7 @@ def test_a_stray_byte_is_counted_and_does_not_rule_out_the_likely_charset(spark)
 
 
 def test_the_fetch_job_can_decode_by_the_guess_and_stays_strict(spark, warehouse):
+    # The text and its damage are made up for the test.
     text = "nom\nCentre médical de la Légion étrangère\n"
     contents = [text.encode("cp850"), text.encode("mac_roman"), text.encode(), text.encode("cp1252") + b"\x81"]
     sources = frame(spark, "feed_sources", [{"source_id": n, "dataset": "one"} for n in range(4)])
