@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.support import assert_rows, physical_plan
+from vialhouse import cli, llm
 from vialhouse.llm.corpus import read_corpus
 from vialhouse.llm.html_extraction import extract_main_text, main_text, page_texts
 
@@ -111,3 +112,8 @@ def test_the_sample_pages_give_the_text_of_their_article_element(spark, sample_d
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_rows(page_texts(spark, sample_dir), expected)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    cli.main(["page_texts", sample_dir, "--output", str(tmp_path / "texts")], [llm])
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == read_corpus(spark, sample_dir, "pages").count()

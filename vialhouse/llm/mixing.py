@@ -23,13 +23,13 @@ from vialhouse.sources.scratch import frees_scratch, materialize
 
 # The standard mix: the sources of each domain, the domain of all other sources, and the weights.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2"),
+    "wiki": ("src1", "src2"),
     "books": ("src3", "src4", "src5"),
     "news": ("src6", "src7", "src8", "src9"),
 }
 OTHER_DOMAIN = "web"
 STANDARD_WEIGHTS = {
-    "domain": {"web": 40, "reference": 20, "books": 20, "news": 20},
+    "domain": {"web": 40, "wiki": 20, "books": 20, "news": 20},
     "lang": {"en": 46, "de": 18, "fr": 18, "es": 18},
     "source": {},
 }
