@@ -26,9 +26,11 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW_WORDS = 8
-# The levels of severity that are tested, in standard deviations, and the least that a deviation counts as.
-_LEVELS = tuple(2 ** (quarter / 4) for quarter in range(4, 33))
-_LEAST_DEVIATION = 0.01
+# A rule's unit of severity reaches from its mean to this quantile of good documents, and has a least size.
+# A standard deviation would not do: most rules are 0 for most good documents, and have a long tail.
+_UNIT_QUANTILE = 0.99
+_LEAST_UNIT = 0.01
+_LEVELS = tuple(2 ** (quarter / 4) for quarter in range(29))
 
 # DuckDB SQL for the counts of the base rules, which the tests compare with the job.
 BASE_COUNTS_SQL = r"""
@@ -141,11 +143,11 @@ def certify_cutoffs(measured: DataFrame, labels: DataFrame, risk: Risk = Risk())
     sets_scales = is_good & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
 
     def cutoff(rule: str) -> Column:
-        return (F.col(f"{rule}.mean") + F.col("level") * F.col(f"{rule}.deviation")).alias(rule)
+        return (F.col(f"{rule}.mean") + F.col("level") * F.col(f"{rule}.unit")).alias(rule)
 
     def scale(rule: str) -> Column:
-        deviation = F.greatest(F.stddev_pop(rule), F.lit(_LEAST_DEVIATION))
-        return F.struct(F.round(F.avg(rule), 6).alias("mean"), F.round(deviation, 6).alias("deviation")).alias(rule)
+        unit = F.greatest(F.percentile_approx(rule, _UNIT_QUANTILE) - F.avg(rule), F.lit(_LEAST_UNIT))
+        return F.struct(F.round(F.avg(rule), 6).alias("mean"), F.round(unit, 6).alias("unit")).alias(rule)
 
     scales = labelled.where(sets_scales).groupBy(F.col("stratum").alias("scaled")).agg(*map(scale, rules))
     levels = scales.withColumn("level", F.explode(F.lit(list(_LEVELS))))
