@@ -43,9 +43,8 @@ def test_differences_of_any_size_are_recovered(spark):
 def test_stored_fingerprints_alone_show_a_small_edit_of_a_long_text(spark):
     long = paragraphs(range(20_000))
     rows = [(1, long, paragraphs(range(3, 20_002))), (2, long, paragraphs(range(500))), (3, None, "one")]
-    stored = compare_versions(table(spark, rows, VERSIONS), ["new"]).select(
-        "doc_id", "fingerprint", "new_fingerprint"
-    ).collect()
+    compared = compare_versions(table(spark, rows, VERSIONS), ["new"])
+    stored = compared.select("doc_id", "fingerprint", "new_fingerprint").collect()
     prints = table(spark, [*stored, (4, "16", "64"), (5, None, "16")], VERSIONS)
     found = dict(prints.select("doc_id", reconcile(F.col("text"), F.col("new"))).collect())
     for doc_id, text, new in (rows[0], rows[2]):

@@ -33,9 +33,9 @@ def plain_spans(text):
         digits = re.sub("[^0-9]", "", found)
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {
-            "card": 14 <= len(digits) <= 19 and passes_luhn(digits), "phone": 10 <= len(digits) <= 15
-        }.get(kind, True)
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and passes_luhn(digits)
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
     return sorted(
