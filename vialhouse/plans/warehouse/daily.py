@@ -132,10 +132,12 @@ class DailyRefresh:
             raise ValueError(f"The daily job publishes no table named {stop_after}")
         if self._files.tag() != self._log.tag() and not self._publish(stop_after):
             return
-        has_run = self._log.exists()
-        files = new_files(sources, files, *((self._log.read(), self._hashes.read()) if has_run else ()))
-        if has_run and files.isEmpty():
-            return
+        if self._log.exists():
+            files = new_files(sources, files, self._log.read(), self._hashes.read())
+            if files.isEmpty():
+                return
+        else:
+            files = new_files(sources, files)
         rows = self._rows.replace(parse_files(files))
         self._files.replace(judge_files(rows), tag=uuid4().hex)
         self._publish(stop_after)

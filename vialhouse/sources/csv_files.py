@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 
 def export_records(records: DataFrame, folder: str) -> None:
-    """Write every stored file, whose header is at position 0, as CSV text of its own.
+    """Write every stored file, whose header is at position 0, as CSV text of its own in a new folder.
 
     A file becomes ``file_name=<name>/run_time=<run>/part=source_<id>.<number>/``, with ``.file_<id>``
     before the number if the records have a ``file_id``. Each part holds the next ``RECORDS_PER_PART``

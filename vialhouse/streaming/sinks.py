@@ -5,7 +5,9 @@ Progress and state are kept in the warehouse, beside the table that they belong
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -32,7 +34,9 @@ def stateful_session(spark: SparkSession, state_partitions: int | None = None) -
     copy = spark.newSession()
     chosen = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     for key, value in (_STATE_SETTINGS | spark.conf.getAll | chosen).items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+        # A session can list settings of the whole application, which cannot be set and are shared anyway.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
     return copy
 
 
