@@ -38,6 +38,7 @@ def document_encoder(spark: SparkSession, tokenizer_file: str | None = None, end
             shared.value["vocabulary"] = _Vocabulary(shared.value["definition"])
         for part in _slices(texts):
             ids, offsets = shared.value["vocabulary"].encode(part)
+            pa.default_memory_pool().release_unused()
             ended = np.insert(ids, offsets[1:], end_id)
             yield pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ended, _IDS)
 
@@ -72,15 +73,23 @@ class _Vocabulary:
             ids = pa.array([np.array(self._encoding(text.as_py()).ids, np.uint32) for text in texts], _IDS)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = min(len(self._words), _REMEMBERED_WORDS)
-        numbered = pa.concat_arrays([self._words[:known], split.values]).dictionary_encode()
-        self._words = numbered.dictionary
-        calls = range(known, len(self._words), _WORDS_PER_CALL)
-        learned = (self._tokenize(self._words[at : at + _WORDS_PER_CALL].to_pylist()) for at in calls)
-        self._ids = pa.concat_arrays([self._ids[:known], *learned])
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = split.values.dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The remembered words are looked up among these, which are fewer."""
+        words, ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
+        found = pc.index_in(words, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(words) + np.arange(len(new))
+        listed = new.to_numpy(zero_copy_only=False).tolist()
+        learned = (self._tokenize(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays([words, new]), pa.concat_arrays([ids, *learned])
+        return self._ids.take(places)
+
     def _tokenize(self, words: list[str]) -> pa.ListArray:
         encoding = self._encoding(words)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
