@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents: Order MinHash proposes, banded alignment decides.
 
 1. Exact copies collapse into one node. Nodes that share a sketch key share a bucket.
-2. Each node is aligned with the most central node of its buckets, and with its partner in any
-   bucket of two. That settles a group of close copies in linear time, however large it is.
-3. A larger bucket that still holds several classes is open. Its nodes are not paired all with all:
+2. Each node is aligned with the most central node of each of its buckets. That settles a group of
+   close copies in linear time, however large it is.
+3. A bucket of over two that still holds several classes is open. Its nodes are not paired all with all:
    a prefix filter, which loses no similar pair, says which of them remain to be aligned.
 4. The classes are the connected components of the verified links.
 """
@@ -21,6 +21,9 @@ from vialhouse.operators.components import connected_components
 from vialhouse.sources.inputs import fill_cores
 from vialhouse.sources.scratch import frees_scratch, materialize
 
+# More steps leave fewer pairs to the prefix filter. They never change the classes.
+_LABEL_STEPS = 4
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -114,19 +117,20 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     """
     pulls = members.withColumn("pull", F.sum("size").over(Window.partitionBy("node")))
     pivots = pulls.groupBy("key").agg(F.max(F.struct("pull", F.col("node").alias("b"))).alias("pivot"))
-    partners = F.collect_set(F.when(F.col("size") == 2, F.col("pivot")))
-    return (
-        members.join(materialize(pivots), "key")
-        .groupBy(F.col("node").alias("a"))
-        .agg(F.array_union(F.array(F.max("pivot")), partners).alias("pivots"))
-        .select("a", F.inline("pivots"))
-        .where(F.col("a") != F.col("b"))
-    )
+    pairs = members.join(materialize(pivots), "key").select(F.col("node").alias("a"), "pivot.*")
+    return pairs.where(F.col("a") != F.col("b")).distinct()
 
 
 def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The nodes of open buckets, each with a ``label`` that only nodes of one class share."""
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("pull", "b"))["b"].alias("label"))
+    """The nodes of open buckets, each with a ``label`` that only nodes of one class share.
+
+    The label is where a few steps lead along each node's link to the pivot with the most pull.
+    """
+    steps = materialize(links.groupBy("a").agg(F.max(F.struct("pull", "b"))["b"].alias("b")))
+    labels = steps.toDF("node", "label")
+    for _ in range(_LABEL_STEPS - 1):
+        labels = labels.join(steps.toDF("label", "next"), "label", "left")
+        labels = labels.select("node", F.coalesce("next", "label").alias("label"))
     crowded = members.where(F.col("size") > 2).join(labels, "node", "left")
     crowded = materialize(crowded.select("key", "node", F.coalesce("label", "node").alias("label")))
     buckets = crowded.groupBy("key").agg((F.min("label") < F.max("label")).alias("is_open"))
@@ -139,7 +143,8 @@ def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     With shingles ordered from rare to common, the first one that two similar texts share leaves
     enough of both to make up their overlap (Xiao et al., "Efficient similarity joins for near
     duplicate detection", 2008). A passage that many texts quote comes too late in that order, and
-    the nodes of a shingle's largest class are never paired with each other.
+    the nodes of a shingle's largest class are never paired with each other. Shingles that the very
+    same nodes have, as neighbouring ones mostly do, form one ``team`` and are joined once.
     """
     overlap = likeness.threshold / (1 + likeness.threshold) - 1e-9
     texts = materialize(texts.select("node", "label", _shingles(F.col("text"), likeness).alias("shingles")))
@@ -158,6 +163,7 @@ def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
     summary = prefixes.groupBy("shingle").agg(
         F.max(F.struct("class_size", "label"))["label"].alias("largest"),
+        F.bit_xor(F.xxhash64("node")).alias("team"),
         F.min("length").alias("least_length"),
         F.max("room").alias("most_room"),
         (F.min("label") < F.max("label")).alias("is_mixed"),
@@ -165,10 +171,11 @@ def _prefix_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     prefixes = materialize(
         prefixes.join(materialize(summary.where("is_mixed")), "shingle")
         .where((F.col("room") >= F.col("least_length")) & (F.col("length") <= F.col("most_room")))
-        .select("shingle", "node", "label", "length", "room", (F.col("label") != F.col("largest")).alias("outside"))
+        .groupBy("team", "node", "label", "length", (F.col("label") != F.col("largest")).alias("outside"))
+        .agg(F.max("room").alias("room"))
     )
     fits = F.expr("x.label != y.label AND x.length <= y.room AND y.length <= x.room")
-    pairs = prefixes.where("outside").alias("x").join(prefixes.alias("y"), "shingle").where(fits)
+    pairs = prefixes.where("outside").alias("x").join(prefixes.alias("y"), "team").where(fits)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
