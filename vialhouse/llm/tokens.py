@@ -15,7 +15,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 _SLICE_BYTES = 6 << 20
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 28 << 20
 _WORDS_PER_CALL = 2_000
 _IDS = pa.list_(pa.uint32())
 
@@ -79,16 +79,17 @@ class _Vocabulary:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The remembered words are looked up among these, which are fewer."""
-        words, ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
-        found = pc.index_in(words, value_set=distinct).fill_null(-1).to_numpy()
+        found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = distinct.filter(places < 0)
-        places[places < 0] = len(words) + np.arange(len(new))
+        places[places < 0] = len(self._words) + np.arange(len(new))
         listed = new.to_numpy(zero_copy_only=False).tolist()
         learned = (self._tokenize(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([words, new]), pa.concat_arrays([ids, *learned])
-        return self._ids.take(places)
+        ids = pa.concat_arrays([self._ids, *learned])
+        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
 
     def _tokenize(self, words: list[str]) -> pa.ListArray:
         encoding = self._encoding(words)
