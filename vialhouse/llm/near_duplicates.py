@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents: Order MinHash proposes, banded alignment decides.
 
 1. Exact copies collapse into one node. Nodes that share a sketch key share a bucket.
-2. Each node is aligned with the most central node of each of its buckets. That settles a group of
-   close copies in linear time, however large it is.
+2. Each node is aligned with the most central node of its buckets or, failing that, of each bucket.
+   That settles a group of close copies in linear time, however large it is.
 3. A bucket of over two that still holds several classes is open. Its nodes are not paired all with all:
    a prefix filter, which loses no similar pair, says which of them remain to be aligned.
 4. The classes are the connected components of the verified links.
@@ -87,7 +87,10 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(doc_order().alias("doc"), _digest().alias("digest"), text_of().alias("text"))
     texts = materialize(texts.join(candidates, ["doc", "digest"]).select("node", "text").distinct())
 
-    first_links = materialize(_verified(_pivot_pairs(members), texts, likeness))
+    pairs = materialize(_pivot_pairs(members))
+    first_links = materialize(_verified(pairs.where("is_due"), texts, likeness))
+    fallbacks = pairs.where(~F.col("is_due")).join(first_links, "a", "left_anti")
+    first_links = first_links.unionByName(materialize(_verified(fallbacks, texts, likeness)))
     unsettled = texts.join(_unsettled(members, first_links), "node")
     other_links = _verified(_prefix_pairs(unsettled, likeness), texts, likeness)
     links = materialize(first_links.select("a", "b").unionByName(other_links))
@@ -113,12 +116,17 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Pairs of a node ``a`` and a pivot ``b`` with its ``pull``: at most one pair for each key of ``a``.
 
     A node's pull is the total size of its buckets, which is greatest for the text that the others
-    were copied from. A bucket's pivot is its node with the most pull.
+    were copied from. A bucket's pivot is its node with the most pull. A pair ``is_due`` if no other
+    pivot of ``a`` has more, or if it is a whole bucket, which nothing later looks into. The rest
+    are fallbacks, and are left to the prefix filter unless several buckets speak for them.
     """
     pulls = members.withColumn("pull", F.sum("size").over(Window.partitionBy("node")))
     pivots = pulls.groupBy("key").agg(F.max(F.struct("pull", F.col("node").alias("b"))).alias("pivot"))
-    pairs = members.join(materialize(pivots), "key").select(F.col("node").alias("a"), "pivot.*")
-    return pairs.where(F.col("a") != F.col("b")).distinct()
+    pairs = members.join(materialize(pivots), "key").groupBy("node", "pivot")
+    pairs = pairs.agg(F.min("size").alias("size"), F.count("*").alias("buckets"))
+    is_due = (F.col("size") == 2) | (F.col("pivot") == F.max("pivot").over(Window.partitionBy("node")))
+    pairs = pairs.withColumn("is_due", is_due).where("node != pivot.b AND (is_due OR buckets > 1)")
+    return pairs.select(F.col("node").alias("a"), "pivot.*", "is_due")
 
 
 def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
