@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vialhouse.functions.delimited import all_records
+from vialhouse.operators.rows import no_rows
 from vialhouse.schemas import FILE_KEY
+from vialhouse.sources.folders import Folder
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash, trim spaces and rewrite line ends.
 _DIALECT = {
@@ -60,14 +62,15 @@ def export_records(records: DataFrame, folder: str) -> None:
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
     """The records in a folder of ``export_records``, with their ``file_id`` or null. Positions may have gaps."""
-    schema = "value string, file_name string, run_time string, part string"
+    schema = StructType.fromDDL("value string, file_name string, run_time timestamp_ntz, part string")
+    has_files = bool(Folder(spark, folder).names())
+    parts = spark.read.schema(schema).text(folder, wholetext=True) if has_files else no_rows(spark, schema)
 
     def number_in(pattern: str) -> Column:
         return F.regexp_extract("part", pattern, 1).try_cast("bigint")
 
-    records = spark.read.schema(schema).text(folder, wholetext=True).withColumns(
+    records = parts.withColumns(
         {
-            "run_time": F.col("run_time").cast("timestamp_ntz"),
             "source_id": number_in(r"source_(-?\d+)"),
             "file_id": number_in(r"file_(-?\d+)"),
             "first_pos": F.shiftleft(number_in(r"(\d+)$"), 32),
