@@ -17,11 +17,12 @@ from vialhouse.plans.analytics import (
     supply,
 )
 from vialhouse.plans.ingest import deliveries
-from vialhouse.plans.marts import measures, overload
+from vialhouse.plans.marts import centers, measures, overload
 from vialhouse.plans.quality import freshness, orphans, postcodes, reconciliation
-from vialhouse.plans.warehouse import archive
+from vialhouse.plans.warehouse import archive, merges
 from vialhouse.schemas import INPUTS
 from vialhouse.streaming import live_tables
+from vialhouse.streaming.files import stream_consume_once
 
 BOOKED = "id_centre departement date_debut_semaine nb"
 ALLOCATED = "id_centre code_departement date_debut_semaine doses_allouees rdv_pris"
@@ -287,3 +288,70 @@ def test_a_late_reading_of_an_older_day_leaves_the_live_stock(run):
     readings = [("a", "x", "75", day(2), 5), ("a", "x", "75", day(2), 0), ("a", "x", "75", day(1), 9)]
     live = run(live_tables.stream_latest_stock, stock_levels=[READINGS, *readings])
     assert_rows(live, [("a", "x", "75", day(2), None, 0, day(31), True)])
+
+
+def test_live_demand_keeps_late_rows_that_follow_a_far_future_date(run):
+    far = date(2026, 1, 5)
+    rows = [("75", far, 1, day(2)), ("75", day(1), 2, day(15)), ("75", day(7), 3, day(22)), (None, None, None, day(3))]
+    columns = "departement date_debut_semaine nb execution_date"
+    assert_rows(
+        run(live_tables.stream_weekly_demand, appointments=[columns, *rows]),
+        [("75", far, 1, 1, 0, day(2)), ("75", day(1), 2, 5, 1, day(22)), (None, None, 1, None, 0, day(3))],
+    )
+
+
+def test_a_live_status_covers_the_weeks_of_either_feed(run):
+    booked = [(centre, "75", day(1), nb) for centre, nb in [("a", 5), ("a", 5), ("b", 6), ("c", 1), (None, 7)]]
+    lots = [(centre, "75", day(1), doses) for centre, doses in zip("abcd", ["9", " 6 ", "NC", "+4"])]
+    live = run(live_tables.stream_overload_status, appointments=[BOOKED, *booked], allocations=[ALLOCATED, *lots])
+    assert_rows(
+        live.select("id_centre", "demand", "doses", "status"),
+        [("a", 10, 9, "overloaded"), ("b", 6, 6, "ok"), ("c", 1, None, "no_allocation"), ("d", None, 4, "no_demand")],
+    )
+
+
+def test_empty_records_and_unfinished_files_are_not_consumed(run):
+    records = [("f.csv", 5, "1,é"), ("f.csv", 1, "h"), ("f.csv", 9, ""), ("f.csv.tmp", 1, "h")]
+    rows = [(1, datetime(2021, 3, 1, 23, 30), *record) for record in records]
+    consumed = run(stream_consume_once, staged_records=["source_id run_time file_name record_pos record", *rows])
+    assert_rows(consumed.drop("source_id", "run_time"), [("f.csv", day(1), 2, 4, 5)])
+
+
+def test_a_correction_replaces_its_row_even_with_null(run):
+    eve, new_year = date(2021, 12, 31), date(2022, 1, 1)
+    rows = [("a", 1, eve), ("a", None, new_year), ("b", 2, eve), ("b", 3, day(1))]
+    rows += [(None, 4, new_year), (None, 5, new_year)]
+    merged = run(merges.appointments_upsert, appointments=["id_centre nb execution_date", *rows])
+    assert_rows(
+        merged.select("id_centre", "nb", "execution_date", "action"),
+        [("a", None, new_year, "updated"), ("b", 2, eve, "kept"), (None, 5, new_year, "inserted")],
+    )
+
+
+def test_the_directory_is_merged_into_its_last_copy_only(run):
+    old = [(1, day(2), "a", PROVIDER), (2, day(2), "b", None), (3, day(2), "c", None), (4, day(1), "d", None)]
+    new = [(1, "A"), (2, "draft"), (2, "b"), (4, "d"), (None, "e")]
+    merged = run(merges.center_directory_merge, center_archive=[ARCHIVED, *old], centers=["gid nom", *new])
+    assert_rows(
+        merged.select("gid", "action", "changed", "nom", "rdv_site_web"),
+        [
+            (1, "updated", "nom,rdv_site_web", "A", None),
+            (2, "unchanged", None, "b", None),
+            (3, "deleted", None, "c", None),
+            (4, "inserted", None, "d", None),
+        ],
+    )
+
+
+def test_unknown_plans_rank_first_and_ties_leave_a_gap(run):
+    booked = [(centre, "75", day(1), 1) for centre in "abcde"]
+    lots = [(centre, "75", day(1), "1", planned) for centre, planned in zip("abcd", ["9", "10", "10", "NC"])]
+    ranked = run(overload.sort_planned_desc, appointments=[BOOKED, *booked], allocations=[ALLOCATED, *lots]).collect()
+    assert [(row.sort_rank, row.rdv_planifies) for row in ranked] == [(1, None), (1, None), (3, 10), (3, 10), (5, 9)]
+
+
+def test_one_count_of_thirty_ranks_above_four_of_ten(run):
+    booked = ["id_centre nb", *[("1", 10)] * 4, ("2", 30)]
+    ranked = run(centers.sort_hidden_key, centers=["gid", (1,), (2,), (3,)], appointments=booked).collect()
+    found = [(row.sort_rank, row.gid, row.nb_of_appointments) for row in ranked]
+    assert found == [(1, "3", None), (2, "2", 30), (3, "1", 40)]
