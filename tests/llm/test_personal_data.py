@@ -149,6 +149,18 @@ def test_without_labelled_spans_there_is_no_tagger(spark, rows):
     assert_rows(find_personal_data(table(spark, rows), None), [(*row, []) for row in rows])
 
 
+def test_pruning_within_tasks_leaves_the_sample_of_excerpts_as_it_is(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    dice = random.Random(5)
+    inserts = [*(made_up("email", dice) for _ in range(60)), *["12 kg"] * 60]
+    texts = [f"{prose(n, 20)} {insert} {prose(-n, 20)}" for n, insert in enumerate(inserts)]
+    docs = table(spark, enumerate(texts * 3)).repartition(3)
+    every = pattern_labelled_excerpts(docs, per_sort=len(texts)).selectExpr("xxhash64(text)", "*").collect()
+    by_sort = [sorted(row for row in every if row["sort"] == sort) for sort in {row["sort"] for row in every}]
+    assert sorted(map(len, by_sort)) == [60, 60, 60, 120]
+    assert_rows(pattern_labelled_excerpts(docs, per_sort=5), [row[1:] for rows in by_sort for row in rows[:5]])
+
+
 def test_the_summary_of_the_sample_corpus(spark, sample_dir):
     texts = dict(read_corpus(spark, sample_dir).select("doc_id", "text").collect())
     for row in personal_data.personal_data_spans(spark, sample_dir).collect():

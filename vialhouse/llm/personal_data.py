@@ -10,15 +10,19 @@ import random
 import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from heapq import nsmallest
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.llm.corpus import read_corpus, text_of
+from vialhouse.llm.sampling import hash_sample
 from vialhouse.llm.span_tagger import Span, Tagger, tag_texts, train_tagger
 from vialhouse.sources.inputs import fill_cores
 from vialhouse.sources.scratch import frees_scratch, materialize
@@ -26,6 +30,7 @@ from vialhouse.sources.scratch import frees_scratch, materialize
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()}))
 _EXCERPT_CHARS = 80
+_EXCERPT_SORTS = ("matched", "respelled", "digits", "anywhere")
 _CHARS_AT_A_TIME = 1_000_000
 _DIGITS = "0123456789"
 _NUMBER = regex.compile("[0-9]+")
@@ -130,7 +135,7 @@ def fit_tagger(excerpts: DataFrame, max_excerpts: int = 6_000, seed: int = 0) ->
     Gives no tagger if the sample has no span to learn from.
     """
     usable = excerpts.select("text", "spans").dropna()
-    sample = usable.orderBy(F.xxhash64("text", F.lit(seed)), "spans").limit(max_excerpts).collect()
+    sample = hash_sample(usable, F.xxhash64("text", F.lit(seed)), max_excerpts, "spans").collect()
     examples = [(text, [Span(s.start, s.end, KINDS.index(s.kind)) for s in spans]) for text, spans in sample]
     return train_tagger(examples, len(KINDS), seed=seed) if any(spans for _, spans in examples) else None
 
@@ -140,19 +145,24 @@ def pattern_labelled_excerpts(docs: DataFrame, per_sort: int = 1_500) -> DataFra
     """Training excerpts (``text``, ``spans``) from all over a corpus, at most ``per_sort`` of each of four sorts.
 
     The sorts are: around a match, the same respelled, around digits that match nothing, and anywhere.
+    The distinct excerpts with the least hashes are taken. A task passes on only its own least ones,
+    so it shuffles a bounded number of rows however much it reads.
     """
-    sorts = ("matched", "respelled", "digits", "anywhere")
-    layout = pa.list_(pa.struct({"sort": pa.string(), "text": pa.string(), "spans": _ARROW_SPANS}))
+    layout = pa.struct({"sort": pa.string(), "lot": pa.int64(), "text": pa.string(), "spans": _ARROW_SPANS})
 
-    @F.arrow_udf(f"array<struct<sort: string, text: string, spans: {_SPANS}>>")
-    def excerpts(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_excerpts_of(text.as_py())) for text in texts], layout)
+    def least_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {sort: set() for sort in _EXCERPT_SORTS}
+        for batch in batches:
+            for text in batch["text"]:
+                for sort, excerpt, spans in _excerpts_of(text.as_py()):
+                    held[sort].add((sort, _lot_of(excerpt), excerpt, tuple(spans)))
+            held = {sort: set(nsmallest(per_sort, rows)) for sort, rows in held.items()}
+        yield pa.RecordBatch.from_struct_array(pa.array(sorted(set().union(*held.values())), layout))
 
-    cut = materialize(docs.select(F.inline(excerpts(text_of()))).distinct())
-    sample, *others = (cut.where(F.col("sort") == sort).orderBy(F.xxhash64("text")).limit(per_sort) for sort in sorts)
-    for other in others:
-        sample = sample.unionByName(other)
-    return sample
+    schema = f"sort string, lot bigint, text string, spans {_SPANS}"
+    cut = materialize(docs.select(text_of().alias("text")).mapInArrow(least_excerpts, schema).distinct())
+    samples = (hash_sample(cut.where(cut["sort"] == sort), cut["lot"], per_sort, "spans") for sort in _EXCERPT_SORTS)
+    return materialize(reduce(DataFrame.unionByName, samples).drop("lot"))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -214,6 +224,11 @@ def _excerpts_of(text: str) -> Iterator[tuple[str, str, list]]:
         yield around("anywhere", text, spans, place, place)
 
 
+def _lot_of(excerpt: str) -> int:
+    """The value that the SQL function ``xxhash64`` gives."""
+    return int.from_bytes(xxhash.xxh64_digest(excerpt.encode(), seed=42), "big", signed=True)
+
+
 def _spellings(kind: str, found: str) -> list[str]:
     """Other ways in which people write the same thing."""
     digits = "".join(_NUMBER.findall(found))

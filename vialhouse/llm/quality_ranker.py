@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.llm.corpus import quality_labels, read_corpus, text_of
+from vialhouse.llm.sampling import hash_sample
 from vialhouse.sources.inputs import fill_cores
 from vialhouse.sources.scratch import frees_scratch, materialize
 
@@ -118,7 +119,7 @@ def fit_ranker(
     ``preferences`` has the ids ``winner`` and ``loser``. Pairs that name an unknown id are ignored.
     """
     by_id = features.groupBy("doc_id").agg(F.min("features"))
-    sample = preferences.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    sample = hash_sample(preferences.select("winner", "loser"), F.xxhash64("winner", "loser"), max_pairs)
     pairs = sample.join(by_id.toDF("winner", "won"), "winner").join(by_id.toDF("loser", "lost"), "loser").toArrow()
     if not pairs.num_rows:
         return QualityModel([0.0] * len(FEATURES), 0.0)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vialhouse.llm.corpus import text_of
 from vialhouse.llm.expressions import bind, count_matches, share
+from vialhouse.llm.sampling import hash_sample
 from vialhouse.sources.scratch import temporary
 
 # Credentials that their issuers mark with a prefix.
@@ -135,7 +136,7 @@ def fit_forest(
     features = _features(dictionary)
     usable = labelled.dropna(subset=["candidate", "is_secret"])
     usable = usable.select("candidate", "before", "after", "path", "is_secret")
-    sample = usable.orderBy(F.xxhash64(*usable.columns, F.lit(seed))).limit(max_findings)
+    sample = hash_sample(usable, F.xxhash64(*usable.columns, F.lit(seed)), max_findings)
     label = F.col("is_secret").cast("double").alias("label")
     with temporary(sample.select(label, *(value.alias(name) for name, value in features.items()))) as rows:
         if rows.select("label").distinct().count() < 2:
