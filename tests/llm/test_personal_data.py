@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -143,6 +144,15 @@ def test_odd_rows(spark, tagger):
     assert_rows(find_personal_data(docs.limit(0), tagger), [])
 
 
+def test_a_long_list_of_addresses_is_redacted_in_one_pass(spark):
+    # The addresses are made up for the test.
+    listing = "".join(f"é user{n}@example.org\n" for n in range(200_000))
+    started = time.monotonic()
+    (row,) = redact(find_personal_data(table(spark, [(1, listing)]), None)).select("text").collect()
+    assert row.text.splitlines() == ["é <email>"] * 200_000
+    assert time.monotonic() - started < 120
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, prose(2, 50))]], ids=["no rows", "no spans"])
 def test_without_labelled_spans_there_is_no_tagger(spark, rows):
     assert fit_tagger(pattern_labelled_excerpts(table(spark, rows))) is None

@@ -113,20 +113,17 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace the ``spans`` in ``text`` by markers such as ``<email>``. Spans that overlap share the first's marker."""
+    """Replace the ``spans`` in ``text`` by markers such as ``<email>``. Spans that overlap share the first's marker.
 
-    def state(text: Column, copied: Column) -> Column:
-        return F.struct(text.alias("text"), copied.cast("int").alias("copied"))
-
-    def replace(done: Column, span: Column) -> Column:
-        between = F.substring(text_of(), done["copied"] + 1, (span["start"] - done["copied"]).cast("int"))
-        marked = F.when(span["start"] >= done["copied"], F.concat(between, F.lit("<"), span["kind"], F.lit(">")))
-        return state(F.concat_ws("", done["text"], marked), F.greatest(done["copied"], span["end"]))
+    A text is copied once, however many spans it has. A null text becomes empty, and null ``spans`` are none.
+    """
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text_of(), done["copied"] + 1))
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts, spans)
+        return pa.array((_with_markers(text.as_py(), listed.as_py() or []) for text, listed in rows), pa.string())
 
-    return found.withColumn("text", F.aggregate("spans", state(F.lit(""), F.lit(0)), replace, finish))
+    return found.withColumn("text", redacted(text_of(), "spans"))
 
 
 def fit_tagger(excerpts: DataFrame, max_excerpts: int = 6_000, seed: int = 0) -> Tagger | None:
@@ -187,6 +184,15 @@ def _all_spans(text: str, tagged: Sequence[Span]) -> list[tuple[str, int, int, b
     return [(KINDS[tag], start, end, by_rule) for (start, end, tag), by_rule in marked]
 
 
+def _with_markers(text: str, spans: Sequence[dict]) -> str:
+    pieces, copied = [], 0
+    for span in spans:
+        if span["start"] >= copied:
+            pieces += text[copied : span["start"]], f"<{span['kind']}>"
+        copied = max(copied, span["end"])
+    return "".join(pieces) + text[copied:]
+
+
 def _is_plausible(text: str, span: Span) -> bool:
     found, kind = text[span.start : span.end], KINDS[span.tag]
     if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum() or found != found.strip():
