@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
-result is stored as Parquet and read again by the next, so a failure costs no earlier stage's work.
+result is stored as Parquet and read again by the next, so a lost executor costs no earlier stage's work.
 All stages but the last return the columns that they were given, extra ones included. An empty table
 stays empty, and no stage shortens a text because it is long.
 """
@@ -16,7 +16,9 @@ from vialhouse.llm.near_duplicates import drop_near_duplicates
 from vialhouse.llm.packing import pack_documents
 from vialhouse.llm.quality_ranker import drop_low_quality, is_held_out
 from vialhouse.llm.tokens import document_encoder, token_count
+from vialhouse.operators.rows import fingerprint
 from vialhouse.sources.scratch import frees_scratch, materialize
+from vialhouse.sources.tables import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +78,31 @@ STAGES = [
 ]
 
 
-@frees_scratch
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``.
+
+    A stage's input and intermediate results are freed as soon as its own result is stored. With a
+    ``warehouse_dir``, each result stays there as a table named after its stage, and another run on the
+    same input files goes on after the last stage that finished. After changing a stage, take a new folder.
+    """
+    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+    inputs = _input_files(spark, sf_dir) if warehouse else None
+
+    @frees_scratch
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_corpus(spark, sf_dir)
+        name, stage = STAGES[n_stages - 1]
+        if warehouse and warehouse.table(name).tag() == inputs:
+            return warehouse.table(name).read()
+        result = stage(spark, after(n_stages - 1), sf_dir)
+        return warehouse.table(name).replace(result, inputs) if warehouse else materialize(result)
+
+    return after(len(STAGES))
+
+
+def _input_files(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes when an input file comes, goes or is rewritten. No column of the tables is read."""
+    facts = [f"_metadata.{fact}" for fact in ("file_path", "file_size", "file_modification_time")]
+    documents, labels = (read_corpus(spark, sf_dir, name).select(*facts) for name in ("documents", "labels"))
+    return fingerprint(documents.union(labels).distinct())
