@@ -72,6 +72,17 @@ def test_deletions_equal_brute_force(spark, large, configure, min_chars, min_lin
     assert deleted and {line for lines in kept for line in lines} == {line for lines in documents for line in lines}
 
 
+def test_short_repeats_are_deleted_and_blank_ones_stay(spark):
+    cases = [
+        ("one\nShare this\ntwo\n\nthree\n \t\nfour\n}", "one\nShare this\ntwo\n\nthree\n \t\nfour\n}"),
+        ("five\nShare this\nsix\n\nseven\n \t\neight\n}", "five\nsix\n\nseven\n \t\neight"),
+        ("x\nnine\nx", "x\nnine"),
+        ("two\n\nthree\nten", "ten"),
+    ]
+    cleaned = delete_repeated_runs(table(spark, enumerate(text for text, _ in cases)))
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(kept for _, kept in cases)))
+
+
 def test_odd_rows(spark):
     many = "\n".join(f"line {n}" for n in range(20_000))
     cases = [
@@ -79,7 +90,7 @@ def test_odd_rows(spark):
         (1, None, "", []),
         (2, "", "", []),
         *[(3, f"{LONG}\n}}\n{OTHER}\n{OTHER}", f"{LONG}\n}}\n{OTHER}", [(3, 1)])] * 2,
-        (4, f"}}\nown\n{LONG}\n}}", "}\nown", [(2, 2)]),
+        (4, f"}}\nown\n{LONG}\n}}", "own", [(0, 1), (2, 2)]),
         (5, many, many, []),
         (6, many, "", [(0, 20_000)]),
     ]

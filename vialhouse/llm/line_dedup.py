@@ -14,9 +14,6 @@ from vialhouse.llm.suffix_array import PLACE, SEQUENCE, build_suffix_array, long
 from vialhouse.operators.rows import with_costly_column
 from vialhouse.sources.scratch import frees_scratch, materialize
 
-# A shorter repeat, such as a lone heading or closing brace, is taken for a coincidence.
-MIN_RUN_CHARS = 50
-
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that have occurred before."""
@@ -25,9 +22,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @frees_scratch
-def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = 1) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, min_chars: int = 1, min_lines: int = 1) -> DataFrame:
     """Delete each run of at least ``min_lines`` lines and ``min_chars`` characters that also starts earlier.
 
+    Blank lines count as no characters. So by default every repeated run goes, however short, unless it
+    is blank throughout, like the break between two new paragraphs.
+
     Earlier means in a document with a lower ``doc_id``, or higher up in the same one, so the first
     occurrence of every line survives. Lines end at LF and must match exactly. Every row is returned,
     with its new ``text`` and ``n_chars``, ``n_deleted_lines``, and the maximal ``deleted_runs``, each a
@@ -80,8 +80,11 @@ def _without_runs(lines: Column, runs: Column, min_chars: int) -> Column:
     def places(run: Column) -> Column:
         return F.sequence(run["first_line"], run["first_line"] + run["n_lines"] - 1)
 
+    def n_chars(line: Column) -> Column:
+        return F.when(line.rlike(r"\S"), F.length(line)).otherwise(0)
+
     def is_long(run: Column) -> Column:
-        return F.aggregate(places(run), F.lit(0), lambda chars, at: chars + F.length(lines[at])) >= min_chars
+        return F.aggregate(places(run), F.lit(0), lambda chars, at: chars + n_chars(lines[at])) >= min_chars
 
     def edit(long_runs: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(F.transform(long_runs, places)))
