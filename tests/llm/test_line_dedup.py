@@ -83,6 +83,22 @@ def test_short_repeats_are_deleted_and_blank_ones_stay(spark):
     assert_rows(cleaned.select("doc_id", "text"), list(enumerate(kept for _, kept in cases)))
 
 
+def test_few_entries_outlast_their_block_when_the_input_is_sorted(spark, monkeypatch):
+    exposed, store = [], suffix_array.materialize
+
+    def counting(rows):
+        stored = store(rows)
+        if "exposed" in stored.columns:
+            exposed.append(stored.where("exposed").count())
+        return stored
+
+    monkeypatch.setattr(suffix_array, "materialize", counting)
+    docs = spark.range(20_000, numPartitions=1).selectExpr("id AS doc_id", "concat('line ', id div 2) AS text")
+    cleaned = delete_repeated_runs(docs)
+    assert 0 < exposed[0] < 200
+    assert_rows(cleaned.where("n_deleted_lines = 1").select("doc_id"), [(n,) for n in range(1, 20_000, 2)])
+
+
 def test_odd_rows(spark):
     many = "\n".join(f"line {n}" for n in range(20_000))
     cases = [

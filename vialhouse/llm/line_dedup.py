@@ -62,7 +62,9 @@ def _line_ids(texts: DataFrame) -> DataFrame:
     low, high = F.xxhash64("line"), F.xxhash64(F.lit(1), "line")
     lines = materialize(lines.select(*PLACE, low.alias("low"), high.alias("high")))
     repeated = lines.groupBy("low", "high").count().where(F.col("count") > 1)
-    symbols = materialize(repeated.select("low", "high", F.monotonically_increasing_id().alias("symbol")))
+    # Numbered as first seen, suffixes would sort like the corpus, and few would settle within their block.
+    in_hash_order = repeated.orderBy("low", "high")
+    symbols = materialize(in_hash_order.select("low", "high", F.monotonically_increasing_id().alias("symbol")))
     return lines.join(symbols, ["low", "high"]).select(*PLACE, "symbol").distinct()
 
 

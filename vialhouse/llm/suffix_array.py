@@ -99,7 +99,8 @@ def longest_previous_factors(array: SuffixArray) -> DataFrame:
 
     That is the depth of the deepest LCP interval around the suffix which holds an earlier one.
     Most entries find it within their block. Only those that are earlier than all entries to one side
-    of them, logarithmically few, go on to meet the like entries of other blocks.
+    of them go on to meet the like entries of other blocks. They are logarithmically few where the order
+    of the suffixes is unrelated to that of the corpus, so symbols should be numbered in hash order.
     """
     entries = lcp_array(array).withColumns({"matched": F.lit(0).cast("bigint"), "exposed": F.lit(True)})
     settled = None
