@@ -122,6 +122,35 @@ def test_unseen_spellings_are_found_wherever_the_windows_fall(spark, tagger):
     assert np.mean([list(map(tuple, found[n])) == spans for n, spans in expected.items()]) >= 0.9
 
 
+@pytest.mark.parametrize(
+    ("kind", "number", "expected"),
+    [
+        ("card", "4111.1111.1111.1111", [("card", 0, 19, False)]),
+        ("phone", "06.12.34.56.78", [("ip", 0, 11, True), ("phone", 0, 14, False)]),
+        ("ip", "06.12.34.56.78", [("ip", 0, 11, True), ("phone", 0, 14, False)]),
+        ("ip", "10.0.0.1.80", [("ip", 0, 8, True)]),
+        ("phone", "1.212.555.0100", [("phone", 0, 14, False)]),
+        ("card", "4111.1111.1111.1112", []),
+        ("phone", "300.120.256.111", []),
+        ("phone", "300.120.256.111.", []),
+    ],
+)
+def test_only_the_form_of_an_ip_address_is_a_lookalike(kind, number, expected):
+    assert personal_data._all_spans(number, [span_tagger.Span(0, len(number), KINDS.index(kind))]) == expected
+
+
+@pytest.mark.parametrize(("kind", "group"), [("card", "...."), ("phone", "..")])
+def test_dotted_numbers_are_found_and_redacted_whole(spark, tagger, kind, group):
+    dice, rows, expected = random.Random(2), [], {}
+    for n in range(100):
+        digits = made_up(kind, dice) if kind == "card" else f"06{dice.randrange(10**8):08}"
+        lead, secret = prose(f"lead {n}", 200)[: 225 + n] + " ", ".".join(re.findall(group, digits))
+        rows.append((n, f"{lead}{secret} {prose(f'tail {n}', 40)}"))
+        expected[n] = (kind, len(lead), len(lead) + len(secret), False)
+    found = redact(find_personal_data(table(spark, rows), tagger)).collect()
+    assert np.mean([expected[row.doc_id] in row.spans and not re.search("[0-9]", row.text) for row in found]) >= 0.9
+
+
 def test_clean_texts_and_lookalikes_are_left_alone(spark, tagger):
     lookalikes = ["4111111111111112", "300.12.256.1", "version 3.14", "in 2021", "a at b", "5f2b6cdb08be96a4a469e2a9"]
     texts = [f"{prose(f'clean {n}', 300)} {lookalikes[n % 6]} {junk(n, 40)}" for n in range(120)]

@@ -34,6 +34,8 @@ _EXCERPT_SORTS = ("matched", "respelled", "digits", "anywhere")
 _CHARS_AT_A_TIME = 1_000_000
 _DIGITS = "0123456789"
 _NUMBER = regex.compile("[0-9]+")
+_IP_FORM = regex.compile(r"[^0-9]*[0-9]{1,3}(?:\.[0-9]{1,3}){3}[^0-9]*")
+_FURTHER_GROUP = regex.compile(r"\.[0-9]")
 _SPELLED_ADDRESS = regex.compile(r"[\w.%+-]+ ?(?:@|\[at\]|\(at\)) ?[\w-]+(?:(?:\.| ?\[dot\] ?| ?\(dot\) ?)[\w-]+)+")
 
 
@@ -96,7 +98,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     They are ordered by start, then by kind as in ``KINDS``. All spans of the patterns stay, though
     they may overlap. One of the tagger's is added if it overlaps none of them, cuts no word and passes
-    the check of its kind. Without a tagger, only the patterns apply.
+    the check of its kind. It may overlap an IP address that is only the start of a longer dotted number.
+    Without a tagger, only the patterns apply.
 
     Null and empty texts have no spans, and long ones are read whole. Every row is returned, repeats
     too, with its other columns; one named ``spans`` is replaced.
@@ -176,9 +179,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _all_spans(text: str, tagged: Sequence[Span]) -> list[tuple[str, int, int, bool]]:
     matched = pattern_spans(text)
-    starts, reached = [span.start for span in matched], [0, *accumulate((span.end for span in matched), max)]
+    # The IP pattern also matches the first four groups of a phone number such as 06.12.34.56.78.
+    whole = [span for span in matched if not (KINDS[span.tag] == "ip" and _FURTHER_GROUP.match(text, span.end))]
+    starts, reached = [span.start for span in whole], [0, *accumulate((span.end for span in whole), max)]
     apart = (span for span in tagged if reached[bisect_left(starts, span.end)] <= span.start)
-    added = [span for span in apart if _is_plausible(text, span)]
+    relabelled = (_relabelled(text, span) for span in apart)
+    added = [span for span in relabelled if _is_plausible(text, span)]
     marked = [(span, True) for span in matched] + [(span, False) for span in added]
     marked.sort(key=lambda pair: (pair[0].start, pair[0].tag))
     return [(KINDS[tag], start, end, by_rule) for (start, end, tag), by_rule in marked]
@@ -193,6 +199,12 @@ def _with_markers(text: str, spans: Sequence[dict]) -> str:
     return "".join(pieces) + text[copied:]
 
 
+def _relabelled(text: str, span: Span) -> Span:
+    """The tagger takes short dotted groups for an IP address. More than four are checked as a phone number."""
+    is_too_long = KINDS[span.tag] == "ip" and len(_NUMBER.findall(text[span.start : span.end])) > 4
+    return span._replace(tag=KINDS.index("phone")) if is_too_long else span
+
+
 def _is_plausible(text: str, span: Span) -> bool:
     found, kind = text[span.start : span.end], KINDS[span.tag]
     if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum() or found != found.strip():
@@ -200,7 +212,7 @@ def _is_plausible(text: str, span: Span) -> bool:
     if kind == "email":
         return bool(_SPELLED_ADDRESS.fullmatch(found))
     # What has the very form of an IP address but failed that check is no number of another kind.
-    is_lookalike = _RULES["ip"].pattern.search(found) or any(map(str.isalpha, found))
+    is_lookalike = _IP_FORM.fullmatch(found) or any(map(str.isalpha, found))
     return not is_lookalike and _RULES[kind].is_valid(found)
 
 
