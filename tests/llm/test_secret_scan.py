@@ -61,6 +61,38 @@ def test_offsets_are_code_points_and_the_secret_is_not_returned(spark):
     assert len({row.start for row in rows}) == 5 and all(len(row.masked) <= 5 for row in rows)
 
 
+def assert_candidates(spark, cases):
+    docs = table(spark, [(n, "a", text) for n, text in enumerate(cases)], FILES)
+    expected = [(n, text.index(value), value) for n, (text, values) in enumerate(cases.items()) for value in values]
+    assert_rows(find_candidates(docs).select("doc_id", "start", "candidate"), expected)
+
+
+def test_a_known_format_inside_a_longer_value_is_a_candidate_of_its_own(spark):
+    google, github, web = "AIza" + "q7" * 17 + "Q", "ghp_" + "z3" * 18, "eyJ" + ".".join(["a1b2c3d4e5"] * 3)
+    urls = {
+        f"https://host/api?key={google}": google,
+        f"https://host/{google}/x": google,
+        f"https://host/?a=1&token={github}&b=2": github,
+        f"https://host/?to=t%3D{web}": web,
+    }
+    cases = {f"😀 url={url}": [url, key] for url, key in urls.items()}
+    assert_candidates(spark, cases | {f"token = '{github}'": [github]})
+
+
+def test_short_and_quoted_values_after_a_secret_name_are_candidates(spark):
+    phrase, run = 'a \\" b ' * 50_000, "z" * 300_000
+    cases = {
+        "😀 password=hunter2 size=12 title='my old red cat' author: Ann": ["hunter2"],
+        'passphrase = "my old, red cat; it\'s 9"': ["my old, red cat; it's 9"],
+        "DB_PASSWORD='wonderful old cat' dbPwd: 7": ["wonderful old cat", "7"],
+        '{"password": "x \\" y", "secret": ""}': ['x \\" y'],
+        "auth: password: q1\n'token' => 'z 2'": ["password:", "q1", "z 2"],
+        "?u=ann&pwd=q1&v=2": ["ann&pwd=q1&v=2", "q1"],
+        f'secret="{phrase}" token={run}': [phrase, run],
+    }
+    assert_candidates(spark, cases)
+
+
 def test_odd_rows(spark):
     line, long = "secret=0a1b2c3d4e", "x" * 500_000 + " " + prose(1, 50_000) + " "
     rows = [(None, None, line), (1, "a", None), (2, "a", ""), (3, "a", line), (3, "a", line), (4, "a", long + line)]

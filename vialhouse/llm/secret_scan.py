@@ -53,6 +53,22 @@ _CANDIDATE = (
     rf"""{_ASSIGNMENT}(?!-----)[^\s"',;]{{8,}}+"""
     rf"|(?<!{_TOKEN})(?:(?=[{_INITIALS}]){_KNOWN}|(?=[A-Za-z_+/-]*+[0-9]){_TOKEN}{{16,}}+=?=?)"
 )
+_OPERATOR = r"[=:][=>]*+(?!//)[ \t]*+"
+_ASSIGNED = rf"""{_OPERATOR}["']?$"""
+_NAME = r"""[\w.-]++["'\]]*+[ \t]*+"""
+_SECRET_NAME = rf"(?<![\w.-])(?={_NAME}[=:])(?=[\w.-]*?(?i:{_SECRET_WORDS})s?(?![a-z])){_NAME}{_OPERATOR}"
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\r\n]++|\\.)++" for quote in "\"'")
+# A value without quotes ends before a further parameter of a URL, or the next secret-like name.
+_UNQUOTED = rf"""(?!-----|{_KNOWN})(?:(?![?&][\w.-]++=|{_SECRET_NAME})[^\s"',;])++"""
+# Base64 of JSON has "eyJ" all through it, where no web token starts.
+_KNOWN_ANYWHERE = rf"(?=[{_INITIALS}])(?!eyJ(?<=[0-9A-Za-z]{{6}})){_KNOWN}"
+# Each search reads the whole text, so that none consumes what another would find. It has a pattern, and
+# one for the part of a match that leads up to the candidate.
+_SEARCHES = (
+    (_KNOWN_ANYWHERE, ""),
+    (f"{_SECRET_NAME}(?:{_QUOTED}|{_UNQUOTED})", f"""{_NAME}{_OPERATOR}["']?"""),
+    (_CANDIDATE, _ASSIGNMENT),
+)
 _CONTEXT_CHARS = 48
 
 
@@ -81,7 +97,7 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "path", thre
     """
     candidate = F.col("candidate")
     kinds = (F.when(candidate.rlike(f"^(?:{pattern})"), kind) for kind, pattern in KNOWN_FORMATS.items())
-    other = F.when(F.col("before").rlike(f"{_ASSIGNMENT}$"), "assigned_value").otherwise("bare_token")
+    other = F.when(F.col("before").rlike(_ASSIGNED), "assigned_value").otherwise("bare_token")
     return forest.with_score(find_candidates(docs, path)).select(
         "doc_id",
         "path",
@@ -97,28 +113,41 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "path", thre
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """Findings to score or label: ``doc_id``, ``path``, ``start``, ``candidate``, and text ``before`` and ``after``.
 
-    A candidate has a known format, follows ``=`` or ``:``, or is a long token with a digit. Only the
-    findings are shuffled, to add up their offsets.
+    A candidate has a known format, even inside another candidate; is a value of any length after a
+    secret-like name, in quotes up to the closing one or the end of the line; is a longer value after any
+    ``=`` or ``:``; or is a long token with a digit. Of those with the same start, one later in this list
+    is kept only if it is longer. Only the findings are shuffled, to add up their offsets.
     """
 
-    def pieces(gaps: Column) -> Column:
-        def piece(match: Column, at: Column) -> Column:
-            lead = F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
-            return F.struct(
-                at.alias("number"),
-                (F.length(gaps[at]) + F.length(match)).alias("advance"),
-                F.substr(match, F.length(lead) + 1).alias("candidate"),
-                F.right(F.concat(gaps[at], lead), F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            )
+    def pieces(search: int, pattern: str, lead_pattern: str) -> Column:
+        def between(gaps: Column) -> Column:
+            def piece(match: Column, at: Column) -> Column:
+                lead = F.regexp_extract(match, f"^{lead_pattern}", 0)
+                return F.struct(
+                    F.lit(search).alias("search"),
+                    at.alias("number"),
+                    (F.length(gaps[at]) + F.length(match)).alias("advance"),
+                    F.substr(match, F.length(lead) + 1).alias("candidate"),
+                    F.right(F.concat(gaps[at], lead), F.lit(_CONTEXT_CHARS)).alias("before"),
+                    F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                )
+
+            matches = F.when(F.size(gaps) > 1, F.regexp_extract_all(text_of(), F.lit(pattern), 0))
+            return F.transform(matches.otherwise(F.array()), piece)
 
-        return F.when(F.size(gaps) > 1, F.transform(F.regexp_extract_all(text_of(), F.lit(_CANDIDATE), 0), piece))
+        return bind(F.split(text_of(), pattern), between)
 
     document = ("doc_id", "path", "variant")
     texts = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.xxhash64("text").alias("variant"), "text")
-    found = texts.select(*document, F.inline(bind(F.split(text_of(), _CANDIDATE), pieces))).distinct()
-    end = F.sum("advance").over(Window.partitionBy(*document).orderBy("number"))
-    return found.select("doc_id", "path", (end - F.length("candidate")).alias("start"), "candidate", "before", "after")
+    searches = (pieces(search, *patterns) for search, patterns in enumerate(_SEARCHES))
+    found = texts.select(*document, F.inline(F.concat(*searches))).distinct()
+    length = F.length("candidate")
+    end = F.sum("advance").over(Window.partitionBy(*document, "search").orderBy("number"))
+    longest_before = F.max(length).over(
+        Window.partitionBy(*document, "start").orderBy("search").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    found = found.withColumn("start", end - length).withColumn("is_new", length > F.coalesce(longest_before, F.lit(0)))
+    return found.where("is_new").select("doc_id", "path", "start", "candidate", "before", "after")
 
 
 def fit_forest(
@@ -179,7 +208,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "punctuation": share(count_matches(candidate, r"\p{Punct}"), length),
         "dictionary_coverage": 1 - share(F.length(F.regexp_replace(F.lower(candidate), words, "")), length),
         "known_format": candidate.rlike(f"^{_KNOWN}"),
-        "assigned": before.rlike(f"{_ASSIGNMENT}$"),
+        "assigned": before.rlike(_ASSIGNED),
         "secret_name": mentions(nearest, _SECRET_WORDS),
         "harmless_name": mentions(nearest, _HARMLESS_WORDS),
         "secret_neighbours": mentions(F.concat_ws(" ", before, after), _SECRET_WORDS),
