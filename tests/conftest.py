@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_scales, physical_plan, write_table
@@ -89,6 +89,17 @@ def large(spark, configure, monkeypatch):
     monkeypatch.setattr(frame_class, "collect", lambda rows: collect(checked(rows)))
 
 
+@pytest.fixture
+def no_hadoop_text(monkeypatch):
+    """Fail if text files go through Spark's writer or reader, whose cost per file rules out many small ones."""
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("Text files in a mounted folder are to be handled by the tasks")
+
+    monkeypatch.setattr(DataFrameWriter, "text", refuse)
+    monkeypatch.setattr(DataFrameReader, "text", refuse)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vialhouse.functions.delimited import all_records
-from vialhouse.operators.rows import no_rows
 from vialhouse.schemas import FILE_KEY
-from vialhouse.sources.folders import Folder
+from vialhouse.sources.text_folders import read_texts, write_texts
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash, trim spaces and rewrite line ends.
 _DIALECT = {
@@ -23,9 +22,6 @@ _DIALECT = {
 
 RECORDS_PER_PART = 250_000
 
-# In a local folder, Hadoop would put a checksum file beside each part, which other tools only trip over.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of minimally quoted files, each with a header.
@@ -52,19 +48,13 @@ def export_records(records: DataFrame, folder: str) -> None:
     attempt = [F.format_string("file_%d", "file_id")] if "file_id" in records.columns else []
     number = F.format_string("%08d", F.floor(F.col("record_pos") / RECORDS_PER_PART))
     part = F.concat_ws(".", F.format_string("source_%d", "source_id"), *attempt, number)
-    folders = ["file_name", "run_time", "part"]
-    # The cost lies in the number of files, so tasks are not merged just because they hold few bytes.
-    n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = records.withColumn("part", part).repartition(n_tasks, *folders)
-    ordered = parts.sortWithinPartitions(*folders, "record_pos")
-    ordered.select(*folders, "record").write.options(**_NO_LOCAL_CHECKSUMS).partitionBy(*folders).text(folder)
+    lines = records.withColumns({"part": part, "value": F.col("record")})
+    write_texts(lines, folder, ["file_name", "run_time", "part"], "record_pos")
 
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
     """The records in a folder of ``export_records``, with their ``file_id`` or null. Positions may have gaps."""
-    schema = StructType.fromDDL("value string, file_name string, run_time timestamp_ntz, part string")
-    has_files = bool(Folder(spark, folder).names())
-    parts = spark.read.schema(schema).text(folder, wholetext=True) if has_files else no_rows(spark, schema)
+    parts = read_texts(spark, folder, StructType.fromDDL("file_name string, run_time timestamp_ntz, part string"))
 
     def number_in(pattern: str) -> Column:
         return F.regexp_extract("part", pattern, 1).try_cast("bigint")
