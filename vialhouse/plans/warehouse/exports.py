@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialhouse.operators.ordered import with_row_index
@@ -20,7 +20,8 @@ LAYOUT_KEYS = {
     "appointments": ("id_centre", "date_debut_semaine", "departement"),
     "allocations": ("id_centre", "date_debut_semaine", "code_departement"),
 }
-_ROWS_PER_BUCKET = 50_000_000
+# One task reads a whole bucket to join or group it, so a bucket's keys must fit in that task's memory.
+_ROWS_PER_BUCKET = 1_000_000
 _MIN_BUCKETS = 8
 
 
@@ -41,11 +42,7 @@ def clustered_write(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """Store appointments and allocations in matching layouts, and describe each centre's rows there."""
     tables = {name: read_table(spark, data_dir, name) for name in LAYOUT_KEYS}
     clustered = cluster_together(tables, LAYOUT_KEYS, Warehouse(spark, warehouse_dir))
-    stored = reduce(
-        DataFrame.union,
-        (table.read().select(F.lit(name), *table.keys, F.input_file_name()) for name, table in clustered.items()),
-    ).toDF("table_name", "id_centre", "week", "department", "file")
-    return _describe(stored)
+    return reduce(DataFrame.union, (_describe(name, table) for name, table in clustered.items()))
 
 
 def cluster_together(
@@ -66,16 +63,22 @@ def cluster_together(
     return dict(zip(tables, run_together(warehouse.spark, *writes), strict=True))
 
 
-def _describe(stored: DataFrame) -> DataFrame:
+def _describe(name: str, table: ClusteredTable) -> DataFrame:
+    """Count each key's rows within its bucket, then add up the centres in as many tasks as there are buckets."""
+    key = ["id_centre", "week", "department"]
+    stored = table.read().select(*table.keys, F.xxhash64(F.input_file_name())).toDF(*key, "file")
     return (
-        stored.groupBy("table_name", "id_centre", "week", "department", F.xxhash64("file").alias("file"))
+        stored.groupBy(*key, "file")
         .count()
-        .groupBy("table_name", "id_centre")
+        .withColumn("first_file", F.row_number().over(Window.partitionBy(*key).orderBy("file")) == 1)
+        .repartition(table.buckets, "id_centre")
+        .groupBy("id_centre")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.count_distinct(F.struct("week", "department")).alias("n_keys"),
+            F.count_if("first_file").alias("n_keys"),
             F.min("week").alias("first_week"),
             F.max("week").alias("last_week"),
             F.count_distinct("file").alias("n_files"),
         )
+        .select(F.lit(name).alias("table_name"), "*")
     )

@@ -12,6 +12,9 @@ from vialhouse.sources.folders import Folder
 
 _BUCKET = "key_bucket"
 
+# Buckets reach the writing tasks by hash, so it takes spare partitions to keep them apart.
+_PARTITIONS_PER_BUCKET = 4
+
 
 @dataclass(frozen=True)
 class ClusteredTable:
@@ -41,7 +44,8 @@ def write_clustered(rows: DataFrame, folder: str, keys: Sequence[str], buckets:
     those keys without a shuffle. A hot bucket is written by several tasks, into several files.
     """
     spark, name = rows.sparkSession, f"clustered_{uuid4().hex}"
-    balanced = rows.withColumn(_BUCKET, _bucket_of(keys, buckets)).hint("rebalance", _BUCKET)
+    bucketed = rows.withColumn(_BUCKET, _bucket_of(keys, buckets))
+    balanced = bucketed.hint("rebalance", buckets * _PARTITIONS_PER_BUCKET, _BUCKET)
     writer = balanced.write.partitionBy(_BUCKET).bucketBy(buckets, *keys).sortBy(*keys)
     writer.saveAsTable(name, format="parquet", path=f"{Folder(spark, folder).uri}/{name}")
 
