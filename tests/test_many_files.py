@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests import plain_files as plain
 from tests.support import assert_rows, write_table
+from vialhouse.plans.ingest.fetch import fetch_and_stage
 from vialhouse.plans.warehouse.handover import csv_handover
 from vialhouse.schemas import STOCK
 from vialhouse.sources import text_folders
@@ -44,6 +45,13 @@ def test_the_handover_leaves_its_files_to_the_tasks(spark, tmp_path, warehouse,
         assert len(plain.exported(warehouse.path(f"exports/{step}"))) == len(SOURCES)
 
 
+def test_the_fetch_job_leaves_its_files_to_the_tasks(spark, tmp_path, warehouse, no_hadoop_text):
+    log = fetch_and_stage(spark, land(tmp_path, lambda n: f"a;b\n{n};é\n".encode()), warehouse.location)
+    assert_rows(log, [(n, n, STOCK.name, "staged", 2, 1, 0) for n in SOURCES])
+    expected = {(n, STOCK.file_name, RUN, n): f",a,b\n0,{n},é\n" for n in SOURCES}
+    assert plain.exported(warehouse.path("exports/staged")) == expected
+
+
 def test_a_mounted_folder_and_another_store_hold_the_same_files(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     store = f"store{uuid4().hex}"
