@@ -52,6 +52,15 @@ def test_the_fetch_job_leaves_its_files_to_the_tasks(spark, tmp_path, warehouse,
     assert plain.exported(warehouse.path("exports/staged")) == expected
 
 
+def test_files_in_a_guessed_charset_are_left_to_the_tasks_too(spark, tmp_path, warehouse, no_hadoop_text):
+    name = "Hôpital général de Besançon à côté du marché"
+    data_dir = land(tmp_path, lambda n: f"a;b\n{n};{name}\n".encode("IBM850" if n % 2 else "UTF-8"))
+    fetch_and_stage(spark, data_dir, warehouse.location, guess_charsets=True)
+    assert_rows(warehouse.table("reports/charset_guesses").read().select("file_id"), zip(SOURCES[1::2]))
+    expected = {(n, STOCK.file_name, RUN, n): f",a,b\n0,{n},{name}\n" for n in SOURCES}
+    assert plain.exported(warehouse.path("exports/staged")) == expected
+
+
 def test_a_mounted_folder_and_another_store_hold_the_same_files(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     store = f"store{uuid4().hex}"
