@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tests import plain_files as plain
 from tests.support import assert_rows, write_table
 from vialhouse.plans.ingest.fetch import fetch_and_stage
+from vialhouse.plans.ingest.transform import transform_staged_files
 from vialhouse.plans.warehouse.handover import csv_handover
 from vialhouse.schemas import STOCK
 from vialhouse.sources import text_folders
@@ -61,6 +62,18 @@ def test_files_in_a_guessed_charset_are_left_to_the_tasks_too(spark, tmp_path, w
     assert plain.exported(warehouse.path("exports/staged")) == expected
 
 
+def test_the_transform_job_leaves_its_files_to_the_tasks(spark, tmp_path, warehouse, no_hadoop_text):
+    records = [
+        {"source_id": n, "file_name": "a.csv", "run_time": RUN, "record_pos": position, "record": record}
+        for n in SOURCES
+        for position, record in enumerate([",a", f"0,0{n}", "1,NA"])
+    ]
+    write_table(tmp_path, "staged_records", records)
+    assert transform_staged_files(spark, str(tmp_path), warehouse.location).count() == 2 * len(SOURCES)
+    expected = {(n, "a.csv", RUN, None): f"id,a,execution_date\n1,0{n},{RUN}\n2,,{RUN}\n" for n in SOURCES}
+    assert plain.exported(warehouse.path("exports/transformed")) == expected
+
+
 def test_a_mounted_folder_and_another_store_hold_the_same_files(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     store = f"store{uuid4().hex}"
