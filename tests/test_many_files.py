@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from tests import plain_files as plain
 from tests.support import assert_rows, write_table
+from vialhouse.functions import delimited
 from vialhouse.plans.ingest.fetch import fetch_and_stage
 from vialhouse.plans.ingest.transform import transform_staged_files
 from vialhouse.plans.warehouse.handover import csv_handover
 from vialhouse.schemas import STOCK
 from vialhouse.sources import text_folders
+from vialhouse.sources.csv_files import RECORDS_PER_PART, export_records
 from vialhouse.sources.text_folders import read_texts, write_texts
 
 RUN = datetime(2022, 1, 4)
@@ -53,6 +55,24 @@ def test_the_fetch_job_leaves_its_files_to_the_tasks(spark, tmp_path, warehouse,
     assert plain.exported(warehouse.path("exports/staged")) == expected
 
 
+def test_the_fetch_job_does_not_take_tidy_records_apart(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(delimited, "rewrite_fields", lambda fields, width: F.lit("by field"))
+    fetch_and_stage(spark, land(tmp_path, lambda n: f"a;b;c\n{n};é\n{n};NA\n".encode()), warehouse.location)
+    expected = {(n, STOCK.file_name, RUN, n): f",a,b,c\n0,{n},é,\n1,by field\n" for n in SOURCES}
+    assert plain.exported(warehouse.path("exports/staged")) == expected
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_parts_are_named_after_any_id_and_position(spark, tmp_path, configure, large_types):
+    configure({"spark.sql.execution.arrow.useLargeVarTypes": large_types})
+    parts = [(7, 0, "7.00000000"), (-7, -1, "-7.-0000001"), (None, 12, "null.00000012"), (7, 10**8, "7.100000000")]
+    rows = [(source, "a.csv", RUN, number * RECORDS_PER_PART, name) for source, number, name in parts]
+    schema = "source_id bigint, file_name string, run_time timestamp_ntz, record_pos bigint, record string"
+    export_records(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
+    written = {path.rpartition("/")[2]: text for path, text in texts_in(tmp_path / "out")}
+    assert written == {f"part=source_{name}": f"{name}\n".encode() for *_, name in parts}
+
+
 def test_files_in_a_guessed_charset_are_left_to_the_tasks_too(spark, tmp_path, warehouse, no_hadoop_text):
     name = "Hôpital général de Besançon à côté du marché"
     data_dir = land(tmp_path, lambda n: f"a;b\n{n};{name}\n".encode("IBM850" if n % 2 else "UTF-8"))

@@ -43,6 +43,28 @@ def test_every_short_record_is_judged_and_split_exactly(spark):
     assert_rows(split, [(text, plain.parse_record(text)) for text in records])
 
 
+@pytest.mark.parametrize("mark", delimited.DELIMITERS)
+def test_a_tidy_record_is_rewritten_as_its_fields_would_be(spark, mark):
+    texts = strings(sorted({"é", "NA", ",", mark, '"', "\n"}), 6)
+    texts += [form.format(token, mark) for token in delimited.NULL_TOKENS for form in ("{0}", "a{1}{0}", '"{0}"{1}\r')]
+    record, width = F.col("record"), F.lit(4)
+    rows = spark.createDataFrame(zip(texts), "record string").select(
+        record,
+        delimited.rewrite_tidy(record, width, mark).alias("tidy"),
+        delimited.rewrite_fields(delimited.split_fields(record, mark), width).alias("by_field"),
+    )
+    taken = rows.where("tidy IS NOT NULL").collect()
+    assert [row for row in taken if row.tidy != row.by_field] == []
+    quoted = {'"é,",é', '""""', 'é,"\n"'} if mark == "," else set()
+    assert {"", f"é{mark}{mark}NAé", *quoted} <= {row.record for row in taken}
+
+
+def test_the_fields_of_every_short_well_formed_record_are_counted(spark):
+    counts = {text: len(fields) for text in strings('é,"\n', 7) if (fields := plain.parse_record(text))}
+    records = spark.createDataFrame(zip(counts), "record string")
+    assert_rows(records.select("record", delimited.count_fields(F.col("record"))), counts.items())
+
+
 def test_every_short_text_gets_the_right_delimiters(spark):
     texts = strings("a,;|\n\r", 5) + ["\n".join([","] * n + ["a \x85"]) for n in range(3, 7)] + [";\r\n" * 5]
     assert_rows(detect_delimiters(files(spark, texts)), [(n, *plain.delimiters(text)) for n, text in enumerate(texts)])

@@ -97,6 +97,12 @@ def is_well_formed(record: Column) -> Column:
     return record.rlike(rf'\A(?:(?>[^"\r\n]*)|{STRICT_FIELD}(?:,{STRICT_FIELD})*+)\z')
 
 
+def count_fields(record: Column) -> Column:
+    """The number of fields of a well-formed comma record, found without splitting it."""
+    outside_quotes = F.octet_length(F.regexp_replace(record, r'[^",]+|"[^"]*"', ""))
+    return F.when(record.contains('"'), outside_quotes).otherwise(_count_marks(record, ",")) + 1
+
+
 def unquote(field: Column) -> Column:
     """The value of a field as written: without its outer quotes, and with inner ones single."""
     length = F.length(field)
@@ -154,6 +160,35 @@ def rewrite_fields(fields: Column, width: Column) -> Column:
     return F.concat(F.array_join(F.transform(fields, rewritten), ","), padding)
 
 
+def rewrite_tidy(record: Column, width: Column, delimiter: Column | str = ",") -> Column:
+    """What ``rewrite_fields`` makes of a record whose fields all stay as written; null for any other.
+
+    Only the delimiters and the padding change, which is much cheaper than taking the record apart.
+    """
+    initials = re.escape("".join(sorted({token[0] for token in NULL_TOKENS})))
+    null_token = f"(?=[{initials}])(?:{'|'.join(map(re.escape, NULL_TOKENS))})"
+
+    def rewritten(mark: str | None) -> Column:
+        if mark is None:
+            return F.lit(None)
+        escaped = re.escape(mark)
+        field = rf'(?!{null_token}(?![^{escaped}]))[^",{escaped}\r\n]*'
+        if mark == ",":
+            needs_quotes = r'"(?>[^",\r\n]*)(?:[,\r\n]|"")'
+            field = f"(?={needs_quotes}){_QUOTED}|{field}"
+            commas, n_fields = record, count_fields(record)
+        else:
+            commas, n_fields = F.replace(record, F.lit(mark), F.lit(",")), _count_marks(record, mark) + 1
+        is_tidy = record.rlike(rf"\A(?>{field})(?:{escaped}(?>{field}))*+\z")
+        return F.when(is_tidy, F.concat(commas, F.repeat(F.lit(","), width - n_fields)))
+
+    return rewritten(delimiter) if isinstance(delimiter, str) else _per_delimiter(delimiter, rewritten)
+
+
+def _count_marks(text: Column, mark: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+
+
 def _quote(value: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)

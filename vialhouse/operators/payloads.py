@@ -100,9 +100,10 @@ def comma_rows(files: DataFrame, *keep: str, once: Sequence[str] = ()) -> DataFr
     A file without data rows is represented by one row whose ``row_no`` and ``record`` are null.
     The columns in ``once`` are kept on each file's first row only.
     """
-    fields = delimited.split_fields(F.col("record"), F.col("delimiter"))
-    record = delimited.rewrite_fields(F.col("fields"), F.col("n_columns"))
-    rows = _deal_out(files, keep, F.posexplode_outer, once).withColumn("fields", fields)
+    tidy = delimited.rewrite_tidy(F.col("record"), F.col("n_columns"), F.col("delimiter"))
+    fields = F.when(F.col("tidy").isNull(), delimited.split_fields(F.col("record"), F.col("delimiter")))
+    record = F.coalesce("tidy", delimited.rewrite_fields(F.col("fields"), F.col("n_columns")))
+    rows = _deal_out(files, keep, F.posexplode_outer, once).withColumn("tidy", tidy).withColumn("fields", fields)
     return rows.select("file_id", *keep, *once, "row_no", record.alias("record"))
 
 

@@ -87,7 +87,7 @@ def parse_files(pending: DataFrame) -> DataFrame:
         }
     )
     row_no, is_header = F.col("row_no"), F.col("record_pos") == 0
-    positions = F.array_compact(F.array(F.when(F.col("file").isNotNull(), 0), row_no))
+    positions = F.when(F.col("file").isNull(), F.array(row_no)).otherwise(F.sequence(F.lit(0), F.zeroifnull(row_no)))
     record = F.when(is_header, F.col("file.header")).otherwise(F.concat_ws(",", row_no - 1, "record"))
     rows = payloads.comma_rows(split, *FILE_KEY, once=["file"]).withColumn("record_pos", F.explode(positions))
     facts = F.when(is_header, F.col("file")).alias("file")

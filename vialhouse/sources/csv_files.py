@@ -45,9 +45,15 @@ def export_records(records: DataFrame, folder: str) -> None:
     before the number if the records have a ``file_id``. Each part holds the next ``RECORDS_PER_PART``
     positions, so the parts in the order of their names are the file, and many tasks write a huge one.
     """
-    attempt = [F.format_string("file_%d", "file_id")] if "file_id" in records.columns else []
-    number = F.format_string("%08d", F.floor(F.col("record_pos") / RECORDS_PER_PART))
-    part = F.concat_ws(".", F.format_string("source_%d", "source_id"), *attempt, number)
+
+    # Every record needs the name of its part, so the slow ``format_string`` is kept for unusual numbers.
+    def labelled(label: str) -> Column:
+        return F.concat(F.lit(f"{label}_"), F.coalesce(F.col(f"{label}_id").cast("string"), F.lit("null")))
+
+    attempt = [labelled("file")] if "file_id" in records.columns else []
+    number = F.floor(F.col("record_pos") / RECORDS_PER_PART)
+    padded = F.when(number.between(0, 10**8 - 1), F.lpad(number.cast("string"), 8, "0"))
+    part = F.concat_ws(".", labelled("source"), *attempt, padded.otherwise(F.format_string("%08d", number)))
     lines = records.withColumns({"part": part, "value": F.col("record")})
     write_texts(lines, folder, ["file_name", "run_time", "part"], "record_pos")
 

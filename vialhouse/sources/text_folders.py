@@ -15,7 +15,9 @@ from pathlib import Path
 from urllib.parse import unquote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,7 +46,7 @@ def write_texts(lines: DataFrame, folder: str, keys: Sequence[str], order: str)
         raise FileExistsError(target)
 
     # In hash order, the tasks do not all wait for the same parent folder at once.
-    lines = lines.sortWithinPartitions(F.xxhash64(*keys), *keys, order)
+    lines = lines.withColumn("_hash", F.xxhash64(*keys)).sortWithinPartitions("_hash", *keys, order)
     # One rename publishes all the files, so the folder appears whole or not at all.
     draft = target.with_name(f"_{uuid4().hex}")
     draft.mkdir(parents=True)
@@ -73,16 +75,24 @@ def _write_in_tasks(lines: DataFrame, root: str, keys: Sequence[str]) -> None:
     def step(key: str, value: str | None) -> str:
         return f"{key}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE)
 
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """The keys and the joined lines of each file in a batch, so that Python never handles single lines."""
+        *columns, texts = batch.columns
+        codes = [column.dictionary_encode(null_encoding="encode").indices.to_numpy() for column in columns]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        by_file = pa.ListArray.from_arrays(np.append(starts, len(texts)), texts)
+        joined = pc.binary_join(by_file, pa.scalar(b"", texts.type))
+        return zip(*(column.take(starts).to_pylist() for column in columns), joined.to_pylist(), strict=True)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every attempt at a task makes the same files, and each replaces them only when they are complete.
         attempt = f"_{uuid4().hex}"
-        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
-        rows = (row for batch in columns for row in zip(*batch, strict=True))
-        for values, file_rows in groupby(rows, lambda row: row[:-1]):
+        pieces = (piece for batch in batches for piece in pieces_of(batch))
+        for values, file_pieces in groupby(pieces, lambda piece: piece[:-1]):
             path = os.path.join(root, *map(step, keys, values))
             os.makedirs(path, exist_ok=True)
             with open(f"{path}/{attempt}", "wb") as file:
-                file.writelines(row[-1] for row in file_rows)
+                file.writelines(piece[-1] for piece in file_pieces)
             os.replace(file.name, f"{path}/part-00000.txt")
         return iter(())
 
