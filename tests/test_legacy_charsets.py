@@ -1,11 +1,16 @@
 """Unmarked files are read in a charset that gives their text back."""
 
+import random
+import re
+from collections import Counter
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tests import plain_files as plain
 from tests.support import assert_rows, frame
 from vialhouse.plans.ingest.fetch import stage_files
-from vialhouse.plans.ingest.legacy_charsets import charset_guess_legacy, guess_charsets, recode
+from vialhouse.plans.ingest.legacy_charsets import charset_guess_legacy, count_words, guess_charsets, recode
 
 # Sentences made up for the test: one that the job sees as UTF-8, and another in legacy charsets.
 LANGUAGES = [
@@ -87,6 +92,22 @@ def test_a_stray_byte_is_counted_and_does_not_rule_out_the_likely_charset(spark)
     assert_rows(guesses, [(n, "windows-1252", n_invalid) for n, n_invalid in enumerate([0, 1, 3, 1])])
 
 
+def test_a_word_makes_one_row_per_file_however_often_it_occurs(spark):
+    # The bytes are made up for the test.
+    dice = random.Random(1)
+    contents = [dice.randbytes(length) for length in [*range(200), 300_000]]
+    contents += ["Hôpital;fermé à midi\n".encode("cp850") * 50_000, b"a" * 100_000 + b"\xe9", b"plain;text", None]
+    word = re.compile(rb"[\x40-\xFF]+")
+    expected = [
+        (n, found.hex().upper(), count)
+        for n, content in enumerate(contents)
+        for found, count in Counter(word.findall(content or b"")).items()
+        if not found.isascii()
+    ]
+    counted = files(spark, contents).select("file_id", F.explode(count_words(F.col("content"))))
+    assert_rows(counted.select("file_id", F.hex("key"), "value"), expected)
+
+
 def test_the_fetch_job_can_decode_by_the_guess_and_stays_strict(spark, warehouse):
     # The text and its damage are made up for the test.
     text = "nom\nCentre médical de la Légion étrangère\n"

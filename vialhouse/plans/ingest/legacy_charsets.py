@@ -9,9 +9,13 @@ in a charset counts against it but does not rule it out, so a damaged file is se
 
 import codecs
 import math
+import re
+from collections import Counter
 from collections.abc import Sequence
+from itertools import filterfalse
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +81,9 @@ _ODDITIES = (
 _ODDITY_CHANCE = 0.02
 
 # Bytes below 40 are digits, spaces and signs in every candidate, and never half of a character.
-_WORD = r"(?<![^\x00-\x3F])[\x40-\x7F]*+[^\x00-\x7F][^\x00-\x3F]*+"
+_BREAKS_AS_SPACES = bytes.maketrans(bytes(range(0x40)), b" " * 0x40)
+# A large file is split into words a stretch at a time, each of which ends between two words.
+_STRETCH = re.compile(rb"(?s).{1,65536}[^ ]*")
 
 
 def charset_guess_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +102,17 @@ def guess_charsets(files: DataFrame, candidates: Sequence[str] = CANDIDATES) ->
     content = F.col("content")
     files = with_costly_column(files.where(content.isNotNull()), "certain", _certain(content))
     marked = charsets.marked_charset(content).isNotNull()
-    text = F.when(F.col("certain").isNull(), charsets.as_latin_1(content)).when(
-        marked | (F.col("certain") == charsets.UTF_8), charsets.decode_text(content)
+    is_unknown = F.col("certain").isNull()
+    text = F.when(is_unknown, content).when(
+        marked | (F.col("certain") == charsets.UTF_8), charsets.decode_text(content).cast("binary")
     )
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words")
+    words = count_words(text).alias("words")
+    word = F.when(is_unknown, charsets.as_latin_1(F.col("bytes"))).otherwise(F.col("bytes").cast("string"))
     is_guessed = (~F.is_valid_utf8(content.cast("string"))).alias("guessed")
     facts = ["file_id", "marked", "guessed", "certain"]
     found = files.select("file_id", marked.alias("marked"), is_guessed, "certain", words)
-    found = materialize(found.select(*facts, F.explode_outer("words").alias("word")).groupBy(*facts, "word").count())
+    found = found.select(*facts, F.explode_outer("words").alias("bytes", "count"))
+    found = materialize(found.groupBy(*facts, word.alias("word")).agg(F.sum("count").alias("count")))
 
     occurrences = found.where(F.col("word").isNotNull())
     unknown = occurrences.where(F.col("certain").isNull())
@@ -137,6 +146,22 @@ def recode(files: DataFrame, known: DataFrame) -> DataFrame:
     return named.withColumn("content", as_utf_8("content", "charset")).select(*files.columns)
 
 
+def count_words(content: Column) -> Column:
+    """A map from each word with a non-ASCII byte to how often it occurs, so that its repeats never become rows."""
+
+    @F.arrow_udf("map<binary, bigint>")
+    def counted(contents: pa.Array) -> pa.Array:
+        def count(text: bytes) -> list[tuple[bytes, int]]:
+            words = Counter()
+            for stretch in _STRETCH.finditer(text.translate(_BREAKS_AS_SPACES)):
+                words.update(filterfalse(bytes.isascii, stretch[0].split()))
+            return list(words.items())
+
+        return pa.array([count(text.as_py() or b"") for text in contents], pa.map_(pa.binary(), pa.int64()))
+
+    return counted(content)
+
+
 def _certain(content: Column) -> Column:
     """The charset where the bytes leave no doubt, else null."""
     choices = [charsets.marked_charset(content)]
