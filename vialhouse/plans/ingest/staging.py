@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialhouse.functions.delimited import field_values, is_well_formed, split_fields
+from vialhouse.functions.delimited import count_fields, field_values, is_well_formed
 from vialhouse.operators.record_files import block_of, csv_records
 from vialhouse.schemas import FILE_KEY
 
@@ -25,7 +25,7 @@ def inspect_blocks(records: DataFrame) -> DataFrame:
             F.count_if(record != "").alias("n_records"),
             F.min(F.when(record != "", F.struct("record_pos", "record"))).alias("opening"),
             F.bool_and(is_well_formed(record)).alias("well_formed"),
-            F.max(F.size(split_fields(record))).alias("widest"),
+            F.max(count_fields(record)).alias("widest"),
         )
     )
     so_far = Window.partitionBy(*FILE_KEY).orderBy("block")

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialhouse.functions.dates import run_date, run_stamp
-from vialhouse.functions.delimited import format_record, index_width, rewrite_fields, split_fields, without_index
+from vialhouse.functions.delimited import (
+    format_record,
+    index_width,
+    rewrite_fields,
+    rewrite_tidy,
+    split_fields,
+    without_index,
+)
 from vialhouse.operators.record_files import under_headers
 from vialhouse.plans.ingest import staging
 from vialhouse.schemas import FILE_KEY
@@ -69,10 +76,15 @@ def transform(records: DataFrame, blocks: DataFrame) -> DataFrame:
             "stamp": run_stamp(),
         }
     )
-    values = F.when(width > 0, rewrite_fields(F.col("fields"), width))
+    record = F.col("record")
+    # A quoted index may hold commas, so its record is left to be split into fields.
+    after_index = F.when(~record.startswith('"'), F.substr(record, F.length(F.substring_index(record, ",", 1)) + 2))
+    values = F.when(width > 0, F.coalesce("tidy", rewrite_fields(F.col("fields"), width)))
     rows = (
         staging.with_row_ids(staging.sound_records(records, blocks))
-        .withColumn("fields", F.slice(split_fields(F.col("record")), "first_field", "width"))
+        .withColumn("own_fields", F.when(F.col("first_field") == 1, record).otherwise(after_index))
+        .withColumn("tidy", rewrite_tidy(F.col("own_fields"), width))
+        .withColumn("fields", F.when(F.col("tidy").isNull(), F.slice(split_fields(record), "first_field", "width")))
         .withColumns({"record_pos": F.col("id"), "record": F.concat_ws(",", "id", values, "stamp")})
     )
     return under_headers(blocks.where("first_block"), rows)
